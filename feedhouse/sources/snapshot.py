@@ -1,0 +1,17 @@
+"""A snapshot: one folder that holds a warehouse's tables as `<name>.parquet`.
+
+It has the control tables `feed_header`, `feed_mapping` and `load_log`, a table `raw_<name>` for
+each table of the raw layer, and the stage archive `stage_records`.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def table_path(snapshot: str, name: str) -> str:
+    """Return where a snapshot keeps the table `name`."""
+    return f"{snapshot.rstrip('/')}/{name}.parquet"
+
+
+def read_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
+    """Read one table of a snapshot."""
+    return spark.read.parquet(table_path(snapshot, name))
