@@ -8,22 +8,11 @@ from pyspark.sql import functions as F
 from feedhouse.frames import empty_frame, local_frame
 from feedhouse.functions.clock import moment, utc_now
 from feedhouse.functions.declared_types import declare
-from feedhouse.sources.feeds import Feed, read_feeds
+from feedhouse.sources.feeds import HEADER_SCHEMA, MAPPING_SCHEMA, Feed, read_feeds
 from feedhouse.storage.updates import highest_id
 from feedhouse.storage.warehouse import CONFIG, Warehouse
 
 FEED_ID = "data_ingestion_id"
-HEADER_SCHEMA = """
-    data_ingestion_id bigint, data_ingestion_name string, source_path string,
-    destination_path string, stage_name string, file_format_name string, warehouse_name string,
-    cron_expression string, schedule_timezone string, load_type string, unique_key_columns string,
-    is_active boolean, created_at timestamp_ntz, updated_at timestamp_ntz
-"""
-MAPPING_SCHEMA = """
-    data_ingestion_mapping_id bigint, data_ingestion_id bigint, destination_column_order bigint,
-    destination_column_name string, destination_column_datatype string, is_active boolean,
-    created_at timestamp_ntz, updated_at timestamp_ntz
-"""
 
 
 class FeedRegistry:

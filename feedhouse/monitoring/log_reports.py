@@ -42,13 +42,9 @@ def freshness(log: DataFrame, header: DataFrame) -> DataFrame:
     """Show each active feed's last run, its last success and its failures since then."""
     active = header.where("is_active").select(_FEED)
     runs = log.where("load_start_time IS NOT NULL").withColumn("turn", F.struct(*_ORDER))
-    latest = (
-        runs.join(active, _FEED, "left_semi")
-        .groupBy(_FEED)
-        .agg(
-            F.expr("max(struct(turn, load_status)) AS run"),
-            F.expr(f"max(struct(turn, destination_count)) FILTER (WHERE {SUCCEEDED}) AS success"),
-        )
+    latest = runs.groupBy(_FEED).agg(
+        F.expr("max(struct(turn, load_status)) AS run"),
+        F.expr(f"max(struct(turn, destination_count)) FILTER (WHERE {SUCCEEDED}) AS success"),
     )
     failures = (
         balanced_join(runs.where(FAILED), latest, [_FEED])

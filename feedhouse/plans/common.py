@@ -12,7 +12,7 @@ from feedhouse.models.region import SalesTables
 from feedhouse.operators.conform import cast_to
 from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT
 from feedhouse.operators.tracking import LoadPeriod, Mode
-from feedhouse.sources.feeds import Feed, feed_named, read_feeds
+from feedhouse.sources.feeds import HEADER_SCHEMA, MAPPING_SCHEMA, Feed, feed_named, read_feeds
 from feedhouse.sources.records import good_rows
 from feedhouse.sources.restore import RestoredStage
 from feedhouse.sources.snapshot import read_table, table_path
@@ -39,7 +39,8 @@ def sales_tables(spark: SparkSession, snapshot: str) -> SalesTables:
 
 def all_feeds(spark: SparkSession, snapshot: str) -> list[Feed]:
     """Read the snapshot's feeds."""
-    header, mapping = (read_table(spark, snapshot, name) for name in ("feed_header", "feed_mapping"))
+    header = spark.read.schema(HEADER_SCHEMA).parquet(table_path(snapshot, "feed_header"))
+    mapping = spark.read.schema(MAPPING_SCHEMA).parquet(table_path(snapshot, "feed_mapping"))
     return read_feeds(header, mapping)
 
 

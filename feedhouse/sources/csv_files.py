@@ -4,26 +4,25 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedhouse.functions.sqltext import text_literal
-from feedhouse.sources.feeds import Feed
+from feedhouse.sources.formats import CsvFormat
 
 
 class RecordScan:
-    """The settings with which Spark's CSV reader yields the unsplit records of a feed's files.
+    """The settings with which Spark's CSV reader yields unsplit records, meant to have `width` fields.
 
     The reader decompresses the files, skips headers and blank lines, and finds where records end,
     also when quoted fields span lines. But it would repair broken quoting unnoticed, and it checks
-    only the columns that a query uses. So it is given a schema of another width than the feed's,
-    which makes it hand over each record's text as written, to be judged by `records`.
+    only the columns that a query uses. So it is given a schema of another width, which makes it
+    hand over each record's text as written, to be judged in `feedhouse.sources.records`.
 
     As with gzip, a file whose records may span lines is read by a single task. Pass
     `multiline=False` for quoted files known to have none, and Spark splits them too.
     """
 
-    def __init__(self, feed: Feed, multiline: bool = True):
-        self._format = feed.format
-        self._multiline = multiline and feed.format.quoted
-        single_quoted_field = feed.format.quoted and len(feed.columns) == 1
-        self._fields = ["first", "second"] if single_quoted_field else ["first"]
+    def __init__(self, file_format: CsvFormat, width: int, multiline: bool = True):
+        self._format = file_format
+        self._multiline = multiline and file_format.quoted
+        self._fields = ["first", "second"] if file_format.quoted and width == 1 else ["first"]
 
     @property
     def schema(self) -> str:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedhouse.frames import empty_frame, union_all
-from feedhouse.functions.clock import from_micros, to_micros
 from feedhouse.functions.delimited import is_empty, is_self_contained
 from feedhouse.parallel import in_parallel
 from feedhouse.sources.csv_files import RecordScan
@@ -23,6 +22,9 @@ RECORDS_PER_PART = 100_000
 # Paths that, once escaped, are a valid folder name on every file system.
 _PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*\\z'
     AND length(regexp_replace(file_path, '[^A-Za-z0-9_.-]', '%00')) <= 240"""
+_FOLDER_COLUMNS = "file_path string, modified_at timestamp_ntz, part bigint"
+
+# Up to this many feeds, their paths are also given to the scan so that it can skip other files.
 _MAX_PUSHED_FEEDS = 32
 
 
@@ -76,40 +78,37 @@ class RestoredStage:
         records = router.route(archive).withColumns(
             {
                 "in_file": F.expr(f"{_PORTABLE_PATH} AND ({blank_line} OR {self_contained})"),
-                "arrived": to_micros(F.col("modified_at")),
                 "part": F.floor((F.col("record_no") - 1) / self._records_per_part),
             }
         )
 
-        part = Window.partitionBy("data_ingestion_id", "file_path", "arrived", "part", "in_file")
+        part = Window.partitionBy("data_ingestion_id", "file_path", "modified_at", "part", "in_file")
         opens_part = F.row_number().over(part.orderBy("record_no")) == 1
         lines = records.withColumn("opens_part", opens_part).where(f"in_file OR {IS_DATA}")
         lines.selectExpr(
             "data_ingestion_id AS feed",
             "if(in_file, 'csv', 'aside') AS kind",
             "if(in_file, file_path, 'any') AS file_path",
-            "arrived",
+            "modified_at",
             "part",
             r"""CASE WHEN NOT in_file THEN to_json(struct(file_path AS path, record_text))
                      WHEN skip_header AND opens_part AND record_no <> 1
                      THEN concat(array_join(column_names, delimiter), '\n', record_text)
                      ELSE record_text END AS line""",
-        ).write.mode("append").partitionBy("feed", "kind", "file_path", "arrived", "part").text(
+        ).write.mode("append").partitionBy("feed", "kind", "file_path", "modified_at", "part").text(
             f"{self.folder}/{codec}", compression=codec
         )
 
     def _scan_files(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        scan = RecordScan(feed)
-        schema = f"{scan.schema}, file_path string, arrived bigint, part bigint"
+        scan = RecordScan(feed.format, len(feed.columns))
+        schema = f"{scan.schema}, {_FOLDER_COLUMNS}"
         rows = reader.options(**scan.options).csv(escape_glob(self._folder(feed, "csv")), schema)
-        arrival = from_micros(F.col("arrived")).alias("modified_at")
-        return without_empty_records(rows.select("file_path", arrival, scan.record_text))
+        return without_empty_records(rows.select("file_path", "modified_at", scan.record_text))
 
     def _scan_aside(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        schema = "path string, record_text string, file_path string, arrived bigint, part bigint"
+        schema = f"path string, record_text string, {_FOLDER_COLUMNS}"
         rows = reader.json(escape_glob(self._folder(feed, "aside")), schema)
-        arrival = from_micros(F.col("arrived")).alias("modified_at")
-        return rows.select(F.col("path").alias("file_path"), arrival, "record_text")
+        return rows.select(F.col("path").alias("file_path"), "modified_at", "record_text")
 
     def _folder(self, feed: Feed, kind: str) -> str:
         return f"{self.folder}/{_codec(feed)}/feed={feed.id}/kind={kind}"

@@ -4,19 +4,23 @@ A feed's files are those of its stage whose path starts with the feed's source p
 stage gives a feed's data records, without headers and empty records, as `RECORD_SCHEMA`.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from feedhouse.frames import empty_frame, union_all
 from feedhouse.functions.clock import from_micros
 from feedhouse.functions.delimited import is_empty
+from feedhouse.operators.joins import balanced_join
 from feedhouse.sources.csv_files import RecordScan
 from feedhouse.sources.feeds import Feed
+from feedhouse.sources.formats import CsvFormat
 from feedhouse.storage.filesystem import FileSystem, escape_glob
+from feedhouse.storage.scratch import materialize
 
 RECORD_SCHEMA = "file_path string, modified_at timestamp_ntz, record_text string"
 ARCHIVE_SCHEMA = (
@@ -68,38 +72,70 @@ class FolderStage:
         return union_all(self._listing(self.spark.read, name) for name in self._folders)
 
     def arrivals(self) -> DataFrame:
-        return union_all(self._listing(self.spark.readStream, n) for n in sorted(self._folders))
+        return union_all(self._listing(_stream_reader(self.spark), name) for name in sorted(self._folders))
 
     def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
-        pattern = self._pattern(feed)
-        if uris:
-            return self._scan(self.spark.read, feed, [escape_glob(uri) for uri in uris])
-        if FileSystem(self.spark, self._folder(feed.stage_name)).last_name(pattern) is None:
+        if not uris and not self._has_files(feed):
             return empty_frame(self.spark, RECORD_SCHEMA)
-        return self._scan(self.spark.read, feed, pattern)
+        paths = [escape_glob(uri) for uri in uris] if uris else self._pattern(feed)
+        return without_empty_records(self._scan(self.spark.read, feed, feed.format, paths))
 
     def stream(self, feed: Feed) -> DataFrame:
-        return self._scan(self.spark.readStream, feed, self._pattern(feed))
+        records = self._scan(_stream_reader(self.spark), feed, feed.format, self._pattern(feed))
+        return without_empty_records(records)
+
+    def archive(self, feeds: Iterable[Feed]) -> DataFrame:
+        """Read the files of the readable `feeds` into a table of `ARCHIVE_SCHEMA`, as audits need it.
+
+        A file of several feeds is read in the format of the first. Blank lines are not counted.
+        """
+        readable = [feed for feed in feeds if feed.readable and self._has_files(feed)]
+        if not readable:
+            return empty_frame(self.spark, ARCHIVE_SCHEMA)
+        scans = [self._placed_records(feed, skip=readable[:i]) for i, feed in enumerate(readable)]
+        return _numbered(materialize(union_all(scans), "archive"))
+
+    def _placed_records(self, feed: Feed, skip: Iterable[Feed]) -> DataFrame:
+        """Read the feed's records, headers included, noting each one's file block and place in it."""
+        place = [
+            F.lit(feed.stage_name).alias("stage_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("place"),
+        ]
+        with_header = replace(feed.format, skip_header=False)
+        records = self._scan(self.spark.read, feed, with_header, self._pattern(feed), *place)
+        for other in skip:
+            shorter, longer = sorted([feed.source_path, other.source_path], key=len)
+            if longer.startswith(shorter):
+                records = records.where(~in_files_of(other))
+        return records
 
     def _scan(
-        self, reader: DataFrameReader | DataStreamReader, feed: Feed, paths: str | list[str]
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        feed: Feed,
+        file_format: CsvFormat,
+        paths: str | list[str],
+        *extra: Column,
     ) -> DataFrame:
-        scan = RecordScan(feed, self._multiline)
+        scan = RecordScan(file_format, len(feed.columns), self._multiline)
         rows = reader.options(recursiveFileLookup=True, **scan.options).csv(paths, scan.schema)
-        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
         text = scan.record_text
-        if feed.format.gzip:
+        if file_format.gzip:
             # Spark picks the codec by the file name, and would read other files as garbage.
-            complaint = F.raise_error(F.concat(uri, F.lit(" must be gzipped and named *.gz.")))
+            complaint = F.raise_error(F.concat(_file_uri(), F.lit(" must be gzipped and named *.gz.")))
             text = F.when(F.col("_metadata.file_name").endswith(".gz"), text).otherwise(complaint)
-        return without_empty_records(
-            rows.select(
-                self._relative(uri, feed.stage_name).alias("file_path"),
-                from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
-                text.alias("record_text"),
-            )
+        return rows.select(
+            self._relative(_file_uri(), feed.stage_name).alias("file_path"),
+            from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
+            text.alias("record_text"),
+            *extra,
         )
 
+    def _has_files(self, feed: Feed) -> bool:
+        files = FileSystem(self.spark, self._folder(feed.stage_name))
+        return files.last_name(self._pattern(feed)) is not None
+
     def _listing(self, reader: DataFrameReader | DataStreamReader, stage_name: str) -> DataFrame:
         files = reader.load(
             f"{escape_glob(self._folder(stage_name))}/",
@@ -146,12 +182,10 @@ class ArchiveStage:
 
     def table_stream(self) -> DataFrame:
         """Read the archive as a stream, as records are added to it."""
-        return self.spark.readStream.schema(ARCHIVE_SCHEMA).parquet(escape_glob(self.path))
+        return _stream_reader(self.spark).schema(ARCHIVE_SCHEMA).parquet(escape_glob(self.path))
 
     def arrivals(self) -> DataFrame:
-        uri = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-        columns = ["stage_name", "file_path", "modified_at", uri.alias("uri")]
-        return self.table_stream().select(*columns)
+        return self.table_stream().select("stage_name", "file_path", "modified_at", _file_uri().alias("uri"))
 
     def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
         paths = map(escape_glob, uris or [self.path])
@@ -172,6 +206,27 @@ def in_files_of(feed: Feed) -> Column:
     return in_stage & F.col("file_path").startswith(feed.source_path)
 
 
+def _numbered(placed: DataFrame) -> DataFrame:
+    """Number each file's records from 1, adding the sizes of the blocks before a record's own."""
+    file, block = ["stage_name", "file_path"], ["stage_name", "file_path", "block"]
+    blocks = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
+    through_block = F.sum("size").over(Window.partitionBy(*file).orderBy("block"))
+    offsets = blocks.select(*block, (through_block - F.col("last_place")).alias("offset"))
+    return balanced_join(placed, offsets, block).selectExpr(
+        "file_path", "stage_name", "modified_at", "place + offset AS record_no", "record_text"
+    )
+
+
+def _stream_reader(spark: SparkSession) -> DataStreamReader:
+    # By default a stream silently ignores files dated a week or more before the newest it has seen.
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
+def _file_uri() -> Column:
+    # Spark reports it percent-encoded, and url_decode alone would take a plus sign for a space.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _data_records(archive: DataFrame, feed: Feed) -> DataFrame:
     records = without_empty_records(archive.where(in_files_of(feed)))
     if feed.format.skip_header:

@@ -21,6 +21,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """Return `path` in full, so that it means the same to every process."""
+        return self._fs.makeQualified(self._path(path)).toString().rstrip("/")
+
     def absolute(self, path: str) -> str:
         """Return `path` from the file system's root, without scheme and host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()

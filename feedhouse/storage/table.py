@@ -9,7 +9,6 @@ import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,6 +58,7 @@ class Table:
         self.view = view
         self._seed = seed
         self._files = FileSystem(spark, folder)
+        self._known: _Pointer | None = None
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:
@@ -120,6 +120,12 @@ class Table:
         """Rewrite the many small files that frequent appends leave into few large ones."""
         return self.replace(self.read().hint("rebalance"))
 
+    def unused_folders(self) -> list[str]:
+        """List the folders of superseded and unfinished writes, for a retention job to remove."""
+        used = {folder.partition(f"/{_PARTITION}=")[0] for folder in self._pointer().folders}
+        written = [f"{self.folder}/{n}" for n in self._files.names(f"{escape_glob(self.folder)}/[^_]*")]
+        return [folder for folder in written if folder not in used]
+
     def in_own_types(self, rows: DataFrame) -> DataFrame:
         """Return `rows` in the table's column order and types, or as they are if it is missing."""
         schema = self.schema
@@ -152,8 +158,7 @@ class Table:
             "folders": folders,
             "marks": {**before.marks, **(marks or {})},
         }
-        name = f"{before.version + 1:012d}.json"
-        self._files.create_text(f"{self.folder}/_pointer/{name}", json.dumps(content))
+        self._files.create_text(self._pointer_path(before.version + 1), json.dumps(content))
         if self.view:
             publish_folders(self.spark, self.view, folders, schema)
         self._remove_written_except({*before.folders, *folders})
@@ -175,16 +180,22 @@ class Table:
         return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
 
     def _pointer(self) -> _Pointer:
+        if self._known is None or self._files.exists(self._pointer_path(self._known.version + 1)):
+            self._known = self._stored_pointer() or self._seed_pointer() or _Pointer()
+        return self._known
+
+    def _pointer_path(self, version: int) -> str:
+        return f"{self.folder}/_pointer/{version:012d}.json"
+
+    def _stored_pointer(self) -> _Pointer | None:
         name = self._files.last_name(f"{escape_glob(self.folder)}/_pointer/*.json")
         if name is None:
-            return self._first_pointer
-        content = json.loads(self._files.read_text(f"{self.folder}/_pointer/{name}"))
+            return None
         version = int(name.removesuffix(".json"))
-        schema = StructType.fromJson(content["schema"])
-        return _Pointer(version, schema, content["folders"], content["marks"])
+        content = json.loads(self._files.read_text(self._pointer_path(version)))
+        return _Pointer(version, StructType.fromJson(content["schema"]), content["folders"], content["marks"])
 
-    @cached_property
-    def _first_pointer(self) -> _Pointer:
+    def _seed_pointer(self) -> _Pointer | None:
         if self._seed is None or not FileSystem(self.spark, self._seed).exists(self._seed):
-            return _Pointer()
+            return None
         return _Pointer(0, self.spark.read.parquet(escape_glob(self._seed)).schema, [self._seed])

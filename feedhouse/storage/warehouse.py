@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.sources.snapshot import table_path
 from feedhouse.storage.catalog import create_database
+from feedhouse.storage.filesystem import FileSystem, escape_glob
 from feedhouse.storage.scratch import scratch_folder
 from feedhouse.storage.table import Table
 
@@ -37,7 +38,7 @@ class Warehouse:
         snapshot: str | None = None,
     ):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.root = FileSystem(spark, root).qualified(root)
         self.environment = environment
         self.folder = f"{self.root}/{_identifier(environment)}"
         self._catalog = catalog
@@ -68,6 +69,11 @@ class Warehouse:
                 self._tables[key] = self._open(*key)
             return self._tables[key]
 
+    def table_names(self, layer: str) -> list[str]:
+        """Return the names of the tables that have been written in a layer."""
+        folders = FileSystem(self.spark, self.root).names(f"{escape_glob(self.folder)}/{layer}/*")
+        return [name for name in folders if self.table(layer, name).exists()]
+
     def destination(self, path: str) -> Table:
         """Return the table that a feed names as `LAYER.TABLE`."""
         layer, _, name = path.rpartition(".")

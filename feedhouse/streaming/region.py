@@ -87,7 +87,7 @@ def _moved(report: DataFrame, before: DataFrame, after: DataFrame, names: DataFr
     totals = report.columns[len(PLACE) :]
     additive = [name for name in totals if name != "total_customers"]
     moves = [
-        region_report(after).select(*PLACE, *additive),
+        region_report(after).selectExpr(*PLACE, *additive, "0L AS total_customers"),
         region_report(before).selectExpr(*PLACE, *[f"-{name} AS {name}" for name in additive]),
         names.selectExpr(*PLACE, "1L AS total_customers"),
     ]

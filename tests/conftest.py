@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from feedhouse.sources.stages import FolderStage
 from feedhouse.storage.warehouse import Warehouse
 from tests.snapshots import BUILDERS
 
@@ -62,3 +63,15 @@ def snapshot(request, data_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), catalog=None)
+
+
+@pytest.fixture
+def landing(tmp_path) -> Path:
+    folder = tmp_path / "landing zone"
+    folder.mkdir()
+    return folder
+
+
+@pytest.fixture
+def stage(spark, landing) -> FolderStage:
+    return FolderStage(spark, {"IN": str(landing)})

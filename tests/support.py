@@ -8,6 +8,9 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
+from feedhouse.frames import local_frame
+from feedhouse.models.raw_tables import RawTable
+
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     """Return rows as a multiset of tuples, so that they compare in any order."""
@@ -15,6 +18,12 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
     return Counter(tuple(map(_comparable, row)) for row in rows)
 
 
+def raw_rows(spark: SparkSession, table: RawTable, rows: list[dict]) -> DataFrame:
+    """Build rows of a raw table with a `start_date`. Columns that are not given are null."""
+    schema = table.schema.add("start_date", "timestamp_ntz")
+    return local_frame(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
+
+
 def duckdb_over(snapshot: str | Path) -> duckdb.DuckDBPyConnection:
     """Open an in-process DuckDB with one view per table of a snapshot."""
     connection = duckdb.connect()
