@@ -18,7 +18,7 @@ def rejected_records(archive: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     the first column whose field does not fit, for its "length" or its "type".
     """
     router = Router(feeds)
-    too_long = router.is_text("get(column_types, first_misfit)")
+    too_long = router.is_text("get(column_types, fault - 1)")
     return (
         router.judge(archive)
         .where("bad")
@@ -26,9 +26,8 @@ def rejected_records(archive: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
             "data_ingestion_id",
             "file_path",
             "record_no",
-            f"""CASE WHEN NOT well_shaped THEN 'shape' WHEN {too_long} THEN 'length' ELSE 'type' END
-                AS reason""",
-            "get(column_names, first_misfit) AS column_name",
+            f"CASE WHEN fault = 0 THEN 'shape' WHEN {too_long} THEN 'length' ELSE 'type' END AS reason",
+            "get(column_names, fault - 1) AS column_name",
             "record_text",
         )
     )

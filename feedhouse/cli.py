@@ -19,8 +19,10 @@ from feedhouse.ingest.registry import FeedRegistry
 from feedhouse.models.refresh import model_row_counts, refresh_models
 from feedhouse.operators.tracking import LoadPeriod, Mode
 from feedhouse.plans.index import all_jobs
+from feedhouse.session import session_builder
 from feedhouse.sources.feeds import Feed, feed_named
 from feedhouse.sources.stages import FolderStage
+from feedhouse.storage.updates import compact
 from feedhouse.storage.warehouse import Warehouse
 
 _SHOWN_ROWS = 100
@@ -106,7 +108,7 @@ def _show(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Rewrite a table's many small files into few large ones."""
-    _warehouse(args).destination(args.table).compact()
+    compact(_warehouse(args).destination(args.table), args.order_by)
 
 
 def _unused(args: argparse.Namespace) -> None:
@@ -135,7 +137,7 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("feedhouse").getOrCreate()
+    return session_builder().getOrCreate()
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -165,6 +167,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, metavar="URI", help="root folder of the tables")
     warehouse.add_argument("--env", default="dev", help="environment (default: %(default)s)")
 
+    table = argparse.ArgumentParser(add_help=False, parents=[warehouse])
+    table.add_argument("table", metavar="LAYER.TABLE")
+
     stages = argparse.ArgumentParser(add_help=False)
     stages.add_argument("--stage", required=True, action="append", type=_stage_folder, metavar="NAME=URI")
     stages.add_argument(
@@ -205,8 +210,9 @@ def _parser() -> argparse.ArgumentParser:
 
     models = command(_models, warehouse)
     models.add_argument("--since", type=datetime.fromisoformat, help="merge only rows loaded from then")
-    for function, *parents in ((_show, warehouse, shown), (_compact, warehouse), (_unused, warehouse)):
-        command(function, *parents).add_argument("table", metavar="LAYER.TABLE")
+    command(_show, table, shown)
+    command(_compact, table).add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
+    command(_unused, table)
 
     command(_snapshot, warehouse, stages).add_argument("folder")
     command(_jobs)

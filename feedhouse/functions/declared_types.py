@@ -37,6 +37,15 @@ _SPELLINGS = {
     T.TimestampNTZType: _DATE + r" \d\d:\d\d:\d\d(?:\.\d+)?",
 }
 
+# Spellings that cannot fail to fit. The dates are all days but 29 February.
+_SAFE_DATE = r"[1-9]\d{3}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])"
+_SAFE_SPELLINGS = {
+    T.DoubleType: _SPELLINGS[T.DoubleType],
+    T.BooleanType: _SPELLINGS[T.BooleanType],
+    T.DateType: _SAFE_DATE,
+    T.TimestampNTZType: _SAFE_DATE + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?",
+}
+
 
 @dataclass(frozen=True)
 class DeclaredType:
@@ -65,6 +74,21 @@ class DeclaredType:
         spelling = text_literal(rf"\A{_SPELLINGS[type(self.spark_type)]}\z")
         return f"if({field} RLIKE {spelling}, {self.from_value(field)}, NULL)"
 
+    def safe_spelling(self, character: str) -> str:
+        """A regular expression for texts that are sure to fit, which nearly all fitting ones are.
+
+        `character` is the class of characters that text may hold.
+        """
+        if self.is_text:
+            return f"{character}*+" if self.limit is None else f"{character}{{0,{self.limit}}}+"
+        if isinstance(self.spark_type, T.LongType):
+            return rf"-?\d{{1,{min(self.limit, _MAX_LONG_DIGITS)}}}+"
+        if isinstance(self.spark_type, T.DecimalType):
+            places = self.spark_type.scale
+            whole = self.spark_type.precision - places
+            return rf"-?(?=\d)\d{{0,{whole}}}+(?:\.(?=\d)\d{{0,{places}}}+)?"
+        return _SAFE_SPELLINGS[type(self.spark_type)]
+
     @property
     def is_text(self) -> bool:
         return isinstance(self.spark_type, T.StringType)

@@ -5,7 +5,9 @@ sound. These expressions are strict: a quote that opens a field must also close
 """
 
 import re
+from collections.abc import Sequence
 
+from feedhouse.functions.declared_types import DeclaredType
 from feedhouse.functions.sqltext import text_literal
 
 
@@ -40,6 +42,19 @@ def split_record(record: str, delimiter: str, quoted: bool) -> str:
         WHEN {line} RLIKE {sound} THEN transform({written}, f -> nullif({content}, '')) END"""
 
 
+def is_plainly_good(record: str, delimiter: str, quoted: bool, types: Sequence[DeclaredType]) -> str:
+    """SQL that recognizes, with a single match, an ordinary record whose fields all fit `types`.
+
+    Most records are like that, and need not be checked field by field. The others may still be good.
+    """
+    separator, fields = re.escape(delimiter), []
+    for declared in types:
+        plain, enclosed = (f"(?:{declared.safe_spelling(f'[^{end}]')})?+" for end in (separator, '"'))
+        fields.append(f'(?>"{enclosed}"|(?!"){plain})' if quoted else plain)
+    pattern = text_literal(rf"\A{separator.join(fields)}\z")
+    return f"{without_line_end(record)} RLIKE {pattern}"
+
+
 def is_self_contained(record: str, delimiter: str, quoted: bool) -> str:
     """SQL that tests whether `record`, written into a CSV file, is read back as that one record.
 

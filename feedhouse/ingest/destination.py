@@ -6,14 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from feedhouse.frames import empty_frame
+from feedhouse.frames import empty_frame, union_all
 from feedhouse.functions.clock import moment
 from feedhouse.functions.sqltext import quote_all, time_literal
 from feedhouse.ingest.loads import Deliveries, Load, Outcome
 from feedhouse.ingest.staging import RecordCounts, Tally, copy_to_staging, staging_table
 from feedhouse.operators.conform import cast_to
 from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT, newest_delivery
-from feedhouse.operators.joins import split_by_keys
+from feedhouse.operators.joins import BatchKeys
 from feedhouse.operators.load_merge import INSERTED_BY, LOAD_AT, merge_batches, merge_history
 from feedhouse.operators.tracking import (
     TRACKING_COLUMNS,
@@ -95,15 +95,15 @@ def prepare_append(table: Table, loads: Sequence[Load], deliveries: Deliveries)
         return Change(failures)
     if failures:
         wanted = F.col("start_date").isin(*[moment(load.at) for load in accepted])
-        draft = table.draft(table.read_draft(draft).where(wanted))
+        draft = table.draft(table.read(draft).where(wanted))
 
-    rows, current = target.selectExpr("count(*)", "count_if(current_flag)").first()
+    rows, current = _row_counts(target) if table.has_files() else (0, 0)
     successes = []
     for load in accepted:
         added = counts[load].good
         rows, current = rows + added, current + added
         successes.append(Outcome(load, added, rows, current))
-    if table.exists() and len(table.schema) < len(target.columns):
+    if table.has_files() and not _is_stored_like(table, target):
         return Change(failures + successes, (table.draft(target), draft))
     return Change(failures + successes, (draft,), append=True)
 
@@ -117,12 +117,12 @@ def stage_loads(
 
 
 def prepare_merge(warehouse: Warehouse, table: Table, staged: dict[Load, RecordCounts]) -> Change:
-    """Merge staged loads that share their keys into the table, rewriting it once for all."""
+    """Merge staged loads that share their keys into the table, with one write for all."""
     accepted, failures = _sort_out(staged)
     if not accepted:
         return Change(failures)
     feeds = sorted({load.feed for load in accepted}, key=lambda feed: feed.id)
-    merged = _merged_rows(warehouse, table, feeds, {load: staged[load] for load in accepted})
+    merged, spared = _merged_rows(warehouse, table, feeds, {load: staged[load] for load in accepted})
 
     inserted = [
         f"""count_if({INSERTED_BY} = {feeds.index(load.feed)}
@@ -131,36 +131,52 @@ def prepare_merge(warehouse: Warehouse, table: Table, staged: dict[Load, RecordC
     ]
     written = Observation()
     totals = map(F.expr, ["count(*) AS total", "count_if(current_flag) AS current", *inserted])
-    draft = table.draft(merged.observe(written, *totals).drop(INSERTED_BY))
+    draft = table.draft(cast_to(merged.observe(written, *totals), spared.schema))
 
     seen = written.get
-    rows, current = seen["total"], seen["current"]
+    rows, current = _row_counts(table.read(spared)) if spared.folders else (0, 0)
+    rows, current = rows + seen["total"], current + seen["current"]
     successes = []
     for i, load in reversed(list(enumerate(accepted))):
         successes.append(Outcome(load, staged[load].good, rows, current))
         rows, current = rows - seen[f"inserted_{i}"], None
-    return Change(failures + successes, (draft,))
+    return Change(failures + successes, (spared, draft))
 
 
 def _merged_rows(
     warehouse: Warehouse, table: Table, feeds: list[Feed], staged: dict[Load, RecordCounts]
-) -> DataFrame:
+) -> tuple[DataFrame, Draft]:
+    """Return the rows to write, and the table's files that hold no delivered key and can stay."""
     keys, single_load = feeds[0].keys, len(staged) == 1
     target = tracked_rows(table, feeds[0])
+    deliveries = [staging_table(warehouse, feed).read() for feed in feeds]
+    batches = [(feed.mode, batch_of(rows, feed, target)) for feed, rows in zip(feeds, deliveries)]
+
+    def merged(stored: DataFrame) -> DataFrame:
+        if feeds[0].mode is Mode.HISTORY:
+            return merge_history(stored, batches[0][1], keys, single_load=single_load)
+        return merge_batches(stored, batches, keys, single_load=single_load)
+
+    if not table.has_files() or not _is_stored_like(table, target):
+        return merged(target), Draft(target.schema)
+
     key_schema = target.select(*quote_all(keys)).schema
-    batches, delivered_keys = [], empty_frame(table.spark, key_schema)
-    for feed in feeds:
-        rows = staging_table(warehouse, feed).read()
-        batches.append((feed.mode, batch_of(rows, feed, target)))
-        delivered_keys = delivered_keys.unionByName(cast_to(rows, key_schema))
-
-    records = sum(counts.good for counts in staged.values())
-    concerned, others = split_by_keys(target, delivered_keys, keys, records)
-    if feeds[0].mode is Mode.HISTORY:
-        merged = merge_history(concerned, batches[0][1], keys, single_load=single_load)
-    else:
-        merged = merge_batches(concerned, batches, keys, single_load=single_load)
-    return others.unionByName(merged, allowMissingColumns=True)
+    size = sum(counts.good for counts in staged.values())
+    delivered = BatchKeys(union_all(cast_to(rows, key_schema) for rows in deliveries), keys, size)
+    stored, spared = table.split_files(delivered.concerned)
+    if not delivered.is_small:
+        return merged(stored), spared
+    # Rows that merely share a file with a delivered key are copied without a shuffle.
+    bystanders = delivered.unconcerned(stored)
+    return bystanders.unionByName(merged(delivered.concerned(stored)), allowMissingColumns=True), spared
+
+
+def _is_stored_like(table: Table, target: DataFrame) -> bool:
+    return table.schema.names == target.columns
+
+
+def _row_counts(tracked: DataFrame) -> tuple[int, int]:
+    return tuple(tracked.selectExpr("count(*)", "count_if(current_flag)").first())
 
 
 def _sort_out(counts: dict[Load, RecordCounts]) -> tuple[list[Load], list[Outcome]]:

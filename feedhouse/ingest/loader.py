@@ -134,8 +134,8 @@ class Loader:
         return outcomes
 
     def _prepare(self, table: Table, loads: list[Load], deliveries: Deliveries) -> Change:
-        feed, schema = loads[0].feed, table.schema
-        mismatch = column_mismatch(feed, None if schema is None else schema.names)
+        feed = loads[0].feed
+        mismatch = column_mismatch(feed, table.schema.names if table.exists() else None)
         if mismatch:
             return Change([Outcome(load, error=mismatch) for load in loads])
         if feed.mode is Mode.APPEND:

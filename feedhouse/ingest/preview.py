@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedhouse.frames import cached, local_frame
 from feedhouse.ingest.destination import batch_of, column_mismatch, refusal, tracked_rows
 from feedhouse.ingest.staging import RecordCounts
-from feedhouse.operators.joins import split_by_keys
+from feedhouse.operators.joins import BatchKeys
 from feedhouse.operators.load_merge import LOAD_AT, merge_effects
 from feedhouse.operators.tracking import Mode
 from feedhouse.parallel import in_parallel
@@ -63,6 +63,6 @@ def _effect(table: Table, stage: Stage, feed: Feed) -> _Effect | None:
             return None
         if not table.has_files():
             return _Effect(size, size, 0)
-        concerned, _ = split_by_keys(target, batch, feed.keys, size)
+        concerned = BatchKeys(batch, feed.keys, size).concerned(target)
         matched_keys, updated_rows = merge_effects(concerned, batch, feed.keys, feed.mode).first()
         return _Effect(size, size - matched_keys, updated_rows)

@@ -82,4 +82,4 @@ def refresh_fact_lineitem(
     """
     lines = period.rows_of(warehouse.raw("lineitem")).select(*LINEITEM.schema.names)
     fact = warehouse.table(BASE, "fact_lineitem")
-    return replace_groups(fact, lines, ["l_orderkey"], "l_shipdate", days)
+    return replace_groups(fact, lines, ["l_orderkey"], within=days.holds("l_shipdate"))

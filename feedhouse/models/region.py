@@ -13,7 +13,7 @@ from feedhouse.operators.joins import balanced_join
 from feedhouse.operators.tracking import LoadPeriod
 from feedhouse.storage.catalog import publish_view
 from feedhouse.storage.table import Table
-from feedhouse.storage.updates import upsert
+from feedhouse.storage.updates import replace_groups
 from feedhouse.storage.warehouse import BASE, REPORTING, STAGING, Warehouse
 
 PLACE = ("region_name", "nation_name")
@@ -126,7 +126,7 @@ def update_region_base(warehouse: Warehouse, since: datetime) -> DataFrame:
         .selectExpr(*fresh.columns, "if(old IS NULL, 'inserted', 'updated') AS change")
     )
     changes = warehouse.table(STAGING, "region_base_changes").replace(changes).read()
-    upsert(base, changes.drop("change"), BASE_KEY, nulls_match=True)
+    replace_groups(base, changes.drop("change"), BASE_KEY)
     return changes
 
 

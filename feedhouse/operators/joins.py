@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.sqltext import quote, quote_all
 
-# Key digests are 8 bytes each, so a broadcast of this many stays near 200 MB with its hash table.
-MAX_BROADCAST_KEYS = 4_000_000
+# A broadcast of this many 8-byte keys takes about 100 MB with its hash table.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def has_key(keys: Sequence[str]) -> Column:
@@ -50,19 +50,30 @@ def balanced_join(
     return joined.drop(*hidden.values())
 
 
-def split_by_keys(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Split `stored` into the rows that a batch may concern and the rows that it cannot.
+class BatchKeys:
+    """The keys of a batch of `size` counted rows, to tell which stored rows it may concern.
 
-    A small batch then meets only a small part of a large table, and the rest is copied without a
-    shuffle. The first part may hold other keys too, so callers still match keys exactly.
-    `batch_rows` is the counted size of the batch; above the broadcast bound all rows are concerned.
-    Both sides must hold the keys in the same types.
+    A small batch then meets only a small part of a large table. Keys are compared by 64-bit digests,
+    which bounds what is broadcast whatever their type; a batch with too many is joined by a shuffle.
+    Rows of other keys can pass as concerned, so callers still match keys exactly. Both sides must
+    hold the keys in the same types.
     """
-    if batch_rows > MAX_BROADCAST_KEYS:
-        return stored, stored.limit(0)
-    digest = f"xxhash64({', '.join(quote_all(keys))})"
-    digests = F.broadcast(batch.selectExpr(f"{digest} AS _batch_digest"))
-    in_batch = F.expr(f"{digest} = _batch_digest")
-    return stored.join(digests, in_batch, "left_semi"), stored.join(digests, in_batch, "left_anti")
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str], size: int):
+        self.is_small = size <= MAX_BROADCAST_KEYS
+        self._digest = f"xxhash64({', '.join(quote_all(keys))})"
+        self._digests = batch.selectExpr(f"{self._digest} AS _batch_digest")
+
+    def concerned(self, stored: DataFrame) -> DataFrame:
+        """Keep the rows whose key may be in the batch."""
+        return self._filtered(stored, "left_semi")
+
+    def unconcerned(self, stored: DataFrame) -> DataFrame:
+        """Keep exactly the rows that `concerned` does not."""
+        return self._filtered(stored, "left_anti")
+
+    def _filtered(self, stored: DataFrame, how: str) -> DataFrame:
+        if self.is_small:
+            return stored.join(F.broadcast(self._digests), F.expr(f"{self._digest} = _batch_digest"), how)
+        digested = stored.selectExpr("*", f"{self._digest} AS _batch_digest")
+        return balanced_join(digested, self._digests.distinct(), ["_batch_digest"], how).drop("_batch_digest")

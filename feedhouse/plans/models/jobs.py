@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.models import customer_totals, dimensions, facts, region, reports
 from feedhouse.models.raw_tables import LINEITEM
 from feedhouse.models.refresh import model_row_counts, refresh_models
+from feedhouse.operators.sequence import sorted_evenly
 from feedhouse.operators.tracking import ALL_TIME, LoadPeriod
 from feedhouse.plans.common import EARLIER, LATER, raw, sales_tables
 from feedhouse.storage.table import Table
-from feedhouse.storage.updates import store_by_year
 from feedhouse.storage.warehouse import BASE, Warehouse
 
 # When the stored regional base was last rebuilt.
@@ -53,10 +53,13 @@ def fact_lineitem(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def fact_lineitem_window_refresh(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Refresh 1995 in a line fact of many years from the later lines, leaving other years alone."""
+    """Refresh 1995 in a line fact of many years from the later lines.
+
+    The fact is stored in order of ship date, so the files of other years need not be rewritten.
+    """
     warehouse = Warehouse.sandbox(spark, snapshot)
     lines = EARLIER.rows_of(warehouse.raw("lineitem")).select(*LINEITEM.schema.names)
-    store_by_year(warehouse.table(BASE, "fact_lineitem"), lines, "l_shipdate")
+    warehouse.table(BASE, "fact_lineitem").replace(sorted_evenly(lines, ["l_shipdate"]))
     return facts.refresh_fact_lineitem(warehouse, LATER).read()
 
 

@@ -22,7 +22,11 @@ RECORDS_PER_PART = 100_000
 # Paths that, once escaped, are a valid folder name on every file system.
 _PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*\\z'
     AND length(regexp_replace(file_path, '[^A-Za-z0-9_.-]', '%00')) <= 240"""
-_FOLDER_COLUMNS = "file_path string, modified_at timestamp_ntz, part bigint"
+_LINE = r"""CASE WHEN NOT in_file THEN to_json(struct(file_path AS path, record_text))
+    WHEN skip_header AND opens_part AND record_no <> 1
+    THEN concat(array_join(column_names, delimiter), '\n', record_text)
+    ELSE record_text END"""
+_FOLDER_COLUMNS = "part bigint, modified_at timestamp_ntz, file_path string"
 
 # Up to this many feeds, their paths are also given to the scan so that it can skip other files.
 _MAX_PUSHED_FEEDS = 32
@@ -82,22 +86,24 @@ class RestoredStage:
             }
         )
 
-        part = Window.partitionBy("data_ingestion_id", "file_path", "modified_at", "part", "in_file")
-        opens_part = F.row_number().over(part.orderBy("record_no")) == 1
-        lines = records.withColumn("opens_part", opens_part).where(f"in_file OR {IS_DATA}")
-        lines.selectExpr(
-            "data_ingestion_id AS feed",
-            "if(in_file, 'csv', 'aside') AS kind",
-            "if(in_file, file_path, 'any') AS file_path",
-            "modified_at",
-            "part",
-            r"""CASE WHEN NOT in_file THEN to_json(struct(file_path AS path, record_text))
-                     WHEN skip_header AND opens_part AND record_no <> 1
-                     THEN concat(array_join(column_names, delimiter), '\n', record_text)
-                     ELSE record_text END AS line""",
-        ).write.mode("append").partitionBy("feed", "kind", "file_path", "modified_at", "part").text(
-            f"{self.folder}/{codec}", compression=codec
+        # Creating files takes longer than filling small ones, so few bytes must not mean few tasks.
+        part = ["data_ingestion_id", "file_path", "modified_at", "part", "in_file"]
+        spread = records.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *part)
+        opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("record_no")) == 1
+        lines = (
+            spread.withColumn("opens_part", opens_part)
+            .where(f"in_file OR {IS_DATA}")
+            .selectExpr(
+                "data_ingestion_id AS feed",
+                "if(in_file, 'csv', 'aside') AS kind",
+                "part",
+                "modified_at",
+                "if(in_file, file_path, 'any') AS file_path",
+                f"{_LINE} AS line",
+            )
         )
+        writer = lines.write.mode("append").partitionBy(*lines.columns[:-1])
+        writer.text(f"{self.folder}/{codec}", compression=codec)
 
     def _scan_files(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
         scan = RecordScan(feed.format, len(feed.columns))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.frames import local_frame
-from feedhouse.functions.delimited import is_empty, split_record
+from feedhouse.functions.delimited import is_empty, is_plainly_good, split_record
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.records import evaluated_once
 
 IS_DATA = f"NOT ({is_empty('record_text')} OR (skip_header AND record_no = 1))"
+_WELL_SHAPED = "(array_size(fields) <=> array_size(column_types))"
 
 
 def with_feeds(files: DataFrame, feeds: DataFrame, how: str = "inner") -> DataFrame:
@@ -26,23 +27,25 @@ def with_feeds(files: DataFrame, feeds: DataFrame, how: str = "inner") -> DataFr
 class Router:
     """Routes archived records to the readable feeds among `feeds`.
 
-    Each record is joined with its feed's settings, and one expression per distinct dialect and
-    declared type does the rest. The plan therefore does not grow with the number of feeds.
+    Each record is joined with its feed's settings, and one expression per distinct dialect, record
+    layout and declared type does the rest. So the archive is read once, however many feeds there are.
     """
 
     def __init__(self, feeds: Iterable[Feed]):
         self.feeds = [feed for feed in feeds if feed.readable]
         self._dialects = _numbered((f.format.delimiter, f.format.quoted) for f in self.feeds)
+        self._layouts = _numbered(map(_layout, self.feeds))
         self._types = _numbered(column.type for feed in self.feeds for column in feed.columns)
 
     def settings(self, spark: SparkSession) -> DataFrame:
-        """Return one row per feed. `dialect` and `column_types` are numbers for this router."""
+        """Return one row per feed. `dialect`, `layout` and `column_types` are this router's numbers."""
         rows = [
             (
                 feed.id,
                 feed.stage_name,
                 feed.source_path,
                 self._dialects[feed.format.delimiter, feed.format.quoted],
+                self._layouts[_layout(feed)],
                 feed.format.delimiter,
                 feed.format.skip_header,
                 feed.column_names,
@@ -52,7 +55,7 @@ class Router:
         ]
         schema = (
             "data_ingestion_id bigint, stage_name string, source_path string, dialect int, "
-            "delimiter string, skip_header boolean, column_names array<string>, "
+            "layout int, delimiter string, skip_header boolean, column_names array<string>, "
             "column_types array<int>"
         )
         return local_frame(spark, rows, schema)
@@ -63,30 +66,29 @@ class Router:
 
     def split(self, archive: DataFrame) -> DataFrame:
         """Route the records and add `fields`, `is_data` and `well_shaped`."""
-        fields = self.by_dialect(split_record, otherwise="CAST(NULL AS array<string>)")
         return (
             self.route(archive)
-            .selectExpr("*", evaluated_once(f"{fields} AS fields"))
-            .selectExpr(
-                "*",
-                f"{IS_DATA} AS is_data",
-                "array_size(fields) <=> array_size(column_types) AS well_shaped",
-            )
+            .selectExpr("*", evaluated_once(f"{self._fields()} AS fields"))
+            .selectExpr("*", f"{IS_DATA} AS is_data", f"{_WELL_SHAPED} AS well_shaped")
         )
 
     def judge(self, archive: DataFrame) -> DataFrame:
-        """Split the records and add `good`, `bad` and `first_misfit`, a column position from 0."""
+        """Route the records and add `is_data`, `good`, `bad` and the `fault` of a bad record.
+
+        That is the number, from 1, of the first field that does not fit, or 0 for a wrong shape.
+        """
+        quick_checks = {n: is_plainly_good("record_text", *layout) for layout, n in self._layouts.items()}
+        fields = f"if(plainly_good, NULL, {self._fields()})"
         misfits = f"zip_with(fields, column_types, (field, type) -> {self.misfit('field', 'type')})"
-        position = f"if(well_shaped, CAST(array_position({misfits}, true) AS int), 0) - 1"
+        fault = f"""CASE WHEN plainly_good THEN NULL WHEN NOT {_WELL_SHAPED} THEN 0
+            ELSE nullif(CAST(array_position({misfits}, true) AS int), 0) END"""
         return (
-            self.split(archive)
-            .selectExpr("*", evaluated_once(f"{position} AS misfit_or_none"))
-            .selectExpr(
-                "* EXCEPT (misfit_or_none)",
-                "nullif(misfit_or_none, -1) AS first_misfit",
-                "is_data AND well_shaped AND misfit_or_none = -1 AS good",
-                "is_data AND NOT (well_shaped AND misfit_or_none = -1) AS bad",
-            )
+            self.route(archive)
+            .selectExpr("*", evaluated_once(f"{_case('layout', quick_checks, 'false')} AS plainly_good"))
+            .selectExpr("*", evaluated_once(f"{fields} AS fields"))
+            .selectExpr("*", evaluated_once(f"{IS_DATA} AS is_data, {fault} AS fault"))
+            .selectExpr("*", "is_data AND fault IS NULL AS good", "is_data AND fault IS NOT NULL AS bad")
+            .drop("plainly_good", "fields")
         )
 
     def by_dialect(self, expression: Callable[[str, str, bool], str], otherwise: str) -> str:
@@ -104,6 +106,13 @@ class Router:
         cases = {n: "true" for declared, n in self._types.items() if declared.is_text}
         return _case(column_type, cases, "false")
 
+    def _fields(self) -> str:
+        return self.by_dialect(split_record, otherwise="CAST(NULL AS array<string>)")
+
+
+def _layout(feed: Feed) -> tuple:
+    return feed.format.delimiter, feed.format.quoted, tuple(column.type for column in feed.columns)
+
 
 def _numbered(values: Iterable) -> dict:
     return {value: number for number, value in enumerate(dict.fromkeys(values))}

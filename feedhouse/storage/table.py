@@ -7,36 +7,36 @@ table. A write that fails, or is never published, leaves the table as it was.
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedhouse.frames import empty_frame
 from feedhouse.operators.conform import cast_to
-from feedhouse.storage.catalog import publish_folders
+from feedhouse.storage.catalog import not_in_files, publish_folders
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 
 Marks = Mapping[str, Any]
 
-_PARTITION = "table_partition"
+# Rewriting this many files costs no more than finding out which of them could be spared.
+_FEW_FILES = 16
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Rows that are written but not yet part of the table."""
+    """Written rows that can be published: folders, each with the names of files that do not count."""
 
-    folders: tuple[str, ...]
     schema: StructType
+    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class _Pointer:
     version: int = 0
-    schema: StructType | None = None
-    folders: Sequence[str] = ()
+    rows: Draft | None = None
     marks: Marks = field(default_factory=dict)
 
 
@@ -50,9 +50,7 @@ class Table:
     changed. `view` is a catalog name under which SQL users find the table's present rows.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, *, seed: str | None = None, view: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, *, seed: str | None = None, view: str | None = None):
         self.spark = spark
         self.folder = folder
         self.view = view
@@ -62,12 +60,11 @@ class Table:
         self._written_here: set[str] = set()
 
     def exists(self) -> bool:
-        return self.schema is not None
+        return self._pointer().rows is not None
 
     @property
-    def schema(self) -> StructType | None:
-        """The table's columns, or None if it does not exist."""
-        return self._pointer().schema
+    def schema(self) -> StructType:
+        return self._rows().schema
 
     @property
     def marks(self) -> Marks:
@@ -75,109 +72,107 @@ class Table:
 
     def has_files(self) -> bool:
         """Tell, without running a job, whether the table can hold any rows."""
-        return bool(self._pointer().folders)
+        return self.exists() and bool(self._rows().folders)
 
-    def read(self) -> DataFrame:
-        """Return the rows as they are now. The result stays readable across one more change."""
-        pointer = self._pointer()
-        if pointer.schema is None:
-            raise FileNotFoundError(f"There is no table at {self.folder}.")
-        return self._scan(pointer.folders, pointer.schema)
+    def read(self, draft: Draft | None = None) -> DataFrame:
+        """Return the table's present rows, which stay readable across one more change, or a draft's."""
+        draft = draft or self._rows()
+        if not draft.folders:
+            return empty_frame(self.spark, draft.schema)
+        rows = self.spark.read.schema(draft.schema).parquet(*map(escape_glob, draft.folders))
+        replaced = [name for names in draft.folders.values() for name in names]
+        return rows.where(not_in_files(replaced)) if replaced else rows
 
     def create(self, schema: StructType) -> "Table":
         """Create the table without rows, unless it exists."""
-        if not self.exists():
-            self.publish(Draft((), schema))
-        return self
+        return self if self.exists() else self.publish(Draft(schema.toNullable()))
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Replace the table's schema and rows. `rows` may be computed from the table itself."""
         return self.publish(self.draft(rows), marks=marks)
 
-    def reload(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
+    def reload(self, rows: DataFrame) -> "Table":
         """Replace the table's rows, keeping its column order and types."""
-        return self.replace(self.in_own_types(rows), marks)
+        return self.replace(self.in_own_types(rows))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Add `rows` without touching the stored ones. A missing table is created."""
         return self.publish(self.draft(self.in_own_types(rows)), append=True, marks=marks)
 
-    def rewrite_partitions(
-        self, partition: Column, values: Iterable[int], change: Callable[[DataFrame], DataFrame]
-    ) -> "Table":
-        """Pass the stored rows through `change`, skipping partitions other than `values`.
-
-        The result is stored in one folder per value of the whole-number expression `partition`.
-        """
-        pointer = self._pointer()
-        wanted = tuple(f"/{_PARTITION}={value}" for value in values)
-        kept = [f for f in pointer.folders if f"/{_PARTITION}=" in f and not f.endswith(wanted)]
-        stored = self._scan([f for f in pointer.folders if f not in kept], pointer.schema)
-        changed = self.draft(cast_to(change(stored), pointer.schema), partition)
-        return self.publish(Draft(tuple(kept), pointer.schema), changed)
-
-    def compact(self) -> "Table":
-        """Rewrite the many small files that frequent appends leave into few large ones."""
-        return self.replace(self.read().hint("rebalance"))
-
-    def unused_folders(self) -> list[str]:
-        """List the folders of superseded and unfinished writes, for a retention job to remove."""
-        used = {folder.partition(f"/{_PARTITION}=")[0] for folder in self._pointer().folders}
-        written = [f"{self.folder}/{n}" for n in self._files.names(f"{escape_glob(self.folder)}/[^_]*")]
-        return [folder for folder in written if folder not in used]
-
     def in_own_types(self, rows: DataFrame) -> DataFrame:
         """Return `rows` in the table's column order and types, or as they are if it is missing."""
-        schema = self.schema
-        return rows if schema is None else cast_to(rows, schema)
+        return cast_to(rows, self.schema) if self.exists() else rows
 
-    def draft(self, rows: DataFrame, partition: Column | None = None) -> Draft:
+    def split_files(self, find: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Draft]:
+        """Return the rows that a change must write anew, and the other files to publish with them.
+
+        `find` filters the table down to the rows that may change, and only the files that hold them
+        are taken. A folder that would lose half of its files is taken whole, to free its space.
+        """
+        stored, folders = self.read(), self._rows().folders
+        files = {f: set(FileSystem(self.spark, f).names(f"{escape_glob(f)}/[^_.]*")) for f in folders}
+        if sum(map(len, files.values())) <= _FEW_FILES:
+            return stored, Draft(self.schema)
+
+        found = find(stored.selectExpr("*", "_metadata.file_name AS _file")).select("_file").distinct()
+        changing = {name for (name,) in found.collect()}
+        if changing.difference(*files.values()):
+            # Some lie in a seed that is not a flat folder, whose files cannot be told apart by name.
+            return stored, Draft(self.schema)
+
+        taken, spared = {}, {}
+        for folder, replaced in folders.items():
+            names = sorted(changing & files[folder])
+            if 2 * (len(replaced) + len(names)) < len(files[folder]):
+                taken |= {f"{folder}/{name}": () for name in names}
+                spared[folder] = [*replaced, *names]
+            else:
+                taken[folder] = replaced
+        return self.read(Draft(self.schema, taken)), Draft(self.schema, spared)
+
+    def draft(self, rows: DataFrame) -> Draft:
         """Write `rows` beside the table, where they can be checked before they are published."""
         folder = f"{self.folder}/{uuid.uuid4().hex}"
-        if partition is None:
-            rows.write.parquet(folder)
-            folders = (folder,)
-        else:
-            rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(folder)
-            names = self._files.names(f"{escape_glob(folder)}/{_PARTITION}=*")
-            folders = tuple(f"{folder}/{name}" for name in names)
-        self._written_here.update(folders)
-        return Draft(folders, rows.schema.toNullable())
-
-    def read_draft(self, draft: Draft) -> DataFrame:
-        return self._scan(draft.folders, draft.schema)
+        self._written_here.add(folder)
+        rows.write.parquet(folder)
+        return Draft(rows.schema.toNullable(), {folder: ()})
 
     def publish(self, *drafts: Draft, append: bool = False, marks: Marks | None = None) -> "Table":
         """Make `drafts` the table's rows in one step, or add them to the rows if `append`."""
         before = self._pointer()
-        folders = list(before.folders) if append else []
-        folders += [folder for draft in drafts for folder in draft.folders]
-        schema = drafts[0].schema
-        content = {
-            "schema": schema.jsonValue(),
-            "folders": folders,
-            "marks": {**before.marks, **(marks or {})},
-        }
-        self._files.create_text(self._pointer_path(before.version + 1), json.dumps(content))
+        old_folders = before.rows.folders if before.rows else {}
+        folders = dict(old_folders) if append else {}
+        for draft in drafts:
+            folders |= draft.folders
+        schema, marks = drafts[-1].schema, {**before.marks, **(marks or {})}
+        content = json.dumps({"schema": schema.jsonValue(), "folders": folders, "marks": marks})
+        self._files.create_text(self._pointer_path(before.version + 1), content)
+        self._known = _parse_pointer(before.version + 1, content)
         if self.view:
             publish_folders(self.spark, self.view, folders, schema)
-        self._remove_written_except({*before.folders, *folders})
+        self._remove_written(self._written_here - {*old_folders, *folders})
         return self
 
     def discard(self, draft: Draft) -> None:
         """Remove a draft that will not be published."""
-        self._remove_written_except(self._written_here - set(draft.folders))
+        self._remove_written(set(draft.folders))
+
+    def unused_folders(self) -> list[str]:
+        """List the folders of superseded and unfinished writes, for a retention job to remove."""
+        written = [f"{self.folder}/{name}" for name in self._files.names(f"{escape_glob(self.folder)}/[^_]*")]
+        return [folder for folder in written if folder not in self._rows().folders]
 
-    def _remove_written_except(self, needed: set[str]) -> None:
+    def _remove_written(self, folders: set[str]) -> None:
         # Only folders that this very object wrote are ever removed.
-        for folder in self._written_here - needed:
+        for folder in folders & self._written_here:
             self._files.remove_folder(folder)
-        self._written_here &= needed
+            self._written_here.remove(folder)
 
-    def _scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(escape_glob, folders))
+    def _rows(self) -> Draft:
+        rows = self._pointer().rows
+        if rows is None:
+            raise FileNotFoundError(f"There is no table at {self.folder}.")
+        return rows
 
     def _pointer(self) -> _Pointer:
         if self._known is None or self._files.exists(self._pointer_path(self._known.version + 1)):
@@ -192,10 +187,15 @@ class Table:
         if name is None:
             return None
         version = int(name.removesuffix(".json"))
-        content = json.loads(self._files.read_text(self._pointer_path(version)))
-        return _Pointer(version, StructType.fromJson(content["schema"]), content["folders"], content["marks"])
+        return _parse_pointer(version, self._files.read_text(self._pointer_path(version)))
 
     def _seed_pointer(self) -> _Pointer | None:
         if self._seed is None or not FileSystem(self.spark, self._seed).exists(self._seed):
             return None
-        return _Pointer(0, self.spark.read.parquet(escape_glob(self._seed)).schema, [self._seed])
+        schema = self.spark.read.parquet(escape_glob(self._seed)).schema
+        return _Pointer(rows=Draft(schema, {self._seed: ()}))
+
+
+def _parse_pointer(version: int, content: str) -> _Pointer:
+    stored = json.loads(content)
+    return _Pointer(version, Draft(StructType.fromJson(stored["schema"]), stored["folders"]), stored["marks"])

@@ -1,70 +1,57 @@
-"""Ways to bring new rows into a stored table: upserts, group replacement and numbered appends."""
+"""Ways to bring new rows into a stored table. Merges rewrite only the files whose rows they change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedhouse.functions.clock import DateRange
 from feedhouse.functions.sqltext import quote_all
-from feedhouse.operators.joins import MAX_BROADCAST_KEYS, balanced_join
-from feedhouse.operators.sequence import with_sequence
-from feedhouse.storage.table import Table
+from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join
+from feedhouse.operators.sequence import sorted_evenly, with_sequence
+from feedhouse.storage.table import Marks, Table
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
-def upsert(
-    table: Table, source: DataFrame, keys: Sequence[str], *, nulls_match: bool = False
-) -> Table:
-    """Merge `source` into `table` as type 1, creating the table if it is missing.
+def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> Table:
+    """Merge `source`, which has one row per key, into `table` as type 1. A missing table is created.
 
     A source row takes the place of the stored row with its key, nulls included; new keys are added
-    and all other rows stay. A key that holds a null matches nothing, unless `nulls_match`. Keys
-    that can match must be unique.
-
-    The source is computed once: it is written first, and that copy supplies the keys to replace.
-    If they are few enough to broadcast, the stored rows are never shuffled.
+    and all other rows stay. A key that holds a null matches nothing, and may occur many times.
     """
-    table.create(source.schema.toNullable())
-    written = Observation()
-    incoming = table.draft(table.in_own_types(source).observe(written, F.count("*").alias("rows")))
-    if not table.has_files():
-        return table.publish(incoming)
+    return _replace_matches(table, source, keys, grouped=False)
 
-    replaced = table.read_draft(incoming).select(*quote_all(keys))
-    narrow = all(isinstance(key.dataType, _FIXED_WIDTH) for key in replaced.schema)
-    if narrow and written.get["rows"] * len(keys) <= MAX_BROADCAST_KEYS:
-        replaced = F.broadcast(replaced)
-    kept = balanced_join(table.read(), replaced, keys, "left_anti", nulls_match=nulls_match)
-    return table.publish(table.draft(kept), incoming)
 
+def replace_groups(
+    table: Table, source: DataFrame, keys: Sequence[str], within: Column | None = None
+) -> Table:
+    """Merge on a key that many rows may share, such as the order of a line. Null is a key too.
 
-def store_by_year(table: Table, rows: DataFrame, date_column: str) -> Table:
-    """Replace `table` with `rows`, kept in one folder per year for `replace_groups`."""
-    return table.publish(table.draft(rows, F.year(date_column)))
+    For each key of `source`, its source rows replace its stored rows, so doing it twice changes
+    nothing. If `within` is given, only rows that meet it take part, on either side.
+    """
+    if within is not None:
+        source = source.where(within)
+    return _replace_matches(table, source, keys, grouped=True, within=within)
 
 
-def replace_groups(
-    table: Table, source: DataFrame, keys: Sequence[str], date_column: str, days: DateRange
+def rewrite_keys(
+    table: Table, batch: BatchKeys, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
 ) -> Table:
-    """Merge on a key that many rows share, such as the order of a line, within a range of days.
+    """Replace the stored rows that a batch concerns by what `change` makes of them."""
+    stored, spared = table.split_files(batch.concerned)
+    rows = batch.unconcerned(stored).unionByName(change(batch.concerned(stored)))
+    return table.publish(spared, table.draft(table.in_own_types(rows)), marks=marks)
 
-    For each key that `source` has in `days`, null included, its source rows replace its stored rows
-    in `days`. Doing so twice changes nothing. Only the years of `days` are read and rewritten.
-    """
-    in_range = days.holds(date_column)
-    arriving = source.where(in_range)
 
-    def merged(stored: DataFrame) -> DataFrame:
-        groups = arriving.select(*quote_all(keys)).distinct()
-        others = balanced_join(stored.where(in_range), groups, keys, "left_anti", nulls_match=True)
-        return stored.where(~in_range.eqNullSafe(True)).unionByName(others).unionByName(arriving)
+def compact(table: Table, order_by: Sequence[str] = ()) -> Table:
+    """Rewrite the many small files that frequent loads leave into few large ones.
 
-    years = range(days.first.year, days.last.year + 1)
-    table.create(source.schema.toNullable())
-    return table.rewrite_partitions(F.year(date_column), years, merged)
+    Ordering them by the merge key brings related rows together, so later merges spare more files.
+    """
+    rows = table.read()
+    return table.replace(sorted_evenly(rows, order_by) if order_by else rows.hint("rebalance"))
 
 
 def highest_id(table: Table, id_column: str) -> int:
@@ -75,3 +62,34 @@ def highest_id(table: Table, id_column: str) -> int:
 def append_numbered(table: Table, rows: DataFrame, id_column: str, order_by: Sequence[str]) -> Table:
     """Append `rows` with consecutive ids, in sort order, that go on from the table's highest."""
     return table.append(with_sequence(rows, id_column, order_by, highest_id(table, id_column)))
+
+
+def _replace_matches(
+    table: Table, source: DataFrame, keys: Sequence[str], *, grouped: bool, within: Column | None = None
+) -> Table:
+    """Publish `source` together with the stored rows that it does not match.
+
+    The source is computed once: it is written first, and that copy supplies the keys to replace. If
+    they are few and narrow enough to broadcast, the stored rows are never shuffled.
+    """
+    written = Observation()
+    incoming = table.draft(table.in_own_types(source).observe(written, F.count("*").alias("rows")))
+    if not table.has_files():
+        return table.publish(incoming)
+
+    replaced = table.read(incoming).select(*quote_all(keys))
+    if grouped:
+        replaced = replaced.distinct()
+    narrow = all(isinstance(key.dataType, _FIXED_WIDTH) for key in replaced.schema)
+    if narrow and written.get["rows"] * len(keys) <= MAX_BROADCAST_KEYS:
+        replaced = F.broadcast(replaced)
+
+    def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        in_reach = rows if within is None else rows.where(within)
+        return balanced_join(in_reach, replaced, keys, how, nulls_match=grouped)
+
+    stored, spared = table.split_files(matching)
+    kept = matching(stored, "left_anti")
+    if within is not None:
+        kept = kept.unionByName(stored.where(~within.eqNullSafe(True)))
+    return table.publish(spared, table.draft(kept), incoming)

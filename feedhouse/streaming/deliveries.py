@@ -11,10 +11,10 @@ from feedhouse.frames import cached
 from feedhouse.functions.clock import LOAD_INTERVAL, interval_start
 from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT, greatest_per_key, newest_delivery
 from feedhouse.operators.history import clean_history
-from feedhouse.operators.joins import split_by_keys
+from feedhouse.operators.joins import BatchKeys
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import Router
-from feedhouse.storage.updates import upsert
+from feedhouse.storage.updates import rewrite_keys, upsert
 from feedhouse.storage.warehouse import RAW, REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -31,12 +31,12 @@ def keep_newest(
     Rows are stored with their origin, so an old file that is read late cannot undo a newer one, and
     taking a batch twice changes nothing.
     """
-    table = warehouse.table(RAW, name).create(staged.schema.toNullable())
+    table = warehouse.table(RAW, name).create(staged.schema)
 
     def merge(batch: MicroBatch) -> None:
         with cached(newest_delivery(batch.rows, keys)) as arrived:
-            concerned, others = split_by_keys(table.read(), arrived, keys, arrived.count())
-            table.replace(others.unionByName(newest_delivery(concerned.unionByName(arrived), keys)))
+            batch_keys = BatchKeys(arrived, keys, arrived.count())
+            rewrite_keys(table, batch_keys, lambda stored: newest_delivery(stored.unionByName(arrived), keys))
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)
 
@@ -61,16 +61,14 @@ def keep_history(
         sightings = one_per_arrival(rows).withColumnRenamed(MODIFIED_AT, "start_date")
         return clean_history(sightings.drop(FILE_PATH), keys)
 
-    delivered = warehouse.table(STAGING, f"{name}_deliveries").create(staged.schema.toNullable())
-    history = warehouse.table(RAW, name).create(history_of(delivered.read()).schema.toNullable())
+    delivered = warehouse.table(STAGING, f"{name}_deliveries").create(staged.schema)
+    history = warehouse.table(RAW, name).create(history_of(delivered.read()).schema)
 
     def merge(batch: MicroBatch) -> None:
         with cached(one_per_arrival(batch.rows)) as arrived:
-            size = arrived.count()
+            batch_keys = BatchKeys(arrived, keys, arrived.count())
             batch.append_once(delivered, arrived)
-            concerned, _ = split_by_keys(delivered.read(), arrived, keys, size)
-            _, others = split_by_keys(history.read(), arrived, keys, size)
-            history.replace(others.unionByName(history_of(concerned)))
+            rewrite_keys(history, batch_keys, lambda _: history_of(batch_keys.concerned(delivered.read())))
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)
 
@@ -94,13 +92,13 @@ def monitor_arrivals(
         .groupBy(*interval, "file_path")
         .agg(F.count_if("good").alias("good_records"), F.count_if("bad").alias("bad_records"))
     )
-    files = warehouse.table(STAGING, "arrived_files").create(per_file.schema.toNullable())
+    files = warehouse.table(STAGING, "arrived_files").create(per_file.schema)
 
     def per_interval() -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("good_records", "bad_records")]
         return files.read().groupBy(*interval).agg(F.count("*").alias("files"), *totals)
 
-    arrivals = warehouse.table(REPORTING, "arrivals").create(per_interval().schema.toNullable())
+    arrivals = warehouse.table(REPORTING, "arrivals").create(per_interval().schema)
 
     def store(batch: MicroBatch) -> None:
         upsert(files, batch.rows, [*interval, "file_path"])

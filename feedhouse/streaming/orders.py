@@ -19,7 +19,7 @@ from feedhouse.operators.dedup import (
     latest_rows,
     ranking_columns,
 )
-from feedhouse.operators.joins import balanced_join, split_by_keys
+from feedhouse.operators.joins import BatchKeys, balanced_join
 from feedhouse.storage.warehouse import BASE, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -48,7 +48,7 @@ def enrich_orders(
         return balanced_join(rows, customers, {"o_custkey": "c_custkey"}).drop("o_custkey")
 
     arriving = orders.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
-    fact = warehouse.table(BASE, ENRICHED_ORDERS).create(enriched(arriving).schema.toNullable())
+    fact = warehouse.table(BASE, ENRICHED_ORDERS).create(enriched(arriving).schema)
 
     def append(batch: MicroBatch) -> None:
         batch.append_once(fact, enriched(batch.rows))
@@ -68,14 +68,14 @@ def keep_customer_totals(
     that of their new latest row is put in. Read the result with `customer_totals`.
     """
     arriving = orders.where("o_orderkey IS NOT NULL").select(*ranking_columns(orders, ORDER_COLUMNS))
-    seen = warehouse.table(STAGING, "counted_orders").create(arriving.schema.toNullable())
+    seen = warehouse.table(STAGING, "counted_orders").create(arriving.schema)
     totals = warehouse.table(BASE, CUSTOMER_TOTALS).create(StructType.fromDDL(_TOTALS_SCHEMA))
 
     def update(batch: MicroBatch) -> None:
         with cached(greatest_per_key(batch.rows, ORDERS.keys, ["start_date"])) as arrived:
             # The totals go first: they need the seen orders as they were before this batch.
             if not batch.applied_to(totals):
-                before, _ = split_by_keys(seen.read(), arrived, ORDERS.keys, arrived.count())
+                before = BatchKeys(arrived, ORDERS.keys, arrived.count()).concerned(seen.read())
                 moves = _shares(before.unionByName(arrived), days, 1)
                 moves = moves.unionByName(_shares(before, days, -1))
                 totals.replace(_summed(totals.read().unionByName(moves)), batch.marks)

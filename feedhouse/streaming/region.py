@@ -11,7 +11,7 @@ from feedhouse.frames import cached
 from feedhouse.functions.amounts import exact_sum
 from feedhouse.functions.clock import LOAD_INTERVAL
 from feedhouse.models.region import PLACE, SalesTables, region_base, region_report
-from feedhouse.operators.joins import balanced_join, split_by_keys
+from feedhouse.operators.joins import BatchKeys, balanced_join
 from feedhouse.storage.warehouse import REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -57,8 +57,8 @@ def keep_region_report(
         # Each table is changed only after those that need it as it was before this batch.
         with cached(_with_lines_summed(batch.rows)) as arrived:
             if not batch.applied_to(names):
-                earlier = seen.create(arrived.schema.toNullable()).read()
-                before, _ = split_by_keys(earlier, arrived, ["o_orderkey"], arrived.count())
+                earlier = seen.create(arrived.schema).read()
+                before = BatchKeys(arrived, ["o_orderkey"], arrived.count()).concerned(earlier)
                 changed = warehouse.table(STAGING, "reported_changes")
                 after = changed.replace(base_of(before.unionByName(arrived))).read()
                 new_names = _unknown_names(after, names.read())

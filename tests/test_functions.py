@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from feedhouse.frames import local_frame
 from feedhouse.functions import clock
 from feedhouse.functions.declared_types import declare, parse_type
-from feedhouse.functions.delimited import split_record
+from feedhouse.functions.delimited import is_plainly_good, split_record
 from feedhouse.functions.sqltext import quote, text_literal
 from tests import bruteforce
 from tests.support import settings
@@ -61,6 +61,20 @@ def test_a_field_fits_its_declared_type_or_becomes_null(spark, ansi):
             assert dict(converted.collect()) == expected
 
 
+@pytest.mark.parametrize("declaration", ["NUMBER(2,1)", "NUMBER(2,2)", "NUMBER(2,0)", "VARCHAR(2)", "DATE"])
+def test_the_quick_check_never_passes_a_bad_record(spark, declaration):
+    texts = ["".join(letters) for size in range(7) for letters in product('9-.",', repeat=size)]
+    texts += [f"1900-{month:02}-{day:02}," for month in range(14) for day in range(33)]
+    check = is_plainly_good("record", ",", True, [parse_type(declaration), parse_type("CHAR(1)")])
+    passed = local_frame(spark, [(text,) for text in texts], "record string").where(check).collect()
+
+    assert len(passed) >= (365 if declaration == "DATE" else 10)
+    for (record,) in passed:
+        first, second = bruteforce.split(record, ",", True)
+        bruteforce.convert(first, declaration)
+        bruteforce.convert(second, "CHAR(1)")
+
+
 @pytest.mark.parametrize(
     "declaration", [None, "", "NUMBR(12,2)", "NUMBER(39,0)", "NUMBER(2,3)", "DATE(1)", "INT); DROP TABLE t"]
 )

@@ -13,7 +13,7 @@ from feedhouse.ingest.loader import Loader, run_feeds, scheduled_loader
 from feedhouse.ingest.loads import Load, by_arrival, every_record
 from feedhouse.ingest.preview import preview_feeds
 from feedhouse.operators import joins
-from feedhouse.operators.tracking import Mode
+from feedhouse.operators.tracking import Mode, with_tracking
 from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import RAW
 from tests.feeds import GZIPPED, T0, T1, T2, T3, TRACKED, deliver, make_feed
@@ -114,6 +114,18 @@ def test_a_batch_too_large_to_broadcast_merges_the_same(spark, warehouse, stage,
     assert bag(warehouse.raw("t1")) == bag([(1, "n", False, T0, T2), stored[1], (3, "c", True, T2, None)])
 
 
+def test_a_load_spares_files_without_delivered_keys_and_still_counts_them(spark, warehouse, stage, landing):
+    stored = with_tracking(spark.range(0, 200, numPartitions=20).selectExpr("id AS k", "'a' AS v"))
+    old_files = set(warehouse.table(RAW, "t1").replace(stored).read().inputFiles())
+    deliver(landing, "feed1/a.csv", "7,b\n500,c\n")
+    (outcome,) = run_feeds(warehouse, stage, T1, [make_feed()])
+
+    loaded = warehouse.raw("t1")
+    assert (outcome.destination_count, outcome.current_count, loaded.count()) == (201, 200, 201)
+    assert bag(loaded.where("v <> 'a'")) == bag([(7, "b", False, None, T1), (500, "c", True, T1, None)])
+    assert spark.read.parquet(*set(loaded.inputFiles()) - old_files).count() == 11
+
+
 @pytest.mark.parametrize("mode", [Mode.FULL, Mode.HISTORY])
 def test_columns_may_have_any_name_and_all_be_keys(warehouse, stage, landing, mode):
     names = ("a.b c", "`select`", "data", "fields", "file_path", "result")

@@ -10,7 +10,7 @@ from feedhouse.frames import local_frame
 from feedhouse.functions.clock import moment
 from feedhouse.models import customer_totals, region
 from feedhouse.operators.dedup import latest_rows
-from feedhouse.operators.joins import balanced_join, split_by_keys
+from feedhouse.operators.joins import BatchKeys, balanced_join
 from feedhouse.operators.load_merge import LOAD_AT, merge_batches
 from feedhouse.operators.sketches import column_cardinality, hot_keys
 from feedhouse.operators.tracking import Mode, with_tracking
@@ -59,9 +59,15 @@ def test_a_merge_spreads_the_stored_rows_of_a_hot_key(skewed):
 
 
 def test_rows_that_a_small_batch_does_not_concern_are_not_shuffled(spark, skewed):
-    concerned, others = split_by_keys(skewed, spark.range(1, 3).toDF("k"), ["k"], batch_rows=2)
-    assert concerned.count() == 2
-    assert "Exchange hashpartitioning" not in final_plan(others.select("k"))
+    batch = BatchKeys(spark.range(1, 3).toDF("k"), ["k"], size=2)
+    assert batch.concerned(skewed).count() == 2
+    assert "Exchange hashpartitioning" not in final_plan(batch.unconcerned(skewed).select("k"))
+
+
+def test_the_keys_of_a_large_batch_are_not_broadcast(spark, skewed):
+    batch = BatchKeys(spark.range(3).toDF("k"), ["k"], size=10**9)
+    assert "Broadcast" not in final_plan(batch.concerned(skewed).select("k"))
+    assert batch.unconcerned(skewed).count() == ROWS - ROWS // 3 - 2
 
 
 def test_sketches_stay_accurate_far_beyond_their_size(skewed):

@@ -14,7 +14,7 @@ from feedhouse.operators.conform import split_by_fit
 from feedhouse.operators.sequence import sorted_evenly
 from feedhouse.storage.scratch import scratch_folder
 from feedhouse.storage.table import Table
-from feedhouse.storage.updates import append_numbered, replace_groups, store_by_year, upsert
+from feedhouse.storage.updates import append_numbered, compact, replace_groups, upsert
 from feedhouse.storage.warehouse import BASE, RAW, Warehouse
 from tests.support import bag, settings
 
@@ -49,7 +49,7 @@ def test_an_append_rewrites_nothing_and_is_seen_by_other_readers(spark, table):
     assert reader.read().count() == 2
     assert set(files) < set(table.append(spark.range(3)).read().inputFiles())
     assert reader.read().count() == 5
-    assert bag(reader.read()) == bag(table.compact().read())
+    assert bag(reader.read()) == bag(compact(table).read())
 
 
 def test_a_table_removes_only_superseded_folders_that_it_wrote_itself(spark, tmp_path):
@@ -72,17 +72,31 @@ def test_upsert_overwrites_with_nulls_and_never_matches_null_keys(spark, table):
     assert bag(table.read()) == bag([(1, "a"), (2, None), (3, "d"), (None, "c"), (None, "c")])
 
 
-def test_replacing_groups_touches_only_the_years_asked_for(spark, table):
+def test_groups_are_replaced_only_within_the_range_and_only_once(spark, table):
     schema, days = "k bigint, day date", DateRange(date(1994, 6, 1), date(1995, 6, 30))
     kept = [(1, date(1993, 1, 1)), (1, None), (1, date(1995, 7, 1)), (2, date(1995, 1, 1))]
-    store_by_year(table, local_frame(spark, [*kept, (1, days.first), (None, days.last)], schema), "day")
-    untouched = {file for file in table.read().inputFiles() if "=1993" in file}
+    table.replace(local_frame(spark, [*kept, (1, days.first), (None, days.last)], schema))
 
     arriving = [(1, days.last), (1, days.last), (None, date(1995, 2, 2))]
+    source = local_frame(spark, [*arriving, (2, date(1996, 1, 1))], schema)
     for _ in range(2):
-        replace_groups(table, local_frame(spark, [*arriving, (2, date(1996, 1, 1))], schema), ["k"], "day", days)
-        assert bag(table.read()) == bag(kept + arriving)
-    assert untouched and untouched < set(table.read().inputFiles())
+        assert bag(replace_groups(table, source, ["k"], days.holds("day")).read()) == bag(kept + arriving)
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    def rows(keys: range, value: str):
+        return spark.range(keys.start, keys.stop, keys.step, 20).selectExpr("id AS k", f"'{value}' AS v")
+
+    def written_rows() -> int:
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*"))
+
+    table = Warehouse(spark, str(tmp_path), catalog="spare").table(BASE, "t").replace(rows(range(200), "a"))
+    expected = dict.fromkeys(range(200), "a")
+    for keys, value in {range(5, 6): "b", range(5, 50, 20): "c", range(0, 300, 15): "d"}.items():
+        upsert(table, rows(keys, value), ["k"])
+        expected |= dict.fromkeys(keys, value)
+        assert bag(table.read()) == bag(spark.table(table.view)) == bag(expected.items())
+        assert value != "b" or written_rows() == 200 + 10
 
 
 def test_ids_have_no_gaps_across_partitions_and_batches(spark, table):
