@@ -1,4 +1,4 @@
-"""Checks on the keys of raw tables: tracking, uniqueness and references."""
+"""Checks on the keys of raw tables: tracking, uniqueness and orphans."""
 
 from collections.abc import Callable, Sequence
 

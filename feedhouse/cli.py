@@ -21,7 +21,7 @@ from feedhouse.operators.tracking import LoadPeriod, Mode
 from feedhouse.plans.index import all_jobs
 from feedhouse.session import session_builder
 from feedhouse.sources.feeds import Feed, feed_named
-from feedhouse.sources.stages import FolderStage
+from feedhouse.sources.folders import FolderStage
 from feedhouse.storage.updates import compact
 from feedhouse.storage.warehouse import Warehouse
 

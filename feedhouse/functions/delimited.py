@@ -10,6 +10,9 @@ from collections.abc import Sequence
 from feedhouse.functions.declared_types import DeclaredType
 from feedhouse.functions.sqltext import text_literal
 
+# The most fields that Spark's CSV reader takes in one record, with some room to spare.
+_MAX_FIELDS = 20_000
+
 
 def without_line_end(record: str) -> str:
     """SQL for `record` less the carriage return that a CRLF line ending leaves behind."""
@@ -63,7 +66,7 @@ def is_self_contained(record: str, delimiter: str, quoted: bool) -> str:
     """
     separator = re.escape(delimiter)
     field = _field_pattern(rf"[^{separator}\n]")
-    shape = f"{field}(?:{separator}{field})*+" if quoted else r"[^\n]*+"
+    shape = f"{field}(?:{separator}{field}){{0,{_MAX_FIELDS - 1}}}+" if quoted else r"[^\n]*+"
     ordinary = r"(?!\uFEFF)(?=\s*+\S)(?=[^\x00-\x08\x0B-\x1F]*+\z)"
     pattern = text_literal(rf"\A{ordinary}{shape}\z")
     return f"{without_line_end(record)} RLIKE {pattern}"

@@ -1,4 +1,4 @@
-"""The tables of the raw layer: their business columns, keys and references to each other."""
+"""The tables of the raw layer: their business columns, keys and foreign keys."""
 
 from typing import NamedTuple
 

@@ -39,7 +39,8 @@ def column_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     `batch` has at most one row per key. Null equals null and differs from every value.
     """
     columns = business_columns(stored)
-    delivered = batch.select(*quote_all(keys), F.struct(*quote_all(columns)).alias("_new"))
+    values = F.struct(*quote_all(columns))
+    delivered = batch.select(*quote_all(keys), values.alias("_new"))
     comparisons = ", ".join(
         f"""if({quote(name)} <=> _new.{quote(name)}, NULL, struct(
                 {text_literal(name.lower())} AS column_name,
@@ -50,6 +51,7 @@ def column_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
     identity = [*quote_all(keys), "current_flag", "start_date"]
     return (
         balanced_join(stored, delivered, keys)
+        .where(values != F.col("_new"))
         .selectExpr(*identity, f"explode(array({comparisons})) AS _change")
         .where("_change IS NOT NULL")
         .selectExpr(*identity, "_change.*")

@@ -12,9 +12,10 @@ from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT
 from feedhouse.operators.tracking import LoadPeriod, Mode, with_tracking
 from feedhouse.plans import common
 from feedhouse.plans.common import EARLIER, LATER
+from feedhouse.sources.archive import ArchiveStage
 from feedhouse.sources.records import good_rows
 from feedhouse.sources.restore import RestoredStage
-from feedhouse.sources.stages import ArchiveStage, in_files_of
+from feedhouse.sources.stages import in_files_of
 from feedhouse.storage.scratch import scratch_folder
 from feedhouse.storage.warehouse import BASE, RAW, REPORTING, Warehouse
 from feedhouse.streaming import deliveries, loading, orders, region
@@ -84,15 +85,16 @@ def stream_customer_total_orders(spark: SparkSession, snapshot: str) -> DataFram
 def stream_region_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Keep the regional report current from a stream of orders and a stream of lines."""
     warehouse = Warehouse.sandbox(spark, snapshot)
-    sources = [warehouse.raw("orders"), warehouse.raw("lineitem")]
-    inboxes = [Inbox(rows) for rows in sources]
+    order_rows, line_rows = warehouse.raw("orders"), warehouse.raw("lineitem")
+    order_inbox = Inbox(order_rows.select(*region.ORDER_COLUMNS))
+    line_inbox = Inbox(line_rows.select(*region.LINE_COLUMNS))
 
     def deliver(period: LoadPeriod) -> None:
-        for inbox, rows in zip(inboxes, sources):
-            inbox.deliver(period.rows_of(rows))
+        order_inbox.deliver(period.rows_of(order_rows))
+        line_inbox.deliver(period.rows_of(line_rows))
 
     def start() -> StreamingQuery:
-        streams = [inbox.stream() for inbox in inboxes]
+        streams = order_inbox.stream(), line_inbox.stream()
         return region.keep_region_report(warehouse.reopened(), *streams, every=None)
 
     replay([EARLIER, LATER], deliver, start)

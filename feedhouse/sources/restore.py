@@ -19,8 +19,8 @@ from feedhouse.storage.filesystem import FileSystem, escape_glob
 
 RECORDS_PER_PART = 100_000
 
-# Paths that, once escaped, are a valid folder name on every file system.
-_PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*\\z'
+# Paths that, once escaped, are a valid folder name on every file system and not hidden from Spark.
+_PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*[A-Za-z0-9]\\z'
     AND length(regexp_replace(file_path, '[^A-Za-z0-9_.-]', '%00')) <= 240"""
 _LINE = r"""CASE WHEN NOT in_file THEN to_json(struct(file_path AS path, record_text))
     WHEN skip_header AND opens_part AND record_no <> 1

@@ -6,6 +6,8 @@ each table of the raw layer, and the stage archive `stage_records`.
 
 from pyspark.sql import DataFrame, SparkSession
 
+CONTROL_TABLES = ("feed_header", "feed_mapping", "load_log")
+
 
 def table_path(snapshot: str, name: str) -> str:
     """Return where a snapshot keeps the table `name`."""

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.sources.snapshot import table_path
+from feedhouse.sources.snapshot import CONTROL_TABLES, table_path
 from feedhouse.storage.catalog import create_database
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 from feedhouse.storage.scratch import scratch_folder
@@ -97,7 +97,7 @@ class Warehouse:
 
     def _open(self, layer: str, name: str) -> Table:
         seed = None
-        if self._snapshot is not None and layer in (CONFIG, RAW):
+        if self._snapshot and (layer == RAW or (layer == CONFIG and name in CONTROL_TABLES)):
             seed = table_path(self._snapshot, f"raw_{name}" if layer == RAW else name)
         view = self.view_name(layer, name) if self._catalog and layer != STAGING else None
         return Table(self.spark, f"{self.folder}/{layer}/{name}", seed=seed, view=view)

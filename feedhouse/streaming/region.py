@@ -17,8 +17,11 @@ from feedhouse.streaming.runner import MicroBatch, start
 
 LIVE_REPORT = "live_region_report"
 
-_ORDER = ("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-_AMOUNTS = ("l_quantity", "l_extendedprice")
+# What the report needs of the two streams.
+ORDER_COLUMNS = ("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+LINE_COLUMNS = ("l_orderkey", "l_quantity", "l_extendedprice")
+
+_AMOUNTS = LINE_COLUMNS[1:]
 _NAME = (*PLACE, "customer_name")
 _NAMES_SCHEMA = "region_name string, nation_name string, customer_name string"
 _REPORT_SCHEMA = """
@@ -40,7 +43,7 @@ def keep_region_report(
     and as they are, and adds the difference to the report. Distinct orders add up that way too;
     distinct customer names do not, so the names already counted are kept as well.
     """
-    arriving = orders.selectExpr(*_ORDER, "false AS is_line").unionByName(
+    arriving = orders.selectExpr(*ORDER_COLUMNS, "false AS is_line").unionByName(
         lines.selectExpr("l_orderkey AS o_orderkey", *_AMOUNTS, "true AS is_line"),
         allowMissingColumns=True,
     )

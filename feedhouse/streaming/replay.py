@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.functions.clock import interval_start, moment
+from feedhouse.operators.conform import cast_to
 from feedhouse.storage.filesystem import escape_glob
 from feedhouse.storage.scratch import scratch_folder
 
@@ -15,7 +16,7 @@ Wave = TypeVar("Wave")
 
 
 class Inbox:
-    """A folder in scratch space to which rows like those of `like` are delivered and streamed."""
+    """A folder in scratch space to which the columns of `like` are delivered, to be streamed."""
 
     def __init__(self, like: DataFrame):
         self._spark = like.sparkSession
@@ -23,7 +24,7 @@ class Inbox:
         self.folder = scratch_folder(self._spark, "inbox")
 
     def deliver(self, rows: DataFrame) -> None:
-        rows.write.mode("append").parquet(self.folder)
+        cast_to(rows, self._schema).write.mode("append").parquet(self.folder)
 
     def stream(self) -> DataFrame:
         return self._spark.readStream.schema(self._schema).parquet(escape_glob(self.folder))

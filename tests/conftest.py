@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from feedhouse.session import session_builder
-from feedhouse.sources.stages import FolderStage
+from feedhouse.sources.folders import FolderStage
 from feedhouse.storage.warehouse import Warehouse
 from tests.snapshots import BUILDERS
 

@@ -32,6 +32,7 @@ CUSTOMER_RECORDS = [
     "\r",
     '""',
 ]
+OFFER_RECORDS = ['1;1;1;1;"open', "1;;2;2;a\nb", ";1;3;3;", " ", "\ufeff1;2;3;4;e"]
 
 
 def troubled(source: Path, target: Path) -> None:
@@ -88,8 +89,9 @@ def _add_long_histories(rows: dict[str, list[dict]], chance: random.Random) -> N
     order = next(row for row in rows["raw_orders"] if None not in list(row.values())[:9])
     for _ in range(150):
         loaded = datetime(1995, 6, 30, 20) + timedelta(minutes=chance.randrange(480))
-        values = {"o_totalprice": chance.choice([None, Decimal("1.00"), Decimal("1.00")])}
-        rows["raw_orders"].append({**order, **values, "o_orderdate": date(1992, 12, 31), "start_date": loaded})
+        price = chance.choice([None, Decimal("1.00"), Decimal("1.00")])
+        values = {"o_totalprice": price, "o_orderdate": date(1992, 12, 31), "start_date": loaded}
+        rows["raw_orders"].append({**order, **values})
 
 
 def _add_busy_feed(log: list[dict], chance: random.Random) -> None:
@@ -121,8 +123,9 @@ def _add_files(records: list[dict], orders: list[dict]) -> None:
     add(east, "master/customer/_zürich/" + "x" * 300, noon, CUSTOMER_RECORDS)
     add(east, "master/customer/blank_header.csv", noon, ["", "71002,b,a,1,p,1,s,c"])
     add(east, "master/customer/lost_header.csv", noon, ["71020,b,a,1,p,1,s,c"], first=5)
-    add(east, "master/customer/lost_header.csv", noon + timedelta(days=3, microseconds=1), ["71020,c,a,1,p,1,s,c"], first=9)
-    add(west, "buying/partsupp/damaged.csv", noon, ['1;1;1;1;"open', "1;;2;2;a\nb", ";1;3;3;", " ", "\ufeff1;2;3;4;e"])
+    later = noon + timedelta(days=3, microseconds=1)
+    add(east, "master/customer/lost_header.csv", later, ["71020,c,a,1,p,1,s,c"], first=9)
+    add(west, "buying/partsupp/damaged.csv", noon, OFFER_RECORDS)
     add(west, "carrier/returns/damaged.csv.gz", noon, ["one field"])
 
     # One stored and one new order go back and forth over several days, and one has no key.

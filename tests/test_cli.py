@@ -11,7 +11,10 @@ from tests.support import bag
 
 def test_a_feed_is_added_loaded_paused_and_audited(spark, tmp_path, landing, capsys):
     feed = {"stage_name": "IN", "file_format": QUOTED, "columns": COLUMNS, "keys": ["k"], "load_type": "BULK"}
-    feeds = [{**feed, "name": n, "source_path": f"{n}/", "destination": f"RAW.{n}"} for n in ("stock", "idle")]
+    feeds = [
+        {**feed, "name": name, "source_path": f"{name}/", "destination": f"RAW.{name}"}
+        for name in ("stock", "idle")
+    ]
     (tmp_path / "feeds.json").write_text(json.dumps(feeds))
     deliver(landing, "stock/a.csv", '1,"a\nb"\n2,too long\n')
     warehouse, stage = ["--warehouse", str(tmp_path / "warehouse")], ["--stage", f"IN={landing}"]

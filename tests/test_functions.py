@@ -21,13 +21,13 @@ FIELDS = {
         "-1.005": Decimal("-1.01"),
         "+007": Decimal(7),
         "99.994": Decimal("99.99"),
-        **dict.fromkeys(["99.995", "100", "1,5", " 1", "1\n", "NaN", "NULL", "١"]),
+        **dict.fromkeys(["99.995", "100", "1,5", " 1", "1\n", "NaN", "NULL", "\u0661"]),
     },
     "NUMBER(18,0)": {"2.5": 3, "9" * 18: 10**18 - 1, "0" * 50 + "1": 1, "1" + "0" * 18: None},
     "NUMBER": {"9" * 38: Decimal("9" * 38), "9" * 39: None},
     "BIGINT": {str(2**63 - 1): 2**63 - 1, str(2**63): None},
     "DOUBLE": {"1.5e3": 1500.0, "Infinity": None},
-    "CHAR(1)": {"\U0001f4e6": "\U0001f4e6", " ": " ", "a ": None, "é": None},
+    "CHAR(1)": {"\U0001f4e6": "\U0001f4e6", " ": " ", "a ": None, "e\u0301": None},
     "BOOLEAN": {"TRUE": True, "False": False, "1": None},
     "DATE": {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(["2021-02-29", "2020", "0000-01-01"])},
     "TIMESTAMP_NTZ(9)": {

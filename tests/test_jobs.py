@@ -17,6 +17,12 @@ from tests.support import bag, duckdb_over
 JOBS = all_jobs()
 RUN_AT = datetime(1998, 1, 8)
 TEN_MINUTES, DAY = timedelta(minutes=10), timedelta(days=1)
+SPARK_TYPE_NAMES = {
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+}
 
 
 def of_job(*names: str):
@@ -196,8 +202,7 @@ def test_a_refresh_stores_every_model(rows, duck):
 def test_job_returns_what_its_sql_states(job, running, duck):
     schema, rows = running[job].result()
     expected = duck.sql(expected_sql(job))
-    spelling = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz", "VARCHAR[]": "array<string>"}
-    types = [spelling.get(str(kind), str(kind).lower()) for kind in expected.types]
+    types = [SPARK_TYPE_NAMES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert [(f.name, f.dataType.simpleString()) for f in schema] == list(zip(expected.columns, types))
     assert bag(rows) == bag(expected.fetchall())
 

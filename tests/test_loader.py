@@ -148,7 +148,8 @@ def test_a_backfill_goes_on_where_it_stopped(warehouse, stage, landing):
 
 
 def test_tracking_is_added_once_and_a_preview_writes_nothing(spark, warehouse, stage, landing, tmp_path):
-    table = add_tracking(warehouse.table(RAW, "t1").replace(local_frame(spark, [(1, "a")], "k long, v string")))
+    untracked = local_frame(spark, [(1, "a")], "k bigint, v string")
+    table = add_tracking(warehouse.table(RAW, "t1").replace(untracked))
     deliver(landing, "feed1/a.csv", "1,b\n2,c\n2,d\n")
     files = set(tmp_path.rglob("*"))
     assert bag(add_tracking(table).read()) == bag([(1, "a", True, None, None)])

@@ -59,5 +59,5 @@ def test_planted_anomalies_are_found_against_the_baseline_of_their_day(spark):
         loads.append((1, at, round((100 if at.weekday() >= 5 else 1000) * chance.uniform(0.7, 1.4)), 1))
     loads += [(2, BEFORE, 50, 1)] * 20 + [(2, BEFORE, 52, 1), (3, BEFORE, 1, 1), (3, BEFORE, 10**9, 1)]
 
-    found = {row.data_ingestion_log_id: row.anomaly for row in volume_anomalies(log_of(spark, loads)).collect()}
-    assert found == {0: "small", 1: "small", 2: "large", 3: "large"}
+    found = volume_anomalies(log_of(spark, loads)).select("data_ingestion_log_id", "anomaly")
+    assert dict(found.collect()) == {0: "small", 1: "small", 2: "large", 3: "large"}

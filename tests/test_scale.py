@@ -94,8 +94,12 @@ def test_long_overlapping_histories_are_looked_up_as_by_brute_force(spark):
         if None in (key, day):
             return None
         at = datetime(day.year, day.month, day.day)
-        own = [(start or datetime.min, v, end or datetime.max) for k, v, _, start, end in versions if k == key]
-        return max((row for row in own if row[0] <= at < row[2]), default=(None, None))[1]
+        valid = [
+            (start or datetime.min, v)
+            for k, v, _, start, end in versions
+            if k == key and (start or datetime.min) <= at < (end or datetime.max)
+        ]
+        return max(valid)[1] if valid else None
 
     frames = local_frame(spark, facts, "key bigint, day date"), local_frame(spark, versions, TRACKED)
     joined = with_version(*frames, ("key", "k"), "day", ["v"], recent_versions=2)

@@ -11,11 +11,12 @@ import pytest
 from feedhouse.frames import local_frame
 from feedhouse.functions.declared_types import declare
 from feedhouse.operators.tracking import Mode
+from feedhouse.sources.archive import ARCHIVE_SCHEMA, ArchiveStage
 from feedhouse.sources.feeds import HEADER_SCHEMA, MAPPING_SCHEMA, Problem, read_feeds
+from feedhouse.sources.folders import FolderStage
 from feedhouse.sources.formats import FORMATS
 from feedhouse.sources.records import GOOD, good_rows, type_records, well_shaped_fields
 from feedhouse.sources.restore import RestoredStage
-from feedhouse.sources.stages import ARCHIVE_SCHEMA, ArchiveStage, FolderStage
 from tests.feeds import GZIPPED, QUOTED, T0, T1, deliver, make_feed
 from tests.support import bag, settings
 
@@ -122,7 +123,7 @@ def test_large_files_are_split_and_archived_in_order(spark, landing):
 @pytest.mark.parametrize("name", [QUOTED, PLAIN_WITH_HEADER, GZIP_WITH_HEADER])
 def test_restored_files_give_the_archived_records_whatever_they_hold(spark, tmp_path, name):
     chance = random.Random(3)
-    pieces = ["a", ",", ",", '"', '"', '""', '"x\n"', "\n", "\r", " ", "\t", "\\", "#", "\x00", "﻿", "\x85"]
+    pieces = ["a", ",", ",", '"', '"', '""', '"x\n"', "\n", "\r", " ", "\t", "\\", "#", *"\x00\x85\ufeff"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(6))) for _ in range(20_000)]
     rows = [(f"feed1/{i % 2}.csv", "IN", T1, i // 2 + 1, text) for i, text in enumerate(texts)]
     local_frame(spark, rows, ARCHIVE_SCHEMA).write.parquet(str(tmp_path / "archive"))

@@ -118,7 +118,8 @@ def test_sorted_files_are_in_order_by_name_and_share_a_frequent_value(spark, tab
 
 
 def test_rows_that_do_not_fit_are_set_aside_unchanged(spark):
-    rows = local_frame(spark, [(1.005, "ab"), (None, None), (1000.0, "abc"), (1.0, "abc")], "n double, t string")
+    values = [(1.005, "ab"), (None, None), (1000.0, "abc"), (1.0, "abc")]
+    rows = local_frame(spark, values, "n double, t string")
     fitting, set_aside = split_by_fit(rows, declare(n="NUMBER(4,2)", t="VARCHAR(2)"))
     assert bag(fitting.selectExpr("string(n)", "t")) == bag([("1.01", "ab"), (None, None)])
     assert bag(set_aside) == bag([(1000.0, "abc", "n"), (1.0, "abc", "t")])

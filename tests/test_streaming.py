@@ -11,8 +11,8 @@ from feedhouse.ingest.load_log import LoadLog
 from feedhouse.ingest.registry import FeedRegistry
 from feedhouse.models import raw_tables
 from feedhouse.operators.tracking import Mode
+from feedhouse.sources.archive import ARCHIVE_SCHEMA
 from feedhouse.sources.records import good_rows
-from feedhouse.sources.stages import ARCHIVE_SCHEMA
 from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import BASE, RAW, REPORTING
 from feedhouse.streaming import deliveries, orders, region
@@ -52,7 +52,10 @@ def shop(spark, warehouse):
     rows = {
         raw_tables.REGION: [{"r_regionkey": 1, "r_name": "R"}],
         raw_tables.NATION: [{"n_nationkey": k, "n_name": f"N{k}", "n_regionkey": 1} for k in (1, 2)],
-        raw_tables.CUSTOMER: [{"c_custkey": 1, "c_name": "C", "c_nationkey": 1}, {"c_custkey": 2, "c_nationkey": 2}],
+        raw_tables.CUSTOMER: [
+            {"c_custkey": 1, "c_name": "C", "c_nationkey": 1},
+            {"c_custkey": 2, "c_nationkey": 2},
+        ],
     }
     for table, values in rows.items():
         warehouse.table(RAW, table.name).replace(raw_rows(spark, table, values))
@@ -100,7 +103,8 @@ def test_feeds_can_be_added_paused_and_remapped_while_the_loader_runs(warehouse,
         arrive("3,longer than five\n", T2)
     finally:
         query.stop()
-    keys = {name: sorted(row.k for row in warehouse.raw(name).collect()) for name in warehouse.table_names(RAW)}
+    tables = warehouse.table_names(RAW)
+    keys = {name: sorted(row.k for row in warehouse.raw(name).collect()) for name in tables}
     assert keys == {"paused": [1, 2], "added": [1, 2], "remapped": [1, 2, 3]}
 
 
@@ -116,7 +120,8 @@ def test_a_file_read_weeks_late_splits_a_version(warehouse, stage, landing, cras
     deliver(landing, "feed1/second.csv", "1,b\n", T1)
     crash_after(start, "h_deliveries")
     closed = [(1, "a", False, T0, T1), (1, "b", False, T1, much_later)]
-    assert bag(warehouse.raw("h")) == bag([*closed, (1, "a", True, much_later, None), (2, "z", True, T0, None)])
+    current = [(1, "a", True, much_later, None), (2, "z", True, T0, None)]
+    assert bag(warehouse.raw("h")) == bag(closed + current)
 
 
 def test_a_file_that_arrives_in_two_batches_counts_once(spark, warehouse, crash_after):
@@ -161,7 +166,8 @@ def test_a_correction_takes_back_the_share_of_the_row_before(spark, shop, crash_
 
 def test_orders_and_lines_meet_in_any_order_and_count_once(spark, shop, crash_after):
     def lines(*keys: int):
-        return raw_rows(spark, raw_tables.LINEITEM, [{"l_orderkey": k, "l_quantity": Decimal(1)} for k in keys])
+        rows = [{"l_orderkey": key, "l_quantity": Decimal(1)} for key in keys]
+        return raw_rows(spark, raw_tables.LINEITEM, rows)
 
     first = raw_rows(spark, raw_tables.ORDERS, [order(1, 1, 10), order(2, 1, 20), order(4, 1, 80)])
     order_inbox, line_inbox = Inbox(first), Inbox(lines())
