@@ -209,7 +209,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--reread", action="store_true", help="let each load see earlier days too")
 
     models = command(_models, warehouse)
-    models.add_argument("--since", type=datetime.fromisoformat, help="merge only rows loaded from then")
+    models.add_argument("--since", type=datetime.fromisoformat, help="take only rows added from then")
     command(_show, table, shown)
     command(_compact, table).add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     command(_unused, table)

@@ -72,11 +72,12 @@ def add_tracking(table: Table) -> Table:
     return table if tracked.columns == stored.columns else table.replace(tracked)
 
 
-def batch_of(staged: DataFrame, feed: Feed, target: DataFrame) -> DataFrame:
+def batch_of(staged: DataFrame, feed: Feed, target: DataFrame, single_load: bool = True) -> DataFrame:
     """Reduce staged rows to one per key and load, in the types of `target`."""
     schema = target.select(*quote_all(business_columns(target))).schema
     typed = cast_to(staged, schema, keep=[FILE_PATH, MODIFIED_AT, LOAD_AT])
-    return newest_delivery(typed, [*feed.keys, LOAD_AT])
+    # Grouping by the keys alone, where that is enough, leaves a partitioning that the merge reuses.
+    return newest_delivery(typed, feed.keys if single_load else [*feed.keys, LOAD_AT])
 
 
 def prepare_append(table: Table, loads: Sequence[Load], deliveries: Deliveries) -> Change:
@@ -150,7 +151,7 @@ def _merged_rows(
     keys, single_load = feeds[0].keys, len(staged) == 1
     target = tracked_rows(table, feeds[0])
     deliveries = [staging_table(warehouse, feed).read() for feed in feeds]
-    batches = [(feed.mode, batch_of(rows, feed, target)) for feed, rows in zip(feeds, deliveries)]
+    batches = [(f.mode, batch_of(rows, f, target, single_load)) for f, rows in zip(feeds, deliveries)]
 
     def merged(stored: DataFrame) -> DataFrame:
         if feeds[0].mode is Mode.HISTORY:

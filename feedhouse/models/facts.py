@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 
 from feedhouse.functions.clock import DateRange
 from feedhouse.functions.declared_types import declare, schema_of
-from feedhouse.models.dimensions import location_dimension
-from feedhouse.models.raw_tables import CUSTOMER, LINEITEM, ORDERS
+from feedhouse.models.raw_tables import CUSTOMER, LINEITEM, NATION, ORDERS
 from feedhouse.operators.conform import split_by_fit
 from feedhouse.operators.dedup import latest_keyed_rows, merge_source
 from feedhouse.operators.joins import balanced_join
@@ -43,10 +42,11 @@ ENRICHED_ORDER_COLUMNS = declare(
 
 def with_geography(customers: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Add nation and region to rows with `c_nationkey`, dropping those that lack either."""
-    places = location_dimension(nation, region).withColumnsRenamed(
-        {"r_name": "region_name", "r_comment": "region_comment"}
-    )
-    return balanced_join(customers, places, {"c_nationkey": "n_nationkey"})
+    # Joined one at a time: Spark knows each list's size from its files, but not that of their join.
+    nations = nation.select(*NATION.schema.names)
+    regions = region.selectExpr("r_regionkey", "r_name AS region_name", "r_comment AS region_comment")
+    in_nation = balanced_join(customers, nations, {"c_nationkey": "n_nationkey"})
+    return balanced_join(in_nation, regions, {"n_regionkey": "r_regionkey"})
 
 
 def enriched_orders(

@@ -72,7 +72,7 @@ def region_base(sales: SalesTables) -> DataFrame:
     placed = balanced_join(with_lines, customers, {"o_custkey": "c_custkey"})
     copies = "(customer_copies * order_copies)"
     return with_geography(placed, sales.nation, sales.region).selectExpr(
-        "n_regionkey AS r_regionkey",
+        "r_regionkey",
         "region_name",
         "region_comment",
         "n_nationkey",
@@ -108,6 +108,7 @@ def update_region_base(warehouse: Warehouse, since: datetime) -> DataFrame:
     """Bring the stored base up to date with the raw rows added from `since`; return what changed.
 
     Only orders with a new row of their own, a new line or a new customer row are worked out again.
+    Raw rows that were overwritten in place are not noticed, and call for a rebuild.
     The result has the new base rows, with `change` "inserted" or "updated".
     """
     sales, base = SalesTables.of(warehouse), _base_table(warehouse)

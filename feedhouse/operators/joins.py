@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.functions.sqltext import quote_all
+from feedhouse.functions.sqltext import quote, quote_all
 
 # A broadcast of this many 8-byte keys takes about 100 MB with its hash table.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -37,14 +37,11 @@ def balanced_join(
     """
     pairs = on if isinstance(on, Mapping) else {key: key for key in on}
     hidden = {other: f"_join_key_{i}" for i, (key, other) in enumerate(pairs.items()) if key == other}
-    types = {name.lower(): data_type for name, data_type in left.dtypes}
+    left_keys, right_keys = list(pairs), [hidden.get(other, other) for other in pairs.values()]
 
-    left_keys = quote_all(pairs)
-    right_keys = quote_all(hidden.get(other, other) for other in pairs.values())
-    alike = [f"try_cast({r} AS {types[key.lower()]})" for key, r in zip(pairs, right_keys)]
-    equals = "<=>" if nulls_match else "="
-    conditions = [f"{key} {equals} {other}" for key, other in zip(left_keys, right_keys)]
-    conditions.append(f"xxhash64({', '.join(left_keys)}) = xxhash64({', '.join(alike)})")
+    equals, types = "<=>" if nulls_match else "=", _types(left, left_keys)
+    conditions = [f"{quote(key)} {equals} {quote(other)}" for key, other in zip(left_keys, right_keys)]
+    conditions.append(f"{_digest(left_keys, types)} = {_digest(right_keys, types)}")
 
     joined = left.join(right.withColumnsRenamed(hidden), F.expr(" AND ".join(conditions)), how)
     return joined.drop(*hidden.values())
@@ -55,13 +52,12 @@ class BatchKeys:
 
     A small batch then meets only a small part of a large table. Keys are compared by 64-bit digests,
     which bounds what is broadcast whatever their type; a batch with too many is joined by a shuffle.
-    Rows of other keys can pass as concerned, so callers still match keys exactly. Both sides must
-    hold the keys in the same types.
+    Rows of other keys can pass as concerned, so callers still match keys exactly.
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], size: int):
         self.is_small = size <= MAX_BROADCAST_KEYS
-        self._digest = f"xxhash64({', '.join(quote_all(keys))})"
+        self._digest = _digest(keys, _types(batch, keys))
         self._digests = batch.selectExpr(f"{self._digest} AS _batch_digest")
 
     def concerned(self, stored: DataFrame) -> DataFrame:
@@ -77,3 +73,13 @@ class BatchKeys:
             return stored.join(F.broadcast(self._digests), F.expr(f"{self._digest} = _batch_digest"), how)
         digested = stored.selectExpr("*", f"{self._digest} AS _batch_digest")
         return balanced_join(digested, self._digests.distinct(), ["_batch_digest"], how).drop("_batch_digest")
+
+
+def _types(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    types = {name.lower(): data_type for name, data_type in rows.dtypes}
+    return [types[key.lower()] for key in keys]
+
+
+def _digest(keys: Sequence[str], types: Sequence[str]) -> str:
+    """SQL for a key's digest. Equal values hash differently by type, so both sides use the same."""
+    return f"xxhash64({', '.join(f'try_cast({quote(key)} AS {kind})' for key, kind in zip(keys, types))})"

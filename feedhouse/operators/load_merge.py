@@ -11,7 +11,7 @@ Spark can neither broadcast nor split at a hot key.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.frames import union_all
@@ -49,26 +49,29 @@ def merge_batches(
         )
         for turn, (mode, batch) in enumerate(batches)
     )
+    keyed = deliveries.where(has_key(keys))
     if single_load:
         stored_after, new_after = _after("_row", "_first"), "_row"
     else:
-        deliveries = _queued(deliveries, keys)
+        keyed = _queued(keyed, keys)
         step = f"(so_far, delivery) -> {_after('so_far', 'delivery')}"
         stored_after = f"if(_queue IS NULL, _row, aggregate(_queue, _row, {step}))"
         new_after = f"aggregate(slice(_queue, 2, size(_queue)), _row, {step})"
 
+    inserted, by_turn = _row("_first.data", "true", "_first.at", "NULL"), f"_first.turn AS {INSERTED_BY}"
     stored = (
-        balanced_join(target, deliveries, keys, "left")
+        balanced_join(target, keyed, keys, "left")
         .selectExpr("*", f"{_row(data, *TRACKING_COLUMNS)} AS _row")
         .selectExpr(f"{stored_after} AS result", _STORED)
     )
     new = (
-        balanced_join(deliveries, target.select(*quote_all(keys)).distinct(), keys, "left_anti")
-        .selectExpr("*", f"{_row('_first.data', 'true', '_first.at', 'NULL')} AS _row")
-        .selectExpr(f"{new_after} AS result", f"_first.turn AS {INSERTED_BY}")
+        keyed.join(target.select(*quote_all(keys)).distinct(), list(keys), "left_anti")
+        .selectExpr("*", f"{inserted} AS _row")
+        .selectExpr(f"{new_after} AS result", by_turn)
     )
+    keyless = deliveries.where(~has_key(keys)).selectExpr(f"{inserted} AS result", by_turn)
     tracking = [f"result.{name}" for name in TRACKING_COLUMNS]
-    return stored.unionByName(new).selectExpr("result.data.*", *tracking, INSERTED_BY)
+    return union_all([stored, new, keyless]).selectExpr("result.data.*", *tracking, INSERTED_BY)
 
 
 def merge_history(
@@ -80,11 +83,15 @@ def merge_history(
     delivered row is inserted unless its key has a current row with equal values.
     """
     data, key_columns = _data(target), quote_all(keys)
-    versions = batch.selectExpr(*key_columns, f"{data} AS _data", f"{LOAD_AT} AS _since")
-    if single_load:
-        no_end = "CAST(NULL AS timestamp_ntz) AS _until"
-        versions = versions.selectExpr("*", "true AS _is_first", no_end)
-    else:
+    deliveries = batch.selectExpr(
+        *key_columns,
+        f"{data} AS _data",
+        f"{LOAD_AT} AS _since",
+        "CAST(NULL AS timestamp_ntz) AS _until",
+        "true AS _is_first",
+    )
+    versions = deliveries.where(has_key(keys))
+    if not single_load:
         versions = _changes_only(versions, keys)
 
     matched = balanced_join(target, versions.where("_is_first"), keys, "left")
@@ -97,8 +104,14 @@ def merge_history(
         _STORED,
     )
 
-    confirmed = matched.where(f"current_flag AND {data} = _data").select(*key_columns, "_since")
-    new = balanced_join(versions, confirmed.distinct(), [*keys, "_since"], "left_anti").selectExpr(
+    # Where a current row already has the first version's values, that row stands in for it.
+    confirmed = matched.where(f"current_flag AND {data} = _data").select(*key_columns).distinct()
+    needed = (
+        versions.join(confirmed.withColumn("_confirmed", F.lit(True)), list(keys), "left")
+        .where("NOT _is_first OR _confirmed IS NULL")
+        .drop("_confirmed")
+    )
+    new = needed.unionByName(deliveries.where(~has_key(keys))).selectExpr(
         "_data.*",
         "_until IS NULL AS current_flag",
         "_since AS start_date",
@@ -147,27 +160,23 @@ def _data(target: DataFrame) -> str:
 
 
 def _queued(deliveries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Gather each key's deliveries, in order, into `_queue`."""
+    """Gather each key's deliveries, at most one per load, in order into `_queue`."""
     return (
-        deliveries.groupBy(*quote_all(keys), _apart(keys, F.struct("_first.at", "_first.turn")))
+        deliveries.groupBy(*quote_all(keys))
         .agg(F.sort_array(F.collect_list("_first")).alias("_queue"))
-        .selectExpr(*quote_all(keys), "_queue", "_queue[0] AS _first")
+        .selectExpr("*", "_queue[0] AS _first")
     )
 
 
 def _changes_only(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop deliveries that repeat the one before, and end the others where the next begins."""
-    by_load = Window.partitionBy(*quote_all(keys), "_apart").orderBy("_since")
+    """Drop deliveries that repeat the one before, and end the others where the next begins.
+
+    A key has at most one delivery per load, which bounds the window.
+    """
+    by_load = Window.partitionBy(*quote_all(keys)).orderBy("_since")
     return (
-        versions.select("*", _apart(keys, F.col("_since")))
-        .withColumn("_previous", F.lag("_data").over(by_load))
+        versions.withColumn("_previous", F.lag("_data").over(by_load))
         .where("_previous IS NULL OR _previous <> _data")
-        .withColumn("_is_first", F.isnull("_previous"))
-        .withColumn("_until", F.lead("_since").over(by_load))
-        .drop("_previous", "_apart")
+        .withColumns({"_is_first": F.isnull("_previous"), "_until": F.lead("_since").over(by_load)})
+        .drop("_previous")
     )
-
-
-def _apart(keys: Sequence[str], load: Column) -> Column:
-    """A grouping column that keeps keyless rows of different loads from meeting."""
-    return F.when(~has_key(keys), load).alias("_apart")

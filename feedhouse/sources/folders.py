@@ -1,7 +1,9 @@
 """Stages that are folders of CSV files: the landing zones of a live warehouse."""
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql.streaming import DataStreamReader
 from feedhouse.frames import empty_frame, union_all
 from feedhouse.functions.clock import from_micros
 from feedhouse.operators.joins import balanced_join
+from feedhouse.parallel import in_parallel
 from feedhouse.sources.archive import ARCHIVE_SCHEMA
 from feedhouse.sources.csv_files import RecordScan
 from feedhouse.sources.feeds import Feed
@@ -25,6 +28,8 @@ from feedhouse.sources.stages import (
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 from feedhouse.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -49,9 +54,12 @@ class FolderStage:
         return union_all(self._listing(stream_reader(self.spark), name) for name in sorted(self._folders))
 
     def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
-        if not uris and not self._has_files(feed):
+        if uris is None:
+            paths = [self._pattern(feed)] if self._has_files(feed) else []
+        else:
+            paths = [escape_glob(uri) for uri in self._still_there(feed, uris)]
+        if not paths:
             return empty_frame(self.spark, RECORD_SCHEMA)
-        paths = [escape_glob(uri) for uri in uris] if uris else self._pattern(feed)
         return without_empty_records(self._scan(self.spark.read, feed, feed.format, paths))
 
     def stream(self, feed: Feed) -> DataFrame:
@@ -106,6 +114,14 @@ class FolderStage:
             *extra,
         )
 
+    def _still_there(self, feed: Feed, uris: Sequence[str]) -> list[str]:
+        """Leave out announced files that were cleared away before a feed came to catch up on them."""
+        files = FileSystem(self.spark, self._folder(feed.stage_name))
+        found = list(compress(uris, in_parallel(self.spark, files.exists, uris)))
+        if len(found) < len(uris):
+            logger.warning("%d files of feed %s are gone.", len(uris) - len(found), feed.id)
+        return found
+
     def _has_files(self, feed: Feed) -> bool:
         files = FileSystem(self.spark, self._folder(feed.stage_name))
         return files.last_name(self._pattern(feed)) is not None

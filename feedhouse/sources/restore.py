@@ -17,7 +17,9 @@ from feedhouse.sources.routing import IS_DATA, Router
 from feedhouse.sources.stages import RECORD_SCHEMA, in_files_of, without_empty_records
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 
-RECORDS_PER_PART = 100_000
+# Parts are sized to keep every task busy, but are neither tiny nor above some hundred megabytes.
+_MIN_PART_RECORDS, _MAX_PART_RECORDS = 4_000, 1_000_000
+_PARTS_PER_TASK = 4
 
 # Paths that, once escaped, are a valid folder name on every file system and not hidden from Spark.
 _PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*[A-Za-z0-9]\\z'
@@ -44,10 +46,9 @@ class RestoredStage:
     quotes that would swallow the next, is kept aside as JSON and read along with the files.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, records_per_part: int = RECORDS_PER_PART):
+    def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._records_per_part = records_per_part
         self._files = FileSystem(spark, folder)
 
     def restore(self, archive: DataFrame, feeds: Iterable[Feed]) -> "RestoredStage":
@@ -76,19 +77,23 @@ class RestoredStage:
     def _write(self, archive: DataFrame, feeds: list[Feed], codec: str) -> None:
         if len(feeds) <= _MAX_PUSHED_FEEDS:
             archive = archive.where(reduce(or_, map(in_files_of, feeds)))
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        even_share = archive.count() // (_PARTS_PER_TASK * tasks)
+        part_records = min(max(even_share, _MIN_PART_RECORDS), _MAX_PART_RECORDS)
+
         router = Router(feeds)
         blank_line = f"record_no <> 1 AND {is_empty('record_text')}"
         self_contained = router.by_dialect(is_self_contained, otherwise="false")
         records = router.route(archive).withColumns(
             {
                 "in_file": F.expr(f"{_PORTABLE_PATH} AND ({blank_line} OR {self_contained})"),
-                "part": F.floor((F.col("record_no") - 1) / self._records_per_part),
+                "part": F.floor((F.col("record_no") - 1) / part_records),
             }
         )
 
         # Creating files takes longer than filling small ones, so few bytes must not mean few tasks.
         part = ["data_ingestion_id", "file_path", "modified_at", "part", "in_file"]
-        spread = records.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *part)
+        spread = records.repartition(tasks, *part)
         opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("record_no")) == 1
         lines = (
             spread.withColumn("opens_part", opens_part)

@@ -38,7 +38,7 @@ class WatchableStage(Protocol):
         """Stream `stage_name`, `file_path`, `modified_at` and the `uri` that holds the records."""
 
     def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
-        """Read the feed's data records, from the given `uris` only if there are any."""
+        """Read the feed's data records, from all its files or only from the announced `uris`."""
 
 
 def without_empty_records(records: DataFrame) -> DataFrame:

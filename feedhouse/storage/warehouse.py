@@ -44,6 +44,7 @@ class Warehouse:
         self._catalog = catalog
         self._snapshot = snapshot
         self._tables: dict[tuple[str, str], Table] = {}
+        self._databases: set[str] = set()
         self._lock = threading.Lock()
 
     @classmethod
@@ -88,7 +89,9 @@ class Warehouse:
         if self._catalog is None:
             raise ValueError("This warehouse was opened without a catalog name.")
         database = _identifier(f"{self._catalog}_{self.environment}_{layer}")
-        create_database(self.spark, database, f"{self.folder}/_catalog/{_identifier(layer)}")
+        if database not in self._databases:
+            create_database(self.spark, database, f"{self.folder}/_catalog/{_identifier(layer)}")
+            self._databases.add(database)
         return f"`{database}`.`{_identifier(name)}`"
 
     def checkpoint(self, stream: str) -> str:

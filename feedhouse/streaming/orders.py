@@ -20,6 +20,8 @@ from feedhouse.operators.dedup import (
     ranking_columns,
 )
 from feedhouse.operators.joins import BatchKeys, balanced_join
+from feedhouse.storage.table import Marks
+from feedhouse.storage.updates import rewrite_keys
 from feedhouse.storage.warehouse import BASE, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -44,14 +46,18 @@ def enrich_orders(
     )
     customers = warehouse.table(STAGING, "located_customers").replace(located).read()
 
-    def enriched(rows: DataFrame) -> DataFrame:
-        return balanced_join(rows, customers, {"o_custkey": "c_custkey"}).drop("o_custkey")
+    def enriched(rows: DataFrame, size: int) -> DataFrame:
+        theirs = BatchKeys(rows, CUSTOMER.keys, size).concerned(customers)
+        return balanced_join(rows, theirs, CUSTOMER.keys)
 
-    arriving = orders.select("o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate")
-    fact = warehouse.table(BASE, ENRICHED_ORDERS).create(enriched(arriving).schema)
+    arriving = orders.selectExpr(
+        "o_orderkey", "o_orderstatus", "o_totalprice", "o_orderdate", "o_custkey AS c_custkey"
+    )
+    fact = warehouse.table(BASE, ENRICHED_ORDERS).create(enriched(arriving, 0).schema)
 
     def append(batch: MicroBatch) -> None:
-        batch.append_once(fact, enriched(batch.rows))
+        with cached(batch.rows) as arrived:
+            batch.append_once(fact, enriched(arrived, arrived.count()))
 
     return start(arriving, append, warehouse.checkpoint(ENRICHED_ORDERS), every)
 
@@ -71,14 +77,21 @@ def keep_customer_totals(
     seen = warehouse.table(STAGING, "counted_orders").create(arriving.schema)
     totals = warehouse.table(BASE, CUSTOMER_TOTALS).create(StructType.fromDDL(_TOTALS_SCHEMA))
 
+    def add_to_totals(arrived: DataFrame, marks: Marks) -> None:
+        before = BatchKeys(arrived, ORDERS.keys, arrived.count()).concerned(seen.read())
+        shares = _shares(before.unionByName(arrived), days, 1).unionByName(_shares(before, days, -1))
+        with cached(_summed(shares)) as moves:
+
+            def moved(stored: DataFrame) -> DataFrame:
+                return _summed(stored.unionByName(moves)).where("orders > 0")
+
+            rewrite_keys(totals, BatchKeys(moves, ["c_custkey"], moves.count()), moved, marks)
+
     def update(batch: MicroBatch) -> None:
         with cached(greatest_per_key(batch.rows, ORDERS.keys, ["start_date"])) as arrived:
             # The totals go first: they need the seen orders as they were before this batch.
             if not batch.applied_to(totals):
-                before = BatchKeys(arrived, ORDERS.keys, arrived.count()).concerned(seen.read())
-                moves = _shares(before.unionByName(arrived), days, 1)
-                moves = moves.unionByName(_shares(before, days, -1))
-                totals.replace(_summed(totals.read().unionByName(moves)), batch.marks)
+                add_to_totals(arrived, batch.marks)
             batch.append_once(seen, arrived)
 
     return start(arriving, update, warehouse.checkpoint(CUSTOMER_TOTALS), every)
@@ -106,5 +119,4 @@ def _shares(order_rows: DataFrame, days: DateRange, sign: int) -> DataFrame:
 
 def _summed(shares: DataFrame) -> DataFrame:
     counts = [F.sum(name).alias(name) for name in ("orders", "priced_orders")]
-    totals = shares.groupBy("c_custkey").agg(*counts, exact_sum("price").alias("price"))
-    return totals.where("orders > 0")
+    return shares.groupBy("c_custkey").agg(*counts, exact_sum("price").alias("price"))

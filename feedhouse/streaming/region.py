@@ -47,31 +47,46 @@ def keep_region_report(
         lines.selectExpr("l_orderkey AS o_orderkey", *_AMOUNTS, "true AS is_line"),
         allowMissingColumns=True,
     )
-    report = warehouse.table(REPORTING, LIVE_REPORT).create(StructType.fromDDL(_REPORT_SCHEMA))
-    names = warehouse.table(STAGING, "reported_names").create(StructType.fromDDL(_NAMES_SCHEMA))
-    seen = warehouse.table(STAGING, "reported_orders")
-    standing = [warehouse.raw(name) for name in ("region", "nation", "customer")]
+    keyed = arriving.where("o_orderkey IS NOT NULL")
+    return start(keyed, _LiveReport(warehouse).update, warehouse.checkpoint(LIVE_REPORT), every)
+
+
+class _LiveReport:
+    """The report and the two tables that remember what it has counted."""
 
-    def base_of(rows: DataFrame) -> DataFrame:
-        their_lines = rows.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
-        return region_base(SalesTables(*standing, rows.where("NOT is_line"), their_lines))
+    def __init__(self, warehouse: Warehouse):
+        self._report = warehouse.table(REPORTING, LIVE_REPORT).create(StructType.fromDDL(_REPORT_SCHEMA))
+        self._names = warehouse.table(STAGING, "reported_names").create(StructType.fromDDL(_NAMES_SCHEMA))
+        self._seen = warehouse.table(STAGING, "reported_orders")
+        self._changes = warehouse.table(STAGING, "reported_changes")
+        self._region, self._nation, self._customer = map(warehouse.raw, ["region", "nation", "customer"])
 
-    def update(batch: MicroBatch) -> None:
+    def update(self, batch: MicroBatch) -> None:
         # Each table is changed only after those that need it as it was before this batch.
         with cached(_with_lines_summed(batch.rows)) as arrived:
-            if not batch.applied_to(names):
-                earlier = seen.create(arrived.schema).read()
-                before = BatchKeys(arrived, ["o_orderkey"], arrived.count()).concerned(earlier)
-                changed = warehouse.table(STAGING, "reported_changes")
-                after = changed.replace(base_of(before.unionByName(arrived))).read()
-                new_names = _unknown_names(after, names.read())
-                if not batch.applied_to(report):
-                    report.replace(_moved(report.read(), base_of(before), after, new_names), batch.marks)
-                names.append(new_names, batch.marks)
-            batch.append_once(seen, arrived)
-
-    keyed = arriving.where("o_orderkey IS NOT NULL")
-    return start(keyed, update, warehouse.checkpoint(LIVE_REPORT), every)
+            if not batch.applied_to(self._names):
+                changes = self._changed_base_rows(arrived)
+                new_names = _unknown_names(changes, self._names.read())
+                if not batch.applied_to(self._report):
+                    self._report.replace(_moved(self._report.read(), changes, new_names), batch.marks)
+                self._names.append(new_names, batch.marks)
+            batch.append_once(self._seen, arrived)
+
+    def _changed_base_rows(self, arrived: DataFrame) -> DataFrame:
+        """Return the base rows of the batch's orders: with `sign` -1 as they were, and 1 as they are."""
+        seen = self._seen.create(arrived.schema).read()
+        size = arrived.count()
+        with cached(BatchKeys(arrived, ["o_orderkey"], size).concerned(seen)) as before:
+            after = before.unionByName(arrived)
+            buyers = after.selectExpr("o_custkey AS c_custkey")
+            customer = BatchKeys(buyers, ["c_custkey"], size + before.count()).concerned(self._customer)
+
+            def base(rows: DataFrame, sign: int) -> DataFrame:
+                lines = rows.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
+                sales = SalesTables(self._region, self._nation, customer, rows.where("NOT is_line"), lines)
+                return region_base(sales).withColumn("sign", F.lit(sign))
+
+            return self._changes.replace(base(before, -1).unionByName(base(after, 1))).read()
 
 
 def _with_lines_summed(rows: DataFrame) -> DataFrame:
@@ -85,15 +100,13 @@ def _unknown_names(base: DataFrame, known: DataFrame) -> DataFrame:
     return balanced_join(mentioned, known, _NAME, "left_anti", nulls_match=True)
 
 
-def _moved(report: DataFrame, before: DataFrame, after: DataFrame, names: DataFrame) -> DataFrame:
-    """Return `report` with the base rows `before` replaced by `after`, and `names` counted in."""
+def _moved(report: DataFrame, changes: DataFrame, names: DataFrame) -> DataFrame:
+    """Return `report` with the signed base rows of `changes` and the new `names` counted in."""
     totals = report.columns[len(PLACE) :]
     additive = [name for name in totals if name != "total_customers"]
-    moves = [
-        region_report(after).selectExpr(*PLACE, *additive, "0L AS total_customers"),
-        region_report(before).selectExpr(*PLACE, *[f"-{name} AS {name}" for name in additive]),
-        names.selectExpr(*PLACE, "1L AS total_customers"),
-    ]
-    for move in moves:
-        report = report.unionByName(move, allowMissingColumns=True)
+    for sign in (-1, 1):
+        part = region_report(changes.where(F.col("sign") == sign))
+        signed = [f"{sign} * {name} AS {name}" for name in additive]
+        report = report.unionByName(part.selectExpr(*PLACE, "0L AS total_customers", *signed))
+    report = report.unionByName(names.selectExpr(*PLACE, "1L AS total_customers"), allowMissingColumns=True)
     return report.groupBy(*PLACE).agg(*[F.sum(name).alias(name) for name in totals])

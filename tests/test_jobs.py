@@ -39,7 +39,7 @@ def running(request, spark, snapshot):
 
     tests = [item for item in request.session.items if item.module is request.module]
     names = dict.fromkeys(item.callspec.params["job"] for item in tests)
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 

@@ -49,6 +49,12 @@ def test_a_hot_key_is_split_also_against_a_deduplicated_side(skewed, how):
     assert largest_task(balanced_join(skewed, dimension, ["k"], how)) < ROWS / 10
 
 
+def test_keys_match_across_number_types(spark):
+    longs, ints = spark.range(3).toDF("k"), spark.range(2).selectExpr("int(id) AS k")
+    assert balanced_join(ints, longs, ["k"]).count() == 2
+    assert BatchKeys(ints, ["k"], 2).concerned(longs).count() == 2
+
+
 def test_a_plain_join_leaves_that_hot_key_in_one_task(skewed):
     assert largest_task(skewed.join(skewed.groupBy("k").count(), "k")) >= ROWS / 3
 
@@ -58,6 +64,12 @@ def test_a_merge_spreads_the_stored_rows_of_a_hot_key(skewed):
     assert largest_task(merge_batches(skewed, [(Mode.FULL, batch)], ["k"])) < ROWS / 10
 
 
+def test_a_large_batch_is_deduplicated_only_once(skewed):
+    batch = latest_rows(skewed, ["k"]).withColumn(LOAD_AT, moment(T1))
+    merged = merge_batches(skewed.where("k < 9"), [(Mode.FULL, batch)], ["k"], single_load=True)
+    assert "ReusedExchange" in final_plan(merged)
+
+
 def test_rows_that_a_small_batch_does_not_concern_are_not_shuffled(spark, skewed):
     batch = BatchKeys(spark.range(1, 3).toDF("k"), ["k"], size=2)
     assert batch.concerned(skewed).count() == 2

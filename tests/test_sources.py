@@ -99,6 +99,7 @@ def test_a_source_path_is_a_literal_prefix(stage, landing):
     listed = {row.file_path: row for row in stage.files().collect()}
     assert len(listed) == 4 and listed[own[1]].stored_bytes == 4
     assert bag(stage.records(feed, [listed[own[1]].uri])) == bag([(own[1], T1, "1,a")])
+    assert stage.records(feed, [listed[own[0]].uri, listed[own[0]].uri + ".gone"]).count() == 1
     assert stage.records(make_feed(source_path="nowhere/")).count() == 0
 
 
@@ -130,8 +131,8 @@ def test_restored_files_give_the_archived_records_whatever_they_hold(spark, tmp_
     archive = ArchiveStage(spark, str(tmp_path / "archive"))
     feed = make_feed(format_name=name, columns=declare(k="STRING", v="STRING"))
 
-    restored = RestoredStage(spark, str(tmp_path / "files"), records_per_part=4000)
-    restored.restore(archive.table(), [feed])
+    restored = RestoredStage(spark, str(tmp_path / "files")).restore(archive.table(), [feed])
+    assert len(list(tmp_path.glob("files/*/*/kind=csv/part=*"))) == 3
 
     def judged(stage):
         typed = type_records(stage.records(feed), feed)
