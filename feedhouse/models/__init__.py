@@ -2,5 +2,6 @@
 
 Each model is a function of DataFrames that returns its rows, and a `refresh_` function that stores
 them in a warehouse. No model looks at `current_flag`: loads close rows without a successor, so a
-closed row can be the only one of its key.
+closed row can be the only one of its key. The dimensions expect regions, nations and products to
+have one row per key.
 """

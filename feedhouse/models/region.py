@@ -8,20 +8,16 @@ from pyspark.sql import functions as F
 
 from feedhouse.frames import union_all
 from feedhouse.functions.amounts import exact_sum
-from feedhouse.models.facts import with_geography
-from feedhouse.operators.joins import balanced_join
+from feedhouse.operators.joins import BatchKeys, balanced_join
 from feedhouse.operators.tracking import LoadPeriod
 from feedhouse.storage.catalog import publish_view
 from feedhouse.storage.table import Table
-from feedhouse.storage.updates import replace_groups
+from feedhouse.storage.updates import rewrite_keys
 from feedhouse.storage.warehouse import BASE, REPORTING, STAGING, Warehouse
 
 PLACE = ("region_name", "nation_name")
 LINE_TOTALS = ("total_quantity", "total_extendedprice")
 
-# The columns that tell base rows apart. The others are totals or follow from the nation.
-BASE_KEY = ("n_nationkey", "c_custkey", "customer_name", "o_orderkey", "o_orderdate", "o_totalprice")
-
 # Customers are counted by name, so branches of one firm count once. Revenue is summed per order.
 _REPORT = """
     SELECT region_name, nation_name,
@@ -62,19 +58,20 @@ def region_base(sales: SalesTables) -> DataFrame:
     row, and repeated rows multiply the totals. But the repeats are counted and the lines summed
     before any join, so those combinations are never formed.
     """
-    customers = sales.customer.groupBy("c_custkey", "c_name", "c_nationkey").agg(
-        F.count("*").alias("customer_copies")
-    )
-    orders = sales.orders.groupBy("o_orderkey", "o_custkey", "o_orderdate", "o_totalprice").agg(
-        F.count("*").alias("order_copies")
-    )
-    with_lines = balanced_join(orders, line_totals(sales.lineitem), {"o_orderkey": "l_orderkey"})
-    placed = balanced_join(with_lines, customers, {"o_custkey": "c_custkey"})
-    copies = "(customer_copies * order_copies)"
-    return with_geography(placed, sales.nation, sales.region).selectExpr(
+    orders = _counted(sales.orders, "orders", "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    customers = _counted(sales.customer, "customers", "c_custkey", "c_name", "c_nationkey")
+    nations = _counted(sales.nation, "nations", "n_nationkey", "n_name", "n_regionkey")
+    regions = _counted(sales.region, "regions", "r_regionkey", "r_name", "r_comment")
+
+    linked = balanced_join(orders, line_totals(sales.lineitem), {"o_orderkey": "l_orderkey"})
+    linked = balanced_join(linked, customers, {"o_custkey": "c_custkey"})
+    linked = balanced_join(linked, nations, {"c_nationkey": "n_nationkey"})
+    linked = balanced_join(linked, regions, {"n_regionkey": "r_regionkey"})
+    copies = "(orders * customers * nations * regions)"
+    return linked.selectExpr(
         "r_regionkey",
-        "region_name",
-        "region_comment",
+        "r_name AS region_name",
+        "r_comment AS region_comment",
         "n_nationkey",
         "n_name AS nation_name",
         "c_custkey",
@@ -112,25 +109,34 @@ def update_region_base(warehouse: Warehouse, since: datetime) -> DataFrame:
     The result has the new base rows, with `change` "inserted" or "updated".
     """
     sales, base = SalesTables.of(warehouse), _base_table(warehouse)
-    affected = warehouse.table(STAGING, "region_base_orders")
-    affected.replace(_affected_orders(sales, LoadPeriod(since)))
-
-    def narrowed(rows: DataFrame, order_key: str) -> DataFrame:
-        return balanced_join(rows, affected.read(), {order_key: "affected_order"}, "left_semi")
-
-    orders, lines = narrowed(sales.orders, "o_orderkey"), narrowed(sales.lineitem, "l_orderkey")
-    fresh = region_base(sales._replace(orders=orders, lineitem=lines))
-    stored = narrowed(base.read(), "o_orderkey").select(*BASE_KEY, F.struct(*LINE_TOTALS).alias("old"))
+    order_keys = _affected_orders(sales, LoadPeriod(since))
+    order_keys = warehouse.table(STAGING, "region_base_orders").replace(order_keys).read()
+    size = order_keys.count()
+    affected = BatchKeys(order_keys, ["o_orderkey"], size)
+    lines = BatchKeys(order_keys.toDF("l_orderkey"), ["l_orderkey"], size).concerned(sales.lineitem)
+    fresh = region_base(sales._replace(orders=affected.concerned(sales.orders), lineitem=lines))
+
+    identity = [name for name in fresh.columns if name not in LINE_TOTALS]
+    stored = affected.concerned(base.read()).select(*identity, F.struct(*LINE_TOTALS).alias("old"))
     changes = (
-        balanced_join(fresh, stored, BASE_KEY, "left", nulls_match=True)
+        balanced_join(fresh, stored, identity, "left", nulls_match=True)
         .where(~F.struct(*LINE_TOTALS).eqNullSafe(F.col("old")))
         .selectExpr(*fresh.columns, "if(old IS NULL, 'inserted', 'updated') AS change")
     )
     changes = warehouse.table(STAGING, "region_base_changes").replace(changes).read()
-    replace_groups(base, changes.drop("change"), BASE_KEY)
+
+    def with_changes(rows: DataFrame) -> DataFrame:
+        unchanged = balanced_join(rows, changes, identity, "left_anti", nulls_match=True)
+        return unchanged.unionByName(changes.drop("change"))
+
+    rewrite_keys(base, affected, with_changes)
     return changes
 
 
+def _counted(rows: DataFrame, count_name: str, *columns: str) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias(count_name))
+
+
 def _affected_orders(sales: SalesTables, period: LoadPeriod) -> DataFrame:
     new_customers = period.rows_of(sales.customer).select("c_custkey").distinct()
     theirs = balanced_join(sales.orders, new_customers, {"o_custkey": "c_custkey"}, "left_semi")
@@ -139,7 +145,7 @@ def _affected_orders(sales: SalesTables, period: LoadPeriod) -> DataFrame:
         period.rows_of(sales.orders).select("o_orderkey"),
         period.rows_of(sales.lineitem).select("l_orderkey"),
     ]
-    return union_all(frame.toDF("affected_order") for frame in keys).distinct()
+    return union_all(frame.toDF("o_orderkey") for frame in keys).distinct()
 
 
 def _base_table(warehouse: Warehouse) -> Table:

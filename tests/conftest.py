@@ -8,14 +8,14 @@ import pytest
 from feedhouse.session import session_builder
 from feedhouse.sources.folders import FolderStage
 from feedhouse.storage.warehouse import Warehouse
-from tests.snapshots import BUILDERS
+from tests.snapshots import VARIANTS, build
 
 
 def pytest_addoption(parser):
     parser.addoption(
         "--snapshot",
         default="troubled",
-        help=f"What the jobs are tested on: {', '.join(BUILDERS)} or a folder in TEST_DATA_DIR.",
+        help=f"What the jobs are tested on: {', '.join(VARIANTS)} or a folder in TEST_DATA_DIR.",
     )
 
 
@@ -50,10 +50,10 @@ def data_dir() -> Path:
 @pytest.fixture(scope="session")
 def snapshot(request, data_dir, tmp_path_factory) -> str:
     name = request.config.getoption("--snapshot", "troubled")
-    if name not in BUILDERS:
+    if name not in VARIANTS:
         return str(data_dir / name)
     folder = tmp_path_factory.mktemp(name)
-    BUILDERS[name](data_dir / "sf0.001", folder)
+    build(name, data_dir / "sf0.001", folder)
     return str(folder)
 
 

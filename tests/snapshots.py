@@ -8,6 +8,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+Rows = dict[str, list[dict]]
+
 TRACKED = ("raw_customer", "raw_supplier", "raw_partsupp", "raw_orders", "raw_lineitem")
 CONTROL = ("feed_header", "feed_mapping")
 TABLES = (*CONTROL, *TRACKED, "raw_region", "raw_nation", "raw_part", "stage_records", "load_log", "orders")
@@ -35,12 +37,9 @@ CUSTOMER_RECORDS = [
 OFFER_RECORDS = ['1;1;1;1;"open', "1;;2;2;a\nb", ";1;3;3;", " ", "\ufeff1;2;3;4;e"]
 
 
-def troubled(source: Path, target: Path) -> None:
-    """Copy a snapshot, adding nulls, copies, hot keys, long histories and damaged files."""
-    tables = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES}
-    rows = {name: table.to_pylist() for name, table in tables.items()}
+def troubled(rows: Rows) -> None:
+    """Add nulls, copies, hot keys, long histories and damaged files."""
     chance = random.Random(7)
-
     for name in TRACKED:
         rows[name] += [dict(row) for row in chance.sample(rows[name], len(rows[name]) // 10)]
         _blank_out(rows[name], chance, keep=["end_date"])
@@ -54,20 +53,49 @@ def troubled(source: Path, target: Path) -> None:
         order["o_totalprice"] = price
     rows["orders"][9]["o_orderstatus"], rows["orders"][10]["o_orderstatus"] = "OK", "\U0001f4e6"
 
+
+def tangled(rows: Rows) -> None:
+    """Add feeds that share files and tables in clashing modes, keys and columns, and break others."""
+    feeds = {feed["data_ingestion_name"]: feed for feed in rows["feed_header"]}
+    copies = [
+        ("orders", {"load_type": "append"}),
+        ("orders", {"load_type": "FULL", "unique_key_columns": "o_clerk,O_ORDERDATE, o_clerk"}),
+        ("lineitem", {"load_type": "BULK", "unique_key_columns": "l_orderkey"}),
+        ("lineitem", {}),
+        ("region", {"load_type": "APPEND", "data_ingestion_id": -1}),
+        ("part", {"destination_path": "RAW.SHOP_ORDERS"}),
+        ("part", {"destination_path": "../Stock.Übersicht", "source_path": ""}),
+        ("shop_orders", {"destination_path": "RAW.ORDERS"}),
+    ]
+    for number, (name, changes) in enumerate(copies, 100):
+        copy = {**feeds[name], "data_ingestion_id": number, "data_ingestion_name": "copy", **changes}
+        rows["feed_header"].append(copy)
+        rows["feed_mapping"] += [
+            {**column, "data_ingestion_id": copy["data_ingestion_id"]}
+            for column in rows["feed_mapping"]
+            if column["data_ingestion_id"] == feeds[name]["data_ingestion_id"]
+        ]
+    feeds["customer"]["unique_key_columns"] = feeds["partsupp"]["destination_path"] = None
+    feeds["supplier"]["data_ingestion_name"] = feeds["parcel_scans"]["source_path"] = None
+
+
+def empty(rows: Rows) -> None:
+    """Leave all tables but the control tables without rows."""
+    rows.update({name: [] for name in rows if name not in CONTROL})
+
+
+VARIANTS = {"troubled": troubled, "tangled": tangled, "empty": empty}
+
+
+def build(variant: str, source: Path, target: Path) -> None:
+    """Write one of `VARIANTS` of the snapshot `source` into the folder `target`."""
+    tables = {name: pq.read_table(source / f"{name}.parquet") for name in TABLES}
+    rows = {name: table.to_pylist() for name, table in tables.items()}
+    VARIANTS[variant](rows)
     for name, table in tables.items():
         pq.write_table(pa.Table.from_pylist(rows[name], table.schema), target / f"{name}.parquet")
 
 
-def empty(source: Path, target: Path) -> None:
-    """Copy a snapshot's control tables, and leave all its other tables without rows."""
-    for name in TABLES:
-        table = pq.read_table(source / f"{name}.parquet")
-        pq.write_table(table if name in CONTROL else table.slice(0, 0), target / f"{name}.parquet")
-
-
-BUILDERS = {"troubled": troubled, "empty": empty}
-
-
 def _blank_out(rows: list[dict], chance: random.Random, keep: list[str]) -> None:
     for row in rows:
         for column in row:
@@ -75,7 +103,7 @@ def _blank_out(rows: list[dict], chance: random.Random, keep: list[str]) -> None
                 row[column] = None
 
 
-def _add_long_histories(rows: dict[str, list[dict]], chance: random.Random) -> None:
+def _add_long_histories(rows: Rows, chance: random.Random) -> None:
     """Give one customer a third of the orders and many overlapping versions, and one order too."""
     customer = next(row for row in rows["raw_customer"] if None not in list(row.values())[:8])
     for order in rows["raw_orders"][::3]:

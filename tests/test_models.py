@@ -54,11 +54,12 @@ def test_repeated_rows_multiply_totals_but_a_second_refresh_does_not(warehouse,
     store(raw_tables.CUSTOMER, CUSTOMER, CUSTOMER, {**CUSTOMER, "c_custkey": 2})
     store(raw_tables.ORDERS, *[ORDER] * 3, {**ORDER, "o_orderkey": 2, "o_orderdate": date(1993, 1, 1)})
     store(raw_tables.LINEITEM, *[LINE] * 5)
+    store(raw_tables.REGION, {"r_regionkey": 1, "r_name": "R"})
     for _ in range(2):
         totals = customer_totals.refresh_fact_customer_total_orders(warehouse).read()
         report = region.region_report(region.refresh_region_base(warehouse).read())
         assert bag(totals.select(totals.columns[-2:])) == bag([(6, 60)])
-        assert bag(report) == bag([("R", "N", 1, 1, 10, 30, None)])
+        assert bag(report) == bag([("R", "N", 1, 1, 10, 60, None)])
 
 
 def test_an_updated_regional_base_equals_a_rebuilt_one(warehouse, store):
