@@ -4,7 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -15,7 +15,7 @@ from feedhouse.ingest.export import export_snapshot
 from feedhouse.ingest.loader import run_feeds
 from feedhouse.ingest.loads import Outcome
 from feedhouse.ingest.preview import preview_feeds
-from feedhouse.ingest.registry import FeedRegistry
+from feedhouse.ingest.registry import FeedRegistry, InvalidFeed
 from feedhouse.models.refresh import model_row_counts, refresh_models
 from feedhouse.operators.tracking import LoadPeriod, Mode
 from feedhouse.plans.index import all_jobs
@@ -33,7 +33,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("feedhouse").setLevel(logging.INFO)
-    outcomes = args.command(args) or []
+    try:
+        outcomes = args.command(args) or []
+    except (FileNotFoundError, InvalidFeed) as error:
+        raise SystemExit(str(error)) from error
     for outcome in outcomes:
         load, counts = outcome.load, f"{outcome.source_count} read, {outcome.destination_count} stored"
         print(f"{load.at} {load.feed.name} {outcome.status}: {outcome.error or counts}")
@@ -72,6 +75,8 @@ def _ingest(args: argparse.Namespace) -> list[Outcome]:
         feed.loaded_as(Mode.HISTORY) if feed in with_history else feed
         for feed in FeedRegistry(warehouse).scheduled_feeds()
     ]
+    if not feeds:
+        raise SystemExit(f"There are no active feeds in {warehouse.folder}.")
     if args.dry_run:
         preview_feeds(warehouse, _stage(args), feeds).show(len(feeds))
         return []
@@ -112,7 +117,7 @@ def _compact(args: argparse.Namespace) -> None:
 
 
 def _unused(args: argparse.Namespace) -> None:
-    """List the folders that a table no longer needs."""
+    """List the folders that a table no longer needs, provided that no job is using it."""
     print(*_warehouse(args).destination(args.table).unused_folders(), sep="\n")
 
 
@@ -155,6 +160,11 @@ def _feed(warehouse: Warehouse, name: str) -> Feed:
     return feed
 
 
+def _utc_time(text: str) -> datetime:
+    time = datetime.fromisoformat(text)
+    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+
+
 def _stage_folder(text: str) -> tuple[str, str]:
     name, _, folder = text.partition("=")
     if not name or not folder:
@@ -196,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_files, stages, shown)
 
     ingest = command(_ingest, warehouse, stages)
-    ingest.add_argument("--at", type=datetime.fromisoformat, help="the run's time; repeat it to resume")
+    ingest.add_argument("--at", type=_utc_time, help="the run's time; repeat it to resume")
     ingest.add_argument("--dry-run", action="store_true", help="only count what would change")
     ingest.add_argument("--history", action="append", default=[], metavar="FEED", help="load as type 2")
 
@@ -209,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--reread", action="store_true", help="let each load see earlier days too")
 
     models = command(_models, warehouse)
-    models.add_argument("--since", type=datetime.fromisoformat, help="take only rows added from then")
+    models.add_argument("--since", type=_utc_time, help="take only rows added from then")
     command(_show, table, shown)
     command(_compact, table).add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     command(_unused, table)

@@ -11,15 +11,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def local_frame(
-    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
-) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence | dict], schema: StructType | str) -> DataFrame:
     """Turn a few Python rows, such as feed settings or log entries, into a DataFrame.
 
-    The rows travel as Arrow data, so Spark knows their size and needs no Python worker for them.
+    A row is its values in order, or a dict in which missing columns are null. The rows travel as
+    Arrow data, so Spark knows their size and needs no Python worker for them.
     """
     struct = _struct(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 

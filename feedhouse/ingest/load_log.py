@@ -55,22 +55,20 @@ class LoadLog:
         self._table.append(entries, marks={writer: positions})
 
 
-def _log_row(log_id: int, outcome: Outcome) -> tuple:
+def _log_row(log_id: int, outcome: Outcome) -> dict:
     feed, started = outcome.load.feed, outcome.load.at
-    return (
-        log_id,
-        feed.id,
-        feed.source_path,
-        feed.destination_path,
-        feed.stage_name,
-        feed.format_name,
-        None,
-        None,
-        feed.mode.value,
-        started,
-        started + timedelta(seconds=outcome.seconds),
-        outcome.source_count,
-        outcome.destination_count,
-        outcome.status,
-        outcome.error,
-    )
+    return {
+        LOG_ID: log_id,
+        "data_ingestion_id": feed.id,
+        "source": feed.source_path,
+        "destination": feed.destination_path,
+        "stage": feed.stage_name,
+        "file_format": feed.format_name,
+        "load_type": feed.mode and feed.mode.value,
+        "load_start_time": started,
+        "load_end_time": started + timedelta(seconds=outcome.seconds),
+        "source_count": outcome.source_count,
+        "destination_count": outcome.destination_count,
+        "load_status": outcome.status,
+        "error_message": outcome.error,
+    }

@@ -56,13 +56,13 @@ def _effect(table: Table, stage: Stage, feed: Feed) -> _Effect | None:
         return None if refusal(feed.mode, counts) else _Effect(counts.good, counts.good, 0)
 
     target = tracked_rows(table, feed)
-    staged = typed.where(GOOD).withColumn(LOAD_AT, F.lit(None).cast("timestamp_ntz"))
-    with cached(batch_of(staged, feed, target)) as batch:
+    with cached(typed.where(GOOD).withColumn(LOAD_AT, F.lit(None).cast("timestamp_ntz"))) as staged:
+        batch = batch_of(staged, feed, target)
         size = batch.count()
         if refusal(feed.mode, RecordCounts(good=size, bad=0)):
             return None
         if not table.has_files():
             return _Effect(size, size, 0)
         concerned = BatchKeys(batch, feed.keys, size).concerned(target)
-        matched_keys, updated_rows = merge_effects(concerned, batch, feed.keys, feed.mode).first()
-        return _Effect(size, size - matched_keys, updated_rows)
+        known_keys, updated_rows = merge_effects(concerned, batch, feed.keys, feed.mode).first()
+        return _Effect(size, size - known_keys, updated_rows)

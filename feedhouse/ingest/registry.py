@@ -7,14 +7,26 @@ from pyspark.sql import functions as F
 
 from feedhouse.frames import empty_frame, local_frame
 from feedhouse.functions.clock import moment, utc_now
-from feedhouse.functions.declared_types import declare
-from feedhouse.sources.feeds import HEADER_SCHEMA, MAPPING_SCHEMA, Feed, read_feeds
+from feedhouse.functions.declared_types import DeclaredColumn, declare
+from feedhouse.sources.feeds import (
+    HEADER_SCHEMA,
+    MAPPING_SCHEMA,
+    Feed,
+    feed_named,
+    key_names,
+    mode_named,
+    read_feeds,
+)
 from feedhouse.storage.updates import highest_id
 from feedhouse.storage.warehouse import CONFIG, Warehouse
 
 FEED_ID = "data_ingestion_id"
 
 
+class InvalidFeed(ValueError):
+    """A feed or mapping was refused because it could never be loaded."""
+
+
 class FeedRegistry:
     """The tables `feed_header` and `feed_mapping` of the config layer.
 
@@ -48,13 +60,31 @@ class FeedRegistry:
         active: bool = True,
     ) -> int:
         """Add a feed and return its id. `columns` maps names to declared types, in field order."""
+        if feed_named(self.feeds(), name):
+            raise InvalidFeed(f"There is already a feed named {name}.")
         # Stray mapping rows hold on to their id, so that they cannot become part of a new feed.
         feed_id = max(highest_id(self._header, FEED_ID), highest_id(self._mapping, FEED_ID)) + 1
+        key_list, now = ",".join(keys) or None, utc_now()
+        rules = mode_named(load_type), key_names(key_list), _declared(columns)
+        if problem := Feed(feed_id, name, stage_name, source_path, destination, file_format, *rules).problem:
+            raise InvalidFeed(f"{name}: {problem.value}")
+
+        header = {
+            FEED_ID: feed_id,
+            "data_ingestion_name": name,
+            "source_path": source_path,
+            "destination_path": destination,
+            "stage_name": stage_name,
+            "file_format_name": file_format,
+            "load_type": load_type,
+            "unique_key_columns": key_list,
+            "is_active": active,
+            "created_at": now,
+            "updated_at": now,
+        }
+        # The mapping goes first, so that a running loader never sees the feed without it.
         self.remap(feed_id, columns)
-        now = utc_now()
-        location = (source_path, destination, stage_name, file_format)
-        row = (feed_id, name, *location, None, None, None, load_type, ",".join(keys) or None)
-        self._header.append(local_frame(self._spark, [(*row, active, now, now)], HEADER_SCHEMA))
+        self._header.append(local_frame(self._spark, [header], HEADER_SCHEMA))
         return feed_id
 
     def set_active(self, feed_id: int, active: bool) -> None:
@@ -66,7 +96,7 @@ class FeedRegistry:
 
     def remap(self, feed_id: int, columns: Mapping[str, str]) -> None:
         """Replace a feed's mapping. `columns` maps names to declared types, in field order."""
-        declare(**columns)
+        _declared(columns)
         now, last_id = utc_now(), highest_id(self._mapping, "data_ingestion_mapping_id")
         rows = [
             (last_id + order, feed_id, order, name, declaration, True, now, now)
@@ -79,3 +109,10 @@ class FeedRegistry:
         if not self._mapping.exists():
             return empty_frame(self._spark, MAPPING_SCHEMA)
         return self._mapping.read()
+
+
+def _declared(columns: Mapping[str, str]) -> tuple[DeclaredColumn, ...]:
+    try:
+        return declare(**columns)
+    except ValueError as error:
+        raise InvalidFeed(str(error)) from error

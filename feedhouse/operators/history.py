@@ -26,16 +26,17 @@ def as_of(tracked: DataFrame, keys: Sequence[str], at: datetime) -> DataFrame:
     return greatest_per_key(valid, keys, ["start_date"])
 
 
-def clean_history(sightings: DataFrame, keys: Sequence[str]) -> DataFrame:
+def clean_history(sightings: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
     """Turn rows with a `start_date` into type 2 history without gaps or overlaps.
 
     Each change in a key's business values starts a version, which ends where the next one starts;
-    the last is current. Of rows that share key and `start_date`, the greatest values count.
-    Keyless rows and any stored flags and end dates are ignored.
+    the last is current. Of rows that share key and `start_date`, the one with the greatest `prefer`
+    columns, which are not kept, and then the greatest values counts. Keyless rows and any stored
+    flags and end dates are ignored.
     """
-    columns = business_columns(sightings)
-    keyed = sightings.where(has_key(keys)).select(*quote_all(columns), "start_date")
-    distinct = greatest_per_key(keyed, [*keys, "start_date"], [])
+    columns = [name for name in business_columns(sightings) if name not in prefer]
+    keyed = sightings.where(has_key(keys)).select(*quote_all([*columns, *prefer]), "start_date")
+    distinct = greatest_per_key(keyed, [*keys, "start_date"], prefer)
     values = [name for name in columns if name not in keys]
     return collapse_runs(distinct, keys, ["start_date"], values).selectExpr(
         *quote_all(columns),

@@ -124,12 +124,13 @@ def merge_history(
 def merge_effects(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], mode: Mode
 ) -> DataFrame:
-    """Count, in one row, the `matched_keys` of one load and the `updated_rows` of the target."""
+    """Count, in one row, the `known_keys` that one load would not insert and its `updated_rows`."""
     data, key_columns = _data(target), quote_all(keys)
     delivery = f"struct('{mode.value}' AS mode, {data} AS data) AS _delivery"
     matched = balanced_join(target, batch.selectExpr(*key_columns, delivery), keys)
+    stands_in = "current_flag AND _row.data = _delivery.data" if mode is Mode.HISTORY else "true"
     return matched.selectExpr("*", f"{_row(data, *TRACKING_COLUMNS)} AS _row").selectExpr(
-        f"count(DISTINCT {', '.join(key_columns)}) AS matched_keys",
+        f"count(DISTINCT {', '.join(key_columns)}, nullif({stands_in}, false)) AS known_keys",
         f"count_if({_closes('_row', '_delivery')}) AS updated_rows",
     )
 
@@ -139,8 +140,8 @@ def _closes(row: str, delivery: str) -> str:
     differs = f"{row}.data <> {delivery}.data"
     return f"""CASE {delivery}.mode
         WHEN 'FULL' THEN {differs}
-        WHEN 'INCREMENTAL' THEN {row}.current_flag AND {differs}
-        WHEN 'BULK' THEN {row}.current_flag END"""
+        WHEN 'BULK' THEN {row}.current_flag
+        ELSE {row}.current_flag AND {differs} END"""
 
 
 def _after(row: str, delivery: str) -> str:

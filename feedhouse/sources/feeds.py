@@ -121,6 +121,17 @@ def feed_named(feeds: Iterable[Feed], name: str) -> Feed | None:
     return min((f for f in feeds if f.name == name), key=lambda feed: feed.id, default=None)
 
 
+def mode_named(load_type: str | None) -> Mode | None:
+    """Look up a header's load type, ignoring case. A missing one means FULL; an unknown one is None."""
+    return Mode.FULL if load_type is None else _CONFIGURABLE_MODES.get(load_type.upper())
+
+
+def key_names(unique_key_columns: str | None) -> tuple[str, ...]:
+    """Split a header's comma-separated key columns. Case and spaces around a name do not count."""
+    names = [] if unique_key_columns is None else unique_key_columns.split(",")
+    return tuple(dict.fromkeys(name.strip(" ").lower() for name in names))
+
+
 def _control_rows(table: DataFrame) -> list[Row]:
     rows = table.drop("created_at", "updated_at").take(MAX_CONTROL_ROWS + 1)
     if len(rows) > MAX_CONTROL_ROWS:
@@ -129,8 +140,6 @@ def _control_rows(table: DataFrame) -> list[Row]:
 
 
 def _feed(header: Row, mapping: Sequence[Row]) -> Feed:
-    load_type = Mode.FULL.value if header.load_type is None else header.load_type.upper()
-    keys = [] if header.unique_key_columns is None else header.unique_key_columns.split(",")
     return Feed(
         id=header.data_ingestion_id,
         name=header.data_ingestion_name,
@@ -138,8 +147,8 @@ def _feed(header: Row, mapping: Sequence[Row]) -> Feed:
         source_path=header.source_path,
         destination_path=header.destination_path,
         format_name=header.file_format_name,
-        mode=_CONFIGURABLE_MODES.get(load_type),
-        keys=tuple(dict.fromkeys(key.strip(" ").lower() for key in keys)),
+        mode=mode_named(header.load_type),
+        keys=key_names(header.unique_key_columns),
         columns=_columns(mapping),
         active=header.is_active is True,
     )

@@ -32,7 +32,7 @@ def publish_folders(
 
     scans, columns = [], ", ".join(quote_all(schema.names))
     for parent, children in siblings.items():
-        pattern = parent + "/{" + ",".join(children) + "}"
+        pattern = f"{parent}/{children[0]}" if len(children) == 1 else f"{parent}/{{{','.join(children)}}}"
         condition = f" WHERE {not_in_files(left_out[parent])}" if left_out[parent] else ""
         scans.append(f"SELECT {columns} FROM parquet.{quote(pattern)}{condition}")
     publish_view(spark, name, " UNION ALL ".join(scans) or _query_without_rows(schema))

@@ -158,7 +158,7 @@ class Table:
         self._remove_written(set(draft.folders))
 
     def unused_folders(self) -> list[str]:
-        """List the folders of superseded and unfinished writes, for a retention job to remove."""
+        """List the folders of superseded and unfinished writes, including any that is under way."""
         written = [f"{self.folder}/{name}" for name in self._files.names(f"{escape_glob(self.folder)}/[^_]*")]
         return [folder for folder in written if folder not in self._rows().folders]
 

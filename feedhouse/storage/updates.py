@@ -1,6 +1,7 @@
 """Ways to bring new rows into a stored table. Merges rewrite only the files whose rows they change."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -9,11 +10,32 @@ from pyspark.sql import types as T
 from feedhouse.functions.sqltext import quote_all
 from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join
 from feedhouse.operators.sequence import sorted_evenly, with_sequence
-from feedhouse.storage.table import Marks, Table
+from feedhouse.storage.table import Draft, Marks, Table
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
+class Written(NamedTuple):
+    """A draft of a table, read back as `rows`, of which there are `size`."""
+
+    draft: Draft
+    rows: DataFrame
+    size: int
+
+    def keys(self, names: Sequence[str]) -> BatchKeys:
+        return BatchKeys(self.rows, names, self.size)
+
+
+def write_beside(table: Table, rows: DataFrame) -> Written:
+    """Compute `rows` once, into a draft of `table`, counting them on the way.
+
+    Unless the draft is published, the table's next change removes it.
+    """
+    seen = Observation()
+    draft = table.draft(table.in_own_types(rows).observe(seen, F.count("*").alias("size")))
+    return Written(draft, table.read(draft), seen.get["size"])
+
+
 def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> Table:
     """Merge `source`, which has one row per key, into `table` as type 1. A missing table is created.
 
@@ -72,16 +94,15 @@ def _replace_matches(
     The source is computed once: it is written first, and that copy supplies the keys to replace. If
     they are few and narrow enough to broadcast, the stored rows are never shuffled.
     """
-    written = Observation()
-    incoming = table.draft(table.in_own_types(source).observe(written, F.count("*").alias("rows")))
+    incoming = write_beside(table, source)
     if not table.has_files():
-        return table.publish(incoming)
+        return table.publish(incoming.draft)
 
-    replaced = table.read(incoming).select(*quote_all(keys))
+    replaced = incoming.rows.select(*quote_all(keys))
     if grouped:
         replaced = replaced.distinct()
     narrow = all(isinstance(key.dataType, _FIXED_WIDTH) for key in replaced.schema)
-    if narrow and written.get["rows"] * len(keys) <= MAX_BROADCAST_KEYS:
+    if narrow and incoming.size * len(keys) <= MAX_BROADCAST_KEYS:
         replaced = F.broadcast(replaced)
 
     def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
@@ -92,4 +113,4 @@ def _replace_matches(
     kept = matching(stored, "left_anti")
     if within is not None:
         kept = kept.unionByName(stored.where(~within.eqNullSafe(True)))
-    return table.publish(spared, table.draft(kept), incoming)
+    return table.publish(spared, table.draft(kept), incoming.draft)

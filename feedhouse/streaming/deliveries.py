@@ -7,14 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.frames import cached
 from feedhouse.functions.clock import LOAD_INTERVAL, interval_start
 from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT, greatest_per_key, newest_delivery
 from feedhouse.operators.history import clean_history
-from feedhouse.operators.joins import BatchKeys
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import Router
-from feedhouse.storage.updates import rewrite_keys, upsert
+from feedhouse.storage.updates import rewrite_keys, upsert, write_beside
 from feedhouse.storage.warehouse import RAW, REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -34,9 +32,12 @@ def keep_newest(
     table = warehouse.table(RAW, name).create(staged.schema)
 
     def merge(batch: MicroBatch) -> None:
-        with cached(newest_delivery(batch.rows, keys)) as arrived:
-            batch_keys = BatchKeys(arrived, keys, arrived.count())
-            rewrite_keys(table, batch_keys, lambda stored: newest_delivery(stored.unionByName(arrived), keys))
+        arrived = write_beside(table, newest_delivery(batch.rows, keys))
+
+        def with_arrived(stored: DataFrame) -> DataFrame:
+            return newest_delivery(stored.unionByName(arrived.rows), keys)
+
+        rewrite_keys(table, arrived.keys(keys), with_arrived)
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)
 
@@ -54,21 +55,17 @@ def keep_history(
     all deliveries are kept, and the keys of each batch have their history worked out again.
     """
 
-    def one_per_arrival(rows: DataFrame) -> DataFrame:
-        return greatest_per_key(rows, [*keys, MODIFIED_AT], [FILE_PATH])
-
     def history_of(rows: DataFrame) -> DataFrame:
-        sightings = one_per_arrival(rows).withColumnRenamed(MODIFIED_AT, "start_date")
-        return clean_history(sightings.drop(FILE_PATH), keys)
+        return clean_history(rows.withColumnRenamed(MODIFIED_AT, "start_date"), keys, prefer=[FILE_PATH])
 
     delivered = warehouse.table(STAGING, f"{name}_deliveries").create(staged.schema)
     history = warehouse.table(RAW, name).create(history_of(delivered.read()).schema)
 
     def merge(batch: MicroBatch) -> None:
-        with cached(one_per_arrival(batch.rows)) as arrived:
-            batch_keys = BatchKeys(arrived, keys, arrived.count())
-            batch.append_once(delivered, arrived)
-            rewrite_keys(history, batch_keys, lambda _: history_of(batch_keys.concerned(delivered.read())))
+        arrived = write_beside(delivered, greatest_per_key(batch.rows, [*keys, MODIFIED_AT], [FILE_PATH]))
+        batch.append_once(delivered, arrived.draft)
+        mentioned = arrived.keys(keys)
+        rewrite_keys(history, mentioned, lambda _: history_of(mentioned.concerned(delivered.read())))
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)
 

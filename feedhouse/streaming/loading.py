@@ -57,7 +57,7 @@ def follow_all_feeds(
             F.lit(batch.stream_id).alias("stream_id"),
             F.lit(batch.position).alias("position"),
         )
-        batch.append_once(announced, files.distinct())
+        batch.append_once(announced, announced.draft(files.distinct()))
 
         loader = Loader(warehouse, batch.stream_id)
         feeds = {feed.id: feed for feed in FeedRegistry(warehouse).scheduled_feeds()}

@@ -21,7 +21,7 @@ from feedhouse.operators.dedup import (
 )
 from feedhouse.operators.joins import BatchKeys, balanced_join
 from feedhouse.storage.table import Marks
-from feedhouse.storage.updates import rewrite_keys
+from feedhouse.storage.updates import Written, rewrite_keys, write_beside
 from feedhouse.storage.warehouse import BASE, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -57,7 +57,7 @@ def enrich_orders(
 
     def append(batch: MicroBatch) -> None:
         with cached(batch.rows) as arrived:
-            batch.append_once(fact, enriched(arrived, arrived.count()))
+            batch.append_once(fact, fact.draft(enriched(arrived, arrived.count())))
 
     return start(arriving, append, warehouse.checkpoint(ENRICHED_ORDERS), every)
 
@@ -77,22 +77,22 @@ def keep_customer_totals(
     seen = warehouse.table(STAGING, "counted_orders").create(arriving.schema)
     totals = warehouse.table(BASE, CUSTOMER_TOTALS).create(StructType.fromDDL(_TOTALS_SCHEMA))
 
-    def add_to_totals(arrived: DataFrame, marks: Marks) -> None:
-        before = BatchKeys(arrived, ORDERS.keys, arrived.count()).concerned(seen.read())
-        shares = _shares(before.unionByName(arrived), days, 1).unionByName(_shares(before, days, -1))
-        with cached(_summed(shares)) as moves:
+    def add_to_totals(arrived: Written, marks: Marks) -> None:
+        before = arrived.keys(ORDERS.keys).concerned(seen.read())
+        shares = _shares(before.unionByName(arrived.rows), days, 1).unionByName(_shares(before, days, -1))
+        moves = write_beside(totals, _summed(shares))
 
-            def moved(stored: DataFrame) -> DataFrame:
-                return _summed(stored.unionByName(moves)).where("orders > 0")
+        def moved(stored: DataFrame) -> DataFrame:
+            return _summed(stored.unionByName(moves.rows)).where("orders > 0")
 
-            rewrite_keys(totals, BatchKeys(moves, ["c_custkey"], moves.count()), moved, marks)
+        rewrite_keys(totals, moves.keys(CUSTOMER.keys), moved, marks)
 
     def update(batch: MicroBatch) -> None:
-        with cached(greatest_per_key(batch.rows, ORDERS.keys, ["start_date"])) as arrived:
-            # The totals go first: they need the seen orders as they were before this batch.
-            if not batch.applied_to(totals):
-                add_to_totals(arrived, batch.marks)
-            batch.append_once(seen, arrived)
+        arrived = write_beside(seen, greatest_per_key(batch.rows, ORDERS.keys, ["start_date"]))
+        # The totals go first: they need the seen orders as they were before this batch.
+        if not batch.applied_to(totals):
+            add_to_totals(arrived, batch.marks)
+        batch.append_once(seen, arrived.draft)
 
     return start(arriving, update, warehouse.checkpoint(CUSTOMER_TOTALS), every)
 

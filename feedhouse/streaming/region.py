@@ -12,6 +12,7 @@ from feedhouse.functions.amounts import exact_sum
 from feedhouse.functions.clock import LOAD_INTERVAL
 from feedhouse.models.region import PLACE, SalesTables, region_base, region_report
 from feedhouse.operators.joins import BatchKeys, balanced_join
+from feedhouse.storage.updates import Written, write_beside
 from feedhouse.storage.warehouse import REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -24,6 +25,10 @@ LINE_COLUMNS = ("l_orderkey", "l_quantity", "l_extendedprice")
 _AMOUNTS = LINE_COLUMNS[1:]
 _NAME = (*PLACE, "customer_name")
 _NAMES_SCHEMA = "region_name string, nation_name string, customer_name string"
+_SEEN_SCHEMA = """
+    o_orderkey bigint, is_line boolean, o_custkey bigint, o_orderdate date, o_totalprice decimal(12,2),
+    l_quantity decimal(38,2), l_extendedprice decimal(38,2)
+"""
 _REPORT_SCHEMA = """
     region_name string, nation_name string, total_customers bigint, total_orders bigint,
     total_revenue decimal(38,2), total_quantity decimal(38,2), total_extendedprice decimal(38,2)
@@ -57,29 +62,27 @@ class _LiveReport:
     def __init__(self, warehouse: Warehouse):
         self._report = warehouse.table(REPORTING, LIVE_REPORT).create(StructType.fromDDL(_REPORT_SCHEMA))
         self._names = warehouse.table(STAGING, "reported_names").create(StructType.fromDDL(_NAMES_SCHEMA))
-        self._seen = warehouse.table(STAGING, "reported_orders")
+        self._seen = warehouse.table(STAGING, "reported_orders").create(StructType.fromDDL(_SEEN_SCHEMA))
         self._changes = warehouse.table(STAGING, "reported_changes")
         self._region, self._nation, self._customer = map(warehouse.raw, ["region", "nation", "customer"])
 
     def update(self, batch: MicroBatch) -> None:
+        arrived = write_beside(self._seen, _with_lines_summed(batch.rows))
         # Each table is changed only after those that need it as it was before this batch.
-        with cached(_with_lines_summed(batch.rows)) as arrived:
-            if not batch.applied_to(self._names):
-                changes = self._changed_base_rows(arrived)
-                new_names = _unknown_names(changes, self._names.read())
-                if not batch.applied_to(self._report):
-                    self._report.replace(_moved(self._report.read(), changes, new_names), batch.marks)
-                self._names.append(new_names, batch.marks)
-            batch.append_once(self._seen, arrived)
-
-    def _changed_base_rows(self, arrived: DataFrame) -> DataFrame:
+        if not batch.applied_to(self._names):
+            changes = self._changed_base_rows(arrived)
+            new_names = write_beside(self._names, _unknown_names(changes, self._names.read()))
+            if not batch.applied_to(self._report):
+                self._report.replace(_moved(self._report.read(), changes, new_names.rows), batch.marks)
+            batch.append_once(self._names, new_names.draft)
+        batch.append_once(self._seen, arrived.draft)
+
+    def _changed_base_rows(self, arrived: Written) -> DataFrame:
         """Return the base rows of the batch's orders: with `sign` -1 as they were, and 1 as they are."""
-        seen = self._seen.create(arrived.schema).read()
-        size = arrived.count()
-        with cached(BatchKeys(arrived, ["o_orderkey"], size).concerned(seen)) as before:
-            after = before.unionByName(arrived)
-            buyers = after.selectExpr("o_custkey AS c_custkey")
-            customer = BatchKeys(buyers, ["c_custkey"], size + before.count()).concerned(self._customer)
+        with cached(arrived.keys(["o_orderkey"]).concerned(self._seen.read())) as before:
+            after, size = before.unionByName(arrived.rows), before.count() + arrived.size
+            buyers = BatchKeys(after.selectExpr("o_custkey AS c_custkey"), ["c_custkey"], size)
+            customer = buyers.concerned(self._customer)
 
             def base(rows: DataFrame, sign: int) -> DataFrame:
                 lines = rows.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")

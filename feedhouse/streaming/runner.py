@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.storage.table import Marks, Table
+from feedhouse.storage.table import Draft, Marks, Table
 
 
 @dataclass(frozen=True)
@@ -34,10 +34,10 @@ class MicroBatch:
     def applied_to(self, table: Table) -> bool:
         return table.marks.get(self.stream_id, -1) >= self.number
 
-    def append_once(self, table: Table, rows: DataFrame) -> None:
-        """Append `rows` unless an earlier attempt at this batch has done so."""
+    def append_once(self, table: Table, draft: Draft) -> None:
+        """Add a draft to its table, unless an earlier attempt at this batch has done so."""
         if not self.applied_to(table):
-            table.append(rows, self.marks)
+            table.publish(draft, append=True, marks=self.marks)
 
 
 def start(

@@ -20,8 +20,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 def raw_rows(spark: SparkSession, table: RawTable, rows: list[dict]) -> DataFrame:
     """Build rows of a raw table with a `start_date`. Columns that are not given are null."""
-    schema = table.schema.add("start_date", "timestamp_ntz")
-    return local_frame(spark, [[row.get(name) for name in schema.names] for row in rows], schema)
+    return local_frame(spark, rows, table.schema.add("start_date", "timestamp_ntz"))
 
 
 def duckdb_over(snapshot: str | Path) -> duckdb.DuckDBPyConnection:

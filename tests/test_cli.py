@@ -8,11 +8,12 @@ from feedhouse.cli import main
 from tests.feeds import COLUMNS, QUOTED, deliver
 from tests.support import bag
 
+FEED = {"stage_name": "IN", "file_format": QUOTED, "columns": COLUMNS, "keys": ["k"], "load_type": "BULK"}
+
 
 def test_a_feed_is_added_loaded_paused_and_audited(spark, tmp_path, landing, capsys):
-    feed = {"stage_name": "IN", "file_format": QUOTED, "columns": COLUMNS, "keys": ["k"], "load_type": "BULK"}
     feeds = [
-        {**feed, "name": name, "source_path": f"{name}/", "destination": f"RAW.{name}"}
+        {**FEED, "name": name, "source_path": f"{name}/", "destination": f"RAW.{name}"}
         for name in ("stock", "idle")
     ]
     (tmp_path / "feeds.json").write_text(json.dumps(feeds))
@@ -37,6 +38,18 @@ def test_an_unknown_feed_is_reported(spark, tmp_path):
         main(["pause", "x", "--warehouse", str(tmp_path)])
 
 
+@pytest.mark.parametrize(
+    ("fault", "complaint"),
+    [({"file_format": "TSV"}, "format is unknown"), ({"keys": ["x"]}, "all of them mapped")],
+)
+def test_a_feed_that_could_never_load_is_refused(spark, tmp_path, fault, complaint):
+    feed = {**FEED, "name": "f", "source_path": "f/", "destination": "RAW.F", **fault}
+    (tmp_path / "feeds.json").write_text(json.dumps([feed]))
+    with pytest.raises(SystemExit, match=complaint):
+        main(["add-feeds", str(tmp_path / "feeds.json"), "--warehouse", str(tmp_path)])
+    assert not list(tmp_path.rglob("*.parquet"))
+
+
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert "load_full                       Load the customer files as FULL" in capsys.readouterr().out

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 
 from feedhouse.frames import local_frame
-from feedhouse.operators.load_merge import INSERTED_BY, LOAD_AT, merge_batches, merge_history
+from feedhouse.operators.load_merge import INSERTED_BY, LOAD_AT, merge_batches, merge_effects, merge_history
 from feedhouse.operators.tracking import Mode
 from tests import bruteforce
 from tests.feeds import T0, T1, T2, TRACKED
@@ -48,6 +48,8 @@ def test_each_mode_closes_and_inserts_the_right_rows(spark, mode, closed_with, i
     after = {**STORED, **{k: (v, False, T0, T2) for k, v in closed_with.items()}}
     new = [(k, DELIVERED[k], True, T2, None, 0) for k in inserted]
     assert bag(merged) == bag([(k, *row, None) for k, row in after.items()] + new)
+    foreseen = merge_effects(target, batch, ["k"], mode).first()
+    assert foreseen == (len(DELIVERED) - len(inserted), len(closed_with))
 
 
 @pytest.mark.parametrize("modes", [[Mode.INCREMENTAL, Mode.BULK, Mode.FULL], [Mode.HISTORY]])
