@@ -20,7 +20,7 @@ def rejected_records(archive: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     router = Router(feeds)
     too_long = router.is_text("get(column_types, fault - 1)")
     return (
-        router.judge(archive)
+        router.check(archive)
         .where("bad")
         .selectExpr(
             "data_ingestion_id",
@@ -37,7 +37,7 @@ def file_counts(archive: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     """Count the good and bad data records of each feed's files, and the feed's good ones in all."""
     counted = (
         Router(feeds)
-        .judge(archive)
+        .check(archive)
         .groupBy("data_ingestion_id", "file_path")
         .agg(
             F.count_if("is_data").alias("data_records"),

@@ -158,6 +158,9 @@ def _merged_rows(
             return merge_history(stored, batches[0][1], keys, single_load=single_load)
         return merge_batches(stored, batches, keys, single_load=single_load)
 
+    if single_load and not table.has_files():
+        all_new = as_current(batches[0][1], F.col(LOAD_AT)).withColumn(INSERTED_BY, F.lit(0))
+        return all_new, Draft(target.schema)
     if not table.has_files() or not _is_stored_like(table, target):
         return merged(target), Draft(target.schema)
 

@@ -1,6 +1,7 @@
 """Running loads: in order per destination, isolated from each other, and exactly once."""
 
 import logging
+import re
 import time
 from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator, Sequence
@@ -30,8 +31,10 @@ logger = logging.getLogger(__name__)
 # A day of ten-minute loads. Longer backlogs take several writes, so no key's queue outgrows this.
 LOADS_PER_WRITE = 144
 
-# Spark's error conditions for a file that cannot be read and for a value that was refused.
-_DELIVERY_ERRORS = ("FAILED_READ_FILE", "USER_RAISED_EXCEPTION")
+# Errors that no retry can cure: a refused value, an unreadable record, or damaged compressed data.
+_DELIVERY_FAULT = re.compile(
+    r"USER_RAISED_EXCEPTION|MALFORMED_CSV_RECORD|Exception: .*\n\tat org\.apache\.hadoop\.io\.compress\."
+)
 
 
 def run_feeds(
@@ -119,7 +122,7 @@ class Loader:
         ]
         written = {outcome.load for outcome in outcomes}
         pending = [load for load in loads if load not in written]
-        outcomes += [Outcome(x, error=x.feed.problem.value) for x in pending if x.feed.problem]
+        outcomes += [Outcome(load, error=load.feed.problem.value) for load in pending if load.feed.problem]
 
         for group in self._groups(load for load in pending if not load.feed.problem):
             started = time.monotonic()
@@ -160,7 +163,7 @@ class Loader:
 
     def _failures(self, loads: Sequence[Load], error: Exception) -> list[Outcome]:
         message = f"{type(error).__name__}: {error}"
-        own_fault = isinstance(error, UnknownStage) or any(e in message for e in _DELIVERY_ERRORS)
+        own_fault = isinstance(error, UnknownStage) or _DELIVERY_FAULT.search(message)
         if self._stop_on_outage and not own_fault:
             raise error
         logger.error("Loading %s failed.", loads[0].feed.destination_path, exc_info=error)

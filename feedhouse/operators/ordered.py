@@ -1,20 +1,21 @@
 """Looking at a key's rows in time order, without sending a whole key to one task.
 
-A window partitioned by key would do just that. Here each key's rows are first handled an hour at a
-time. Only the first and last result of each hour then meet in a window over the key, so its size
-is bounded by the calendar, however many rows the key has.
+A window partitioned by key would do just that. Here each key's rows are first handled in slices of
+consecutive rows. Only the first and last result of each slice then meet in a window over the key,
+so its size depends on the number of slices, however many rows the key has.
 """
 
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.functions.clock import interval_start
 from feedhouse.functions.sqltext import quote, quote_all
+from feedhouse.storage.scratch import materialize
 
-_SLICE = timedelta(hours=1)
+MAX_SLICE_ROWS = 100_000
 
 
 def with_previous(
@@ -27,7 +28,7 @@ def with_previous(
     key_columns, order = quote_all(keys), quote_all(order_by)
     in_slice = Window.partitionBy(*key_columns, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*key_columns).orderBy(*order)
-    marked = rows.withColumn("_slice", _slice(order_by)).withColumns(
+    marked = _sliced(rows, keys, order_by).withColumns(
         {
             name: F.lag(quote(column)).over(in_slice),
             "_opens": F.lag(F.lit(False), default=True).over(in_slice),
@@ -50,9 +51,9 @@ def collapse_runs(
     """
     key_columns = quote_all(keys)
     position = F.struct(*quote_all(order_by))
-    singles = rows.select(
+    singles = _sliced(rows.select(*quote_all([*keys, *order_by, *values])), keys, order_by).select(
         *key_columns,
-        _slice(order_by).alias("_slice"),
+        "_slice",
         F.struct(*quote_all(values)).alias("_values"),
         position.alias("_first"),
         position.alias("_last"),
@@ -102,5 +103,15 @@ def _join_neighbours(runs: DataFrame, partition: Sequence[str]) -> DataFrame:
     return joined.select(*quote_all(runs.columns))
 
 
-def _slice(order_by: Sequence[str]) -> Column:
-    return interval_start(F.col(quote(order_by[0])), _SLICE)
+def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Add `_slice`: the row's hour, unless some key has too many rows in one hour.
+
+    Then the slices are the partitions of a sort, which are written out so that they stay the same.
+    """
+    key_columns, order = quote_all(keys), quote_all(order_by)
+    hourly = rows.withColumn("_slice", interval_start(F.col(order[0]), timedelta(hours=1)))
+    sizes = hourly.groupBy(*key_columns, "_slice").agg(F.count("*").alias("_size"))
+    if sizes.where(F.col("_size") > MAX_SLICE_ROWS).isEmpty():
+        return hourly
+    ranges = rows.repartitionByRange(*key_columns, *order)
+    return materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")

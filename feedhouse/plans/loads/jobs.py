@@ -84,8 +84,8 @@ def empty_batch_guard(spark: SparkSession, snapshot: str) -> DataFrame:
     """
     warehouse = Warehouse.sandbox(spark, snapshot)
     sound = [feed for feed in FeedRegistry(warehouse).scheduled_feeds() if feed.problem is None]
-    judged = Router(sound).judge(common.archive(spark, snapshot).table())
-    supplied = {id_ for (id_,) in judged.where("good").select("data_ingestion_id").distinct().collect()}
+    good = Router(sound).check(common.archive(spark, snapshot).table()).where("good")
+    supplied = {feed_id for (feed_id,) in good.select("data_ingestion_id").distinct().collect()}
     logged = _run(warehouse, snapshot, [feed for feed in sound if feed.id not in supplied])
     return logged.drop(*_UNREPORTED_LOG_COLUMNS)
 
@@ -129,10 +129,12 @@ def ingest_resume_after_stop(spark: SparkSession, snapshot: str) -> DataFrame:
     feeds, last_id = FeedRegistry(warehouse).scheduled_feeds(), LoadLog(warehouse).highest_id()
     stage = common.restored_files(spark, snapshot, feeds)
 
-    loads = [Load.timed(feed, RUN_AT) for feed in feeds]
-    for stop in [i + 1 for i, feed in enumerate(feeds) if feed.mode is Mode.APPEND]:
-        if scheduled_loader(warehouse).apply(loads[:stop], every_record(stage.records))[-1].error is None:
-            break
+    loads, interrupted = [Load.timed(feed, RUN_AT) for feed in feeds], scheduled_loader(warehouse)
+    for done, feed in enumerate(feeds, 1):
+        if feed.mode is Mode.APPEND:
+            *_, appended = interrupted.apply(loads[:done], every_record(stage.records))
+            if appended.error is None:
+                break
 
     restarted = warehouse.reopened()
     run_feeds(restarted, stage, RUN_AT)

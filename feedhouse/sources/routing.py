@@ -1,4 +1,4 @@
-"""Matching files to feeds, and judging the records of many feeds in a single scan."""
+"""Matching files to feeds, and checking the records of many feeds in a single scan."""
 
 from collections.abc import Callable, Iterable
 
@@ -72,7 +72,7 @@ class Router:
             .selectExpr("*", f"{IS_DATA} AS is_data", f"{_WELL_SHAPED} AS well_shaped")
         )
 
-    def judge(self, archive: DataFrame) -> DataFrame:
+    def check(self, archive: DataFrame) -> DataFrame:
         """Route the records and add `is_data`, `good`, `bad` and the `fault` of a bad record.
 
         That is the number, from 1, of the first field that does not fit, or 0 for a wrong shape.

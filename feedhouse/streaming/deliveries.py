@@ -84,7 +84,7 @@ def monitor_arrivals(
     interval = ["data_ingestion_id", "window_start"]
     per_file = (
         Router(feeds)
-        .judge(archive)
+        .check(archive)
         .withColumn("window_start", interval_start(F.col("modified_at")))
         .groupBy(*interval, "file_path")
         .agg(F.count_if("good").alias("good_records"), F.count_if("bad").alias("bad_records"))

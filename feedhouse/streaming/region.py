@@ -83,13 +83,13 @@ class _LiveReport:
             after, size = before.unionByName(arrived.rows), before.count() + arrived.size
             buyers = BatchKeys(after.selectExpr("o_custkey AS c_custkey"), ["c_custkey"], size)
             customer = buyers.concerned(self._customer)
+            both = self._base_rows(before, customer, -1).unionByName(self._base_rows(after, customer, 1))
+            return self._changes.replace(both).read()
 
-            def base(rows: DataFrame, sign: int) -> DataFrame:
-                lines = rows.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
-                sales = SalesTables(self._region, self._nation, customer, rows.where("NOT is_line"), lines)
-                return region_base(sales).withColumn("sign", F.lit(sign))
-
-            return self._changes.replace(base(before, -1).unionByName(base(after, 1))).read()
+    def _base_rows(self, seen: DataFrame, customer: DataFrame, sign: int) -> DataFrame:
+        lines = seen.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
+        sales = SalesTables(self._region, self._nation, customer, seen.where("NOT is_line"), lines)
+        return region_base(sales).withColumn("sign", F.lit(sign))
 
 
 def _with_lines_summed(rows: DataFrame) -> DataFrame:

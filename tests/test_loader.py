@@ -14,7 +14,6 @@ from feedhouse.ingest.loads import Load, by_arrival, every_record
 from feedhouse.ingest.preview import preview_feeds
 from feedhouse.operators import joins
 from feedhouse.operators.tracking import Mode, with_tracking
-from feedhouse.storage.table import Table
 from feedhouse.storage.warehouse import RAW
 from tests.feeds import GZIPPED, T0, T1, T2, T3, TRACKED, deliver, make_feed
 from tests.support import bag
@@ -70,24 +69,26 @@ def test_the_next_run_logs_what_an_abandoned_run_had_written(warehouse, stage, l
     assert logged(warehouse, "load_start_time", "destination_count") == [(1, T1, 1), (2, T2, 2)]
 
 
-def test_an_outage_is_raised_where_files_are_read_only_once(warehouse, stage, landing, monkeypatch):
+def test_an_outage_is_raised_where_files_are_read_only_once(warehouse, stage, landing, tmp_path):
     deliver(landing, "feed1/a.csv", "1,a\n")
+    run_feeds(warehouse, stage, T0, [make_feed()])
     loads, deliveries = [Load.timed(make_feed(), T1)], every_record(stage.records)
 
-    def unreachable(*_):
-        raise OSError("storage is down")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="storage is down"):
-        patch.setattr(Table, "draft", unreachable)
+    stored = next(tmp_path.glob("warehouse/dev/raw/t1/*/part-*"))
+    content = stored.read_bytes()
+    stored.write_bytes(content[:20])
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
         Loader(warehouse, "once").run(loads, deliveries)
+    stored.write_bytes(content)
     assert summary(Loader(warehouse, "once").run(loads, deliveries)) == [("SUCCESS", 1, 1)]
 
 
-def test_a_damaged_file_is_no_outage(warehouse, stage, landing):
+@pytest.mark.parametrize("file_format", [GZIPPED, GZIPPED.replace("_WO_", "_WITH_")])
+def test_a_damaged_file_is_no_outage(warehouse, stage, landing, file_format):
     deliver(landing, "feed1/a.csv.gz", "1,a\n" * 500)
     damaged = landing / "feed1/a.csv.gz"
     damaged.write_bytes(damaged.read_bytes()[:-12])
-    loads = [Load.timed(make_feed(format_name=GZIPPED), T1)]
+    loads = [Load.timed(make_feed(format_name=file_format), T1)]
     assert summary(Loader(warehouse, "once").run(loads, every_record(stage.records))) == [("FAILED", 0, 0)]
 
 
