@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.clock import DAY, interval_end, moment
@@ -35,17 +35,29 @@ def backfill(
     """
     if not feed.readable:
         return []
-    typed = type_records(stage.records(feed), feed)
-    midnight = interval_end(F.col(MODIFIED_AT), DAY)
-    days = [day for (day,) in typed.where(GOOD).select(midnight).distinct().collect()]
-    loads = [Load.timed(feed, day) for day in days if until is None or day <= until]
+    loader, typed = Loader(warehouse, "backfill"), type_records(stage.records(feed), feed)
+    finished = loader.logged_positions().get(feed.id)
+    loads = [Load.timed(feed, at) for at in _due(typed, finished and datetime.fromisoformat(finished), until)]
 
     def deliveries(feed: Feed, times: Sequence[datetime]) -> DataFrame:
         if reread:
             return _reread(typed, feed, times)
-        return typed.withColumn(LOAD_AT, midnight).where(midnight.isin(*map(moment, times)))
+        return typed.withColumn(LOAD_AT, _next_midnight()).where(F.col(LOAD_AT).isin(*map(moment, times)))
 
-    return Loader(warehouse, "backfill").run(loads, deliveries)
+    return loader.run(loads, deliveries)
+
+
+def _due(typed: DataFrame, after: datetime | None, until: datetime | None) -> list[datetime]:
+    """Return the midnights in that span which end a day with good records. Other days are not parsed."""
+    if after is not None:
+        typed = typed.where(F.col(MODIFIED_AT) >= moment(after))
+    if until is not None:
+        typed = typed.where(_next_midnight() <= moment(until))
+    return [at for (at,) in typed.where(GOOD).select(_next_midnight()).distinct().collect()]
+
+
+def _next_midnight() -> Column:
+    return interval_end(F.col(MODIFIED_AT), DAY)
 
 
 def _reread(typed: DataFrame, feed: Feed, times: Sequence[datetime]) -> DataFrame:

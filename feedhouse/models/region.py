@@ -51,24 +51,26 @@ def line_totals(lineitem: DataFrame) -> DataFrame:
     return lineitem.groupBy("l_orderkey").agg(*amounts)
 
 
-def region_base(sales: SalesTables) -> DataFrame:
-    """Return each order that has lines, with its customer, its geography and its line totals.
+def orders_with_lines(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+    """Return each distinct order row that has lines, with the line totals of all its copies."""
+    counted = _counted(orders, "copies", "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
+    return balanced_join(counted, line_totals(lineitem), {"o_orderkey": "l_orderkey"}).selectExpr(
+        "o_custkey AS c_custkey",
+        "o_orderkey",
+        "o_orderdate",
+        "o_totalprice",
+        "l_quantity * copies AS total_quantity",
+        "l_extendedprice * copies AS total_extendedprice",
+    )
 
-    All stored rows count, as in a plain five-way join: each version of a customer or order gives a
-    row, and repeated rows multiply the totals. But the repeats are counted and the lines summed
-    before any join, so those combinations are never formed.
-    """
-    orders = _counted(sales.orders, "orders", "o_orderkey", "o_custkey", "o_orderdate", "o_totalprice")
-    customers = _counted(sales.customer, "customers", "c_custkey", "c_name", "c_nationkey")
-    nations = _counted(sales.nation, "nations", "n_nationkey", "n_name", "n_regionkey")
-    regions = _counted(sales.region, "regions", "r_regionkey", "r_name", "r_comment")
-
-    linked = balanced_join(orders, line_totals(sales.lineitem), {"o_orderkey": "l_orderkey"})
-    linked = balanced_join(linked, customers, {"o_custkey": "c_custkey"})
-    linked = balanced_join(linked, nations, {"c_nationkey": "n_nationkey"})
-    linked = balanced_join(linked, regions, {"n_regionkey": "r_regionkey"})
-    copies = "(orders * customers * nations * regions)"
-    return linked.selectExpr(
+
+def located_customers(customer: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
+    """Return each distinct name and place of a customer, and in how many `copies` it is stored."""
+    customers = _counted(customer, "customers", "c_custkey", "c_name", "c_nationkey")
+    nations = _counted(nation, "nations", "n_nationkey", "n_name", "n_regionkey")
+    regions = _counted(region, "regions", "r_regionkey", "r_name", "r_comment")
+    in_nation = balanced_join(customers, nations, {"c_nationkey": "n_nationkey"})
+    return balanced_join(in_nation, regions, {"n_regionkey": "r_regionkey"}).selectExpr(
         "r_regionkey",
         "r_name AS region_name",
         "r_comment AS region_comment",
@@ -76,14 +78,23 @@ def region_base(sales: SalesTables) -> DataFrame:
         "n_name AS nation_name",
         "c_custkey",
         "c_name AS customer_name",
-        "o_orderkey",
-        "o_orderdate",
-        "o_totalprice",
-        f"CAST(l_quantity * {copies} AS decimal(38,2)) AS total_quantity",
-        f"CAST(l_extendedprice * {copies} AS decimal(38,2)) AS total_extendedprice",
+        "customers * nations * regions AS copies",
     )
 
 
+def region_base(sales: SalesTables) -> DataFrame:
+    """Return each order that has lines, with its customer, its geography and its line totals.
+
+    All stored rows count, as in a plain five-way join: each version of a customer or order gives a
+    row, and repeated rows multiply the totals. But the repeats are counted and the lines summed
+    before any join, so those combinations are never formed.
+    """
+    customers = located_customers(sales.customer, sales.nation, sales.region)
+    linked = balanced_join(customers, orders_with_lines(sales.orders, sales.lineitem), ["c_custkey"])
+    totals = {name: F.expr(f"CAST({name} * copies AS decimal(38,2))") for name in LINE_TOTALS}
+    return linked.withColumns(totals).drop("copies")
+
+
 def region_report(base: DataFrame) -> DataFrame:
     """Sum up base rows per region and nation."""
     return base.sparkSession.sql(_REPORT, base=base)

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from feedhouse.frames import cached
 from feedhouse.functions.amounts import exact_sum
 from feedhouse.functions.clock import LOAD_INTERVAL
-from feedhouse.models.region import PLACE, SalesTables, region_base, region_report
-from feedhouse.operators.joins import BatchKeys, balanced_join
+from feedhouse.models.region import LINE_TOTALS, PLACE, located_customers, orders_with_lines
+from feedhouse.operators.joins import balanced_join
 from feedhouse.storage.updates import Written, write_beside
 from feedhouse.storage.warehouse import REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
@@ -70,26 +69,27 @@ class _LiveReport:
         arrived = write_beside(self._seen, _with_lines_summed(batch.rows))
         # Each table is changed only after those that need it as it was before this batch.
         if not batch.applied_to(self._names):
-            changes = self._changed_base_rows(arrived)
-            new_names = write_beside(self._names, _unknown_names(changes, self._names.read()))
+            changes = self._changed_orders(arrived)
+            buyers = changes.keys(["c_custkey"]).concerned(self._customer)
+            customers = located_customers(buyers, self._nation, self._region)
+            new_names = write_beside(self._names, _new_names(changes.rows, customers, self._names.read()))
             if not batch.applied_to(self._report):
-                self._report.replace(_moved(self._report.read(), changes, new_names.rows), batch.marks)
+                moves = _moves(changes.rows, customers, new_names.rows)
+                self._report.replace(_summed(self._report.read().unionByName(moves)), batch.marks)
             batch.append_once(self._names, new_names.draft)
+            self._changes.discard(changes.draft)
         batch.append_once(self._seen, arrived.draft)
 
-    def _changed_base_rows(self, arrived: Written) -> DataFrame:
-        """Return the base rows of the batch's orders: with `sign` -1 as they were, and 1 as they are."""
-        with cached(arrived.keys(["o_orderkey"]).concerned(self._seen.read())) as before:
-            after, size = before.unionByName(arrived.rows), before.count() + arrived.size
-            buyers = BatchKeys(after.selectExpr("o_custkey AS c_custkey"), ["c_custkey"], size)
-            customer = buyers.concerned(self._customer)
-            both = self._base_rows(before, customer, -1).unionByName(self._base_rows(after, customer, 1))
-            return self._changes.replace(both).read()
+    def _changed_orders(self, arrived: Written) -> Written:
+        """Work out the batch's orders that have lines: with `sign` -1 as they were, and 1 as they are."""
 
-    def _base_rows(self, seen: DataFrame, customer: DataFrame, sign: int) -> DataFrame:
-        lines = seen.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
-        sales = SalesTables(self._region, self._nation, customer, seen.where("NOT is_line"), lines)
-        return region_base(sales).withColumn("sign", F.lit(sign))
+        def signed(seen: DataFrame, sign: int) -> DataFrame:
+            lines = seen.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
+            return orders_with_lines(seen.where("NOT is_line"), lines).withColumn("sign", F.lit(sign))
+
+        before = arrived.keys(["o_orderkey"]).concerned(self._seen.read())
+        after = before.unionByName(arrived.rows)
+        return write_beside(self._changes, signed(before, -1).unionByName(signed(after, 1)))
 
 
 def _with_lines_summed(rows: DataFrame) -> DataFrame:
@@ -98,18 +98,35 @@ def _with_lines_summed(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_line").unionByName(lines, allowMissingColumns=True)
 
 
-def _unknown_names(base: DataFrame, known: DataFrame) -> DataFrame:
-    mentioned = base.where("customer_name IS NOT NULL").select(*_NAME).distinct()
-    return balanced_join(mentioned, known, _NAME, "left_anti", nulls_match=True)
+def _new_names(changes: DataFrame, customers: DataFrame, known: DataFrame) -> DataFrame:
+    """Return the names, with their place, that the changed orders bring into the report."""
+    buying = balanced_join(customers, changes.select("c_custkey").distinct(), ["c_custkey"], "left_semi")
+    names = buying.where("customer_name IS NOT NULL").select(*_NAME).distinct()
+    return balanced_join(names, known, _NAME, "left_anti", nulls_match=True)
+
+
+def _moves(changes: DataFrame, customers: DataFrame, new_names: DataFrame) -> DataFrame:
+    """Return report rows that, added to the report, take in the changed orders and the new names.
+
+    An order counts once per version of its customer. The versions in one place are folded into
+    factors first, so that they are never paired with the orders.
+    """
+    factors = customers.groupBy("c_custkey", *PLACE).agg(
+        F.count("*").alias("versions"), F.sum("copies").alias("copies")
+    )
+    totals = (
+        balanced_join(changes, factors, ["c_custkey"])
+        .groupBy(*PLACE, "sign")
+        .agg(
+            F.expr("sign * count(DISTINCT o_orderkey) AS total_orders"),
+            exact_sum(F.expr("sign * versions * o_totalprice")).alias("total_revenue"),
+            *[exact_sum(F.expr(f"sign * copies * {name}")).alias(name) for name in LINE_TOTALS],
+        )
+        .selectExpr("* EXCEPT (sign)", "0L AS total_customers")
+    )
+    return totals.unionByName(new_names.selectExpr(*PLACE, "1L AS total_customers"), allowMissingColumns=True)
 
 
-def _moved(report: DataFrame, changes: DataFrame, names: DataFrame) -> DataFrame:
-    """Return `report` with the signed base rows of `changes` and the new `names` counted in."""
-    totals = report.columns[len(PLACE) :]
-    additive = [name for name in totals if name != "total_customers"]
-    for sign in (-1, 1):
-        part = region_report(changes.where(F.col("sign") == sign))
-        signed = [f"{sign} * {name} AS {name}" for name in additive]
-        report = report.unionByName(part.selectExpr(*PLACE, "0L AS total_customers", *signed))
-    report = report.unionByName(names.selectExpr(*PLACE, "1L AS total_customers"), allowMissingColumns=True)
-    return report.groupBy(*PLACE).agg(*[F.sum(name).alias(name) for name in totals])
+def _summed(report_rows: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in report_rows.columns if name not in PLACE]
+    return report_rows.groupBy(*PLACE).agg(*totals)

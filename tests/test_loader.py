@@ -148,6 +148,16 @@ def test_a_backfill_goes_on_where_it_stopped(warehouse, stage, landing):
     assert bag(warehouse.raw("t1")) == bag(versions)
 
 
+@pytest.mark.parametrize("mode", [Mode.INCREMENTAL, Mode.BULK, Mode.APPEND])
+def test_a_rereading_backfill_equals_the_nightly_runs_it_stands_for(warehouse, stage, landing, mode):
+    nightly, caught_up = make_feed(1, mode), make_feed(2, mode, source_path="feed1/")
+    for at, text in {T0: "1,a\n2,a\n,n\n", T1: "1,b\n3,a\n"}.items():
+        deliver(landing, f"feed1/{at.day}.csv", text, at)
+        run_feeds(warehouse, stage, at + timedelta(days=1), [nightly])
+    backfill(warehouse, stage, caught_up, reread=True)
+    assert bag(warehouse.raw("t2")) == bag(warehouse.raw("t1"))
+
+
 def test_tracking_is_added_once_and_a_preview_writes_nothing(spark, warehouse, stage, landing, tmp_path):
     untracked = local_frame(spark, [(1, "a")], "k bigint, v string")
     table = add_tracking(warehouse.table(RAW, "t1").replace(untracked))
