@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedhouse.frames import local_frame
 from feedhouse.operators.joins import balanced_join
+from feedhouse.scratch import materialize
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import with_feeds
-from feedhouse.storage.scratch import materialize
 
 # A SHA-256 digest has room for four numbers of 15 hex digits, which fit a signed long.
 _DIGEST_PARTS = 4

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.operators.joins import balanced_join
+from feedhouse.scratch import materialize
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import Router
-from feedhouse.storage.scratch import materialize
 
 
 def rejected_records(archive: DataFrame, feeds: Iterable[Feed]) -> DataFrame:

@@ -4,7 +4,7 @@ from feedhouse.ingest.load_log import LoadLog
 from feedhouse.ingest.registry import FeedRegistry
 from feedhouse.parallel import in_parallel
 from feedhouse.sources.folders import FolderStage
-from feedhouse.sources.snapshot import table_path
+from feedhouse.storage.snapshot import table_path
 from feedhouse.storage.warehouse import CONFIG, RAW, Warehouse
 
 

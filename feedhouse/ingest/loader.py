@@ -38,21 +38,27 @@ _DELIVERY_FAULT = re.compile(
 
 
 def run_feeds(
-    warehouse: Warehouse, stage: Stage, at: datetime, feeds: Iterable[Feed] | None = None
+    warehouse: Warehouse,
+    stage: Stage,
+    at: datetime,
+    feeds: Iterable[Feed] | None = None,
+    *,
+    stop_on_outage: bool = False,
 ) -> list[Outcome]:
     """Load all files of `feeds`, by default of every active feed, and log each load.
 
     The run is known by its time `at`. Calling again with the same time finishes a run that stopped
-    halfway, and does nothing for feeds that are already logged at that time or later.
+    halfway, and does nothing for feeds that are already logged at that time or later. The next run
+    rereads every file anyway, so an outage is only logged unless `stop_on_outage`.
     """
     feeds = FeedRegistry(warehouse).scheduled_feeds() if feeds is None else feeds
     loads = [Load.timed(feed, at) for feed in feeds]
-    return scheduled_loader(warehouse).run(loads, every_record(stage.records))
+    return scheduled_loader(warehouse, stop_on_outage).run(loads, every_record(stage.records))
 
 
-def scheduled_loader(warehouse: Warehouse) -> "Loader":
-    """Return the loader for runs that reread every file, so that the next run is the retry."""
-    return Loader(warehouse, "schedule", loads_per_write=1, stop_on_outage=False)
+def scheduled_loader(warehouse: Warehouse, stop_on_outage: bool = False) -> "Loader":
+    """Return the loader behind `run_feeds`. It writes each load alone, so that all counts are known."""
+    return Loader(warehouse, "schedule", loads_per_write=1, stop_on_outage=stop_on_outage)
 
 
 class Loader:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.clock import interval_start
 from feedhouse.functions.sqltext import quote, quote_all
-from feedhouse.storage.scratch import materialize
+from feedhouse.scratch import materialize
 
 MAX_SLICE_ROWS = 100_000
 

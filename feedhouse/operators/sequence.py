@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from feedhouse.frames import local_frame
 from feedhouse.functions.clock import DateRange
 from feedhouse.functions.sqltext import quote, quote_all
-from feedhouse.storage.scratch import materialize
+from feedhouse.scratch import materialize
 
 # monotonically_increasing_id keeps the partition above this many bits and the row number below.
 _ROW_BITS = 33

@@ -10,7 +10,7 @@ from feedhouse.models import raw_tables
 from feedhouse.models.raw_tables import CUSTOMER, LINEITEM, ORDERS, PARTSUPP, SUPPLIER, RawTable
 from feedhouse.operators.sketches import column_cardinality, hot_keys
 from feedhouse.plans.common import all_feeds, archive, raw
-from feedhouse.sources.snapshot import read_table
+from feedhouse.storage.snapshot import read_table
 from feedhouse.storage.warehouse import STAGING, Warehouse
 
 # The columns on which the models join large tables, by raw table.

@@ -12,12 +12,12 @@ from feedhouse.models.region import SalesTables
 from feedhouse.operators.conform import cast_to
 from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT
 from feedhouse.operators.tracking import LoadPeriod, Mode
+from feedhouse.scratch import scratch_folder
 from feedhouse.sources.archive import ArchiveStage
 from feedhouse.sources.feeds import HEADER_SCHEMA, MAPPING_SCHEMA, Feed, feed_named, read_feeds
 from feedhouse.sources.records import good_rows
 from feedhouse.sources.restore import RestoredStage
-from feedhouse.sources.snapshot import read_table, table_path
-from feedhouse.storage.scratch import scratch_folder
+from feedhouse.storage.snapshot import read_table, table_path
 
 # The first scheduled run after the snapshot was taken.
 RUN_AT = datetime(1998, 1, 8)

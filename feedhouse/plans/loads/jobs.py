@@ -100,7 +100,7 @@ def load_audit_log(spark: SparkSession, snapshot: str) -> DataFrame:
 def files_to_region_report(spark: SparkSession, snapshot: str) -> DataFrame:
     """Go from files to report: load the five sales tables, rebuild the base and read the view."""
     warehouse = Warehouse.sandbox(spark, snapshot, views=True)
-    _run(warehouse, snapshot, _feeds_into(warehouse, region.SalesTables._fields))
+    _load_tables(warehouse, snapshot, _feeds_into(warehouse, region.SalesTables._fields))
     region.refresh_region_base(warehouse)
     return spark.table(region.publish_region_report(warehouse))
 
@@ -165,13 +165,19 @@ def _load(warehouse: Warehouse, snapshot: str, table: RawTable, mode: Mode) -> D
     spark = warehouse.spark
     feed = common.feed_into(spark, snapshot, table, mode)
     if feed:
-        run_feeds(warehouse, common.restored_files(spark, snapshot, [feed]), RUN_AT, [feed])
+        _load_tables(warehouse, snapshot, [feed])
     stored = warehouse.table(RAW, table.name)
     if not stored.exists() or set(table.schema.names) - set(stored.schema.names):
         return with_tracking(empty_frame(spark, table.schema))
     return cast_to(stored.read(), table.schema, keep=TRACKING_COLUMNS)
 
 
+def _load_tables(warehouse: Warehouse, snapshot: str, feeds: Sequence[Feed]) -> None:
+    """Load `feeds` from their CSV files. An outage is raised, as the tables alone would not show it."""
+    stage = common.restored_files(warehouse.spark, snapshot, feeds)
+    run_feeds(warehouse, stage, RUN_AT, feeds, stop_on_outage=True)
+
+
 def _run(warehouse: Warehouse, snapshot: str, feeds: Sequence[Feed]) -> DataFrame:
     """Load `feeds` from their CSV files, and return the new log rows."""
     log = LoadLog(warehouse)

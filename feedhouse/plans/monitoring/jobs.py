@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedhouse.monitoring import log_reports
 from feedhouse.monitoring.durations import backtest_durations
 from feedhouse.monitoring.volumes import volume_anomalies
-from feedhouse.sources.snapshot import read_table
+from feedhouse.storage.snapshot import read_table
 
 # The duration model learns from the loads before this and is tried on the rest.
 LEARN_UNTIL = datetime(1997, 12, 1)

@@ -12,11 +12,11 @@ from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT
 from feedhouse.operators.tracking import LoadPeriod, Mode, with_tracking
 from feedhouse.plans import common
 from feedhouse.plans.common import EARLIER, LATER
+from feedhouse.scratch import scratch_folder
 from feedhouse.sources.archive import ArchiveStage
 from feedhouse.sources.records import good_rows
 from feedhouse.sources.restore import RestoredStage
 from feedhouse.sources.stages import in_files_of
-from feedhouse.storage.scratch import scratch_folder
 from feedhouse.storage.warehouse import BASE, RAW, REPORTING, Warehouse
 from feedhouse.streaming import deliveries, loading, orders, region
 from feedhouse.streaming.replay import Inbox, arrival_halves, replay

@@ -12,7 +12,7 @@ from feedhouse.operators.dedup import latest_keyed_rows
 from feedhouse.operators.sequence import sorted_evenly, with_day_rank
 from feedhouse.plans import common
 from feedhouse.sources.records import good_rows
-from feedhouse.sources.snapshot import read_table
+from feedhouse.storage.snapshot import read_table
 from feedhouse.storage.updates import append_numbered
 from feedhouse.storage.warehouse import BASE, RAW, STAGING, Warehouse
 

@@ -1 +1 @@
-"""Inputs: feed definitions, CSV formats, the stages that hold delivered files, and snapshots."""
+"""Inputs: feed definitions, CSV formats and the stages that hold delivered files."""

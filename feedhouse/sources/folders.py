@@ -13,6 +13,7 @@ from feedhouse.frames import empty_frame, union_all
 from feedhouse.functions.clock import from_micros
 from feedhouse.operators.joins import balanced_join
 from feedhouse.parallel import in_parallel
+from feedhouse.scratch import materialize
 from feedhouse.sources.archive import ARCHIVE_SCHEMA
 from feedhouse.sources.csv_files import RecordScan
 from feedhouse.sources.feeds import Feed
@@ -26,7 +27,6 @@ from feedhouse.sources.stages import (
     without_empty_records,
 )
 from feedhouse.storage.filesystem import FileSystem, escape_glob
-from feedhouse.storage.scratch import materialize
 
 logger = logging.getLogger(__name__)
 

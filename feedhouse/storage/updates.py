@@ -22,7 +22,7 @@ class Written(NamedTuple):
     rows: DataFrame
     size: int
 
-    def keys(self, names: Sequence[str]) -> BatchKeys:
+    def batch_keys(self, names: Sequence[str]) -> BatchKeys:
         return BatchKeys(self.rows, names, self.size)
 
 

@@ -7,10 +7,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedhouse.sources.snapshot import CONTROL_TABLES, table_path
+from feedhouse.scratch import scratch_folder
 from feedhouse.storage.catalog import create_database
 from feedhouse.storage.filesystem import FileSystem, escape_glob
-from feedhouse.storage.scratch import scratch_folder
+from feedhouse.storage.snapshot import CONTROL_TABLES, table_path
 from feedhouse.storage.table import Table
 
 CONFIG = "config"

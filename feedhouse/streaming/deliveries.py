@@ -37,7 +37,7 @@ def keep_newest(
         def with_arrived(stored: DataFrame) -> DataFrame:
             return newest_delivery(stored.unionByName(arrived.rows), keys)
 
-        rewrite_keys(table, arrived.keys(keys), with_arrived)
+        rewrite_keys(table, arrived.batch_keys(keys), with_arrived)
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)
 
@@ -59,12 +59,12 @@ def keep_history(
         return clean_history(rows.withColumnRenamed(MODIFIED_AT, "start_date"), keys, prefer=[FILE_PATH])
 
     delivered = warehouse.table(STAGING, f"{name}_deliveries").create(staged.schema)
-    history = warehouse.table(RAW, name).create(history_of(delivered.read()).schema)
+    history = warehouse.table(RAW, name).create(history_of(delivered.read().limit(0)).schema)
 
     def merge(batch: MicroBatch) -> None:
         arrived = write_beside(delivered, greatest_per_key(batch.rows, [*keys, MODIFIED_AT], [FILE_PATH]))
         batch.append_once(delivered, arrived.draft)
-        mentioned = arrived.keys(keys)
+        mentioned = arrived.batch_keys(keys)
         rewrite_keys(history, mentioned, lambda _: history_of(mentioned.concerned(delivered.read())))
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)

@@ -78,14 +78,14 @@ def keep_customer_totals(
     totals = warehouse.table(BASE, CUSTOMER_TOTALS).create(StructType.fromDDL(_TOTALS_SCHEMA))
 
     def add_to_totals(arrived: Written, marks: Marks) -> None:
-        before = arrived.keys(ORDERS.keys).concerned(seen.read())
+        before = arrived.batch_keys(ORDERS.keys).concerned(seen.read())
         shares = _shares(before.unionByName(arrived.rows), days, 1).unionByName(_shares(before, days, -1))
         moves = write_beside(totals, _summed(shares))
 
         def moved(stored: DataFrame) -> DataFrame:
             return _summed(stored.unionByName(moves.rows)).where("orders > 0")
 
-        rewrite_keys(totals, moves.keys(CUSTOMER.keys), moved, marks)
+        rewrite_keys(totals, moves.batch_keys(CUSTOMER.keys), moved, marks)
 
     def update(batch: MicroBatch) -> None:
         arrived = write_beside(seen, greatest_per_key(batch.rows, ORDERS.keys, ["start_date"]))

@@ -70,7 +70,7 @@ class _LiveReport:
         # Each table is changed only after those that need it as it was before this batch.
         if not batch.applied_to(self._names):
             changes = self._changed_orders(arrived)
-            buyers = changes.keys(["c_custkey"]).concerned(self._customer)
+            buyers = changes.batch_keys(["c_custkey"]).concerned(self._customer)
             customers = located_customers(buyers, self._nation, self._region)
             new_names = write_beside(self._names, _new_names(changes.rows, customers, self._names.read()))
             if not batch.applied_to(self._report):
@@ -87,7 +87,7 @@ class _LiveReport:
             lines = seen.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
             return orders_with_lines(seen.where("NOT is_line"), lines).withColumn("sign", F.lit(sign))
 
-        before = arrived.keys(["o_orderkey"]).concerned(self._seen.read())
+        before = arrived.batch_keys(["o_orderkey"]).concerned(self._seen.read())
         after = before.unionByName(arrived.rows)
         return write_beside(self._changes, signed(before, -1).unionByName(signed(after, 1)))
 

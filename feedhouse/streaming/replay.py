@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedhouse.functions.clock import interval_start, moment
 from feedhouse.operators.conform import cast_to
+from feedhouse.scratch import scratch_folder
 from feedhouse.storage.filesystem import escape_glob
-from feedhouse.storage.scratch import scratch_folder
 
 Wave = TypeVar("Wave")
 

@@ -12,7 +12,7 @@ from feedhouse.ingest.load_log import LOG_SCHEMA
 from feedhouse.monitoring.durations import backtest_durations, timed_loads
 from feedhouse.monitoring.volumes import volume_anomalies
 from feedhouse.plans.monitoring.jobs import LEARN_UNTIL
-from feedhouse.sources.snapshot import read_table
+from feedhouse.storage.snapshot import read_table
 
 BEFORE = datetime(1997, 11, 3)
 

@@ -12,7 +12,7 @@ from feedhouse.functions.clock import DateRange
 from feedhouse.functions.declared_types import declare
 from feedhouse.operators.conform import split_by_fit
 from feedhouse.operators.sequence import sorted_evenly
-from feedhouse.storage.scratch import scratch_folder
+from feedhouse.scratch import scratch_folder
 from feedhouse.storage.table import Table
 from feedhouse.storage.updates import append_numbered, compact, replace_groups, upsert
 from feedhouse.storage.warehouse import BASE, RAW, Warehouse
