@@ -1,10 +1,13 @@
 """The command line, from an empty warehouse to an audit of its snapshot."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from feedhouse import plans
 from feedhouse.cli import main
+from feedhouse.plans.index import all_jobs
 from tests.feeds import COLUMNS, QUOTED, deliver
 from tests.support import bag
 
@@ -53,3 +56,8 @@ def test_a_feed_that_could_never_load_is_refused(spark, tmp_path, fault, complai
 def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     assert "load_full                       Load the customer files as FULL" in capsys.readouterr().out
+
+
+def test_every_job_is_documented():
+    catalogue = Path(plans.__file__).with_name("README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"`{name}`" not in catalogue] == []

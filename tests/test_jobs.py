@@ -15,6 +15,7 @@ from tests.bruteforce import PlainLoader
 from tests.support import bag, duckdb_over
 
 JOBS = all_jobs()
+TESTED_JOBS = set()
 RUN_AT = datetime(1998, 1, 8)
 TEN_MINUTES, DAY = timedelta(minutes=10), timedelta(days=1)
 SPARK_TYPE_NAMES = {
@@ -26,6 +27,8 @@ SPARK_TYPE_NAMES = {
 
 
 def of_job(*names: str):
+    """Run a test on the result of each of these jobs."""
+    TESTED_JOBS.update(names)
     return pytest.mark.parametrize("job", names)
 
 
@@ -37,7 +40,7 @@ def running(request, spark, snapshot):
         result = JOBS[name](spark, snapshot)
         return result.schema, result.collect()
 
-    tests = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in request.session.items if "running" in item.fixturenames]
     names = dict.fromkeys(item.callspec.params["job"] for item in tests)
     pool = ThreadPoolExecutor(8)
     yield {name: pool.submit(run, name) for name in names}
@@ -82,6 +85,10 @@ def assert_logged(rows, plain: PlainLoader, feeds: list[dict]) -> None:
     assert all(bool(row.error_message) == (row.load_status == "FAILED") for row in new)
 
 
+def test_no_job_goes_untested():
+    assert TESTED_JOBS == set(JOBS)
+
+
 @of_job("ingest_active_feeds")
 def test_a_run_logs_every_attempted_feed(rows, plain):
     assert_logged(rows, plain, plain.scheduled())

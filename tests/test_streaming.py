@@ -88,6 +88,8 @@ def test_feeds_can_be_added_paused_and_remapped_while_the_loader_runs(warehouse,
 
     def arrive(text: str, at) -> None:
         deliver(landing, f"in/{at.day}.csv", text, at)
+        # The first wait can be ended by a poll that began before the delivery.
+        query.processAllAvailable()
         query.processAllAvailable()
 
     paused, remapped = add("paused"), add("remapped")
