@@ -8,7 +8,7 @@ import pytest
 from feedhouse import plans
 from feedhouse.cli import main
 from feedhouse.plans.index import all_jobs
-from tests.feeds import COLUMNS, QUOTED, deliver
+from tests.feeds import COLUMNS, QUOTED, T0, T1, deliver
 from tests.support import bag
 
 FEED = {"stage_name": "IN", "file_format": QUOTED, "columns": COLUMNS, "keys": ["k"], "load_type": "BULK"}
@@ -36,6 +36,30 @@ def test_a_feed_is_added_loaded_paused_and_audited(spark, tmp_path, landing, cap
     assert bag(spark.read.parquet(output)) == bag([(1, "stock/a.csv", 2, "length", "v", "2,too long")])
 
 
+def test_a_feed_is_backfilled_followed_and_tidied(spark, tmp_path, landing, capsys):
+    feed = {**FEED, "name": "f", "source_path": "f/", "destination": "RAW.F", "active": False}
+    (tmp_path / "feeds.json").write_text(json.dumps([feed]))
+    warehouse, stage = ["--warehouse", str(tmp_path), "--env", "qa"], ["--stage", f"IN={landing}"]
+
+    def printed(*argv: str) -> str:
+        assert main(argv) == 0
+        return capsys.readouterr().out
+
+    printed("add-feeds", str(tmp_path / "feeds.json"), *warehouse)
+    deliver(landing, "f/old.csv", "1,old\n", T0)
+    assert "f/old.csv" in printed("files", *stage)
+    assert "2020-01-02 00:00:00 f SUCCESS" in printed("backfill", "f", "--history", *warehouse, *stage)
+
+    deliver(landing, "f/new one.csv", "2,new\n", T1)
+    printed("resume", "f", *warehouse)
+    assert "BULK" in printed("ingest", "--dry-run", *warehouse, *stage)
+    printed("follow", "--once", *warehouse, *stage)
+    printed("compact", "RAW.F", *warehouse, "--order-by", "k")
+    assert bag(spark.sql("SELECT k, current_flag FROM feedhouse_qa_raw.f")) == bag([(1, False), (2, True)])
+    assert "new" in printed("show", "RAW.F", *warehouse)
+    assert len(printed("unused", "RAW.F", *warehouse).split()) == 2
+
+
 def test_an_unknown_feed_is_reported(spark, tmp_path):
     with pytest.raises(SystemExit, match="no feed named x"):
         main(["pause", "x", "--warehouse", str(tmp_path)])
