@@ -45,19 +45,25 @@ class FileSystem:
         self._fs.delete(self._path(path), True)
 
     def read_text(self, path: str) -> str:
+        return self.read_bytes(path).decode()
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a file that appears complete or not at all. Fail if it is already there."""
         folder, _, _ = path.rpartition("/")
         unfinished = self._path(f"{folder}/.{uuid.uuid4().hex}")
         stream = self._fs.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(path) or not self._fs.rename(unfinished, self._path(path)):
