@@ -22,7 +22,7 @@ from feedhouse.scratch import scratch_folder
 from feedhouse.storage.filesystem import FileSystem
 
 # Working arrays are up to twenty times the size of the text that they describe.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 5 << 20
 
 Kernel = Callable[[pa.Array], Sequence]
 
@@ -43,7 +43,7 @@ def with_computed(rows: DataFrame, source: Column, results: str, start: Callable
         kernel = None
         for batch in batches:
             kernel = kernel or start()
-            for part in _slices(batch):
+            for part in slices(batch):
                 arrays = [_typed(values, field.type) for values, field in zip(kernel(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
         pa.default_memory_pool().release_unused()
@@ -80,6 +80,16 @@ def map_sorted_groups(
     return rows.repartition(partitions, *keys).sortWithinPartitions(*keys, *order_by).mapInArrow(compute, schema)
 
 
+def slices(values: pa.Array | pa.RecordBatch) -> Iterator:
+    """Cut rows into non-empty slices of at most `SLICE_BYTES`, or of a single row."""
+    if len(values) > 1 and values.nbytes > SLICE_BYTES:
+        step = max(1, len(values) * SLICE_BYTES * 3 // (4 * values.nbytes))
+        for first in range(0, len(values), step):
+            yield from slices(values.slice(first, step))
+    elif len(values):
+        yield values.cast(pa.string()) if isinstance(values, pa.LargeStringArray) else values
+
+
 def value_offsets(values: pa.Array) -> np.ndarray:
     """Return where each value of a string or binary array starts in its data buffer, and the last ends."""
     return np.frombuffer(values.buffers()[1], np.int32, len(values) + 1, 4 * values.offset)
@@ -119,15 +129,6 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
-def _slices(values: pa.Array) -> Iterator[pa.Array]:
-    if len(values) > 1 and values.nbytes > SLICE_BYTES:
-        step = max(1, len(values) * SLICE_BYTES * 9 // (10 * values.nbytes))
-        for first in range(0, len(values), step):
-            yield from _slices(values.slice(first, step))
-    elif len(values):
-        yield values.cast(pa.string()) if values.type == pa.large_string() else values
-
-
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in filter(len, batches):
         values = np.column_stack([batch[key].to_numpy() for key in keys])

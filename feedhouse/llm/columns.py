@@ -23,3 +23,8 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+def wrapped(docs: DataFrame, text_column: str) -> DataFrame:
+    """Return `text` beside the whole `row`, so that a filter's working columns replace none of the row's."""
+    return docs.select(F.struct("*").alias("row"), column(text_column).alias("text"))

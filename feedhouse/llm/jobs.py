@@ -1,11 +1,155 @@
-"""Each operator applied to a folder of tables, as `job(spark, snapshot) -> DataFrame`."""
+"""Each operator applied to a folder of tables, as `job(spark, snapshot) -> DataFrame`.
 
-from pyspark.sql import DataFrame, SparkSession
+The tables are `documents` (doc_id, text, ...), `labels` (doc_id, toxic), `benchmark` (item_id, text),
+`embeddings` (vec_id, embedding) and `conversations` (conv_id, turn, role, text). Jobs report counts
+and digests that can be compared between runs; files that they write go to scratch space.
+"""
 
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from feedhouse.llm.chat.template import format_conversations, summarise
+from feedhouse.llm.chat.trees import best_branches, thread_turns
+from feedhouse.llm.decontamination import find_benchmark_passages
 from feedhouse.llm.jaccard.join import jaccard_components
+from feedhouse.llm.neighbours import nearest_neighbours
+from feedhouse.llm.pii.replacement import replace_personal_data
+from feedhouse.llm.secret_scan import NOVEL, PATTERNS, common_identifiers, find_secrets
+from feedhouse.llm.sharding import plan_shards, write_shards
+from feedhouse.llm.tokens.bpe import encode_texts
+from feedhouse.llm.tokens.store import read_tokens, write_tokens
+from feedhouse.llm.toxicity.classifier import ToxicityModel, score_toxicity, train_toxicity
+from feedhouse.scratch import scratch_folder
 from feedhouse.storage.snapshot import read_table
 
+# The session setting that holds the key for surrogates. Spark hides settings with "secret" in their name.
+SURROGATE_KEY_SETTING = "spark.feedhouse.pii.secret"
+
+# Used where that setting is missing, so that trial runs repeat. It is public, and protects nothing.
+_TRIAL_KEY = "trial"
+
+_log = logging.getLogger(__name__)
+
+
+def secret_report(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Count and locate the credentials in each document. `base_sha256` digests the pattern matches alone."""
+    docs = _texts(spark, snapshot)
+    scanned = find_secrets(docs, common_identifiers(docs))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda find: find["kind"].isin(*kinds))
+
+    def counted(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
+
+    def listed(finds: Column) -> Column:
+        return F.array_join(F.transform(finds, lambda find: F.concat_ws(":", find.kind, find.start, find.end)), ",")
+
+    return scanned.select(
+        "doc_id",
+        *map(counted, PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        counted(NOVEL),
+    )
+
+
+def shard_listing(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Write the documents as 24 shards of nearly equal bytes, and list them. `slot` is a row's place in its shard."""
+    docs = read_table(spark, snapshot, "documents")
+    layout = plan_shards(docs, 24)
+    return write_shards(docs, layout, scratch_folder(spark, "shards")).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+        F.lit(layout.version).alias("map_version"),
+    )
+
+
+def token_store_listing(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Write all documents to a token store, each closed by id 1, and list what its files hold."""
+    folder = scratch_folder(spark, "tokens")
+    write_tokens(_texts(spark, snapshot), folder, end_id=1)
+    return read_tokens(spark, folder).drop("token_ids")
+
+
+def pseudonymised_documents(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Return each text with surrogates for its personal data, and what was put in."""
+    replaced = replace_personal_data(_texts(spark, snapshot), surrogate_key(spark))
+    return replaced.select(
+        "doc_id",
+        "text",
+        F.size("entities").cast("bigint").alias("n_entities"),
+        F.array_join("entities.kind", ",").alias("entity_kinds"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Score every document. The labels of `held_out` documents were not used, so they can judge the model."""
+    return score_toxicity(_texts(spark, snapshot), toxicity_model(spark, snapshot)).select(
+        "doc_id", _is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
+    )
+
 
 def near_duplicate_groups(spark: SparkSession, snapshot: str) -> DataFrame:
     """Give each document its group of near duplicates: five-word shingles, similarity 0.8 or more."""
-    return jaccard_components(read_table(spark, snapshot, "documents"))
+    return jaccard_components(_texts(spark, snapshot))
+
+
+def contamination_report(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Report how much of each document is found in the benchmark, in how many items, and where."""
+    found = find_benchmark_passages(_texts(spark, snapshot), read_table(spark, snapshot, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end)), ",").alias("spans"),
+    )
+
+
+def encoding_report(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Encode and decode each document, and report the number of ids and the digests of both results."""
+    encoded = encode_texts(_texts(spark, snapshot), decoded_column="decoded")
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def embedding_neighbours(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Find, among all embeddings, the 20 nearest to each one whose id is divisible by 20."""
+    embeddings = read_table(spark, snapshot, "embeddings")
+    return nearest_neighbours(embeddings.where("vec_id % 20 = 0"), embeddings, 20)
+
+
+def chat_report(turns: DataFrame) -> DataFrame:
+    """Format a table of conversation turns, and report what can be read back from each result."""
+    formatted = format_conversations(best_branches(thread_turns(turns)))
+    return summarise(formatted).withColumnRenamed("tree_id", "conv_id")
+
+
+def toxicity_model(spark: SparkSession, snapshot: str) -> ToxicityModel:
+    """Train on the snapshot's labels, but for the fifth of the documents that is held out."""
+    return train_toxicity(_texts(spark, snapshot), read_table(spark, snapshot, "labels").where(~_is_held_out()))
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """Return the session's key for surrogates, with a warning if there is none."""
+    if not (key := spark.conf.get(SURROGATE_KEY_SETTING, None)):
+        _log.warning("%s is not set, so surrogates are made with a public key.", SURROGATE_KEY_SETTING)
+    return (key or _TRIAL_KEY).encode()
+
+
+def _texts(spark: SparkSession, snapshot: str) -> DataFrame:
+    return read_table(spark, snapshot, "documents").select("doc_id", "text")
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
