@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 from feedhouse.functions.declared_types import DeclaredColumn
 from feedhouse.functions.sqltext import quote, text_literal
 
+MISFIT = "_misfit"
+
 
 def cast_to(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
     """Select the columns of `schema` by name, in its order and types, and then those in `keep`.
@@ -27,19 +29,18 @@ def cast_to(rows: DataFrame, schema: StructType, keep: Sequence[str] = ()) -> Da
     return rows.selectExpr(*selected, *map(quote, keep))
 
 
-def split_by_fit(rows: DataFrame, columns: Sequence[DeclaredColumn]) -> tuple[DataFrame, DataFrame]:
-    """Separate the rows that fit the declared `columns` from those that do not.
+def with_fit(rows: DataFrame, columns: Sequence[DeclaredColumn]) -> DataFrame:
+    """Return `rows` in the declared `columns`, followed by `MISFIT`.
 
-    The first result has the fitting rows in the declared types. The second has the others as they
-    came, with `misfit_column` naming the first column that does not fit.
+    That is null for a row that fits. For any other it holds the row as it came, and `misfit_column`
+    to name the first column that does not fit.
     """
     converted = {column.name: column.type.from_value(quote(column.name)) for column in columns}
     checks = " ".join(
         f"WHEN {quote(name)} IS NOT NULL AND {value} IS NULL THEN {text_literal(name)}"
         for name, value in converted.items()
     )
-    checked = rows.selectExpr("*", f"CASE {checks} END AS misfit_column")
-    fitting = checked.where("misfit_column IS NULL").selectExpr(
-        *[f"{value} AS {quote(name)}" for name, value in converted.items()]
+    return rows.selectExpr("*", f"CASE {checks} END AS misfit_column").selectExpr(
+        *[f"{value} AS {quote(name)}" for name, value in converted.items()],
+        f"if(misfit_column IS NULL, NULL, struct(*)) AS {MISFIT}",
     )
-    return fitting, checked.where("misfit_column IS NOT NULL")

@@ -56,6 +56,7 @@ class BatchKeys:
     """
 
     def __init__(self, batch: DataFrame, keys: Sequence[str], size: int):
+        self.rows, self.keys = batch, keys
         self.is_small = size <= MAX_BROADCAST_KEYS
         self._digest = _digest(keys, _types(batch, keys))
         self._digests = batch.selectExpr(f"{self._digest} AS _batch_digest")

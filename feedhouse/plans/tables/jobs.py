@@ -3,17 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.frames import empty_frame
-from feedhouse.functions.declared_types import declare, schema_of
+from feedhouse.functions.declared_types import declare
 from feedhouse.ingest.destination import add_tracking
 from feedhouse.models.facts import SHIP_DAYS
 from feedhouse.models.raw_tables import LINEITEM, PARCEL_SCANS, SUPPLIER
-from feedhouse.operators.conform import cast_to, split_by_fit
+from feedhouse.operators.conform import cast_to
 from feedhouse.operators.dedup import latest_keyed_rows
 from feedhouse.operators.sequence import sorted_evenly, with_day_rank
 from feedhouse.plans import common
 from feedhouse.sources.records import good_rows
 from feedhouse.storage.snapshot import read_table
-from feedhouse.storage.updates import append_numbered
+from feedhouse.storage.updates import append_numbered, write_fitting
 from feedhouse.storage.warehouse import BASE, RAW, STAGING, Warehouse
 
 TYPED_ORDER_COLUMNS = declare(
@@ -44,10 +44,9 @@ def add_tracking_columns(spark: SparkSession, snapshot: str) -> DataFrame:
 def write_declared_types(spark: SparkSession, snapshot: str) -> DataFrame:
     """Store the loosely typed table `orders` in declared types, setting aside rows that misfit."""
     warehouse = Warehouse.sandbox(spark, snapshot)
-    fitting, set_aside = split_by_fit(read_table(spark, snapshot, "orders"), TYPED_ORDER_COLUMNS)
-    warehouse.table(STAGING, "typed_orders_set_aside").append(set_aside)
-    table = warehouse.table(BASE, "typed_orders").create(schema_of(TYPED_ORDER_COLUMNS))
-    return table.append(fitting).read()
+    table, set_aside = warehouse.table(BASE, "typed_orders"), warehouse.table(STAGING, "typed_orders_set_aside")
+    fitting = write_fitting(table, read_table(spark, snapshot, "orders"), TYPED_ORDER_COLUMNS, set_aside)
+    return table.publish(fitting.draft, append=True).read()
 
 
 def replace_table_as(spark: SparkSession, snapshot: str) -> DataFrame:

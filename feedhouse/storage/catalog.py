@@ -1,7 +1,7 @@
 """Publishing tables and reports as views in the session's catalog."""
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -20,29 +20,20 @@ def publish_view(spark: SparkSession, name: str, query: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def publish_folders(
-    spark: SparkSession, name: str, folders: Mapping[str, Sequence[str]], schema: StructType
-) -> None:
-    """Point the view `name` at the Parquet files in `folders`, but for those named with each folder."""
-    siblings, left_out = defaultdict(list), defaultdict(list)
-    for folder, file_names in folders.items():
+def publish_folders(spark: SparkSession, name: str, folders: Iterable[str], schema: StructType) -> None:
+    """Point the view `name` at the Parquet files in `folders`."""
+    siblings = defaultdict(list)
+    for folder in folders:
         parent, _, child = escape_glob(folder).rpartition("/")
         siblings[parent].append(child)
-        left_out[parent] += file_names
 
     scans, columns = [], ", ".join(quote_all(schema.names))
     for parent, children in siblings.items():
         pattern = f"{parent}/{children[0]}" if len(children) == 1 else f"{parent}/{{{','.join(children)}}}"
-        condition = f" WHERE {not_in_files(left_out[parent])}" if left_out[parent] else ""
-        scans.append(f"SELECT {columns} FROM parquet.{quote(pattern)}{condition}")
+        scans.append(f"SELECT {columns} FROM parquet.{quote(pattern)}")
     publish_view(spark, name, " UNION ALL ".join(scans) or _query_without_rows(schema))
 
 
-def not_in_files(file_names: Sequence[str]) -> str:
-    """SQL that leaves the named files out of a scan. Spark then does not open them."""
-    return f"_metadata.file_name NOT IN ({', '.join(map(text_literal, file_names))})"
-
-
 def _query_without_rows(schema: StructType) -> str:
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quote(f.name)}" for f in schema]
     return f"SELECT {', '.join(nulls)} WHERE false"

@@ -38,6 +38,10 @@ class FileSystem:
         matches = self._matches(pattern)
         return matches[-1].getPath().getName() if len(matches) else None
 
+    def size(self, path: str) -> int:
+        """Return the bytes of all files under `path`."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         self._fs.mkdirs(self._path(path))
 

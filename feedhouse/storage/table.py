@@ -7,30 +7,35 @@ table. A write that fails, or is never published, leaves the table as it was.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feedhouse.frames import empty_frame
 from feedhouse.operators.conform import cast_to
-from feedhouse.storage.catalog import not_in_files, publish_folders
+from feedhouse.storage.catalog import publish_folders
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 
 Marks = Mapping[str, Any]
 
-# Rewriting this many files costs no more than finding out which of them could be spared.
-_FEW_FILES = 16
+
+class KeyRange(NamedTuple):
+    """The values of the column `key` that a folder may hold: from `low` up to, but not at, `end`."""
+
+    key: str
+    low: int
+    end: int
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Written rows that can be published: folders, each with the names of files that do not count."""
+    """Written rows that can be published: whole folders, each with its key range if it has one."""
 
     schema: StructType
-    folders: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    folders: Mapping[str, KeyRange | None] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -38,13 +43,15 @@ class _Pointer:
     version: int = 0
     rows: Draft | None = None
     marks: Marks = field(default_factory=dict)
+    totals: Marks = field(default_factory=dict)
 
 
 class Table:
     """A table under `folder`, with any number of readers and one writer at a time.
 
     Each change can carry `marks`: small notes, such as the last batch applied, that are stored in
-    the same step as the rows. A restarted job reads them to learn what it has already done.
+    the same step as the rows. A restarted job reads them to learn what it has already done. It can
+    also carry `totals`, such as a row count, which unlike marks are forgotten at the next change.
 
     `seed` is existing Parquet data that the table starts from; it is read in place and never
     changed. `view` is a catalog name under which SQL users find the table's present rows.
@@ -70,6 +77,14 @@ class Table:
     def marks(self) -> Marks:
         return self._pointer().marks
 
+    @property
+    def totals(self) -> Marks:
+        return self._pointer().totals
+
+    @property
+    def folders(self) -> Mapping[str, KeyRange | None]:
+        return self._rows().folders
+
     def has_files(self) -> bool:
         """Tell, without running a job, whether the table can hold any rows."""
         return self.exists() and bool(self._rows().folders)
@@ -79,9 +94,7 @@ class Table:
         draft = draft or self._rows()
         if not draft.folders:
             return empty_frame(self.spark, draft.schema)
-        rows = self.spark.read.schema(draft.schema).parquet(*map(escape_glob, draft.folders))
-        replaced = [name for names in draft.folders.values() for name in names]
-        return rows.where(not_in_files(replaced)) if replaced else rows
+        return self.spark.read.schema(draft.schema).parquet(*map(escape_glob, draft.folders))
 
     def create(self, schema: StructType) -> "Table":
         """Create the table without rows, unless it exists."""
@@ -103,49 +116,33 @@ class Table:
         """Return `rows` in the table's column order and types, or as they are if it is missing."""
         return cast_to(rows, self.schema) if self.exists() else rows
 
-    def split_files(self, find: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, Draft]:
-        """Return the rows that a change must write anew, and the other files to publish with them.
-
-        `find` filters the table down to the rows that may change, and only the files that hold them
-        are taken. A folder that would lose half of its files is taken whole, to free its space.
-        """
-        stored, folders = self.read(), self._rows().folders
-        files = {f: set(FileSystem(self.spark, f).names(f"{escape_glob(f)}/[^_.]*")) for f in folders}
-        if sum(map(len, files.values())) <= _FEW_FILES:
-            return stored, Draft(self.schema)
-
-        found = find(stored.selectExpr("*", "_metadata.file_name AS _file")).select("_file").distinct()
-        changing = {name for (name,) in found.collect()}
-        if changing.difference(*files.values()):
-            # Some lie in a seed that is not a flat folder, whose files cannot be told apart by name.
-            return stored, Draft(self.schema)
-
-        taken, spared = {}, {}
-        for folder, replaced in folders.items():
-            names = sorted(changing & files[folder])
-            if 2 * (len(replaced) + len(names)) < len(files[folder]):
-                taken |= {f"{folder}/{name}": () for name in names}
-                spared[folder] = [*replaced, *names]
-            else:
-                taken[folder] = replaced
-        return self.read(Draft(self.schema, taken)), Draft(self.schema, spared)
-
     def draft(self, rows: DataFrame) -> Draft:
         """Write `rows` beside the table, where they can be checked before they are published."""
         folder = f"{self.folder}/{uuid.uuid4().hex}"
         self._written_here.add(folder)
         rows.write.parquet(folder)
-        return Draft(rows.schema.toNullable(), {folder: ()})
-
-    def publish(self, *drafts: Draft, append: bool = False, marks: Marks | None = None) -> "Table":
+        return Draft(rows.schema.toNullable(), {folder: None})
+
+    def parts(self, rows: DataFrame, column: str) -> dict[str, str]:
+        """Write `rows` beside the table as one folder per value of `column`, and return the folders by value."""
+        parent = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.partitionBy(column).parquet(parent)
+        names = self._files.names(f"{escape_glob(parent)}/{column}=*")
+        folders = {name.partition("=")[2]: f"{parent}/{name}" for name in names}
+        self._written_here.update(folders.values())
+        return folders
+
+    def publish(
+        self, *drafts: Draft, append: bool = False, marks: Marks | None = None, totals: Marks | None = None
+    ) -> "Table":
         """Make `drafts` the table's rows in one step, or add them to the rows if `append`."""
         before = self._pointer()
         old_folders = before.rows.folders if before.rows else {}
         folders = dict(old_folders) if append else {}
         for draft in drafts:
             folders |= draft.folders
-        schema, marks = drafts[-1].schema, {**before.marks, **(marks or {})}
-        content = json.dumps({"schema": schema.jsonValue(), "folders": folders, "marks": marks})
+        schema, notes = drafts[-1].schema, {"marks": {**before.marks, **(marks or {})}, "totals": totals or {}}
+        content = json.dumps({"schema": schema.jsonValue(), "ranges": folders, **notes})
         self._files.create_text(self._pointer_path(before.version + 1), content)
         self._known = _parse_pointer(before.version + 1, content)
         if self.view:
@@ -159,8 +156,14 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """List the folders of superseded and unfinished writes, including any that is under way."""
-        written = [f"{self.folder}/{name}" for name in self._files.names(f"{escape_glob(self.folder)}/[^_]*")]
-        return [folder for folder in written if folder not in self._rows().folders]
+        parents = {folder.rpartition("/")[0] for folder in self.folders if folder.startswith(f"{self.folder}/")}
+        patterns = {parent: "*=*" for parent in parents} | {self.folder: "[^_]*"}
+        written = [
+            f"{parent}/{name}"
+            for parent, pattern in patterns.items()
+            for name in self._files.names(f"{escape_glob(parent)}/{pattern}")
+        ]
+        return sorted(set(written) - parents - set(self.folders))
 
     def _remove_written(self, folders: set[str]) -> None:
         # Only folders that this very object wrote are ever removed.
@@ -193,9 +196,10 @@ class Table:
         if self._seed is None or not FileSystem(self.spark, self._seed).exists(self._seed):
             return None
         schema = self.spark.read.parquet(escape_glob(self._seed)).schema
-        return _Pointer(rows=Draft(schema, {self._seed: ()}))
+        return _Pointer(rows=Draft(schema, {self._seed: None}))
 
 
 def _parse_pointer(version: int, content: str) -> _Pointer:
     stored = json.loads(content)
-    return _Pointer(version, Draft(StructType.fromJson(stored["schema"]), stored["folders"]), stored["marks"])
+    folders = {folder: span and KeyRange(*span) for folder, span in stored["ranges"].items()}
+    return _Pointer(version, Draft(StructType.fromJson(stored["schema"]), folders), stored["marks"], stored["totals"])

@@ -1,4 +1,4 @@
-"""Ways to bring new rows into a stored table. Merges rewrite only the files whose rows they change."""
+"""Ways to bring new rows into a stored table. Merges rewrite only the key ranges that they touch."""
 
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
@@ -7,13 +7,22 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedhouse.functions.declared_types import DeclaredColumn, schema_of
 from feedhouse.functions.sqltext import quote_all
-from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join
+from feedhouse.operators.conform import MISFIT, cast_to, with_fit
+from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join, has_key
 from feedhouse.operators.sequence import sorted_evenly, with_sequence
+from feedhouse.storage.ranges import TouchedRanges
 from feedhouse.storage.table import Draft, Marks, Table
 
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
+_FOLDERS_BEFORE_FOLDING = 8
+
+
+class RepeatedKey(ValueError):
+    """A merge was refused because its source has several rows for one key."""
+
 
 class Written(NamedTuple):
     """A draft of a table, read back as `rows`, of which there are `size`."""
@@ -36,13 +45,35 @@ def write_beside(table: Table, rows: DataFrame) -> Written:
     return Written(draft, table.read(draft), seen.get["size"])
 
 
-def upsert(table: Table, source: DataFrame, keys: Sequence[str]) -> Table:
-    """Merge `source`, which has one row per key, into `table` as type 1. A missing table is created.
+def write_fitting(table: Table, rows: DataFrame, columns: Sequence[DeclaredColumn], set_aside: Table) -> Written:
+    """Like `write_beside`, but add the rows that do not fit the declared `columns` to `set_aside` instead.
+
+    One write serves both. A missing `table` is created with those columns.
+    """
+    schema, seen, fits = table.create(schema_of(columns)).schema, Observation(), F.isnull(MISFIT)
+    judged = cast_to(with_fit(rows, columns), schema, keep=[MISFIT]).observe(seen, F.count_if(fits).alias("size"))
+    parts = table.parts(judged.withColumn("_fits", fits), "_fits")
+    fitting, misfits = ({parts[value]: None} if value in parts else {} for value in ("true", "false"))
+    set_aside.append(table.read(Draft(judged.schema, misfits)).select(f"{MISFIT}.*"))
+    draft = Draft(schema, fitting)
+    return Written(draft, table.read(draft), seen.get["size"] if fitting else 0)
+
+
+def upsert(table: Table, source: DataFrame | Written, keys: Sequence[str]) -> Table:
+    """Merge `source` into `table` as type 1. A missing table is created.
 
     A source row takes the place of the stored row with its key, nulls included; new keys are added
-    and all other rows stay. A key that holds a null matches nothing, and may occur many times.
+    and all other rows stay. A key that holds a null matches nothing, and may occur many times. Any
+    other key that `source` repeats raises `RepeatedKey`, and the table stays as it was.
     """
-    return _replace_matches(table, source, keys, grouped=False)
+    incoming = source if isinstance(source, Written) else write_beside(table, source)
+    counts = incoming.rows.where(has_key(keys)).groupBy(*quote_all(keys)).agg(F.count("*").alias("_rows"))
+    example = counts.where("_rows > 1").agg(F.min(F.struct("*"))).collect()[0][0]
+    if example is not None:
+        table.discard(incoming.draft)
+        key = ", ".join(f"{name} = {value!r}" for name, value in zip(keys, example))
+        raise RepeatedKey(f"The merge was refused, because its source has {example[-1]} rows with {key}.")
+    return _replace_matches(table, incoming, keys, grouped=False)
 
 
 def replace_groups(
@@ -55,25 +86,50 @@ def replace_groups(
     """
     if within is not None:
         source = source.where(within)
-    return _replace_matches(table, source, keys, grouped=True, within=within)
+    return _replace_matches(table, write_beside(table, source), keys, grouped=True, within=within)
 
 
 def rewrite_keys(
     table: Table, batch: BatchKeys, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None
 ) -> Table:
     """Replace the stored rows that a batch concerns by what `change` makes of them."""
-    stored, spared = table.split_files(batch.concerned)
-    rows = batch.unconcerned(stored).unionByName(change(batch.concerned(stored)))
-    return table.publish(spared, table.draft(table.in_own_types(rows)), marks=marks)
+    touched = TouchedRanges(table, batch.rows, batch.keys[0])
+    rows = batch.unconcerned(touched.stored).unionByName(change(batch.concerned(touched.stored)))
+    return table.publish(touched.spared, touched.replacement(table.in_own_types(rows)), marks=marks)
+
+
+def stored_rows_of(table: Table, batch: BatchKeys) -> DataFrame:
+    """Return the stored rows that a batch concerns, reading only the folders that can hold them."""
+    return batch.concerned(TouchedRanges(table, batch.rows, batch.keys[0]).stored)
+
+
+def accumulate(
+    table: Table,
+    added: Written,
+    key: str,
+    fold: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    marks: Marks | None = None,
+) -> Table:
+    """Add rows to a table that is looked up by `key`, such as the state of a stream.
+
+    Once the touched ranges have gathered many folders, they are rewritten through `fold`, which
+    may drop or sum up superseded rows. So neither reads nor writes grow with the number of batches.
+    """
+    touched = TouchedRanges(table, added.rows, key)
+    if touched.folders_per_range < _FOLDERS_BEFORE_FOLDING:
+        return table.publish(touched.addition(added.draft), append=True, marks=marks)
+    folded = table.in_own_types(fold(touched.stored.unionByName(added.rows)))
+    return table.publish(touched.spared, touched.replacement(folded), marks=marks)
 
 
 def compact(table: Table, order_by: Sequence[str] = ()) -> Table:
-    """Rewrite the many small files that frequent loads leave into few large ones.
+    """Rewrite the many small files that frequent loads leave into few large ones, sorted if asked.
 
-    Ordering them by the merge key brings related rows together, so later merges spare more files.
+    This also undoes the table's key ranges, so the next merge cuts even ones.
     """
     rows = table.read()
-    return table.replace(sorted_evenly(rows, order_by) if order_by else rows.hint("rebalance"))
+    compacted = sorted_evenly(rows, order_by) if order_by else rows.hint("rebalance")
+    return table.publish(table.draft(compacted), totals=table.totals)
 
 
 def highest_id(table: Table, id_column: str) -> int:
@@ -87,14 +143,12 @@ def append_numbered(table: Table, rows: DataFrame, id_column: str, order_by: Seq
 
 
 def _replace_matches(
-    table: Table, source: DataFrame, keys: Sequence[str], *, grouped: bool, within: Column | None = None
+    table: Table, incoming: Written, keys: Sequence[str], *, grouped: bool, within: Column | None = None
 ) -> Table:
-    """Publish `source` together with the stored rows that it does not match.
+    """Publish `incoming` together with the stored rows that it does not match.
 
-    The source is computed once: it is written first, and that copy supplies the keys to replace. If
-    they are few and narrow enough to broadcast, the stored rows are never shuffled.
+    If its keys are few and narrow enough to broadcast, the stored rows need no shuffle to meet them.
     """
-    incoming = write_beside(table, source)
     if not table.has_files():
         return table.publish(incoming.draft)
 
@@ -105,12 +159,9 @@ def _replace_matches(
     if narrow and incoming.size * len(keys) <= MAX_BROADCAST_KEYS:
         replaced = F.broadcast(replaced)
 
-    def matching(rows: DataFrame, how: str = "left_semi") -> DataFrame:
-        in_reach = rows if within is None else rows.where(within)
-        return balanced_join(in_reach, replaced, keys, how, nulls_match=grouped)
-
-    stored, spared = table.split_files(matching)
-    kept = matching(stored, "left_anti")
+    touched = TouchedRanges(table, incoming.rows, keys[0])
+    in_reach = touched.stored if within is None else touched.stored.where(within)
+    kept = balanced_join(in_reach, replaced, keys, "left_anti", nulls_match=grouped)
     if within is not None:
-        kept = kept.unionByName(stored.where(~within.eqNullSafe(True)))
-    return table.publish(spared, table.draft(kept), incoming.draft)
+        kept = kept.unionByName(touched.stored.where(~within.eqNullSafe(True)))
+    return table.publish(touched.spared, touched.replacement(kept), incoming.draft)

@@ -7,6 +7,7 @@ import pytest
 
 from feedhouse.session import session_builder
 from feedhouse.sources.folders import FolderStage
+from feedhouse.storage import ranges
 from feedhouse.storage.warehouse import Warehouse
 from tests.snapshots import VARIANTS, build
 
@@ -44,6 +45,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,6 +65,12 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), catalog=None)
 
 
+@pytest.fixture
+def small_ranges(monkeypatch) -> None:
+    """Make tables of a few kilobytes fall into several key ranges."""
+    monkeypatch.setattr(ranges, "RANGE_BYTES", 2000)
+
+
 @pytest.fixture
 def landing(tmp_path) -> Path:
     folder = tmp_path / "landing zone"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.frames import local_frame
 from feedhouse.models.raw_tables import RawTable
+from feedhouse.sources.stages import file_uri
 
 
 def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
@@ -53,6 +54,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def unreadable(rows: DataFrame) -> Iterator[None]:
+    """Blank the files that hold these stored rows for the length of a block, so that opening one fails."""
+    files = [Path(uri.removeprefix("file:")) for (uri,) in rows.select(file_uri()).distinct().collect()]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def _comparable(value):
     if isinstance(value, list):
         return tuple(value)

@@ -10,11 +10,10 @@ import pytest
 from feedhouse.frames import local_frame
 from feedhouse.functions.clock import DateRange
 from feedhouse.functions.declared_types import declare
-from feedhouse.operators.conform import split_by_fit
 from feedhouse.operators.sequence import sorted_evenly
 from feedhouse.scratch import scratch_folder
 from feedhouse.storage.table import Table
-from feedhouse.storage.updates import append_numbered, compact, replace_groups, upsert
+from feedhouse.storage.updates import RepeatedKey, append_numbered, compact, replace_groups, upsert, write_fitting
 from feedhouse.storage.warehouse import BASE, RAW, Warehouse
 from tests.support import bag, settings
 
@@ -83,20 +82,30 @@ def test_groups_are_replaced_only_within_the_range_and_only_once(spark, table):
         assert bag(replace_groups(table, source, ["k"], days.holds("day")).read()) == bag(kept + arriving)
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
-    def rows(keys: range, value: str):
-        return spark.range(keys.start, keys.stop, keys.step, 20).selectExpr("id AS k", f"'{value}' AS v")
+def test_an_upsert_refuses_repeated_keys_even_if_new_or_equal(spark, table):
+    upsert(table, local_frame(spark, [(1, "a")], PAIRS), ["k"])
+    with pytest.raises(RepeatedKey, match="2 rows with k = 2"):
+        upsert(table, local_frame(spark, [(1, "b"), (2, "c"), (2, "c")], PAIRS), ["k"])
+    assert bag(table.read()) == bag([(1, "a")]) and table.unused_folders() == []
+
 
-    def written_rows() -> int:
-        return sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*"))
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_a_merge_rewrites_only_the_folders_that_hold_its_keys(spark, tmp_path, small_ranges, key_type):
+    def rows(keys: range, value: str):
+        return spark.range(keys.start, keys.stop, keys.step, 20).selectExpr(f"{key_type}(id) AS k", f"'{value}' AS v")
 
-    table = Warehouse(spark, str(tmp_path), catalog="spare").table(BASE, "t").replace(rows(range(200), "a"))
+    table = Warehouse(spark, str(tmp_path), catalog=key_type).table(BASE, "t").replace(rows(range(200), "a"))
     expected = dict.fromkeys(range(200), "a")
-    for keys, value in {range(5, 6): "b", range(5, 50, 20): "c", range(0, 300, 15): "d"}.items():
+    for keys, value in {range(5, 50, 20): "b", range(5, 6): "c", range(-30, 300, 15): "d"}.items():
+        ranged = {folder for folder, span in table.folders.items() if span}
         upsert(table, rows(keys, value), ["k"])
         expected |= dict.fromkeys(keys, value)
-        assert bag(table.read()) == bag(spark.table(table.view)) == bag(expected.items())
-        assert value != "b" or written_rows() == 200 + 10
+        for stored in (table.read(), spark.table(table.view)):
+            assert bag(stored.selectExpr("bigint(k)", "v")) == bag(expected.items())
+        if value == "c":
+            (rewritten,) = ranged - set(table.folders)
+            assert len(ranged) > 5 and rewritten in table.unused_folders()
+    assert not any("part-" in pointer.read_text() for pointer in tmp_path.rglob("_pointer/*.json"))
 
 
 def test_ids_have_no_gaps_across_partitions_and_batches(spark, table):
@@ -117,12 +126,13 @@ def test_sorted_files_are_in_order_by_name_and_share_a_frequent_value(spark, tab
     assert max(map(len, files)) < 2500
 
 
-def test_rows_that_do_not_fit_are_set_aside_unchanged(spark):
+def test_rows_that_do_not_fit_are_set_aside_unchanged(spark, table, warehouse):
     values = [(1.005, "ab"), (None, None), (1000.0, "abc"), (1.0, "abc")]
     rows = local_frame(spark, values, "n double, t string")
-    fitting, set_aside = split_by_fit(rows, declare(n="NUMBER(4,2)", t="VARCHAR(2)"))
+    set_aside = warehouse.table(BASE, "set_aside")
+    fitting = write_fitting(table, rows, declare(n="NUMBER(4,2)", t="VARCHAR(2)"), set_aside).rows
     assert bag(fitting.selectExpr("string(n)", "t")) == bag([("1.01", "ab"), (None, None)])
-    assert bag(set_aside) == bag([(1000.0, "abc", "n"), (1.0, "abc", "t")])
+    assert bag(set_aside.read()) == bag([(1000.0, "abc", "n"), (1.0, "abc", "t")])
 
 
 def test_views_follow_their_tables_and_environments_share_nothing(spark, tmp_path):
