@@ -5,21 +5,24 @@ conversions here give null for a misfit, so callers can tell one by a value that
 """
 
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import types as T
 
 from feedhouse.functions.sqltext import text_literal
 
-_DECLARATION = re.compile(r"\s*([A-Z_]+)\s*(?:\(\s*([0-9]+)\s*(?:,\s*([0-9]+)\s*)?\))?\s*")
+_DECLARATION = re.compile(r"\s*(DOUBLE PRECISION|[A-Z_]+)\s*(?:\(\s*([0-9]+)\s*(?:,\s*([0-9]+)\s*)?\))?\s*")
 
 # The type names that a declaration may use, by the kind of value they hold.
 _NUMBER_NAMES = {"NUMBER", "NUMERIC", "DECIMAL"}
 _INTEGER_NAMES = {"INT", "INTEGER", "BIGINT", "SMALLINT", "TINYINT"}
-_FLOAT_NAMES = {"FLOAT", "DOUBLE", "REAL"}
+_FLOAT_NAMES = {"FLOAT", "DOUBLE", "DOUBLE PRECISION", "REAL"}
 _TEXT_NAMES = {"VARCHAR", "STRING", "TEXT"}
 _CHARACTER_NAMES = {"CHAR", "CHARACTER"}
 _TIME_NAMES = {"TIMESTAMP_NTZ", "TIMESTAMP", "DATETIME"}
+_ZONED_TIME_NAMES = {"TIMESTAMP_LTZ", "TIMESTAMP_TZ"}
+_BINARY_NAMES = {"BINARY", "VARBINARY"}
 
 _MAX_DIGITS = 38
 _MAX_LONG_DIGITS = 18
@@ -28,13 +31,16 @@ _MAX_LONG_DIGITS = 18
 # numbers, "yes" as a boolean and a bare year as a date.
 _NUMBER = r"[+-]?\d+(?:\.\d+)?"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_CLOCK = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?"
 _SPELLINGS = {
     T.LongType: _NUMBER,
     T.DecimalType: _NUMBER,
     T.DoubleType: _NUMBER + r"(?:[eE][+-]?\d+)?",
     T.BooleanType: r"(?i:true|false)",
     T.DateType: _DATE,
-    T.TimestampNTZType: _DATE + r" \d\d:\d\d:\d\d(?:\.\d+)?",
+    T.TimestampNTZType: f"{_DATE} {_CLOCK}",
+    T.TimestampType: rf"{_DATE} {_CLOCK}(?: ?(?:Z|[+-]\d\d:?\d\d))?",
+    T.BinaryType: r"(?:\p{XDigit}{2})++",
 }
 
 # Spellings that cannot fail to fit. The dates are all days but 29 February.
@@ -43,7 +49,8 @@ _SAFE_SPELLINGS = {
     T.DoubleType: _SPELLINGS[T.DoubleType],
     T.BooleanType: _SPELLINGS[T.BooleanType],
     T.DateType: _SAFE_DATE,
-    T.TimestampNTZType: _SAFE_DATE + r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d++)?",
+    T.TimestampNTZType: f"{_SAFE_DATE} {_CLOCK}",
+    T.TimestampType: rf"{_SAFE_DATE} {_CLOCK}(?:[+-](?:0\d|1[0-4]):[0-5]\d)?",
 }
 
 
@@ -51,8 +58,9 @@ _SAFE_SPELLINGS = {
 class DeclaredType:
     """A Spark type together with the limit that Spark's type cannot express.
 
-    `limit` is the greatest number of code points for text, and of digits for a whole number that is
-    small enough to be stored as a long.
+    `limit` is the greatest number of code points for text, of bytes for binary values, and of digits
+    for a whole number that is small enough to be stored as a long. Files spell binary values in
+    hexadecimal. A zoned time is stored as its instant; without an offset, it has the session's zone.
     """
 
     spark_type: T.DataType
@@ -63,8 +71,8 @@ class DeclaredType:
         target = self.spark_type.simpleString()
         if self.limit is None:
             return f"try_cast({value} AS {target})"
-        if self.is_text:
-            return f"if(length({value}) <= {self.limit}, CAST({value} AS string), NULL)"
+        if isinstance(self.spark_type, T.StringType | T.BinaryType):
+            return f"if(length({value}) <= {self.limit}, CAST({value} AS {target}), NULL)"
         return f"try_cast(try_cast({value} AS decimal({self.limit},0)) AS {target})"
 
     def from_field(self, field: str) -> str:
@@ -72,7 +80,8 @@ class DeclaredType:
         if self.is_text:
             return self.from_value(field)
         spelling = text_literal(rf"\A{_SPELLINGS[type(self.spark_type)]}\z")
-        return f"if({field} RLIKE {spelling}, {self.from_value(field)}, NULL)"
+        value = f"unhex({field})" if isinstance(self.spark_type, T.BinaryType) else field
+        return f"if({field} RLIKE {spelling}, {self.from_value(value)}, NULL)"
 
     def safe_spelling(self, character: str) -> str:
         """A regular expression for texts that are sure to fit, which nearly all fitting ones are.
@@ -81,6 +90,8 @@ class DeclaredType:
         """
         if self.is_text:
             return f"{character}*+" if self.limit is None else f"{character}{{0,{self.limit}}}+"
+        if isinstance(self.spark_type, T.BinaryType):
+            return rf"(?:\p{{XDigit}}{{2}}){{0,{'' if self.limit is None else self.limit}}}+"
         if isinstance(self.spark_type, T.LongType):
             return rf"-?\d{{1,{min(self.limit, _MAX_LONG_DIGITS)}}}+"
         if isinstance(self.spark_type, T.DecimalType):
@@ -94,6 +105,27 @@ class DeclaredType:
         return isinstance(self.spark_type, T.StringType)
 
 
+@dataclass(frozen=True)
+class TimeOfDay(DeclaredType):
+    """A time of day, cut to microseconds. Spark stores no such type, so it is kept as hh:mm:ss.ffffff."""
+
+    spark_type: T.DataType = T.StringType()
+
+    def from_value(self, value: str) -> str:
+        spelling = text_literal(rf"\A{_CLOCK}\z")
+        return f"if({value} RLIKE {spelling}, concat(left({value}, 8), '.', rpad(substr({value}, 10), 6, '0')), NULL)"
+
+    def from_field(self, field: str) -> str:
+        return self.from_value(field)
+
+    def safe_spelling(self, character: str) -> str:
+        return _CLOCK
+
+    @property
+    def is_text(self) -> bool:
+        return False
+
+
 @dataclass(frozen=True)
 class DeclaredColumn:
     """A column name, in lower case, with its declared type."""
@@ -120,6 +152,12 @@ def parse_type(declaration: str | None) -> DeclaredType | None:
         return DeclaredType(T.StringType(), sizes[0] if sizes else 1)
     if name in _TIME_NAMES:
         return DeclaredType(T.TimestampNTZType())
+    if name in _ZONED_TIME_NAMES:
+        return DeclaredType(T.TimestampType())
+    if name in _BINARY_NAMES:
+        return DeclaredType(T.BinaryType(), sizes[0] if sizes else None)
+    if name == "TIME":
+        return TimeOfDay()
     if sizes:
         return None
     if name in _INTEGER_NAMES:
@@ -140,7 +178,7 @@ def declare(**declarations: str) -> tuple[DeclaredColumn, ...]:
     return tuple(columns)
 
 
-def schema_of(columns: tuple[DeclaredColumn, ...]) -> T.StructType:
+def schema_of(columns: Iterable[DeclaredColumn]) -> T.StructType:
     """Return the Spark schema in which declared columns are stored."""
     return T.StructType([T.StructField(column.name, column.type.spark_type) for column in columns])
 

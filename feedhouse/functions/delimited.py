@@ -13,6 +13,9 @@ from feedhouse.functions.sqltext import text_literal
 # The most fields that Spark's CSV reader takes in one record, with some room to spare.
 _MAX_FIELDS = 20_000
 
+# An enclosed field before its closing quote. Possessive quantifiers keep matchers from recursing.
+OPEN_FIELD = '"(?:[^"]++|"")*+'
+
 
 def without_line_end(record: str) -> str:
     """SQL for `record` less the carriage return that a CRLF line ending leaves behind."""
@@ -36,7 +39,7 @@ def split_record(record: str, delimiter: str, quoted: bool) -> str:
     if not quoted:
         return plain
 
-    field = _field_pattern(f"[^{separator}]")
+    field = field_pattern(f"[^{separator}]")
     sound = text_literal(rf"\A{field}(?:{separator}{field})*+\z")
     each_field = text_literal(f"({field}){separator}")
     written = f"regexp_extract_all(concat({line}, {text_literal(delimiter)}), {each_field}, 1)"
@@ -65,13 +68,13 @@ def is_self_contained(record: str, delimiter: str, quoted: bool) -> str:
     specially: white space alone, control characters and a leading byte order mark.
     """
     separator = re.escape(delimiter)
-    field = _field_pattern(rf"[^{separator}\n]")
+    field = field_pattern(rf"[^{separator}\n]")
     shape = f"{field}(?:{separator}{field}){{0,{_MAX_FIELDS - 1}}}+" if quoted else r"[^\n]*+"
     ordinary = r"(?!\uFEFF)(?=\s*+\S)(?=[^\x00-\x08\x0B-\x1F]*+\z)"
     pattern = text_literal(rf"\A{ordinary}{shape}\z")
     return f"{without_line_end(record)} RLIKE {pattern}"
 
 
-def _field_pattern(plain_character: str) -> str:
-    # Possessive quantifiers keep Java's matcher from recursing once per character.
-    return f'(?:"(?:[^"]++|"")*+"|(?!"){plain_character}*+)'
+def field_pattern(plain_character: str) -> str:
+    """A regular expression for one field: enclosed, or made of `plain_character`."""
+    return f'(?:{OPEN_FIELD}"|(?!"){plain_character}*+)'

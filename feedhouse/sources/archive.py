@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from feedhouse.sources.feeds import Feed
-from feedhouse.sources.stages import file_uri, in_files_of, stream_reader, without_empty_records
+from feedhouse.sources.stages import Arrival, Stage, file_uri, in_files_of, stream_reader, without_empty_records
 from feedhouse.storage.filesystem import escape_glob
 
 ARCHIVE_SCHEMA = """
@@ -13,7 +13,7 @@ ARCHIVE_SCHEMA = """
 """
 
 
-class ArchiveStage:
+class ArchiveStage(Stage):
     """Stages whose files are kept at `path` as one Parquet table of `ARCHIVE_SCHEMA`.
 
     The archive has one row per record, numbered from 1 in each file, headers included.
@@ -31,11 +31,12 @@ class ArchiveStage:
         """Read the archive as a stream, as records are added to it."""
         return stream_reader(self.spark).schema(ARCHIVE_SCHEMA).parquet(escape_glob(self.path))
 
-    def arrivals(self) -> DataFrame:
-        return self.table_stream().select("stage_name", "file_path", "modified_at", file_uri().alias("uri"))
+    def arrivals(self, feed: Feed | None = None) -> DataFrame:
+        files = self.table_stream().select("stage_name", "file_path", "modified_at", file_uri().alias("uri"))
+        return files.where(in_files_of(feed)) if feed else files
 
-    def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
-        paths = map(escape_glob, uris or [self.path])
+    def records(self, feed: Feed, files: Sequence[Arrival] | None = None) -> DataFrame:
+        paths = map(escape_glob, [self.path] if files is None else {file.uri for file in files})
         return _data_records(self.spark.read.schema(ARCHIVE_SCHEMA).parquet(*paths), feed)
 
     def stream(self, feed: Feed) -> DataFrame:

@@ -15,13 +15,12 @@ class RecordScan:
     only the columns that a query uses. So it is given a schema of another width, which makes it
     hand over each record's text as written, to be judged in `feedhouse.sources.records`.
 
-    As with gzip, a file whose records may span lines is read by a single task. Pass
-    `multiline=False` for quoted files known to have none, and Spark splits them too.
+    This suits files that are known to have no torn quotes, such as restored ones. Deliveries from
+    outside are read by `feedhouse.sources.framing`.
     """
 
-    def __init__(self, file_format: CsvFormat, width: int, multiline: bool = True):
+    def __init__(self, file_format: CsvFormat, width: int):
         self._format = file_format
-        self._multiline = multiline and file_format.quoted
         self._fields = ["first", "second"] if file_format.quoted and width == 1 else ["first"]
 
     @property
@@ -37,7 +36,7 @@ class RecordScan:
             "quote": quote,
             "escape": quote,
             "lineSep": "\n",
-            "multiLine": self._multiline,
+            "multiLine": self._format.quoted,
             "header": self._format.skip_header,
             "mode": "PERMISSIVE",
             "columnNameOfCorruptRecord": "as_written",
@@ -47,7 +46,7 @@ class RecordScan:
     def record_text(self) -> Column:
         """The text of a record. One of just the schema's width is put together from its fields."""
         if not self._format.quoted:
-            return F.coalesce("as_written", "first").alias("record_text")
+            return F.coalesce("as_written", "first", F.lit("")).alias("record_text")
         needs_no_quotes = text_literal(rf'\A[^"\n{self._format.delimiter}]+\z')
         fields = ", ".join(
             f"""if({name} RLIKE {needs_no_quotes}, {name},

@@ -1,154 +1,142 @@
 """Stages that are folders of CSV files: the landing zones of a live warehouse."""
 
-import logging
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import replace
-from itertools import compress
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+import pyarrow.fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from feedhouse.frames import empty_frame, union_all
+from feedhouse.frames import empty_frame, local_frame, union_all
 from feedhouse.functions.clock import from_micros
 from feedhouse.operators.joins import balanced_join
-from feedhouse.parallel import in_parallel
 from feedhouse.scratch import materialize
 from feedhouse.sources.archive import ARCHIVE_SCHEMA
-from feedhouse.sources.csv_files import RecordScan
 from feedhouse.sources.feeds import Feed
-from feedhouse.sources.formats import CsvFormat
+from feedhouse.sources.framing import BLOCK_BYTES, Framing
 from feedhouse.sources.stages import (
+    ARRIVAL_SCHEMA,
     RECORD_SCHEMA,
+    Arrival,
+    Stage,
     UnknownStage,
-    file_uri,
+    file_stream,
     in_files_of,
-    stream_reader,
+    unreadable_file,
     without_empty_records,
 )
-from feedhouse.storage.filesystem import FileSystem, escape_glob
+from feedhouse.storage.filesystem import FileSystem
+from feedhouse.workers import arrow_location
 
-logger = logging.getLogger(__name__)
+# What Hadoop's writers leave beside the data: markers, checksums and unfinished files.
+NOT_DELIVERIES = r"(?:^|/)(?:_SUCCESS$|\.[^/]*\.crc$|_temporary/)|\._COPYING_$"
 
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_FILES_SCHEMA = f"{ARRIVAL_SCHEMA}, stored_bytes bigint"
 
 
-class FolderStage:
-    """Stages that are folders of CSV files on any Hadoop file system.
+class FolderStage(Stage):
+    """Stages that are folders of CSV files, on any file system that both Spark and `pyarrow.fs` reach.
 
-    `folders` maps stage names to URIs. A file's `modified_at` is its modification time in UTC. As
-    everywhere in Spark, files whose names start with `_` or `.` are not seen. For `multiline`, see
-    `RecordScan`.
+    `folders` maps stage names to URIs. Every file counts unless its path matches `ignored`, and its
+    `modified_at` is its modification time in UTC. For `multiline` and `block_bytes`, see `Framing`.
     """
 
-    def __init__(self, spark: SparkSession, folders: Mapping[str, str], multiline: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folders: Mapping[str, str],
+        multiline: bool = True,
+        *,
+        block_bytes: int = BLOCK_BYTES,
+        ignored: str = NOT_DELIVERIES,
+    ):
         self.spark = spark
-        self._folders = {name: folder.rstrip("/") for name, folder in folders.items()}
-        self._multiline = multiline
-
-    def files(self) -> DataFrame:
-        """List the files of all stages with their stored size, without reading them."""
-        return union_all(self._listing(self.spark.read, name) for name in self._folders)
-
-    def arrivals(self) -> DataFrame:
-        return union_all(self._listing(stream_reader(self.spark), name) for name in sorted(self._folders))
-
-    def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
-        if uris is None:
-            paths = [self._pattern(feed)] if self._has_files(feed) else []
-        else:
-            paths = [escape_glob(uri) for uri in self._still_there(feed, uris)]
-        if not paths:
+        self._folders = {name: FileSystem(spark, folder).qualified(folder) for name, folder in folders.items()}
+        self._multiline, self._block_bytes, self._ignored = multiline, block_bytes, ignored
+
+    def files(self, feed: Feed | None = None) -> DataFrame:
+        """List the files of one feed, or of all stages, with their stored size, without reading them."""
+        return self._frame(dict(self._listing(feed)))
+
+    def file_count(self, feed: Feed) -> int:
+        """Count the feed's files, also those without records."""
+        return sum(1 for _ in self._listing(feed))
+
+    def arrivals(self, feed: Feed | None = None) -> DataFrame:
+        if feed:
+            return self._announced(feed.stage_name).where(in_files_of(feed))
+        return union_all(map(self._announced, sorted(self._folders)))
+
+    def unannounced(self, feed: Feed | None = None) -> list[Arrival]:
+        return [file for file, size in self._listing(feed) if not size or re.search("(^|/)[_.]", file.file_path)]
+
+    def records(self, feed: Feed, files: Sequence[Arrival] | None = None) -> DataFrame:
+        sizes = dict(self._listing(feed)) if files is None else self._present_sizes(feed, files)
+        if not sizes:
             return empty_frame(self.spark, RECORD_SCHEMA)
-        return without_empty_records(self._scan(self.spark.read, feed, feed.format, paths))
+        return _data_records(self._read(feed, sizes), feed)
 
     def stream(self, feed: Feed) -> DataFrame:
-        records = self._scan(stream_reader(self.spark), feed, feed.format, self._pattern(feed))
-        return without_empty_records(records)
+        tasks = self.spark.sparkContext.defaultParallelism
+        return _data_records(self._framing(feed).read(self.arrivals(feed), tasks), feed)
 
     def archive(self, feeds: Iterable[Feed]) -> DataFrame:
         """Read the files of the readable `feeds` into a table of `ARCHIVE_SCHEMA`, as audits need it.
 
-        A file of several feeds is read in the format of the first. Blank lines are not counted.
+        A file of several feeds is read in the format of the first. One that cannot be read is an error.
         """
-        readable = [feed for feed in feeds if feed.readable and self._has_files(feed)]
-        if not readable:
+        scans, taken = [], set()
+        for feed in feeds:
+            if feed.readable and (sizes := {f: size for f, size in self._listing(feed) if f not in taken}):
+                scans.append(self._read(feed, sizes).withColumn("stage_name", F.lit(feed.stage_name)))
+                taken.update(sizes)
+        if not scans:
             return empty_frame(self.spark, ARCHIVE_SCHEMA)
-        scans = [self._placed_records(feed, skip=readable[:i]) for i, feed in enumerate(readable)]
-        return _numbered(materialize(union_all(scans), "archive"))
-
-    def _placed_records(self, feed: Feed, skip: Iterable[Feed]) -> DataFrame:
-        """Read the feed's records, headers included, noting each one's file block and place in it."""
-        place = [
-            F.lit(feed.stage_name).alias("stage_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-        ]
-        with_header = replace(feed.format, skip_header=False)
-        records = self._scan(self.spark.read, feed, with_header, self._pattern(feed), *place)
-        for other in skip:
-            shorter, longer = sorted([feed.source_path, other.source_path], key=len)
-            if longer.startswith(shorter):
-                records = records.where(~in_files_of(other))
-        return records
-
-    def _scan(
-        self,
-        reader: DataFrameReader | DataStreamReader,
-        feed: Feed,
-        file_format: CsvFormat,
-        paths: str | list[str],
-        *extra: Column,
-    ) -> DataFrame:
-        scan = RecordScan(file_format, len(feed.columns), self._multiline)
-        rows = reader.options(recursiveFileLookup=True, **scan.options).csv(paths, scan.schema)
-        text = scan.record_text
-        if file_format.gzip:
-            # Spark picks the codec by the file name, and would read other files as garbage.
-            complaint = F.raise_error(F.concat(file_uri(), F.lit(" must be gzipped and named *.gz.")))
-            text = F.when(F.col("_metadata.file_name").endswith(".gz"), text).otherwise(complaint)
-        return rows.select(
-            self._relative(file_uri(), feed.stage_name).alias("file_path"),
-            from_micros(F.unix_micros("_metadata.file_modification_time")).alias("modified_at"),
-            text.alias("record_text"),
-            *extra,
-        )
-
-    def _still_there(self, feed: Feed, uris: Sequence[str]) -> list[str]:
-        """Leave out announced files that were cleared away before a feed came to catch up on them."""
-        files = FileSystem(self.spark, self._folder(feed.stage_name))
-        found = list(compress(uris, in_parallel(self.spark, files.exists, uris)))
-        if len(found) < len(uris):
-            logger.warning("%d files of feed %s are gone.", len(uris) - len(found), feed.id)
-        return found
-
-    def _has_files(self, feed: Feed) -> bool:
-        files = FileSystem(self.spark, self._folder(feed.stage_name))
-        return files.last_name(self._pattern(feed)) is not None
-
-    def _listing(self, reader: DataFrameReader | DataStreamReader, stage_name: str) -> DataFrame:
-        files = reader.load(
-            f"{escape_glob(self._folder(stage_name))}/",
-            format="binaryFile",
-            schema=_LISTING_SCHEMA,
-            recursiveFileLookup=True,
-        )
-        return files.select(
+        text = F.expr(f"coalesce(record_text, {unreadable_file('file_path')})")
+        return _numbered(materialize(union_all(scans).withColumn("record_text", text), "archive"))
+
+    def _read(self, feed: Feed, sizes: Mapping[Arrival, int]) -> DataFrame:
+        """Use a task per block of bytes, and more while there are files to keep all cores busy."""
+        busy = min(len(sizes), self.spark.sparkContext.defaultParallelism)
+        return self._framing(feed).read(self._frame(sizes), max(busy, -(-sum(sizes.values()) // self._block_bytes)))
+
+    def _framing(self, feed: Feed) -> Framing:
+        return Framing(feed.format, len(feed.columns), self._multiline, self._block_bytes)
+
+    def _frame(self, sizes: Mapping[Arrival, int]) -> DataFrame:
+        return local_frame(self.spark, [(*file, size) for file, size in sizes.items()], _FILES_SCHEMA)
+
+    def _listing(self, feed: Feed | None) -> Iterator[tuple[Arrival, int]]:
+        prefix = feed.source_path if feed else ""
+        for stage_name in [feed.stage_name] if feed else self._folders:
+            folder = self._folder(stage_name)
+            file_system, root = arrow_location(folder)
+            parent = f"{root}/{prefix}".rpartition("/")[0]
+            if file_system.get_file_info(parent).type != pyarrow.fs.FileType.Directory:
+                continue
+            for info in file_system.get_file_info(pyarrow.fs.FileSelector(parent, recursive=True)):
+                path = info.path[len(root) + 1 :]
+                if info.is_file and path.startswith(prefix) and not re.search(self._ignored, path):
+                    modified_at = datetime(1970, 1, 1) + timedelta(milliseconds=info.mtime_ns // 1_000_000)
+                    yield Arrival(stage_name, path, modified_at, f"{folder}/{path}"), info.size
+
+    def _present_sizes(self, feed: Feed, files: Sequence[Arrival]) -> dict[Arrival, int]:
+        """Look announced files up again, since they may have been replaced or removed."""
+        file_system, root = arrow_location(self._folder(feed.stage_name))
+        found = file_system.get_file_info([f"{root}/{file.file_path}" for file in files])
+        return {file: info.size or 0 for file, info in zip(files, found)}
+
+    def _announced(self, stage_name: str) -> DataFrame:
+        folder = self._folder(stage_name)
+        files = file_stream(self.spark, folder).select(
             F.lit(stage_name).alias("stage_name"),
-            self._relative(F.col("path"), stage_name).alias("file_path"),
+            F.substr("path", F.lit(len(folder) + 2)).alias("file_path"),
             from_micros(F.unix_micros("modificationTime")).alias("modified_at"),
             F.col("path").alias("uri"),
             F.col("length").alias("stored_bytes"),
         )
-
-    def _relative(self, uri: Column, stage_name: str) -> Column:
-        folder = self._folder(stage_name)
-        base = FileSystem(self.spark, folder).absolute(f"{folder}/").rstrip("/")
-        path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-        return F.substr(path, F.lit(len(base) + 2))
-
-    def _pattern(self, feed: Feed) -> str:
-        return escape_glob(f"{self._folder(feed.stage_name)}/{feed.source_path}") + "*"
+        return files.where(~F.col("file_path").rlike(self._ignored))
 
     def _folder(self, stage_name: str) -> str:
         if stage_name not in self._folders:
@@ -156,12 +144,17 @@ class FolderStage:
         return self._folders[stage_name]
 
 
+def _data_records(placed: DataFrame, feed: Feed) -> DataFrame:
+    if feed.format.skip_header:
+        placed = placed.where("NOT (block = 0 AND place <=> 1)")
+    return without_empty_records(placed.drop("block", "place"))
+
+
 def _numbered(placed: DataFrame) -> DataFrame:
     """Number each file's records from 1, adding the sizes of the blocks before a record's own."""
     file, block = ["stage_name", "file_path"], ["stage_name", "file_path", "block"]
-    blocks = placed.groupBy(*block).agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
-    through_block = F.sum("size").over(Window.partitionBy(*file).orderBy("block"))
-    offsets = blocks.select(*block, (through_block - F.col("last_place")).alias("offset"))
+    through_block = F.sum("count").over(Window.partitionBy(*file).orderBy("block"))
+    offsets = placed.groupBy(*block).count().select(*block, (through_block - F.col("count")).alias("offset"))
     return balanced_join(placed, offsets, block).selectExpr(
         "file_path", "stage_name", "modified_at", "place + offset AS record_no", "record_text"
     )

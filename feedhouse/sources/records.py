@@ -11,13 +11,15 @@ from feedhouse.functions.delimited import split_record
 from feedhouse.functions.sqltext import quote
 from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT
 from feedhouse.sources.feeds import Feed
+from feedhouse.sources.stages import unreadable_file
 
 GOOD = "_good"
 
 
 def well_shaped_fields(records: DataFrame, feed: Feed) -> DataFrame:
-    """Return the origin and the array `fields` of each well-shaped record."""
-    return _with_fields(records, feed).where(f"array_size(fields) = {len(feed.columns)}")
+    """Return the origin and the array `fields` of each well-shaped record. A damaged file is an error."""
+    well_shaped = f"if(is_read, array_size(fields) = {len(feed.columns)}, {unreadable_file(FILE_PATH)})"
+    return _with_fields(records, feed).where(well_shaped).drop("is_read")
 
 
 def bind_columns(records: DataFrame, feed: Feed) -> DataFrame:
@@ -27,7 +29,10 @@ def bind_columns(records: DataFrame, feed: Feed) -> DataFrame:
 
 
 def type_records(records: DataFrame, feed: Feed) -> DataFrame:
-    """Give every record the feed's typed columns, its origin, and `GOOD` to say if it is good."""
+    """Give every record the feed's typed columns, its origin, and `GOOD` to say if it is good.
+
+    `GOOD` is null in the row that stands for the unread rest of a damaged file.
+    """
     positions = range(len(feed.columns))
     values = ", ".join(
         f"{column.type.from_field(f'get(fields, {i})')} AS value_{i}"
@@ -42,14 +47,14 @@ def type_records(records: DataFrame, feed: Feed) -> DataFrame:
             *[f"value_{i} AS {quote(name)}" for i, name in enumerate(feed.column_names)],
             FILE_PATH,
             MODIFIED_AT,
-            f"{' AND '.join(checks)} AS {GOOD}",
+            f"if(is_read, {' AND '.join(checks)}, NULL) AS {GOOD}",
         )
     )
 
 
 def good_rows(records: DataFrame, feed: Feed) -> DataFrame:
-    """Return the typed values and the origin of the good records, skipping the bad ones."""
-    return type_records(records, feed).where(GOOD).drop(GOOD)
+    """Return the typed values and the origin of the good records. A damaged file is an error."""
+    return type_records(records, feed).where(f"coalesce({GOOD}, {unreadable_file(FILE_PATH)})").drop(GOOD)
 
 
 def evaluated_once(named_expressions: str) -> str:
@@ -66,5 +71,5 @@ def _with_fields(records: DataFrame, feed: Feed) -> DataFrame:
     return records.selectExpr(
         f"file_path AS {FILE_PATH}",
         f"modified_at AS {MODIFIED_AT}",
-        evaluated_once(f"{fields} AS fields"),
+        evaluated_once(f"record_text IS NOT NULL AS is_read, {fields} AS fields"),
     )

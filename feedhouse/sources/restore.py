@@ -1,6 +1,6 @@
 """Restoring archived records as CSV files, to run loads on them as they run in production."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +14,7 @@ from feedhouse.parallel import in_parallel
 from feedhouse.sources.csv_files import RecordScan
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import IS_DATA, Router
-from feedhouse.sources.stages import RECORD_SCHEMA, in_files_of, without_empty_records
+from feedhouse.sources.stages import RECORD_SCHEMA, Arrival, Stage, file_stream, in_files_of, without_empty_records
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 
 # Parts are sized to keep every task busy, but are neither tiny nor above some hundred megabytes.
@@ -34,7 +34,7 @@ _FOLDER_COLUMNS = "part bigint, modified_at timestamp_ntz, file_path string"
 _MAX_PUSHED_FEEDS = 32
 
 
-class RestoredStage:
+class RestoredStage(Stage):
     """A stage under `folder` whose CSV files are written from the records of an archive.
 
     Each file is restored in its feed's format, gzipped where that says so, as parts of bounded
@@ -48,8 +48,8 @@ class RestoredStage:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
         self._files = FileSystem(spark, folder)
+        self.folder = self._files.qualified(folder)
 
     def restore(self, archive: DataFrame, feeds: Iterable[Feed]) -> "RestoredStage":
         """Add the files that the readable `feeds` have in `archive`."""
@@ -60,19 +60,35 @@ class RestoredStage:
         in_parallel(self.spark, lambda codec: self._write(archive, by_codec[codec], codec), by_codec)
         return self
 
-    def records(self, feed: Feed) -> DataFrame:
-        scans = [
-            scan(self.spark.read, feed)
-            for kind, scan in (("csv", self._scan_files), ("aside", self._scan_aside))
-            if self._files.exists(self._folder(feed, kind))
-        ]
+    def records(self, feed: Feed, files: Sequence[Arrival] | None = None) -> DataFrame:
+        scans = []
+        for kind, scan in (("csv", _scan_files), ("aside", _scan_aside)):
+            folder = self._folder(feed, kind)
+            if files is None:
+                paths = [folder] if self._files.exists(folder) else []
+            else:
+                paths = [file.uri for file in files if file.uri.startswith(folder)]
+            if paths:
+                scans.append(scan(self.spark.read.option("basePath", folder), feed, list(map(escape_glob, paths))))
         return union_all(scans) if scans else empty_frame(self.spark, RECORD_SCHEMA)
 
     def stream(self, feed: Feed) -> DataFrame:
-        self._files.make_folder(self._folder(feed, "csv"))
-        self._files.make_folder(self._folder(feed, "aside"))
-        files = self._scan_files(self.spark.readStream, feed)
-        return files.unionByName(self._scan_aside(self.spark.readStream, feed))
+        files, aside = (escape_glob(self._made_folder(feed, kind)) for kind in ("csv", "aside"))
+        records = _scan_files(self.spark.readStream, feed, files)
+        return records.unionByName(_scan_aside(self.spark.readStream, feed, aside))
+
+    def arrivals(self, feed: Feed | None = None) -> DataFrame:
+        """Each feed has files of its own here, so they are announced for one feed, under its source path."""
+        if feed is None:
+            raise ValueError("Restored files can only be followed feed by feed.")
+        parts = file_stream(self.spark, self._made_folder(feed, "csv").rpartition("/")[0])
+        arrived = F.url_decode(F.regexp_extract("path", "/modified_at=([^/]+)/[^/]+/[^/]+$", 1))
+        return parts.select(
+            F.lit(feed.stage_name).alias("stage_name"),
+            F.lit(feed.source_path).alias("file_path"),
+            arrived.cast("timestamp_ntz").alias("modified_at"),
+            F.col("path").alias("uri"),
+        )
 
     def _write(self, archive: DataFrame, feeds: list[Feed], codec: str) -> None:
         if len(feeds) <= _MAX_PUSHED_FEEDS:
@@ -110,20 +126,24 @@ class RestoredStage:
         writer = lines.write.mode("append").partitionBy(*lines.columns[:-1])
         writer.text(f"{self.folder}/{codec}", compression=codec)
 
-    def _scan_files(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        scan = RecordScan(feed.format, len(feed.columns))
-        schema = f"{scan.schema}, {_FOLDER_COLUMNS}"
-        rows = reader.options(**scan.options).csv(escape_glob(self._folder(feed, "csv")), schema)
-        return without_empty_records(rows.select("file_path", "modified_at", scan.record_text))
-
-    def _scan_aside(self, reader: DataFrameReader | DataStreamReader, feed: Feed) -> DataFrame:
-        schema = f"path string, record_text string, {_FOLDER_COLUMNS}"
-        rows = reader.json(escape_glob(self._folder(feed, "aside")), schema)
-        return rows.select(F.col("path").alias("file_path"), "modified_at", "record_text")
-
     def _folder(self, feed: Feed, kind: str) -> str:
         return f"{self.folder}/{_codec(feed)}/feed={feed.id}/kind={kind}"
 
+    def _made_folder(self, feed: Feed, kind: str) -> str:
+        self._files.make_folder(folder := self._folder(feed, kind))
+        return folder
+
+
+def _scan_files(reader: DataFrameReader | DataStreamReader, feed: Feed, paths: str | list[str]) -> DataFrame:
+    scan = RecordScan(feed.format, len(feed.columns))
+    rows = reader.options(**scan.options).csv(paths, f"{scan.schema}, {_FOLDER_COLUMNS}")
+    return without_empty_records(rows.select("file_path", "modified_at", scan.record_text))
+
+
+def _scan_aside(reader: DataFrameReader | DataStreamReader, feed: Feed, paths: str | list[str]) -> DataFrame:
+    rows = reader.json(paths, f"path string, record_text string, {_FOLDER_COLUMNS}")
+    return rows.select(F.col("path").alias("file_path"), "modified_at", "record_text")
+
 
 def _codec(feed: Feed) -> str:
     return "gzip" if feed.format.gzip else "none"

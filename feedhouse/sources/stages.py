@@ -1,11 +1,13 @@
 """Stages: the places where delivered files wait to be loaded.
 
 A feed's files are those of its stage whose path starts with the feed's source path. Every kind of
-stage gives a feed's data records, without headers and empty records, as `RECORD_SCHEMA`.
+stage gives a feed's data records, without headers and empty records, as `RECORD_SCHEMA`. A null
+`record_text` says that its file is damaged or gone, so that other records of it may be missing.
 """
 
 from collections.abc import Sequence
-from typing import Protocol
+from datetime import datetime
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +15,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from feedhouse.functions.delimited import is_empty
 from feedhouse.sources.feeds import Feed
+from feedhouse.storage.filesystem import escape_glob
 
+ARRIVAL_SCHEMA = "stage_name string, file_path string, modified_at timestamp_ntz, uri string"
 RECORD_SCHEMA = "file_path string, modified_at timestamp_ntz, record_text string"
 
 
@@ -21,29 +25,40 @@ class UnknownStage(LookupError):
     """A feed names a stage for which no folder is configured."""
 
 
+class Arrival(NamedTuple):
+    """A delivered file, and the `uri` that holds its records."""
+
+    stage_name: str
+    file_path: str
+    modified_at: datetime
+    uri: str
+
+
 class Stage(Protocol):
     """Somewhere to read a feed's data records from."""
 
-    def records(self, feed: Feed) -> DataFrame:
-        """Read the data records of all the feed's files."""
+    def records(self, feed: Feed, files: Sequence[Arrival] | None = None) -> DataFrame:
+        """Read the feed's data records, from all its files or only from announced `files`."""
 
     def stream(self, feed: Feed) -> DataFrame:
-        """Read the data records of the feed's files as a stream, each file once."""
-
-
-class WatchableStage(Protocol):
-    """A stage that announces new files, whichever feeds they belong to."""
+        """Read the data records of the files that `arrivals` announces as a stream, each file once."""
 
-    def arrivals(self) -> DataFrame:
-        """Stream `stage_name`, `file_path`, `modified_at` and the `uri` that holds the records."""
+    def arrivals(self, feed: Feed | None = None) -> DataFrame:
+        """Stream the new files of one feed, or of all, as `ARRIVAL_SCHEMA`."""
 
-    def records(self, feed: Feed, uris: Sequence[str] | None = None) -> DataFrame:
-        """Read the feed's data records, from all its files or only from the announced `uris`."""
+    def unannounced(self, feed: Feed | None = None) -> list[Arrival]:
+        """List the files that Spark's file streams pass over: empty ones, and those with hidden names."""
+        return []
 
 
 def without_empty_records(records: DataFrame) -> DataFrame:
     """Drop the records that hold nothing but a line ending."""
-    return records.where(f"NOT {is_empty('record_text')}")
+    return records.where(f"record_text IS NULL OR NOT {is_empty('record_text')}")
+
+
+def unreadable_file(file_path: str) -> str:
+    """SQL that fails the job because the file named in the column `file_path` is damaged or gone."""
+    return f"raise_error(concat('The file ', {file_path}, ' cannot be read.'))"
 
 
 def in_files_of(feed: Feed) -> Column:
@@ -57,6 +72,13 @@ def stream_reader(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.option("maxFileAge", "36500d")
 
 
+def file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the `path`, `modificationTime` and `length` of the new files under `folder`."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    reader = stream_reader(spark).option("recursiveFileLookup", True)
+    return reader.load(f"{escape_glob(folder)}/", "binaryFile", schema).drop("content")
+
+
 def file_uri() -> Column:
     """Return the URI of the file that a row was read from, without percent-encoding."""
     # On its own, url_decode would take a plus sign for a space.

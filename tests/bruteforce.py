@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 TRACKING = ["current_flag", "start_date", "end_date"]
 MODES = ("FULL", "INCREMENTAL", "BULK", "APPEND")
 
+_DELIMITERS = {"COMMA": ",", "PIPE": "|", "SEMI_COLON": ";"}
 _FORMAT = r"S3_CSV_(COMMA|PIPE|SEMI_COLON)_(WITH|WO)_DOUBLE_QUOTES(_GZIP)?_SKIP_HEADER_([01])"
 _TYPE = r"(NUMBER|VARCHAR|CHAR|STRING|BOOLEAN|DATE|TIMESTAMP_NTZ)(?:\((\d+)(?:,(\d+))?\))?"
 
@@ -34,6 +35,21 @@ def split(record: str, delimiter: str, quoted: bool) -> list[str | None] | None:
     return None if state == "inside" else [field or None for field in fields]
 
 
+def frame(text: str, delimiter: str, quoted: bool, width: int) -> list[str]:
+    """Cut a file's text into records: the fewest lines that are well-shaped together, or else one line."""
+    lines, records = text.removesuffix("\n").split("\n")[::-1] if text else [], []
+    while lines:
+        record, taken = lines[-1], 1
+        while taken < len(lines) and not split(record, delimiter, quoted) and split(record + '"', delimiter, quoted):
+            taken += 1
+            record += "\n" + lines[-taken]
+        if len(split(record, delimiter, quoted) or []) != width:
+            record, taken = lines[-1], 1
+        records.append(record)
+        del lines[-taken:]
+    return records
+
+
 def convert(field: str | None, declaration: str):
     """Return a field's value, or raise ValueError if it does not fit."""
     kind, size, places = re.fullmatch(_TYPE, declaration.upper()).groups()
@@ -127,13 +143,18 @@ class PlainLoader:
             and record["file_path"].startswith(feed["source_path"])
         ]
 
+    def framed(self, feed: dict, text: str) -> list[str]:
+        """Return the records in the text of one of a readable feed's files."""
+        dialect = re.fullmatch(_FORMAT, feed["file_format_name"].upper())
+        return frame(text, _DELIMITERS[dialect[1]], dialect[2] == "WITH", len(self._mapped(feed)))
+
     def judged(self, feed: dict) -> list[tuple[dict, dict | None]] | None:
         """Pair each data record with its values, or with None if bad. None if unreadable."""
         dialect = re.fullmatch(_FORMAT, (feed["file_format_name"] or "").upper())
         columns = self._mapped(feed)
         if not dialect or not columns or None in (feed["stage_name"], feed["source_path"]):
             return None
-        delimiter = {"COMMA": ",", "PIPE": "|", "SEMI_COLON": ";"}[dialect[1]]
+        delimiter = _DELIMITERS[dialect[1]]
         judged = []
         for record in self.records(feed):
             if record["record_text"] in ("", "\r") or (dialect[4] == "1" and record["record_no"] == 1):

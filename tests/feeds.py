@@ -30,10 +30,11 @@ def make_feed(feed_id: int = 1, mode: Mode = Mode.FULL, **changes) -> Feed:
     return Feed(id=feed_id, mode=mode, **{**settings, **changes})
 
 
-def deliver(folder: Path, path: str, text: str, arrived: datetime = T0) -> None:
-    """Let a file appear whole in a stage folder, gzipped if its name says so."""
-    unfinished = folder / ".unfinished"
-    unfinished.write_bytes(gzip.compress(text.encode()) if path.endswith(".gz") else text.encode())
+def deliver(folder: Path, path: str, text: str, arrived: datetime = T0, *, cut: bool = False) -> None:
+    """Let a file appear at once in a stage folder, gzipped if its name holds "gz", and without its end if `cut`."""
+    unfinished = folder / "upload._COPYING_"
+    content = gzip.compress(text.encode()) if "gz" in path else text.encode()
+    unfinished.write_bytes(content[:-6] if cut else content)
     os.utime(unfinished, (0, arrived.replace(tzinfo=timezone.utc).timestamp()))
     (folder / path).parent.mkdir(parents=True, exist_ok=True)
     unfinished.rename(folder / path)

@@ -27,6 +27,9 @@ FIELDS = {
     "NUMBER": {"9" * 38: Decimal("9" * 38), "9" * 39: None},
     "BIGINT": {str(2**63 - 1): 2**63 - 1, str(2**63): None},
     "DOUBLE": {"1.5e3": 1500.0, "Infinity": None},
+    "double precision": {"-12e-3": -0.012, "25:61:00": None},
+    "TIME(9)": {"23:59:59": "23:59:59.000000", "01:02:03.123456789": "01:02:03.123456", "24:00:00": None},
+    "BINARY(2)": {"00fF": b"\x00\xff", **dict.fromkeys(["abc", "010203", "0x"])},
     "CHAR(1)": {"\U0001f4e6": "\U0001f4e6", " ": " ", "a ": None, "e\u0301": None},
     "BOOLEAN": {"TRUE": True, "False": False, "1": None},
     "DATE": {"2020-02-29": date(2020, 2, 29), **dict.fromkeys(["2021-02-29", "2020", "0000-01-01"])},
@@ -61,6 +64,15 @@ def test_a_field_fits_its_declared_type_or_becomes_null(spark, ansi):
             assert dict(converted.collect()) == expected
 
 
+@pytest.mark.parametrize("declaration", ["TIMESTAMP_LTZ", "TIMESTAMP_TZ(9)"])
+def test_a_zoned_time_has_its_own_offset_or_that_of_the_session(spark, declaration):
+    hours = {"": 5, "Z": 10, "+09:00": 1, " -0300": 13, "+19:00": None, " Tokyo": None}
+    frame = local_frame(spark, [(zone,) for zone in hours], "zone string")
+    instant = parse_type(declaration).from_field("concat('1970-01-01 10:00:00', zone)")
+    with settings(spark, {"spark.sql.session.timeZone": "+05:00"}):
+        assert dict(frame.selectExpr("zone", f"unix_seconds({instant}) / 3600").collect()) == hours
+
+
 @pytest.mark.parametrize("declaration", ["NUMBER(2,1)", "NUMBER(2,2)", "NUMBER(2,0)", "VARCHAR(2)", "DATE"])
 def test_the_quick_check_never_passes_a_bad_record(spark, declaration):
     texts = ["".join(letters) for size in range(7) for letters in product('9-.",', repeat=size)]

@@ -4,6 +4,7 @@ import csv
 import gzip
 import io
 import random
+import re
 from decimal import Decimal
 
 import pytest
@@ -15,10 +16,13 @@ from feedhouse.sources.archive import ARCHIVE_SCHEMA, ArchiveStage
 from feedhouse.sources.feeds import HEADER_SCHEMA, MAPPING_SCHEMA, Problem, read_feeds
 from feedhouse.sources.folders import FolderStage
 from feedhouse.sources.formats import FORMATS
+from feedhouse.sources.framing import Framing
 from feedhouse.sources.records import GOOD, good_rows, type_records, well_shaped_fields
 from feedhouse.sources.restore import RestoredStage
+from feedhouse.sources.stages import Arrival
+from tests import bruteforce
 from tests.feeds import GZIPPED, QUOTED, T0, T1, deliver, make_feed
-from tests.support import bag, settings
+from tests.support import bag
 
 PLAIN_WITH_HEADER = "S3_CSV_COMMA_WO_DOUBLE_QUOTES_SKIP_HEADER_1"
 GZIP_WITH_HEADER = "S3_CSV_COMMA_WITH_DOUBLE_QUOTES_GZIP_SKIP_HEADER_1"
@@ -98,26 +102,48 @@ def test_a_source_path_is_a_literal_prefix(stage, landing):
     assert bag(stage.records(feed)) == bag((path, T1, "1,a") for path in own)
     listed = {row.file_path: row for row in stage.files().collect()}
     assert len(listed) == 4 and listed[own[1]].stored_bytes == 4
-    assert bag(stage.records(feed, [listed[own[1]].uri])) == bag([(own[1], T1, "1,a")])
-    assert stage.records(feed, [listed[own[0]].uri, listed[own[0]].uri + ".gone"]).count() == 1
+    arrival = Arrival(*listed[own[1]][:4])
+    assert bag(stage.records(feed, [arrival])) == bag([(own[1], T1, "1,a")])
+    (landing / own[1]).unlink()
+    assert bag(stage.records(feed, [arrival])) == bag([(own[1], T1, None)])
     assert stage.records(make_feed(source_path="nowhere/")).count() == 0
 
 
-def test_a_gzip_format_refuses_files_not_named_gz(stage, landing):
-    deliver(landing, "feed1/a.csv", "1,a\n")
-    with pytest.raises(Exception, match=r"named \*\.gz"):
-        stage.records(make_feed(format_name=GZIPPED)).collect()
+def test_every_file_counts_whatever_its_name_but_for_markers(stage, landing):
+    own = ["feed1/_a.csv", "feed1/.b", "feed1/_day/c.csv"]
+    for path in [*own, "feed1/_SUCCESS", "feed1/.d.crc", "feed1/e._COPYING_", "feed1/_temporary/f"]:
+        deliver(landing, path, "\ufeff1,a")
+    deliver(landing, "feed1/empty", "")
+    assert bag(stage.records(make_feed())) == bag((path, T0, "1,a") for path in own)
+    assert stage.file_count(make_feed()) == len(stage.unannounced()) == 4
+
+
+def test_the_format_decides_compression_and_a_file_that_differs_is_an_error(stage, landing):
+    deliver(landing, "feed1/gzipped.csv", "1,a\n")
+    deliver(landing, "feed2/plain.csv", "1,a\n")
+    assert stage.records(make_feed(format_name=GZIPPED)).first().record_text == "1,a"
+    for feed in (make_feed(1), make_feed(2, format_name=GZIPPED)):
+        with pytest.raises(Exception, match=r"\.csv cannot be read"):
+            good_rows(stage.records(feed), feed).collect()
+
+
+@pytest.mark.parametrize("width", [1, 2, 3])
+def test_records_are_found_as_by_brute_force_however_the_text_is_chunked(width):
+    chance, framing = random.Random(width), Framing(FORMATS[QUOTED], width)
+    for _ in range(5000):
+        text = "".join(chance.choices(["a", ",", '"', '""', ',"', '"\n', "\n", "\r\n"], k=chance.randrange(20))) + "\n"
+        for chunks in ([text], re.findall("[^\n]*\n", text)):
+            assert sum(framing.records(iter(chunks)), []) == bruteforce.frame(text, ",", True, width), text
 
 
 def test_large_files_are_split_and_archived_in_order(spark, landing):
     lines = ["k,v", *[f'{k},"v"' for k in range(2000)]]
     deliver(landing, "feed1/large.csv", "\n".join(lines) + "\n")
     feed = make_feed(format_name=QUOTED[:-1] + "1")
-    stage = FolderStage(spark, {"IN": str(landing)}, multiline=False)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
-        assert stage.records(feed).rdd.getNumPartitions() > 3
-        assert stage.records(feed).count() == 2000
-        archive = stage.archive([feed, make_feed(2, source_path="feed1/l")])
+    stage = FolderStage(spark, {"IN": str(landing)}, multiline=False, block_bytes=1000)
+    assert stage.records(feed).rdd.getNumPartitions() > 3
+    assert stage.records(feed).count() == 2000
+    archive = stage.archive([feed, make_feed(2, source_path="feed1/l")])
     assert bag(archive) == bag(("feed1/large.csv", "IN", T0, *line) for line in enumerate(lines, 1))
 
 
