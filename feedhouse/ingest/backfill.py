@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.functions.clock import DAY, interval_end, moment
-from feedhouse.ingest.loader import Loader
+from feedhouse.ingest.loader import LOADS_PER_WRITE, Loader
 from feedhouse.ingest.loads import Load, Outcome
 from feedhouse.operators.dedup import MODIFIED_AT
 from feedhouse.operators.joins import has_key
@@ -26,16 +26,19 @@ def backfill(
     *,
     reread: bool = False,
     until: datetime | None = None,
+    loads_per_write: int = LOADS_PER_WRITE,
 ) -> list[Outcome]:
     """Replay each day that has good records as a load at the following midnight, oldest first.
 
     A load takes the records that arrived on its day. With `reread` it has the effect of taking all
     earlier ones again too, as a scheduled run would have. Loads later than `until` are left for
-    another call, and days that an earlier call finished are not repeated.
+    another call, and days that an earlier call finished are not repeated. A damaged file fails the
+    loads that would read it, and no others.
     """
     if not feed.readable:
         return []
-    loader, typed = Loader(warehouse, "backfill"), type_records(stage.records(feed), feed)
+    loader = Loader(warehouse, "backfill", loads_per_write=loads_per_write)
+    typed = type_records(stage.records(feed), feed)
     finished = loader.logged_positions().get(feed.id)
     loads = [Load.timed(feed, at) for at in _due(typed, finished and datetime.fromisoformat(finished), until)]
 
@@ -48,12 +51,13 @@ def backfill(
 
 
 def _due(typed: DataFrame, after: datetime | None, until: datetime | None) -> list[datetime]:
-    """Return the midnights in that span which end a day with good records. Other days are not parsed."""
+    """Return the midnights in that span which end a day with good records or a damaged file."""
     if after is not None:
         typed = typed.where(F.col(MODIFIED_AT) >= moment(after))
     if until is not None:
         typed = typed.where(_next_midnight() <= moment(until))
-    return [at for (at,) in typed.where(GOOD).select(_next_midnight()).distinct().collect()]
+    days = typed.where(f"{GOOD} IS NOT FALSE").select(_next_midnight())
+    return [at for (at,) in days.distinct().collect()]
 
 
 def _next_midnight() -> Column:
@@ -68,5 +72,5 @@ def _reread(typed: DataFrame, feed: Feed, times: Sequence[datetime]) -> DataFram
     """
     later = F.filter(F.array(*map(moment, sorted(times))), lambda at: F.col(MODIFIED_AT) < at)
     if feed.mode not in (Mode.BULK, Mode.APPEND):
-        later = F.when(has_key(feed.keys), F.slice(later, 1, 1)).otherwise(later)
+        later = F.when(F.col(GOOD) & has_key(feed.keys), F.slice(later, 1, 1)).otherwise(later)
     return typed.withColumn(LOAD_AT, F.explode(later))

@@ -23,11 +23,15 @@ from feedhouse.operators.tracking import (
     with_tracking,
 )
 from feedhouse.sources.feeds import Feed
-from feedhouse.storage.table import Draft, Table
+from feedhouse.storage.ranges import TouchedRanges
+from feedhouse.storage.table import Draft, Marks, Table
 from feedhouse.storage.warehouse import Warehouse
 
 NO_ROWS = "No rows loaded into staging table."
 
+# The name under which a destination's numbers of rows and of current rows are stored with it.
+_COUNTS = "rows_and_current"
+
 
 @dataclass(frozen=True)
 class Change:
@@ -36,6 +40,7 @@ class Change:
     outcomes: list[Outcome]
     drafts: tuple[Draft, ...] = ()
     append: bool = False
+    totals: Marks | None = None
 
 
 def column_mismatch(feed: Feed, table_columns: Sequence[str] | None) -> str | None:
@@ -50,8 +55,10 @@ def column_mismatch(feed: Feed, table_columns: Sequence[str] | None) -> str | No
 
 def refusal(mode: Mode, counts: RecordCounts) -> str | None:
     """Say why a load with these records must fail, if it must."""
+    if counts.damaged_file is not None:
+        return f"The file {counts.damaged_file} is damaged or gone."
     if mode is Mode.APPEND and counts.bad:
-        return f"{counts.bad} of {sum(counts)} records are bad, so none was appended."
+        return f"{counts.bad} of {counts.good + counts.bad} records are bad, so none was appended."
     if mode in (Mode.INCREMENTAL, Mode.BULK) and not counts.good:
         return NO_ROWS
     return None
@@ -98,15 +105,16 @@ def prepare_append(table: Table, loads: Sequence[Load], deliveries: Deliveries)
         wanted = F.col("start_date").isin(*[moment(load.at) for load in accepted])
         draft = table.draft(table.read(draft).where(wanted))
 
-    rows, current = _row_counts(target) if table.has_files() else (0, 0)
+    rows, current = _stored_counts(table) or (_row_counts(target) if table.has_files() else (0, 0))
     successes = []
     for load in accepted:
         added = counts[load].good
         rows, current = rows + added, current + added
         successes.append(Outcome(load, added, rows, current))
+    totals = {_COUNTS: (rows, current)}
     if table.has_files() and not _is_stored_like(table, target):
-        return Change(failures + successes, (table.draft(target), draft))
-    return Change(failures + successes, (draft,), append=True)
+        return Change(failures + successes, (table.draft(target), draft), totals=totals)
+    return Change(failures + successes, (draft,), append=True, totals=totals)
 
 
 def stage_loads(
@@ -123,7 +131,9 @@ def prepare_merge(warehouse: Warehouse, table: Table, staged: dict[Load, RecordC
     if not accepted:
         return Change(failures)
     feeds = sorted({load.feed for load in accepted}, key=lambda feed: feed.id)
-    merged, spared = _merged_rows(warehouse, table, feeds, {load: staged[load] for load in accepted})
+    target = tracked_rows(table, feeds[0])
+    deliveries = {feed: _staged_rows(warehouse, feed, failures) for feed in feeds}
+    merged, touched = _merged_rows(table, target, deliveries, [staged[load] for load in accepted])
 
     inserted = [
         f"""count_if({INSERTED_BY} = {feeds.index(load.feed)}
@@ -132,53 +142,70 @@ def prepare_merge(warehouse: Warehouse, table: Table, staged: dict[Load, RecordC
     ]
     written = Observation()
     totals = map(F.expr, ["count(*) AS total", "count_if(current_flag) AS current", *inserted])
-    draft = table.draft(cast_to(merged.observe(written, *totals), spared.schema))
+    result = cast_to(merged.observe(written, *totals), target.schema)
+    drafts = (touched.spared, touched.replacement(result)) if touched else (table.draft(result),)
 
     seen = written.get
-    rows, current = _row_counts(table.read(spared)) if spared.folders else (0, 0)
+    rows, current = _spared_counts(table, touched) if touched and touched.spared.folders else (0, 0)
     rows, current = rows + seen["total"], current + seen["current"]
-    successes = []
+    successes, counts = [], {_COUNTS: (rows, current)}
     for i, load in reversed(list(enumerate(accepted))):
-        successes.append(Outcome(load, staged[load].good, rows, current))
+        successes.append(Outcome(load, staged[load].good, rows, current, staged[load].bad))
         rows, current = rows - seen[f"inserted_{i}"], None
-    return Change(failures + successes, (spared, draft))
+    return Change(failures + successes, drafts, totals=counts)
+
+
+def _staged_rows(warehouse: Warehouse, feed: Feed, failures: Sequence[Outcome]) -> DataFrame:
+    """Read a feed's staging table, without what its failed loads had staged."""
+    rows = staging_table(warehouse, feed).read()
+    failed = [moment(outcome.load.at) for outcome in failures if outcome.load.feed == feed]
+    return rows.where(~F.col(LOAD_AT).isin(*failed)) if failed else rows
 
 
 def _merged_rows(
-    warehouse: Warehouse, table: Table, feeds: list[Feed], staged: dict[Load, RecordCounts]
-) -> tuple[DataFrame, Draft]:
-    """Return the rows to write, and the table's files that hold no delivered key and can stay."""
-    keys, single_load = feeds[0].keys, len(staged) == 1
-    target = tracked_rows(table, feeds[0])
-    deliveries = [staging_table(warehouse, feed).read() for feed in feeds]
-    batches = [(f.mode, batch_of(rows, f, target, single_load)) for f, rows in zip(feeds, deliveries)]
+    table: Table, target: DataFrame, deliveries: dict[Feed, DataFrame], loads: Sequence[RecordCounts]
+) -> tuple[DataFrame, TouchedRanges | None]:
+    """Return the rows to write, and the part of the table that they replace unless that is all of it."""
+    first = next(iter(deliveries))
+    keys, single_load = first.keys, len(loads) == 1
+    batches = [(feed.mode, batch_of(rows, feed, target, single_load)) for feed, rows in deliveries.items()]
 
     def merged(stored: DataFrame) -> DataFrame:
-        if feeds[0].mode is Mode.HISTORY:
+        if first.mode is Mode.HISTORY:
             return merge_history(stored, batches[0][1], keys, single_load=single_load)
         return merge_batches(stored, batches, keys, single_load=single_load)
 
     if single_load and not table.has_files():
-        all_new = as_current(batches[0][1], F.col(LOAD_AT)).withColumn(INSERTED_BY, F.lit(0))
-        return all_new, Draft(target.schema)
+        return as_current(batches[0][1], F.col(LOAD_AT)).withColumn(INSERTED_BY, F.lit(0)), None
     if not table.has_files() or not _is_stored_like(table, target):
-        return merged(target), Draft(target.schema)
+        return merged(target), None
 
     key_schema = target.select(*quote_all(keys)).schema
-    size = sum(counts.good for counts in staged.values())
-    delivered = BatchKeys(union_all(cast_to(rows, key_schema) for rows in deliveries), keys, size)
-    stored, spared = table.split_files(delivered.concerned)
+    key_rows = union_all(cast_to(rows, key_schema) for rows in deliveries.values())
+    delivered = BatchKeys(key_rows, keys, sum(counts.good for counts in loads))
+    touched = TouchedRanges(table, key_rows, keys[0])
     if not delivered.is_small:
-        return merged(stored), spared
-    # Rows that merely share a file with a delivered key are copied without a shuffle.
-    bystanders = delivered.unconcerned(stored)
-    return bystanders.unionByName(merged(delivered.concerned(stored)), allowMissingColumns=True), spared
+        return merged(touched.stored), touched
+    # Rows that merely share a range with a delivered key are copied past the joins.
+    bystanders, concerned = delivered.unconcerned(touched.stored), delivered.concerned(touched.stored)
+    return bystanders.unionByName(merged(concerned), allowMissingColumns=True), touched
 
 
 def _is_stored_like(table: Table, target: DataFrame) -> bool:
     return table.schema.names == target.columns
 
 
+def _stored_counts(table: Table) -> Sequence[int] | None:
+    return table.totals.get(_COUNTS)
+
+
+def _spared_counts(table: Table, touched: TouchedRanges) -> Sequence[int]:
+    """Count the rows that a merge leaves alone, without opening them if the table's counts are known."""
+    if stored := _stored_counts(table):
+        return [whole - part for whole, part in zip(stored, _row_counts(touched.stored))]
+    return _row_counts(table.read(touched.spared))
+
+
 def _row_counts(tracked: DataFrame) -> tuple[int, int]:
     return tuple(tracked.selectExpr("count(*)", "count_if(current_flag)").first())
 
@@ -187,5 +214,9 @@ def _sort_out(counts: dict[Load, RecordCounts]) -> tuple[list[Load], list[Outcom
     """Return the loads that may go ahead, in order, and the outcomes of those that may not."""
     errors = {load: refusal(load.feed.mode, counts[load]) for load in counts}
     accepted = [load for load, error in errors.items() if error is None]
-    failures = [Outcome(load, error=error) for load, error in errors.items() if error]
+    failures = [
+        Outcome(load, error=error, damaged_file=counts[load].damaged_file)
+        for load, error in errors.items()
+        if error
+    ]
     return sorted(accepted, key=lambda load: (load.at, load.feed.id)), failures

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from feedhouse.frames import local_frame
 from feedhouse.ingest.loads import Outcome
+from feedhouse.storage.table import Marks
 from feedhouse.storage.updates import highest_id
 from feedhouse.storage.warehouse import CONFIG, Warehouse
 
@@ -30,8 +31,12 @@ class LoadLog:
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.table(CONFIG, "load_log")
 
+    @property
+    def marks(self) -> Marks:
+        return self._table.marks
+
     def highest_id(self) -> int:
-        return highest_id(self._table, LOG_ID)
+        return self._table.totals.get(LOG_ID) or highest_id(self._table, LOG_ID)
 
     def rows(self, after: int | None = None) -> DataFrame:
         """Return the log, or only the rows added after the one with the id `after`."""
@@ -42,8 +47,8 @@ class LoadLog:
         """Return, by feed id, the position of the last run that `writer` has logged."""
         return {int(feed): position for feed, position in self._table.marks.get(writer, {}).items()}
 
-    def append(self, writer: str, outcomes: Sequence[Outcome]) -> None:
-        """Log `outcomes` in one step, in the order given, with ids that go on from the highest."""
+    def append(self, writer: str, outcomes: Sequence[Outcome], marks: Marks | None = None) -> None:
+        """Log `outcomes` and `marks` in one step, in the order given, with ids that go on from the highest."""
         if not outcomes:
             return
         positions = self.positions(writer)
@@ -52,7 +57,8 @@ class LoadLog:
         first_id = self.highest_id() + 1
         rows = [_log_row(log_id, outcome) for log_id, outcome in enumerate(outcomes, first_id)]
         entries = local_frame(self._table.spark, rows, LOG_SCHEMA).coalesce(1)
-        self._table.append(entries, marks={writer: positions})
+        draft, marks = self._table.draft(self._table.in_own_types(entries)), {**(marks or {}), writer: positions}
+        self._table.publish(draft, append=True, marks=marks, totals={LOG_ID: rows[-1][LOG_ID]})
 
 
 def _log_row(log_id: int, outcome: Outcome) -> dict:

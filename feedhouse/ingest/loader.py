@@ -3,7 +3,7 @@
 import logging
 import re
 import time
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Hashable, Iterable, Iterator, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -70,9 +70,9 @@ class Loader:
     A load's outcome is stored with the table in the same step as its rows, and stays there until
     it is logged. So wherever a run stops, running it again neither repeats nor loses a load.
 
-    A fault in a feed's configuration or files fails that load alone. Any other error, such as lost
-    storage, is raised if `stop_on_outage`, so that the caller can try the run again; otherwise it
-    is logged as a failed load too.
+    A fault in a feed's configuration or files fails that load alone: a shared write that breaks is
+    halved until the faulty load stands by itself. Any other error, such as lost storage, is raised if
+    `stop_on_outage`, so that the caller can try the run again; otherwise it is a failed load too.
     """
 
     def __init__(
@@ -130,16 +130,22 @@ class Loader:
         pending = [load for load in loads if load not in written]
         outcomes += [Outcome(load, error=load.feed.problem.value) for load in pending if load.feed.problem]
 
-        for group in self._groups(load for load in pending if not load.feed.problem):
-            started = time.monotonic()
+        groups = deque(self._groups(load for load in pending if not load.feed.problem))
+        while groups:
+            group, started = groups.popleft(), time.monotonic()
             try:
                 change = self._prepare(table, group, deliveries)
             except Exception as error:
-                change = Change(self._failures(group, error))
-            seconds = time.monotonic() - started
-            outcomes += [replace(outcome, seconds=seconds) for outcome in change.outcomes]
+                if self._stop_on_outage and not _is_delivery_fault(error):
+                    raise
+                if half := len(group) // 2:
+                    groups.extendleft([group[half:], group[:half]])
+                    continue
+                change = Change([_failure(group[0], error)])
+            outcomes += _with_shares(change.outcomes, time.monotonic() - started)
             if change.drafts:
-                table.publish(*change.drafts, append=change.append, marks=self._marks(outcomes))
+                marks = self._marks(outcomes)
+                table.publish(*change.drafts, append=change.append, marks=marks, totals=change.totals)
         return outcomes
 
     def _prepare(self, table: Table, loads: list[Load], deliveries: Deliveries) -> Change:
@@ -150,15 +156,10 @@ class Loader:
         if feed.mode is Mode.APPEND:
             return prepare_append(table, loads, deliveries)
 
-        staged, failures = {}, []
+        staged = {}
         for feed in dict.fromkeys(load.feed for load in loads):
-            own = [load for load in loads if load.feed == feed]
-            try:
-                staged |= stage_loads(self._warehouse, own, deliveries)
-            except Exception as error:
-                failures += self._failures(own, error)
-        change = prepare_merge(self._warehouse, table, staged)
-        return replace(change, outcomes=failures + change.outcomes)
+            staged |= stage_loads(self._warehouse, [load for load in loads if load.feed == feed], deliveries)
+        return prepare_merge(self._warehouse, table, staged)
 
     def _groups(self, loads: Iterable[Load]) -> Iterator[list[Load]]:
         """Cut a table's loads, in order, into groups that one write can apply."""
@@ -167,15 +168,6 @@ class Loader:
             for start in range(0, len(run), self._loads_per_write):
                 yield run[start : start + self._loads_per_write]
 
-    def _failures(self, loads: Sequence[Load], error: Exception) -> list[Outcome]:
-        message = f"{type(error).__name__}: {error}"
-        own_fault = isinstance(error, UnknownStage) or _DELIVERY_FAULT.search(message)
-        if self._stop_on_outage and not own_fault:
-            raise error
-        logger.error("Loading %s failed.", loads[0].feed.destination_path, exc_info=error)
-        summary = "\n".join(line for line in message.splitlines() if not line.startswith("\t"))
-        return [Outcome(load, error=summary) for load in loads]
-
     def _marks(self, outcomes: Iterable[Outcome]) -> dict[str, list]:
         marks = defaultdict(list)
         for outcome in outcomes:
@@ -192,6 +184,22 @@ class Loader:
         return f"{self._writer}/{feed.id}"
 
 
+def _is_delivery_fault(error: Exception) -> bool:
+    return isinstance(error, UnknownStage) or _DELIVERY_FAULT.search(str(error)) is not None
+
+
+def _failure(load: Load, error: Exception) -> Outcome:
+    logger.error("Loading %s failed.", load.feed.destination_path, exc_info=error)
+    lines = f"{type(error).__name__}: {error}".splitlines()
+    return Outcome(load, error="\n".join(line for line in lines if not line.startswith("\t")))
+
+
+def _with_shares(outcomes: Sequence[Outcome], seconds: float) -> list[Outcome]:
+    """Share out the time of one write among its loads, by the number of their records."""
+    weights = [outcome.source_count + 1 for outcome in outcomes]
+    return [replace(outcome, seconds=seconds * weight / sum(weights)) for outcome, weight in zip(outcomes, weights)]
+
+
 def _turn(load: Load) -> tuple[datetime, int]:
     return load.at, load.feed.id
 

@@ -43,20 +43,27 @@ class Outcome:
 
     `source_count` is the number of good records, `destination_count` the table's size afterwards
     and `current_count` its current rows. The last is None for a load that was written together with
-    later ones.
+    later ones. `skipped_count` is the number of bad records, and `damaged_file` names the file, if
+    any, that failed the load because it could not be read.
     """
 
     load: Load
     source_count: int = 0
     destination_count: int = 0
     current_count: int | None = 0
+    skipped_count: int = 0
     error: str | None = None
+    damaged_file: str | None = None
     seconds: float = 0.0
 
     @property
     def status(self) -> str:
         return "SUCCESS" if self.error is None else "FAILED"
 
+    def __str__(self) -> str:
+        counts = f"{self.source_count} read, {self.destination_count} stored, {self.skipped_count} skipped"
+        return f"{self.load.at} {self.load.feed.name} {self.status}: {self.error or counts}"
+
     def to_json(self) -> dict[str, Any]:
         return {**vars(self), "load": [self.load.at.isoformat(), self.load.position]}
 

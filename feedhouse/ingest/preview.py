@@ -47,20 +47,24 @@ def preview_feeds(warehouse: Warehouse, stage: Stage, feeds: Iterable[Feed]) ->
     return local_frame(warehouse.spark, rows, _SCHEMA)
 
 
+def _counts(typed: DataFrame) -> RecordCounts:
+    return RecordCounts(*typed.selectExpr(*RecordCounts.measures()).first())
+
+
 def _effect(table: Table, stage: Stage, feed: Feed) -> _Effect | None:
     if column_mismatch(feed, table.schema.names if table.exists() else None):
         return None
     typed = type_records(stage.records(feed), feed)
     if feed.mode is Mode.APPEND:
-        counts = RecordCounts(*typed.agg(F.count_if(GOOD), F.count_if(~F.col(GOOD))).first())
+        counts = _counts(typed)
         return None if refusal(feed.mode, counts) else _Effect(counts.good, counts.good, 0)
 
     target = tracked_rows(table, feed)
-    with cached(typed.where(GOOD).withColumn(LOAD_AT, F.lit(None).cast("timestamp_ntz"))) as staged:
-        batch = batch_of(staged, feed, target)
-        size = batch.count()
-        if refusal(feed.mode, RecordCounts(good=size, bad=0)):
+    with cached(typed.withColumn(LOAD_AT, F.lit(None).cast("timestamp_ntz"))) as staged:
+        if refusal(feed.mode, _counts(staged)):
             return None
+        batch = batch_of(staged.where(GOOD), feed, target)
+        size = batch.count()
         if not table.has_files():
             return _Effect(size, size, 0)
         concerned = BatchKeys(batch, feed.keys, size).concerned(target)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedhouse.functions.sqltext import time_literal
 from feedhouse.ingest.loads import Deliveries
+from feedhouse.operators.dedup import FILE_PATH
 from feedhouse.operators.load_merge import LOAD_AT
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.records import GOOD
@@ -17,10 +18,20 @@ from feedhouse.storage.warehouse import STAGING, Warehouse
 
 
 class RecordCounts(NamedTuple):
-    """How many of a load's records were taken and how many skipped."""
+    """How many of a load's records were taken and how many skipped, and a file that could not be read."""
 
     good: int
     bad: int
+    damaged_file: str | None = None
+
+    @staticmethod
+    def measures(condition: str = "true") -> list[str]:
+        """SQL for these three figures, over the typed records that meet `condition`."""
+        return [
+            f"count_if({condition} AND {GOOD})",
+            f"count_if({condition} AND NOT {GOOD})",
+            f"max(if({GOOD} IS NULL AND {condition}, {FILE_PATH}, NULL))",
+        ]
 
 
 class Tally:
@@ -33,16 +44,17 @@ class Tally:
         self._times = times
         self._observation = Observation()
         counts = [
-            F.expr(f"count_if({LOAD_AT} = {time_literal(at)} AND {test}) AS {kind}_{i}")
+            F.expr(f"{measure} AS {name}_{i}")
             for i, at in enumerate(times)
-            for kind, test in (("good", GOOD), ("bad", f"NOT {GOOD}"))
+            for name, measure in zip(RecordCounts._fields, RecordCounts.measures(f"{LOAD_AT} = {time_literal(at)}"))
         ]
         self.rows = typed.observe(self._observation, *counts).where(GOOD).drop(GOOD)
 
     def counts(self) -> dict[datetime, RecordCounts]:
         seen = self._observation.get
         return {
-            at: RecordCounts(seen[f"good_{i}"], seen[f"bad_{i}"]) for i, at in enumerate(self._times)
+            at: RecordCounts(*(seen[f"{name}_{i}"] for name in RecordCounts._fields))
+            for i, at in enumerate(self._times)
         }
 
 

@@ -16,7 +16,7 @@ from feedhouse.operators import joins
 from feedhouse.operators.tracking import Mode, with_tracking
 from feedhouse.storage.warehouse import RAW
 from tests.feeds import GZIPPED, T0, T1, T2, T3, TRACKED, deliver, make_feed
-from tests.support import bag
+from tests.support import bag, unreadable
 
 
 def summary(outcomes) -> list[tuple]:
@@ -101,6 +101,7 @@ def test_a_bad_record_fails_only_its_own_append(spark, warehouse, stage, landing
 
     outcomes = Loader(warehouse, "once").run(loads, by_arrival(stage.records))
     assert summary(outcomes) == [("SUCCESS", 2, 3), ("FAILED", 0, 0), ("SUCCESS", 1, 4)]
+    assert outcomes[0].seconds == pytest.approx(1.5 * outcomes[2].seconds)
     stored = warehouse.raw("t1").where("current_flag").select("k", "v", "start_date")
     assert bag(stored) == bag([(9, "z", None), (1, "a", first), (1, "a", first), (None, "d", third)])
 
@@ -115,16 +116,48 @@ def test_a_batch_too_large_to_broadcast_merges_the_same(spark, warehouse, stage,
     assert bag(warehouse.raw("t1")) == bag([(1, "n", False, T0, T2), stored[1], (3, "c", True, T2, None)])
 
 
-def test_a_load_spares_files_without_delivered_keys_and_still_counts_them(spark, warehouse, stage, landing):
-    stored = with_tracking(spark.range(0, 200, numPartitions=20).selectExpr("id AS k", "'a' AS v"))
-    old_files = set(warehouse.table(RAW, "t1").replace(stored).read().inputFiles())
-    deliver(landing, "feed1/a.csv", "7,b\n500,c\n")
+def test_a_load_opens_only_the_ranges_of_its_keys_and_still_counts_all(spark, warehouse, stage, landing, small_ranges):
+    stored = with_tracking(spark.range(0, 200, numPartitions=10).selectExpr("id AS k", "'a' AS v"))
+    table = warehouse.table(RAW, "t1").replace(stored)
+    deliver(landing, "feed1/a.csv", "7,b\n")
+    run_feeds(warehouse, stage, T1, [make_feed()])
+
+    deliver(landing, "feed1/a.csv", "8,b\n500,c\n")
+    with unreadable(table.read().where("k BETWEEN 60 AND 140")):
+        (outcome,) = run_feeds(warehouse, stage, T2, [make_feed()])
+    assert (outcome.destination_count, outcome.current_count, table.read().count()) == (201, 199, 201)
+    changed = [(7, "b", False, None, T1), (8, "b", False, None, T2), (500, "c", True, T2, None)]
+    assert bag(table.read().where("v <> 'a'")) == bag(changed)
+
+
+def test_a_second_append_opens_no_stored_file_and_no_log_file(warehouse, stage, landing):
+    deliver(landing, "feed1/a.csv", "1,a\n")
+    feeds = [make_feed(1, Mode.APPEND)]
+    run_feeds(warehouse, stage, T1, feeds)
+    with unreadable(warehouse.raw("t1")), unreadable(LoadLog(warehouse).rows()):
+        assert summary(run_feeds(warehouse.reopened(), stage, T2, feeds)) == [("SUCCESS", 1, 2)]
+    warehouse.table(RAW, "t1").append(warehouse.raw("t1"))
+    assert summary(run_feeds(warehouse, stage, T3, feeds)) == [("SUCCESS", 1, 5)]
+    assert logged(warehouse) == [(1,), (2,), (3,)]
+
+
+def test_a_torn_quote_costs_one_record(warehouse, stage, landing):
+    deliver(landing, "feed1/a.csv", '1,a\n2,"torn\n' + "".join(f"{k},b\n" for k in range(3, 1002)) + '0,"x\ny"\n')
     (outcome,) = run_feeds(warehouse, stage, T1, [make_feed()])
+    assert (outcome.source_count, outcome.skipped_count, outcome.destination_count) == (1001, 1, 1001)
+
+
+@pytest.mark.parametrize("loads_per_write", [1, 2, 144])
+def test_a_faulty_load_in_a_backlog_fails_alone(spark, warehouse, stage, landing, loads_per_write):
+    warehouse.table(RAW, "t1").replace(local_frame(spark, [(9, "z")], "k int, v string"))
+    too_large_for_the_table = 2**40
+    for at, key in {T0: 1, T1: 2, T2: too_large_for_the_table, T3: 4}.items():
+        deliver(landing, f"feed1/{at.day}.gz", f"{key},a\n", at)
+    deliver(landing, "feed1/cut.gz", "3,a\n", T1, cut=True)
 
-    loaded = warehouse.raw("t1")
-    assert (outcome.destination_count, outcome.current_count, loaded.count()) == (201, 200, 201)
-    assert bag(loaded.where("v <> 'a'")) == bag([(7, "b", False, None, T1), (500, "c", True, T1, None)])
-    assert spark.read.parquet(*set(loaded.inputFiles()) - old_files).count() == 11
+    outcomes = backfill(warehouse, stage, make_feed(format_name=GZIPPED), loads_per_write=loads_per_write)
+    assert summary(outcomes) == [("SUCCESS", 1, 2), ("FAILED", 0, 0), ("FAILED", 0, 0), ("SUCCESS", 1, 3)]
+    assert bag(warehouse.raw("t1").select("k")) == bag([(1,), (4,), (9,)])
 
 
 @pytest.mark.parametrize("mode", [Mode.FULL, Mode.HISTORY])
