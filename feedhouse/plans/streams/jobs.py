@@ -19,7 +19,7 @@ from feedhouse.sources.restore import RestoredStage
 from feedhouse.sources.stages import in_files_of
 from feedhouse.storage.warehouse import BASE, RAW, REPORTING, Warehouse
 from feedhouse.streaming import deliveries, loading, orders, region
-from feedhouse.streaming.replay import Inbox, arrival_halves, replay
+from feedhouse.streaming.replay import Inbox, arrival_halves, replay, replay_arrivals
 
 
 def stream_ingest_files(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -38,10 +38,10 @@ def stream_ingest_all_feeds(spark: SparkSession, snapshot: str) -> DataFrame:
     inbox, last_id = Inbox(records), LoadLog(warehouse).highest_id()
     stage = ArchiveStage(spark, inbox.folder)
 
-    def start() -> StreamingQuery:
-        return loading.follow_all_feeds(warehouse.reopened(), stage, every=None)
+    def follow(**timing) -> StreamingQuery:
+        return loading.follow_all_feeds(warehouse.reopened(), stage, **timing)
 
-    replay(arrival_halves(records), inbox.deliver, start)
+    replay_arrivals(records, inbox.deliver, follow)
     columns = ["data_ingestion_id", "load_type", "load_status", "source_count", "destination_count"]
     return LoadLog(warehouse).rows(after=last_id).selectExpr("load_start_time AS run_at", *columns)
 
@@ -67,7 +67,7 @@ def stream_arrival_monitor(spark: SparkSession, snapshot: str) -> DataFrame:
     def start() -> StreamingQuery:
         return deliveries.monitor_arrivals(warehouse.reopened(), inbox.stream(), feeds, every=None)
 
-    replay(arrival_halves(records), inbox.deliver, start)
+    replay([half.rows for half in arrival_halves(records)], inbox.deliver, start)
     return warehouse.table(REPORTING, "arrivals").read()
 
 
@@ -108,10 +108,10 @@ def _follow_files(spark: SparkSession, snapshot: str, table: RawTable, mode: Mod
     if feed and feed.readable:
         records = common.archive(spark, snapshot).table().where(in_files_of(feed))
         stage = RestoredStage(spark, scratch_folder(spark, "stage"))
-        replay(
-            arrival_halves(records),
+        replay_arrivals(
+            records,
             lambda wave: stage.restore(wave, [feed]),
-            lambda: loading.follow_feed(warehouse.reopened(), stage, feed, every=None),
+            lambda **timing: loading.follow_feed(warehouse.reopened(), stage, feed, **timing),
         )
     return warehouse.raw(table.name)
 
@@ -136,7 +136,7 @@ def _keep_table(
         rows = common.in_table_types(staged, table)
         return keep(warehouse.reopened(), name, rows, table.keys, every=None)
 
-    replay(reversed(arrival_halves(records)), inbox.deliver, start)
+    replay([half.rows for half in reversed(arrival_halves(records))], inbox.deliver, start)
     return warehouse.table(RAW, name).read()
 
 

@@ -12,7 +12,7 @@ from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT, greatest_per_key,
 from feedhouse.operators.history import clean_history
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import Router
-from feedhouse.storage.updates import rewrite_keys, upsert, write_beside
+from feedhouse.storage.updates import accumulate, rewrite_keys, stored_rows_of, upsert, write_beside
 from feedhouse.storage.warehouse import RAW, REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -58,14 +58,20 @@ def keep_history(
     def history_of(rows: DataFrame) -> DataFrame:
         return clean_history(rows.withColumnRenamed(MODIFIED_AT, "start_date"), keys, prefer=[FILE_PATH])
 
+    def one_per_arrival(rows: DataFrame) -> DataFrame:
+        return greatest_per_key(rows, [*keys, MODIFIED_AT], [FILE_PATH])
+
     delivered = warehouse.table(STAGING, f"{name}_deliveries").create(staged.schema)
     history = warehouse.table(RAW, name).create(history_of(delivered.read().limit(0)).schema)
 
     def merge(batch: MicroBatch) -> None:
-        arrived = write_beside(delivered, greatest_per_key(batch.rows, [*keys, MODIFIED_AT], [FILE_PATH]))
-        batch.append_once(delivered, arrived.draft)
+        if batch.applied_to(delivered):
+            return
+        arrived = write_beside(delivered, one_per_arrival(batch.rows))
         mentioned = arrived.batch_keys(keys)
-        rewrite_keys(history, mentioned, lambda _: history_of(mentioned.concerned(delivered.read())))
+        theirs = stored_rows_of(delivered, mentioned).unionByName(arrived.rows)
+        rewrite_keys(history, mentioned, lambda _: history_of(theirs))
+        accumulate(delivered, arrived, keys[0], one_per_arrival, batch.marks)
 
     return start(staged.dropna(subset=list(keys)), merge, warehouse.checkpoint(name), every)
 
@@ -80,6 +86,7 @@ def monitor_arrivals(
 
     The result is the reporting table `arrivals`. Spark keeps one row of state per file and
     interval, which makes the file counts exact even when a file's records come in several batches.
+    Each batch sums up only the intervals that it changes.
     """
     interval = ["data_ingestion_id", "window_start"]
     per_file = (
@@ -91,14 +98,16 @@ def monitor_arrivals(
     )
     files = warehouse.table(STAGING, "arrived_files").create(per_file.schema)
 
-    def per_interval() -> DataFrame:
+    def per_interval(rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("good_records", "bad_records")]
-        return files.read().groupBy(*interval).agg(F.count("*").alias("files"), *totals)
+        return rows.groupBy(*interval).agg(F.count("*").alias("files"), *totals)
 
-    arrivals = warehouse.table(REPORTING, "arrivals").create(per_interval().schema)
+    arrivals = warehouse.table(REPORTING, "arrivals").create(per_interval(files.read()).schema)
 
     def store(batch: MicroBatch) -> None:
-        upsert(files, batch.rows, [*interval, "file_path"])
-        arrivals.replace(per_interval())
+        # Time comes first in the keys, so that both tables are kept in ranges of time.
+        changed, keys = write_beside(files, batch.rows), interval[::-1]
+        upsert(files, changed, [*keys, "file_path"])
+        upsert(arrivals, per_interval(stored_rows_of(files, changed.batch_keys(keys))), keys)
 
     return start(per_file, store, warehouse.checkpoint("arrivals"), every, output_mode="update")

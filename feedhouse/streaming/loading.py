@@ -1,81 +1,212 @@
-"""The continuous loader: each file is loaded once, as it arrives.
+"""The continuous loader: each file is loaded once, in the ten-minute interval in which it arrived.
 
-The records that arrive in one ten-minute clock interval form one load, dated at the interval's end.
-After a pause, all the loads that a table has missed are applied in a single write.
+The stream carries only the names of new files, which are kept in a table. An interval's files form
+one load per feed, dated at the interval's end, and are read only when the `clock` has passed that
+end. So the loads do not depend on when the stream looks, stops or restarts. Only a file that turns
+up after its interval has closed makes a further load with that date.
 """
 
+import logging
 from collections import defaultdict
-from datetime import timedelta
+from collections.abc import Callable, Iterator, Sequence
+from datetime import datetime, timedelta
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from feedhouse.frames import cached, local_frame
-from feedhouse.functions.clock import LOAD_INTERVAL, interval_end
-from feedhouse.ingest.loader import Loader
-from feedhouse.ingest.loads import Load, by_arrival
+from feedhouse.frames import local_frame
+from feedhouse.functions.clock import LOAD_INTERVAL, interval_end, utc_now
+from feedhouse.ingest.load_log import LoadLog
+from feedhouse.ingest.loader import LOADS_PER_WRITE, Loader
+from feedhouse.ingest.loads import Load, Outcome, by_arrival
 from feedhouse.ingest.registry import FeedRegistry
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import with_feeds
-from feedhouse.sources.stages import Stage, WatchableStage
+from feedhouse.sources.stages import ARRIVAL_SCHEMA, Arrival, Stage
+from feedhouse.storage.table import Draft
+from feedhouse.storage.updates import write_beside
 from feedhouse.storage.warehouse import STAGING, Warehouse
-from feedhouse.streaming.runner import MicroBatch, start
+from feedhouse.streaming.runner import MicroBatch, start, with_ticks
+
+logger = logging.getLogger(__name__)
+
+POLL_INTERVAL = timedelta(minutes=1)
+
+# How long a file may take to show up in a listing, and how far the stage's clock may lag.
+SETTLING_TIME = timedelta(seconds=50)
+
+_ANNOUNCED_SCHEMA = f"{ARRIVAL_SCHEMA}, load_at string, position string, stream_id string"
+
+
+def settled_time() -> datetime:
+    """Return the time before which all files of a live stage have shown up."""
+    return utc_now() - SETTLING_TIME
 
 
 def follow_feed(
-    warehouse: Warehouse, stage: Stage, feed: Feed, every: timedelta | None = LOAD_INTERVAL
+    warehouse: Warehouse,
+    stage: Stage,
+    feed: Feed,
+    every: timedelta | None = POLL_INTERVAL,
+    *,
+    clock: Callable[[], datetime] = settled_time,
+    loads_per_write: int = LOADS_PER_WRITE,
+    on_load: Callable[[Outcome], object] = logger.info,
 ) -> StreamingQuery:
-    """Load one readable feed's arriving files in the feed's mode, and log each load."""
+    """Load one readable feed's arriving files in the feed's mode, and log each load.
 
-    def load(batch: MicroBatch) -> None:
-        with cached(batch.rows) as records:
-            times = records.select(interval_end(F.col("modified_at"))).distinct().collect()
-            loads = [Load(feed, at, batch.position) for (at,) in times]
-            Loader(warehouse, batch.stream_id).run(loads, by_arrival(lambda _: records))
-
-    return start(stage.stream(feed), load, warehouse.checkpoint(f"feed_{feed.id}"), every)
+    The stage is looked at `every` so often, or just once. `clock` says up to when it is complete.
+    `on_load` is told each outcome once it is logged, to raise alarms or count skipped records.
+    """
+    return _Follower(warehouse, stage, feed, loads_per_write).start(every, clock, on_load)
 
 
 def follow_all_feeds(
-    warehouse: Warehouse, stage: WatchableStage, every: timedelta | None = LOAD_INTERVAL
+    warehouse: Warehouse,
+    stage: Stage,
+    every: timedelta | None = POLL_INTERVAL,
+    *,
+    clock: Callable[[], datetime] = settled_time,
+    loads_per_write: int = LOADS_PER_WRITE,
+    on_load: Callable[[Outcome], object] = logger.info,
 ) -> StreamingQuery:
-    """Route arriving files to every active feed, load them in that feed's mode, and log each load.
+    """Route arriving files to every active feed, and load them as `follow_feed` does.
 
-    The stream carries only the names of new files, and the control tables are read anew for every
-    batch. So feeds can be added, paused and remapped while it runs. The names are kept, and a feed
-    that is added or resumed catches up on the files that it has not had with the next batch.
+    The control tables are read anew for every batch, so feeds can be added, paused and remapped
+    while it runs. A feed that is added or resumed catches up on the files that it has not had.
     """
-    announced = warehouse.table(STAGING, "announced_files")
-
-    def load(batch: MicroBatch) -> None:
-        files = batch.rows.select(
-            "stage_name",
-            "file_path",
-            "uri",
-            interval_end(F.col("modified_at")).alias("load_at"),
-            F.lit(batch.stream_id).alias("stream_id"),
-            F.lit(batch.position).alias("position"),
-        )
-        batch.append_once(announced, announced.draft(files.distinct()))
+    return _Follower(warehouse, stage, None, loads_per_write).start(every, clock, on_load)
+
+
+def retry_damaged(
+    warehouse: Warehouse, stage: Stage, feed: Feed | None = None, *, loads_per_write: int = LOADS_PER_WRITE
+) -> list[Outcome]:
+    """Run again, oldest first and under their old dates, the loads that failed on a damaged or missing file.
+
+    These are the loads of `follow_feed` for `feed`, or else of `follow_all_feeds`, which must not be
+    running meanwhile. A load whose file is still damaged fails again and stays on the list.
+    """
+    return _Follower(warehouse, stage, feed, loads_per_write).retry()
 
-        loader = Loader(warehouse, batch.stream_id)
-        feeds = {feed.id: feed for feed in FeedRegistry(warehouse).scheduled_feeds()}
-        own_files = announced.read().where(F.col("stream_id") == batch.stream_id)
-        positions, uris = defaultdict(str), defaultdict(set)
-        for due in _due_files(own_files, feeds, loader.logged_positions()):
-            positions[due.feed, due.load_at] = max(positions[due.feed, due.load_at], due.position)
-            uris[due.feed].add(due.uri)
 
-        loads = [Load(feeds[feed], at, position) for (feed, at), position in positions.items()]
-        loader.run(loads, by_arrival(lambda feed: stage.records(feed, sorted(uris[feed.id]))))
+class _Follower:
+    """The files that one stream has announced, and the loads that they call for.
 
-    return start(stage.arrivals(), load, warehouse.checkpoint("all_feeds"), every)
+    A load's position is its time. That of a late file's load has the time closed so far and the batch
+    before it, which sorts it after all finished loads. That of a retry has `<attempt>>` before it.
+    """
 
+    def __init__(self, warehouse: Warehouse, stage: Stage, feed: Feed | None, loads_per_write: int):
+        self._warehouse, self._stage, self._feed = warehouse, stage, feed
+        self._loads_per_write = loads_per_write
+        self._name = f"feed_{feed.id}" if feed else "all_feeds"
+        self._announced = warehouse.table(STAGING, f"announced_{self._name}")
+        self._log = LoadLog(warehouse)
+
+    def start(
+        self, every: timedelta | None, clock: Callable[[], datetime], on_load: Callable[[Outcome], object]
+    ) -> StreamingQuery:
+        def load(batch: MicroBatch) -> None:
+            if not batch.applied_to(self._announced):
+                self._announce(batch, clock())
+            feeds = self._feeds()
+            files = self._files_of(feeds, self._log.positions(batch.stream_id))
+            closed = F.col("load_at") <= self._announced.marks["closed"]
+            for run in _runs(files.where(closed).where("position > noted")):
+                for outcome in self._load(batch.stream_id, feeds, run):
+                    on_load(outcome)
+
+        self._announced.create(StructType.fromDDL(_ANNOUNCED_SCHEMA))
+        arrivals = with_ticks(self._stage.arrivals(self._feed).select(*Arrival._fields))
+        return start(arrivals, load, self._warehouse.checkpoint(self._name), every)
+
+    def retry(self) -> list[Outcome]:
+        if not (damaged := self._damaged()):
+            return []
+        writer, feeds = f"{self._stream_id}/retries", self._feeds()
+        logged = self._log.positions(writer)
+        attempts = {feed: f"{int(logged.get(feed, '1').partition('>')[0]) + 1:06}>" for feed in feeds}
+        wanted = local_frame(self._warehouse.spark, damaged, "feed bigint, position string")
+        files = self._files_of(feeds, attempts).join(wanted, ["feed", "position"], "left_semi")
+        runs = _runs(files.withColumn("position", F.concat("noted", "position")))
+        return [outcome for run in runs for outcome in self._load(writer, feeds, run)]
+
+    @property
+    def _stream_id(self) -> str | None:
+        return self._announced.marks.get("stream_id")
+
+    def _announce(self, batch: MicroBatch, now: datetime) -> None:
+        """Store the batch's files, and in the same step the end of the last interval that has closed."""
+        before = self._announced.marks["closed"] if self._stream_id == batch.stream_id else ""
+        closed = max(before, str(now - (now - datetime.min) % LOAD_INTERVAL))
+
+        files = batch.rows.where("uri IS NOT NULL")
+        if unannounced := self._stage.unannounced(self._feed):
+            known = self._announced.read().where(F.col("stream_id") == batch.stream_id)
+            listed = local_frame(files.sparkSession, unannounced, ARRIVAL_SCHEMA)
+            files = files.union(listed).join(known, ["stage_name", "file_path"], "left_anti")
+        load_at, late = F.col("load_at"), F.lit(f"{before}/{batch.position}/")
+        entries = (
+            files.withColumn("load_at", interval_end(F.col("modified_at")).cast("string"))
+            .groupBy("stage_name", "file_path", "uri", "load_at")
+            .agg(F.max("modified_at").alias("modified_at"))
+            .withColumn("position", F.when(load_at > before, load_at).otherwise(F.concat(late, load_at)))
+            .withColumn("stream_id", F.lit(batch.stream_id))
+        )
 
-def _due_files(files: DataFrame, feeds: dict[int, Feed], logged: dict[int, str]) -> list[Row]:
-    """List the files that each feed has yet to load, as a file scan needs them listed."""
-    rows = [(f.id, f.stage_name, f.source_path, logged.get(f.id, "")) for f in feeds.values()]
-    schema = "feed bigint, stage_name string, source_path string, logged string"
-    due = with_feeds(files, local_frame(files.sparkSession, rows, schema)).where("position > logged")
-    return due.select("feed", "load_at", "position", "uri").distinct().collect()
+        new = write_beside(self._announced, entries)
+        if new.size or closed > before:
+            marks = {**batch.marks, "stream_id": batch.stream_id, "closed": closed}
+            self._announced.publish(new.draft if new.size else Draft(new.draft.schema), append=True, marks=marks)
+        else:
+            self._announced.discard(new.draft)
+
+    def _feeds(self) -> dict[int, Feed]:
+        feeds = [self._feed] if self._feed else FeedRegistry(self._warehouse).scheduled_feeds()
+        return {feed.id: feed for feed in feeds}
+
+    def _files_of(self, feeds: dict[int, Feed], notes: dict[int, str]) -> DataFrame:
+        """Pair each announced file with every `feed` that reads it, and with what is `noted` for that feed."""
+        rows = [(f.id, f.stage_name, f.source_path, notes.get(f.id, "")) for f in feeds.values()]
+        schema = "feed bigint, stage_name string, source_path string, noted string"
+        own = self._announced.read().where(F.col("stream_id") == self._stream_id)
+        return with_feeds(own, F.broadcast(local_frame(own.sparkSession, rows, schema)))
+
+    def _damaged(self) -> set[tuple[int, str]]:
+        return set(map(tuple, self._log.marks.get(f"{self._stream_id}/damaged", [])))
+
+    def _load(self, writer: str, feeds: dict[int, Feed], run: Sequence[Row]) -> list[Outcome]:
+        files: dict[Load, list[Arrival]] = defaultdict(list)
+        for row in run:
+            load = Load(feeds[row.feed], datetime.fromisoformat(row.load_at), row.position)
+            files[load].append(Arrival(*(row[name] for name in Arrival._fields)))
+
+        def deliveries(feed: Feed, times: Sequence[datetime]) -> DataFrame:
+            wanted = [file for load in files if load.feed == feed and load.at in times for file in files[load]]
+            return by_arrival(lambda _: self._stage.records(feed, wanted))(feed, times)
+
+        outcomes = Loader(self._warehouse, writer, loads_per_write=self._loads_per_write).apply(files, deliveries)
+        damaged = self._damaged()
+        for outcome in outcomes:
+            note = damaged.add if outcome.damaged_file else damaged.discard
+            note((outcome.load.feed.id, outcome.load.position.rpartition(">")[2]))
+        self._log.append(writer, outcomes, {f"{self._stream_id}/damaged": sorted(damaged)})
+        return outcomes
+
+
+def _runs(due: DataFrame) -> Iterator[list[Row]]:
+    """Fetch the files of a day's worth of whole loads at a time, in order, until none is left.
+
+    Late loads come in runs of their own, so that no run has two loads of a feed with the same time.
+    """
+    while positions := due.select("position").distinct().orderBy("position").take(LOADS_PER_WRITE):
+        is_next = F.col("position") <= positions[-1].position
+        files = sorted(due.where(is_next).collect(), key=lambda file: file.position)
+        for _, run in groupby(files, lambda file: file.position.removesuffix(file.load_at)):
+            yield list(run)
+        if len(positions) < LOADS_PER_WRITE:
+            return
+        due = due.where(~is_next)

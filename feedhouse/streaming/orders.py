@@ -21,7 +21,7 @@ from feedhouse.operators.dedup import (
 )
 from feedhouse.operators.joins import BatchKeys, balanced_join
 from feedhouse.storage.table import Marks
-from feedhouse.storage.updates import Written, rewrite_keys, write_beside
+from feedhouse.storage.updates import Written, accumulate, rewrite_keys, stored_rows_of, write_beside
 from feedhouse.storage.warehouse import BASE, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -78,7 +78,7 @@ def keep_customer_totals(
     totals = warehouse.table(BASE, CUSTOMER_TOTALS).create(StructType.fromDDL(_TOTALS_SCHEMA))
 
     def add_to_totals(arrived: Written, marks: Marks) -> None:
-        before = arrived.batch_keys(ORDERS.keys).concerned(seen.read())
+        before = stored_rows_of(seen, arrived.batch_keys(ORDERS.keys))
         shares = _shares(before.unionByName(arrived.rows), days, 1).unionByName(_shares(before, days, -1))
         moves = write_beside(totals, _summed(shares))
 
@@ -88,11 +88,13 @@ def keep_customer_totals(
         rewrite_keys(totals, moves.batch_keys(CUSTOMER.keys), moved, marks)
 
     def update(batch: MicroBatch) -> None:
-        arrived = write_beside(seen, greatest_per_key(batch.rows, ORDERS.keys, ["start_date"]))
+        if batch.applied_to(seen):
+            return
+        arrived = write_beside(seen, _newest(batch.rows))
         # The totals go first: they need the seen orders as they were before this batch.
         if not batch.applied_to(totals):
             add_to_totals(arrived, batch.marks)
-        batch.append_once(seen, arrived.draft)
+        accumulate(seen, arrived, "o_orderkey", _newest, batch.marks)
 
     return start(arriving, update, warehouse.checkpoint(CUSTOMER_TOTALS), every)
 
@@ -107,6 +109,10 @@ def customer_totals(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _newest(order_rows: DataFrame) -> DataFrame:
+    return greatest_per_key(order_rows, ORDERS.keys, ["start_date"])
+
+
 def _shares(order_rows: DataFrame, days: DateRange, sign: int) -> DataFrame:
     counted = latest_rows(order_rows, ORDERS.keys).where(days.holds("o_orderdate"))
     return counted.where("o_custkey IS NOT NULL").selectExpr(

@@ -11,7 +11,7 @@ from feedhouse.functions.amounts import exact_sum
 from feedhouse.functions.clock import LOAD_INTERVAL
 from feedhouse.models.region import LINE_TOTALS, PLACE, located_customers, orders_with_lines
 from feedhouse.operators.joins import balanced_join
-from feedhouse.storage.updates import Written, write_beside
+from feedhouse.storage.updates import Written, accumulate, stored_rows_of, write_beside
 from feedhouse.storage.warehouse import REPORTING, STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start
 
@@ -42,8 +42,8 @@ def keep_region_report(
 ) -> StreamingQuery:
     """Keep the reporting table `LIVE_REPORT` equal to the regional report over all that has arrived.
 
-    A line may come any time before or after its order, so both are kept in a table that is only
-    appended to, rather than in join state. Each batch works out the orders it mentions as they were
+    A line may come any time before or after its order, so both are kept in a table by ranges of
+    orders, rather than in join state. Each batch works out the orders it mentions as they were
     and as they are, and adds the difference to the report. Distinct orders add up that way too;
     distinct customer names do not, so the names already counted are kept as well.
     """
@@ -66,19 +66,21 @@ class _LiveReport:
         self._region, self._nation, self._customer = map(warehouse.raw, ["region", "nation", "customer"])
 
     def update(self, batch: MicroBatch) -> None:
+        if batch.applied_to(self._seen):
+            return
         arrived = write_beside(self._seen, _with_lines_summed(batch.rows))
         # Each table is changed only after those that need it as it was before this batch.
         if not batch.applied_to(self._names):
             changes = self._changed_orders(arrived)
             buyers = changes.batch_keys(["c_custkey"]).concerned(self._customer)
             customers = located_customers(buyers, self._nation, self._region)
-            new_names = write_beside(self._names, _new_names(changes.rows, customers, self._names.read()))
+            new_names = self._new_names(changes.rows, customers)
             if not batch.applied_to(self._report):
                 moves = _moves(changes.rows, customers, new_names.rows)
                 self._report.replace(_summed(self._report.read().unionByName(moves)), batch.marks)
-            batch.append_once(self._names, new_names.draft)
+            accumulate(self._names, new_names, "customer_name", marks=batch.marks)
             self._changes.discard(changes.draft)
-        batch.append_once(self._seen, arrived.draft)
+        accumulate(self._seen, arrived, "o_orderkey", _with_lines_summed, batch.marks)
 
     def _changed_orders(self, arrived: Written) -> Written:
         """Work out the batch's orders that have lines: with `sign` -1 as they were, and 1 as they are."""
@@ -87,10 +89,19 @@ class _LiveReport:
             lines = seen.where("is_line").withColumnRenamed("o_orderkey", "l_orderkey")
             return orders_with_lines(seen.where("NOT is_line"), lines).withColumn("sign", F.lit(sign))
 
-        before = arrived.batch_keys(["o_orderkey"]).concerned(self._seen.read())
+        before = stored_rows_of(self._seen, arrived.batch_keys(["o_orderkey"]))
         after = before.unionByName(arrived.rows)
         return write_beside(self._changes, signed(before, -1).unionByName(signed(after, 1)))
 
+    def _new_names(self, changes: DataFrame, customers: DataFrame) -> Written:
+        """Write the names, with their place, that the changed orders bring into the report."""
+        buying = balanced_join(customers, changes.select("c_custkey").distinct(), ["c_custkey"], "left_semi")
+        names = write_beside(self._names, buying.where("customer_name IS NOT NULL").select(*_NAME).distinct())
+        if not self._names.has_files():
+            return names
+        known = stored_rows_of(self._names, names.batch_keys(["customer_name"]))
+        return write_beside(self._names, balanced_join(names.rows, known, _NAME, "left_anti", nulls_match=True))
+
 
 def _with_lines_summed(rows: DataFrame) -> DataFrame:
     sums = [exact_sum(name).alias(name) for name in _AMOUNTS]
@@ -98,13 +109,6 @@ def _with_lines_summed(rows: DataFrame) -> DataFrame:
     return rows.where("NOT is_line").unionByName(lines, allowMissingColumns=True)
 
 
-def _new_names(changes: DataFrame, customers: DataFrame, known: DataFrame) -> DataFrame:
-    """Return the names, with their place, that the changed orders bring into the report."""
-    buying = balanced_join(customers, changes.select("c_custkey").distinct(), ["c_custkey"], "left_semi")
-    names = buying.where("customer_name IS NOT NULL").select(*_NAME).distinct()
-    return balanced_join(names, known, _NAME, "left_anti", nulls_match=True)
-
-
 def _moves(changes: DataFrame, customers: DataFrame, new_names: DataFrame) -> DataFrame:
     """Return report rows that, added to the report, take in the changed orders and the new names.
 

@@ -1,13 +1,14 @@
 """Replaying stored rows through a streaming query, as if they were arriving now."""
 
 from collections.abc import Callable, Iterable
-from typing import TypeVar
+from datetime import datetime
+from typing import NamedTuple, TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedhouse.functions.clock import interval_start, moment
+from feedhouse.functions.clock import moment
 from feedhouse.operators.conform import cast_to
 from feedhouse.scratch import scratch_folder
 from feedhouse.storage.filesystem import escape_glob
@@ -42,11 +43,27 @@ def replay(
         start().awaitTermination()
 
 
-def arrival_halves(archive: DataFrame) -> list[DataFrame]:
-    """Split archived records into an earlier and a later half of time, between two load intervals."""
+class Arrivals(NamedTuple):
+    """Archived records, and the time before which all have arrived once these have."""
+
+    rows: DataFrame
+    until: datetime
+
+
+def arrival_halves(archive: DataFrame) -> list[Arrivals]:
+    """Split archived records at their median arrival, which may lie in the middle of a load interval."""
     arrival = F.col("modified_at")
-    first, last = F.min(arrival), F.max(arrival)
-    middle = archive.agg(interval_start(first + (last - first) / 2)).first()[0]
+    middle = archive.agg(F.percentile_approx(arrival, 0.5)).first()[0]
     if middle is None:
-        return [archive]
-    return [archive.where(arrival < moment(middle)), archive.where(arrival >= moment(middle))]
+        return [Arrivals(archive, datetime.max)]
+    is_early = arrival < moment(middle)
+    return [Arrivals(archive.where(is_early), middle), Arrivals(archive.where(~is_early), datetime.max)]
+
+
+def replay_arrivals(
+    archive: DataFrame, deliver: Callable[[DataFrame], object], follow: Callable[..., StreamingQuery]
+) -> None:
+    """Deliver each half of an archive, and run a loader's query with its `clock` set to the end of that half."""
+    for half in arrival_halves(archive):
+        deliver(half.rows)
+        follow(every=None, clock=lambda until=half.until: until).awaitTermination()

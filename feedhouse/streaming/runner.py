@@ -40,6 +40,23 @@ class MicroBatch:
             table.publish(draft, append=True, marks=self.marks)
 
 
+def with_ticks(stream: DataFrame) -> DataFrame:
+    """Add a row of nulls at every trigger, so that a batch also runs when nothing has arrived."""
+    ticks = stream.sparkSession.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(ticks.select(), allowMissingColumns=True)
+
+
+def await_fresh_batch(query: StreamingQuery) -> None:
+    """Wait until a query with ticks has finished a batch that began after this call."""
+
+    def finished() -> int:
+        return query.lastProgress["batchId"] if query.lastProgress else -1
+
+    under_way = finished() + 1
+    while finished() <= under_way and not query.awaitTermination(0.1):
+        pass
+
+
 def start(
     stream: DataFrame,
     on_batch: Callable[[MicroBatch], None],

@@ -13,13 +13,15 @@ from feedhouse.models import raw_tables
 from feedhouse.operators.tracking import Mode
 from feedhouse.sources.archive import ARCHIVE_SCHEMA
 from feedhouse.sources.records import good_rows
+from feedhouse.storage import updates
 from feedhouse.storage.table import Table
-from feedhouse.storage.warehouse import BASE, RAW, REPORTING
-from feedhouse.streaming import deliveries, orders, region
-from feedhouse.streaming.loading import follow_all_feeds, follow_feed
+from feedhouse.storage.warehouse import BASE, RAW, REPORTING, STAGING
+from feedhouse.streaming import deliveries, loading, orders, region
+from feedhouse.streaming.loading import follow_all_feeds, follow_feed, retry_damaged
 from feedhouse.streaming.replay import Inbox
-from tests.feeds import COLUMNS, QUOTED, T0, T1, T2, deliver, make_feed
-from tests.support import bag, raw_rows
+from feedhouse.streaming.runner import await_fresh_batch
+from tests.feeds import COLUMNS, GZIPPED, QUOTED, T0, T1, T2, T3, deliver, make_feed
+from tests.support import bag, raw_rows, unreadable
 
 IN_1992 = date(1992, 5, 5)
 
@@ -79,6 +81,53 @@ def test_a_replayed_load_is_neither_applied_nor_logged_twice(warehouse, stage, l
     assert bag(LoadLog(warehouse).rows().select("destination_count")) == bag([(1,), (2,)])
 
 
+@pytest.mark.parametrize("mode", [Mode.INCREMENTAL, Mode.BULK, Mode.APPEND])
+def test_a_restart_inside_an_interval_still_makes_one_load(warehouse, stage, landing, mode):
+    def look_at(minute: int) -> None:
+        now = T0 + timedelta(minutes=minute)
+        follow_feed(warehouse.reopened(), stage, make_feed(1, mode), None, clock=lambda: now).awaitTermination()
+
+    deliver(landing, "feed1/a.csv", "1,a\n", T0 + timedelta(minutes=1))
+    look_at(3)
+    deliver(landing, "feed1/_hidden.csv", "1,b\n", T0 + timedelta(minutes=5))
+    look_at(10)
+    values = "ab" if mode is Mode.APPEND else "b"
+    assert bag(warehouse.raw("t1")) == bag((1, value, True, T0 + timedelta(minutes=10), None) for value in values)
+    assert bag(LoadLog(warehouse).rows().select("source_count")) == bag([(2,)])
+
+
+@pytest.mark.parametrize(("loads_per_write", "follows_all"), [(1, True), (2, False), (144, True)])
+def test_damaged_and_vanished_files_fail_only_their_loads_until_retried(
+    warehouse, stage, landing, monkeypatch, loads_per_write, follows_all
+):
+    monkeypatch.setattr(loading, "LOADS_PER_WRITE", 3)
+    registry, place = FeedRegistry(warehouse), {"stage_name": "IN", "source_path": "", "destination": "RAW.T"}
+    registry.add("f", file_format=GZIPPED, columns=COLUMNS, load_type="APPEND", **place)
+    chosen = [] if follows_all else registry.feeds()
+
+    def look_at(now) -> None:
+        follow = follow_all_feeds if follows_all else follow_feed
+        options = {"clock": lambda: now, "loads_per_write": loads_per_write}
+        follow(warehouse.reopened(), stage, *chosen, None, **options).awaitTermination()
+
+    def retried() -> list[str]:
+        return [outcome.status for outcome in retry_damaged(warehouse.reopened(), stage, *chosen)]
+
+    for at in (T0, T1, T2, T3):
+        deliver(landing, f"{at.day}.gz", f"{at.day},a\n", at, cut=at == T1)
+    look_at(T0)
+    (landing / "3.gz").unlink()
+    look_at(T3 + timedelta(hours=1))
+    errors = [row.error_message for row in sorted(LoadLog(warehouse).rows().collect())]
+    assert errors == [None, "The file 2.gz is damaged or gone.", "The file 3.gz is damaged or gone.", None]
+
+    deliver(landing, "2.gz", "2,a\n", T3)
+    assert retried() == ["SUCCESS", "FAILED"]
+    deliver(landing, "3.gz", "3,a\n", T3)
+    assert (retried(), retried()) == (["SUCCESS"], [])
+    assert bag(warehouse.raw("t").selectExpr("k", "day(start_date)")) == bag((day, day) for day in (1, 2, 3, 4))
+
+
 def test_feeds_can_be_added_paused_and_remapped_while_the_loader_runs(warehouse, stage, landing):
     registry = FeedRegistry(warehouse.reopened())
     settings = {"stage_name": "IN", "source_path": "in/", "file_format": QUOTED, "load_type": "APPEND"}
@@ -88,9 +137,7 @@ def test_feeds_can_be_added_paused_and_remapped_while_the_loader_runs(warehouse,
 
     def arrive(text: str, at) -> None:
         deliver(landing, f"in/{at.day}.csv", text, at)
-        # The first wait can be ended by a poll that began before the delivery.
-        query.processAllAvailable()
-        query.processAllAvailable()
+        await_fresh_batch(query)
 
     paused, remapped = add("paused"), add("remapped")
     query = follow_all_feeds(warehouse, stage, every=timedelta(seconds=0.2))
@@ -166,6 +213,23 @@ def test_a_correction_takes_back_the_share_of_the_row_before(spark, shop, crash_
     assert bag(orders.customer_totals(shop)) == bag([(1, 1, None), (2, 1, 7)])
 
 
+def test_a_one_key_batch_opens_little_of_the_state_after_many_batches(spark, shop, small_ranges, monkeypatch):
+    monkeypatch.setattr(updates, "_FOLDERS_BEFORE_FOLDING", 2)
+    inbox, seen = Inbox(raw_rows(spark, raw_tables.ORDERS, [])), shop.table(STAGING, "counted_orders")
+
+    def arrive(keys: range, price: int) -> None:
+        rows = [order(key, 1, price, T0 + timedelta(days=price)) for key in keys]
+        inbox.deliver(raw_rows(spark, raw_tables.ORDERS, rows))
+        orders.keep_customer_totals(shop, inbox.stream(), every=None).awaitTermination()
+
+    for price in range(1, 6):
+        arrive(range(2000), price)
+    assert seen.read().count() <= 2 * 2000
+    with unreadable(seen.read().where("o_orderkey > 400")):
+        arrive(range(1), 105)
+    assert bag(orders.customer_totals(shop)) == bag([(1, 2000, 5 * 2000 + 100)])
+
+
 def test_orders_and_lines_meet_in_any_order_and_count_once(spark, shop, crash_after):
     def lines(*keys: int):
         rows = [{"l_orderkey": key, "l_quantity": Decimal(1)} for key in keys]
