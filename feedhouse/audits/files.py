@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedhouse.frames import local_frame
 from feedhouse.operators.joins import balanced_join
 from feedhouse.scratch import materialize
-from feedhouse.sources.feeds import Feed
+from feedhouse.sources.feeds import MAX_CONTROL_ROWS, Feed
 from feedhouse.sources.routing import with_feeds
 
 # A SHA-256 digest has room for four numbers of 15 hex digits, which fit a signed long.
@@ -23,6 +23,8 @@ def list_files(archive: DataFrame, header: DataFrame) -> DataFrame:
     """
     files = _files(archive, F.sum(F.octet_length("record_text") + 1).alias("text_bytes"))
     feeds = header.select("data_ingestion_id", "stage_name", "source_path")
+    if feeds.count() <= MAX_CONTROL_ROWS:
+        feeds = F.broadcast(feeds)
     return with_feeds(files, feeds, "left").select(
         "stage_name", "file_path", "data_ingestion_id", "modified_at", "records", "text_bytes"
     )
@@ -34,7 +36,7 @@ def config_problems(archive: DataFrame, feeds: Iterable[Feed]) -> DataFrame:
     schema = "data_ingestion_id bigint, stage_name string, source_path string, problem string"
     checked = local_frame(archive.sparkSession, rows, schema)
     waiting = (
-        with_feeds(_files(archive), checked)
+        with_feeds(_files(archive), F.broadcast(checked))
         .groupBy("data_ingestion_id")
         .agg(F.count("*").alias("waiting_files"), F.sum("records").alias("waiting_records"))
     )

@@ -9,22 +9,22 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from feedhouse.functions.clock import LOAD_INTERVAL, utc_now
+from feedhouse.functions.clock import utc_now
 from feedhouse.ingest.backfill import backfill
 from feedhouse.ingest.export import export_snapshot
 from feedhouse.ingest.loader import run_feeds
 from feedhouse.ingest.loads import Outcome
 from feedhouse.ingest.preview import preview_feeds
 from feedhouse.ingest.registry import FeedRegistry, InvalidFeed
-from feedhouse.models.refresh import model_row_counts, refresh_models
-from feedhouse.operators.tracking import LoadPeriod, Mode
+from feedhouse.models.refresh import model_row_counts, refresh_models, refresh_since
+from feedhouse.operators.tracking import Mode
 from feedhouse.plans.index import all_jobs
 from feedhouse.session import session_builder
 from feedhouse.sources.feeds import Feed, feed_named
 from feedhouse.sources.folders import FolderStage
-from feedhouse.storage.updates import compact
+from feedhouse.storage.updates import RepeatedKey, compact
 from feedhouse.storage.warehouse import Warehouse
-from feedhouse.streaming.loading import follow_all_feeds
+from feedhouse.streaming.loading import POLL_INTERVAL, follow_all_feeds, retry_damaged
 
 _SHOWN_ROWS = 100
 
@@ -36,11 +36,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("feedhouse").setLevel(logging.INFO)
     try:
         outcomes = args.command(args) or []
-    except (FileNotFoundError, InvalidFeed) as error:
+    except (FileNotFoundError, InvalidFeed, RepeatedKey) as error:
         raise SystemExit(str(error)) from error
     for outcome in outcomes:
-        load, counts = outcome.load, f"{outcome.source_count} read, {outcome.destination_count} stored"
-        print(f"{load.at} {load.feed.name} {outcome.status}: {outcome.error or counts}")
+        print(outcome)
     return int(any(outcome.error for outcome in outcomes))
 
 
@@ -86,10 +85,15 @@ def _ingest(args: argparse.Namespace) -> list[Outcome]:
 
 def _follow(args: argparse.Namespace) -> None:
     """Load each file once, as it arrives, until stopped."""
-    every = None if args.once else LOAD_INTERVAL
+    every = None if args.once else POLL_INTERVAL
     follow_all_feeds(_warehouse(args), _stage(args), every).awaitTermination()
 
 
+def _retry(args: argparse.Namespace) -> list[Outcome]:
+    """Run again the loads of `follow` that failed on a damaged or missing file."""
+    return retry_damaged(_warehouse(args), _stage(args))
+
+
 def _backfill(args: argparse.Namespace) -> list[Outcome]:
     """Replay a feed's files with one load per day on which some arrived."""
     warehouse = _warehouse(args)
@@ -103,7 +107,10 @@ def _backfill(args: argparse.Namespace) -> list[Outcome]:
 def _models(args: argparse.Namespace) -> None:
     """Refresh the dimensions, the facts and the report view."""
     warehouse = _warehouse(args)
-    refresh_models(warehouse, [LoadPeriod(args.since)])
+    if args.since:
+        refresh_since(warehouse, args.since)
+    else:
+        refresh_models(warehouse)
     model_row_counts(warehouse).show(truncate=False)
 
 
@@ -212,7 +219,8 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--history", action="append", default=[], metavar="FEED", help="load as type 2")
 
     follow = command(_follow, warehouse, stages)
-    follow.add_argument("--once", action="store_true", help="stop when all present files are loaded")
+    follow.add_argument("--once", action="store_true", help="stop when all closed intervals are loaded")
+    command(_retry, warehouse, stages)
 
     catch_up = command(_backfill, warehouse, stages)
     catch_up.add_argument("feed")
@@ -220,7 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     catch_up.add_argument("--reread", action="store_true", help="let each load see earlier days too")
 
     models = command(_models, warehouse)
-    models.add_argument("--since", type=_utc_time, help="take only rows added from then")
+    models.add_argument("--since", type=_utc_time, help="take only what loads changed from then")
     command(_show, table, shown)
     command(_compact, table).add_argument("--order-by", nargs="+", default=[], metavar="COLUMN")
     command(_unused, table)

@@ -1,12 +1,13 @@
 """The customer, location, supplier and product dimensions, kept up to date by upserts.
 
 A refresh reads only the raw rows loaded in its `period`. Nothing is ever deleted from a dimension.
+Of several rows of a region, nation or product, the latest counts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.models.raw_tables import CUSTOMER, NATION, PART, PARTSUPP, SUPPLIER
+from feedhouse.models.raw_tables import CUSTOMER, NATION, PART, PARTSUPP, REGION, SUPPLIER
 from feedhouse.operators.dedup import merge_source
 from feedhouse.operators.joins import balanced_join
 from feedhouse.operators.tracking import ALL_TIME, LoadPeriod
@@ -17,18 +18,21 @@ from feedhouse.storage.warehouse import BASE, Warehouse
 SUPPLIER_NATION = 5
 STOCK_ABOVE = 100
 
+OFFER_KEYS = ("p_partkey", "ps_suppkey")
+
 
 def customer_dimension(customer: DataFrame, nation: DataFrame) -> DataFrame:
     """Return each customer's latest row among those with a known nation, with that nation."""
     in_nation = {"c_nationkey": "n_nationkey"}
     latest = merge_source(balanced_join(customer, nation, in_nation, "left_semi"), CUSTOMER.keys)
-    nations = nation.select(*NATION.schema.names)
+    nations = merge_source(nation, NATION.keys).select(*NATION.schema.names)
     return balanced_join(latest, nations, in_nation).drop("n_nationkey")
 
 
 def location_dimension(nation: DataFrame, region: DataFrame) -> DataFrame:
     """Return each nation that has a known region, with that region."""
-    located = nation.join(region, F.col("n_regionkey") == F.col("r_regionkey"))
+    nations, regions = merge_source(nation, NATION.keys), merge_source(region, REGION.keys)
+    located = nations.join(regions, F.col("n_regionkey") == F.col("r_regionkey"))
     return located.select(*NATION.schema.names, "r_name", "r_comment")
 
 
@@ -42,7 +46,7 @@ def part_dimension(
 ) -> DataFrame:
     """Return each product with every supplier's latest offer among those with enough stock."""
     offers = merge_source(partsupp.where(F.col("ps_availqty") > stock_above), PARTSUPP.keys)
-    products = part.select(*PART.schema.names)
+    products = merge_source(part, PART.keys).select(*PART.schema.names)
     return balanced_join(products, offers, {"p_partkey": "ps_partkey"}).drop("ps_partkey")
 
 
@@ -67,4 +71,4 @@ def refresh_dim_supplier(warehouse: Warehouse, period: LoadPeriod = ALL_TIME) ->
 def refresh_dim_part(warehouse: Warehouse, period: LoadPeriod = ALL_TIME) -> Table:
     """Upsert `dim_part` by product and supplier key."""
     rows = part_dimension(warehouse.raw("part"), period.rows_of(warehouse.raw("partsupp")))
-    return upsert(warehouse.table(BASE, "dim_part"), rows, ["p_partkey", "ps_suppkey"])
+    return upsert(warehouse.table(BASE, "dim_part"), rows, OFFER_KEYS)

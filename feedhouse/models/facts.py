@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from feedhouse.functions.clock import DateRange
-from feedhouse.functions.declared_types import declare, schema_of
-from feedhouse.models.raw_tables import CUSTOMER, LINEITEM, NATION, ORDERS
-from feedhouse.operators.conform import split_by_fit
+from feedhouse.functions.declared_types import declare
+from feedhouse.models.raw_tables import CUSTOMER, LINEITEM, NATION, ORDERS, REGION
 from feedhouse.operators.dedup import latest_keyed_rows, merge_source
 from feedhouse.operators.joins import balanced_join
 from feedhouse.operators.tracking import ALL_TIME, LoadPeriod
 from feedhouse.storage.table import Table
-from feedhouse.storage.updates import replace_groups, upsert
+from feedhouse.storage.updates import Written, replace_groups, upsert, write_fitting
 from feedhouse.storage.warehouse import BASE, STAGING, Warehouse
 
 SHIP_DAYS = DateRange.year(1995)
@@ -43,8 +42,10 @@ ENRICHED_ORDER_COLUMNS = declare(
 def with_geography(customers: DataFrame, nation: DataFrame, region: DataFrame) -> DataFrame:
     """Add nation and region to rows with `c_nationkey`, dropping those that lack either."""
     # Joined one at a time: Spark knows each list's size from its files, but not that of their join.
-    nations = nation.select(*NATION.schema.names)
-    regions = region.selectExpr("r_regionkey", "r_name AS region_name", "r_comment AS region_comment")
+    nations = merge_source(nation, NATION.keys).select(*NATION.schema.names)
+    regions = merge_source(region, REGION.keys).selectExpr(
+        "r_regionkey", "r_name AS region_name", "r_comment AS region_comment"
+    )
     in_nation = balanced_join(customers, nations, {"c_nationkey": "n_nationkey"})
     return balanced_join(in_nation, regions, {"n_regionkey": "r_regionkey"})
 
@@ -59,18 +60,17 @@ def enriched_orders(
     return with_geography(placed, nation, region).select(*columns)
 
 
-def refresh_fact_orders_enriched(warehouse: Warehouse, period: LoadPeriod = ALL_TIME) -> Table:
-    """Upsert the orders loaded in `period` into `fact_orders_enriched` by order key.
+def fitting_orders(warehouse: Warehouse, enriched: DataFrame) -> Written:
+    """Write enriched orders beside their fact. Those too long for it go to `fact_orders_set_aside` in staging."""
+    fact, set_aside = warehouse.table(BASE, "fact_orders_enriched"), warehouse.table(STAGING, "fact_orders_set_aside")
+    return write_fitting(fact, enriched, ENRICHED_ORDER_COLUMNS, set_aside)
 
-    Rows too long for the declared types are added to the staging table `fact_orders_set_aside`.
-    """
+
+def refresh_fact_orders_enriched(warehouse: Warehouse, period: LoadPeriod = ALL_TIME) -> Table:
+    """Upsert the `fitting_orders` among those loaded in `period` into `fact_orders_enriched` by order key."""
     raw = warehouse.raw
     rows = enriched_orders(period.rows_of(raw("orders")), *map(raw, ["customer", "nation", "region"]))
-    staged = warehouse.table(STAGING, "fact_orders_enriched").replace(rows).read()
-    fitting, set_aside = split_by_fit(staged, ENRICHED_ORDER_COLUMNS)
-    warehouse.table(STAGING, "fact_orders_set_aside").append(set_aside)
-    fact = warehouse.table(BASE, "fact_orders_enriched").create(schema_of(ENRICHED_ORDER_COLUMNS))
-    return upsert(fact, fitting, ORDERS.keys)
+    return upsert(warehouse.table(BASE, "fact_orders_enriched"), fitting_orders(warehouse, rows), ORDERS.keys)
 
 
 def refresh_fact_lineitem(

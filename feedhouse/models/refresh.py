@@ -1,12 +1,13 @@
 """Refreshing the whole modelling layer of one environment."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.frames import union_all
-from feedhouse.models import customer_totals, dimensions, facts, region
+from feedhouse.models import changes, customer_totals, dimensions, facts, region
 from feedhouse.operators.tracking import ALL_TIME, LoadPeriod
 from feedhouse.parallel import in_parallel
 from feedhouse.storage.warehouse import BASE, REPORTING, Warehouse
@@ -58,6 +59,13 @@ def refresh_models(
         region.publish_region_report(warehouse)
 
 
+def refresh_since(warehouse: Warehouse, since: datetime) -> None:
+    """Refresh all stored models. The merged ones take only what loads have changed from `since` on."""
+    changes.upsert_changes(warehouse, since)
+    changes.replace_changed_lines(warehouse, since)
+    refresh_models(warehouse, models=_BUILT_FROM_ALL_ROWS)
+
+
 def model_row_counts(warehouse: Warehouse) -> DataFrame:
     """Count the rows of every stored model and of the report view."""
     models = [(BASE, name, warehouse.table(BASE, name).read()) for name in BASE_MODELS]

@@ -25,7 +25,8 @@ def volume_anomalies(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Sizes vary by factors, so they are compared as logarithms. `score` is the distance from the
     feed's median in standard deviations, estimated from quartiles so that the anomalies themselves
     do not widen it. Weekends and working days each have their own baseline where there are enough
-    loads. Feeds with too few loads altogether are not judged.
+    loads. Every feed is judged: one with few loads by its own median and the deviation typical of
+    all feeds. `baseline_loads` says how many loads the median rests on.
     """
     loads = log.where(f"{SUCCEEDED} AND data_ingestion_id IS NOT NULL AND source_count >= 0")
     loads = loads.selectExpr(
@@ -34,8 +35,15 @@ def volume_anomalies(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         "weekday(CAST(load_start_time AS date)) >= 5 AS on_weekend",
     )
     by_day, by_feed = ["data_ingestion_id", "on_weekend"], ["data_ingestion_id"]
-    judged = balanced_join(loads, _baseline(loads, by_feed, "any_day"), by_feed)
-    judged = balanced_join(judged, _baseline(loads, by_day, "such_days"), by_day, "left")
+    enough = F.col("loads") >= _ENOUGH_LOADS
+    feeds = _baselines(loads, by_feed)
+    pooled = feeds.agg(F.percentile(F.round("deviation", 2), 0.5, F.col("loads") - 1)).scalar()
+    feeds = feeds.withColumn("deviation", F.coalesce(F.when(~enough, pooled), "deviation"))
+    days = _baselines(loads, by_day).where(enough)
+
+    baseline = F.struct("median", "deviation", "loads")
+    judged = balanced_join(loads, feeds.select(*by_feed, baseline.alias("any_day")), by_feed)
+    judged = balanced_join(judged, days.select(*by_day, baseline.alias("such_days")), by_day, "left")
     usual = "coalesce(such_days, any_day)"
     return judged.selectExpr(
         "data_ingestion_log_id",
@@ -45,16 +53,16 @@ def volume_anomalies(log: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         f"try_cast(round(expm1({usual}.median)) AS bigint) AS usual_count",
         f"round((size - {usual}.median) / {usual}.deviation, 2) AS score",
         f"if(size < {usual}.median, 'small', 'large') AS anomaly",
+        f"{usual}.loads AS baseline_loads",
     ).where(F.abs("score") > threshold)
 
 
-def _baseline(loads: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+def _baselines(loads: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Steps of 1% bound the distinct values, and so the memory, that exact quartiles keep.
     quartiles = F.percentile(F.round("size", 2), [0.25, 0.5, 0.75]).alias("quartiles")
     deviation = f"greatest((quartiles[2] - quartiles[0]) / {_IQR_IN_DEVIATIONS}, {_LEAST_DEVIATION})"
     return (
         loads.groupBy(*keys)
         .agg(quartiles, F.count("*").alias("loads"))
-        .where(F.col("loads") >= _ENOUGH_LOADS)
-        .selectExpr(*keys, f"struct(quartiles[1] AS median, {deviation} AS deviation) AS {name}")
+        .selectExpr(*keys, "quartiles[1] AS median", f"{deviation} AS deviation", "loads")
     )

@@ -56,3 +56,21 @@ def column_changes(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) ->
         .where("_change IS NOT NULL")
         .selectExpr(*identity, "_change.*")
     )
+
+
+def row_changes(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the `source` rows that an upsert into `stored` would insert or that differ from their stored row.
+
+    Adds `change` ("inserted" or "updated") and the names of an updated row's `changed_columns`.
+    """
+    old = stored.select(*quote_all(keys), F.struct(*quote_all(source.columns)).alias("_old"))
+    names = ", ".join(
+        f"if(_old IS NULL OR {quote(name)} <=> _old.{quote(name)}, NULL, {text_literal(name.lower())})"
+        for name in source.columns
+    )
+    compared = balanced_join(source, old, keys, "left").selectExpr(
+        *quote_all(source.columns),
+        "if(_old IS NULL, 'inserted', 'updated') AS change",
+        f"array_compact(array({names})) AS changed_columns",
+    )
+    return compared.where("change = 'inserted' OR size(changed_columns) > 0")

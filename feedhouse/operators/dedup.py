@@ -66,7 +66,12 @@ def latest_keyed_rows(
 
 
 def merge_source(tracked: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Return what a merge takes from a tracked table: each key's latest row, and all keyless rows."""
+    """Return what a merge takes from a tracked table: each key's latest row, and all keyless rows.
+
+    A table without `start_date` has no versions to choose from, and is taken as it is.
+    """
+    if "start_date" not in tracked.columns:
+        return tracked
     keyless = tracked.where(~has_key(keys)).select(*quote_all(business_columns(tracked)))
     return latest_keyed_rows(tracked, keys).unionByName(keyless)
 

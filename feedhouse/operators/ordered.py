@@ -1,21 +1,19 @@
 """Looking at a key's rows in time order, without sending a whole key to one task.
 
-A window partitioned by key would do just that. Here each key's rows are first handled in slices of
-consecutive rows. Only the first and last result of each slice then meet in a window over the key,
-so its size depends on the number of slices, however many rows the key has.
+Ordinarily that is one window per key. But if some key has very many rows, all rows are sorted and
+handled in slices of consecutive rows. Only the first and last result of each slice then meet in a
+window over the key, so its size depends on the number of slices, however many rows the key has.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedhouse.functions.clock import interval_start
 from feedhouse.functions.sqltext import quote, quote_all
 from feedhouse.scratch import materialize
 
-MAX_SLICE_ROWS = 100_000
+MAX_WINDOW_ROWS = 100_000
 
 
 def with_previous(
@@ -23,12 +21,14 @@ def with_previous(
 ) -> DataFrame:
     """Add `name`: the value of `column` in the key's row before, or null in its first row.
 
-    `order_by` starts with a time and tells all rows of a key apart.
+    `order_by` tells all rows of a key apart.
     """
     key_columns, order = quote_all(keys), quote_all(order_by)
     in_slice = Window.partitionBy(*key_columns, "_slice").orderBy(*order)
     in_key = Window.partitionBy(*key_columns).orderBy(*order)
-    marked = _sliced(rows, keys, order_by).withColumns(
+    if not _has_hot_key(rows, keys):
+        return rows.withColumn(name, F.lag(quote(column)).over(in_key))
+    marked = _sliced(rows, [*key_columns, *order]).withColumns(
         {
             name: F.lag(quote(column)).over(in_slice),
             "_opens": F.lag(F.lit(False), default=True).over(in_slice),
@@ -45,15 +45,14 @@ def collapse_runs(
 ) -> DataFrame:
     """Reduce each run of a key's consecutive rows with equal `values` to one row.
 
-    `order_by` starts with a time and tells all rows of a key apart. The result has `keys`, `values`
+    `order_by` tells all rows of a key apart. The result has `keys`, `values`
     and a struct `_run` with the run's `length` and the `order_by` columns of its `first` row, its
     `last` row and the `next` row after it, which is null for a key's last run.
     """
     key_columns = quote_all(keys)
     position = F.struct(*quote_all(order_by))
-    singles = _sliced(rows.select(*quote_all([*keys, *order_by, *values])), keys, order_by).select(
+    singles = rows.select(
         *key_columns,
-        "_slice",
         F.struct(*quote_all(values)).alias("_values"),
         position.alias("_first"),
         position.alias("_last"),
@@ -61,11 +60,12 @@ def collapse_runs(
         F.lit(1).cast("long").alias("_length"),
         F.lit(True).alias("_opens"),
     )
-    in_slices = _join_neighbours(singles, [*key_columns, "_slice"])
-    at_edge = F.col("_opens") | F.isnull("_next")
-    runs = in_slices.where(~at_edge).unionByName(
-        _join_neighbours(in_slices.where(at_edge), key_columns)
-    )
+    if _has_hot_key(rows, keys):
+        in_slices = _join_neighbours(_sliced(singles, [*key_columns, "_first"]), [*key_columns, "_slice"])
+        at_edge = F.col("_opens") | F.isnull("_next")
+        runs = in_slices.where(~at_edge).unionByName(_join_neighbours(in_slices.where(at_edge), key_columns))
+    else:
+        runs = _join_neighbours(singles, key_columns)
     run = "struct(_length AS length, _first AS first, _last AS last, _next AS next) AS _run"
     return runs.selectExpr(*key_columns, "_values.*", run)
 
@@ -103,15 +103,11 @@ def _join_neighbours(runs: DataFrame, partition: Sequence[str]) -> DataFrame:
     return joined.select(*quote_all(runs.columns))
 
 
-def _sliced(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Add `_slice`: the row's hour, unless some key has too many rows in one hour.
+def _has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    sizes = rows.groupBy(*quote_all(keys)).agg(F.count("*").alias("_size"))
+    return not sizes.where(F.col("_size") > MAX_WINDOW_ROWS).isEmpty()
 
-    Then the slices are the partitions of a sort, which are written out so that they stay the same.
-    """
-    key_columns, order = quote_all(keys), quote_all(order_by)
-    hourly = rows.withColumn("_slice", interval_start(F.col(order[0]), timedelta(hours=1)))
-    sizes = hourly.groupBy(*key_columns, "_slice").agg(F.count("*").alias("_size"))
-    if sizes.where(F.col("_size") > MAX_SLICE_ROWS).isEmpty():
-        return hourly
-    ranges = rows.repartitionByRange(*key_columns, *order)
-    return materialize(ranges.withColumn("_slice", F.spark_partition_id()), "slices")
+
+def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `_slice`: the row's partition in a sort, which is written out so that it stays the same."""
+    return materialize(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()), "slices")

@@ -37,8 +37,8 @@ class Mode(Enum):
 class LoadPeriod(NamedTuple):
     """The rows loaded from `since` up to, but not at, `until`. A null `start_date` is oldest.
 
-    FULL and INCREMENTAL loads overwrite rows and keep their `start_date`, so a period finds all of
-    a table's changes only if the table is loaded by APPEND, BULK or with history.
+    FULL and INCREMENTAL loads overwrite rows and keep their `start_date`, so a period does not
+    find those changes. `feedhouse.models.changes` does.
     """
 
     since: datetime | None = None

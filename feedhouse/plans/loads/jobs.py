@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ from feedhouse.ingest.loads import Load, every_record
 from feedhouse.ingest.preview import preview_feeds
 from feedhouse.ingest.registry import FeedRegistry
 from feedhouse.models import raw_tables, region
+from feedhouse.models.changes import UPSERT_KEYS, upsert_changes
 from feedhouse.models.raw_tables import RawTable
+from feedhouse.models.refresh import refresh_models
 from feedhouse.operators.conform import cast_to
 from feedhouse.operators.tracking import TRACKING_COLUMNS, Mode, with_tracking
 from feedhouse.plans import common
@@ -91,10 +94,10 @@ def empty_batch_guard(spark: SparkSession, snapshot: str) -> DataFrame:
 
 
 def load_audit_log(spark: SparkSession, snapshot: str) -> DataFrame:
-    """Load the feeds of the three buying tables, and return the whole load log afterwards."""
+    """Load every active feed, and return the whole load log afterwards."""
     warehouse = Warehouse.sandbox(spark, snapshot)
-    _run(warehouse, snapshot, _feeds_into(warehouse, ["supplier", "part", "partsupp"]))
-    return LoadLog(warehouse).rows().drop("load_end_time")
+    _run(warehouse, snapshot, FeedRegistry(warehouse).scheduled_feeds())
+    return LoadLog(warehouse).rows()
 
 
 def files_to_region_report(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -105,6 +108,25 @@ def files_to_region_report(spark: SparkSession, snapshot: str) -> DataFrame:
     return spark.table(region.publish_region_report(warehouse))
 
 
+def refresh_models_after_load(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Store the upserted models, run the loader, and list the model rows that its changes insert or update.
+
+    Regions, nations and products are loaded with history.
+    """
+    warehouse = Warehouse.sandbox(spark, snapshot)
+    refresh_models(warehouse, [common.EARLIER, common.LATER], UPSERT_KEYS)
+    lists = [feed for feed in _feeds_into(warehouse, ["region", "nation", "part"]) if feed.mode is not Mode.APPEND]
+    feeds = FeedRegistry(warehouse).scheduled_feeds()
+    _load_tables(warehouse, snapshot, [feed.loaded_as(Mode.HISTORY) if feed in lists else feed for feed in feeds])
+
+    def listed(model: str, changes: DataFrame) -> DataFrame:
+        first, second, *_ = *UPSERT_KEYS[model], "NULL"
+        keys = f"bigint({first}) AS key_value", f"bigint({second}) AS second_key"
+        return changes.selectExpr(f"'{model}' AS model", *keys, "change", "changed_columns")
+
+    return union_all(starmap(listed, upsert_changes(warehouse, RUN_AT, keyless=False).items()))
+
+
 def ingest_scheduled_reruns(spark: SparkSession, snapshot: str) -> DataFrame:
     """Run the loader twice, ten minutes apart, to show what rereading every file does to tables."""
     warehouse = Warehouse.sandbox(spark, snapshot)

@@ -1,14 +1,19 @@
 """The steps of a merge, one at a time: deduplicating, matching, comparing and upserting."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.models.raw_tables import ORDERS, PART, PARTSUPP
 from feedhouse.operators.compare import column_changes, match_keys
-from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT, newest_delivery
-from feedhouse.plans.common import delivered_rows, raw
-from feedhouse.storage.updates import upsert
-from feedhouse.storage.warehouse import RAW, STAGING, Warehouse
+from feedhouse.operators.dedup import FILE_PATH, MODIFIED_AT, latest_keyed_rows, newest_delivery
+from feedhouse.operators.joins import balanced_join
+from feedhouse.plans.common import EARLIER, LATER, delivered_rows, raw
+from feedhouse.storage.updates import RepeatedKey, upsert
+from feedhouse.storage.warehouse import BASE, RAW, STAGING, Warehouse
+
+logger = logging.getLogger(__name__)
 
 
 def dedup_by_key(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -35,3 +40,22 @@ def merge_upsert(spark: SparkSession, snapshot: str) -> DataFrame:
     """Merge the delivered products into the product table as type 1, without tracking."""
     batch = newest_delivery(delivered_rows(spark, snapshot, PART), PART.keys)
     return upsert(Warehouse.sandbox(spark, snapshot).table(RAW, "part"), batch, PART.keys).read()
+
+
+def merge_refuse_duplicates(spark: SparkSession, snapshot: str) -> DataFrame:
+    """Upsert the earlier orders, all later rows, and those later rows whose key is not repeated.
+
+    A merge whose source repeats a key is refused. `merge_no` tells which merge stored a row last.
+    """
+    orders = raw(spark, snapshot, "orders")
+    later = LATER.rows_of(orders).select(*ORDERS.schema.names)
+    repeated = later.groupBy(*ORDERS.keys).count().where("count > 1")
+    unambiguous = balanced_join(later, repeated, ORDERS.keys, "left_anti")
+
+    table = Warehouse.sandbox(spark, snapshot).table(BASE, "merged_orders")
+    for number, source in enumerate([latest_keyed_rows(EARLIER.rows_of(orders), ORDERS.keys), later, unambiguous], 1):
+        try:
+            upsert(table, source.withColumn("merge_no", F.lit(number)), ORDERS.keys)
+        except RepeatedKey as refusal:
+            logger.warning("Merge %d: %s", number, refusal)
+    return table.read()

@@ -20,6 +20,7 @@ from feedhouse.plans import common
 from feedhouse.sources.feeds import Feed
 from feedhouse.sources.formats import CsvFormat
 from feedhouse.sources.records import bind_columns, well_shaped_fields
+from feedhouse.sources.stages import in_files_of
 from feedhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -55,15 +56,15 @@ def csv_quoted_scan(spark: SparkSession, snapshot: str) -> DataFrame:
 def csv_header_skip(spark: SparkSession, snapshot: str) -> DataFrame:
     """Count the well-shaped records below the header of each order file."""
     records = _fields_as_text(spark, snapshot, ORDERS)
-    return records.groupBy("file_path").agg(F.count("*").alias("records"))
+    counts = records.groupBy("file_path").agg(F.count("*").alias("records"))
+    return _for_every_file(spark, snapshot, ORDERS, counts)
 
 
 def csv_empty_as_null(spark: SparkSession, snapshot: str) -> DataFrame:
     """Count, per file and column, the fields of the line files that were left empty."""
-    records = _fields_as_text(spark, snapshot, LINEITEM)
-    fields = records.unpivot("file_path", LINEITEM.schema.names, "column_name", "field")
-    empty = F.count_if(F.isnull("field")).alias("null_fields")
-    return fields.groupBy("file_path", "column_name").agg(empty)
+    records, names = _fields_as_text(spark, snapshot, LINEITEM), LINEITEM.schema.names
+    counts = records.groupBy("file_path").agg(*(F.count_if(F.isnull(name)).alias(name) for name in names))
+    return _for_every_file(spark, snapshot, LINEITEM, counts).unpivot("file_path", names, "column_name", "null_fields")
 
 
 def copy_skip_bad_rows(spark: SparkSession, snapshot: str) -> DataFrame:
@@ -112,6 +113,15 @@ def _scan_formats(
     return union_all([nothing, *in_parallel(spark, scan, feeds)])
 
 
+def _for_every_file(spark: SparkSession, snapshot: str, table: RawTable, counts: DataFrame) -> DataFrame:
+    """Complete counts per file with zeros for the feed's files that have no well-shaped record."""
+    feed = common.readable_feed(spark, snapshot, table)
+    if feed is None:
+        return counts
+    files = common.archive(spark, snapshot).table().where(in_files_of(feed)).select("file_path").distinct()
+    return files.join(counts, "file_path", "left").fillna(0)
+
+
 def _fields_as_text(spark: SparkSession, snapshot: str, table: RawTable) -> DataFrame:
     feed, names = common.readable_feed(spark, snapshot, table), table.schema.names
     if feed is None:

@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pytest
 
+from feedhouse.models.changes import UPSERT_KEYS
 from feedhouse.models.refresh import BASE_MODELS, REPORT
 from feedhouse.plans.expected import expected_sql, has_expected_sql
 from feedhouse.plans.index import all_jobs
@@ -71,6 +72,17 @@ def table_rows(plain: PlainLoader, destination: str) -> Counter:
     return bag(row.values() for row in plain.tables[destination])
 
 
+def replace_rows(duck, name: str, rows: list[dict]) -> None:
+    schema = duck.table(f"raw_{name}").limit(0).to_arrow_table().schema
+    duck.from_arrow(pa.Table.from_pylist(rows, schema)).create_view(f"raw_{name}")
+
+
+def latest(rows: list[dict]) -> list[dict]:
+    """Keep the latest row for each value of the first column."""
+    ranked = sorted(rows, key=lambda row: [(v is not None, v) for v in (row.get("start_date"), *row.values())])
+    return list({next(iter(row.values())): row for row in ranked}.values())
+
+
 def assert_logged(rows, plain: PlainLoader, feeds: list[dict]) -> None:
     """Load `feeds` by brute force, and compare with the log rows that a job returned."""
     last_id = max((row["data_ingestion_log_id"] for row in plain.read("load_log")), default=0)
@@ -180,10 +192,8 @@ def test_only_full_loads_carry_on_without_rows(rows, plain, duck):
 
 @of_job("load_audit_log")
 def test_the_log_keeps_its_rows_and_gains_the_new_ones(rows, plain):
-    tables = ("RAW.SUPPLIER", "RAW.PART", "RAW.PARTSUPP")
-    feeds = [feed for feed in plain.scheduled() if feed["destination_path"] in tables]
-    assert_logged(rows, plain, feeds)
-    assert len(rows) == len(plain.read("load_log")) + len(feeds)
+    assert_logged(rows, plain, plain.scheduled())
+    assert len(rows) == len(plain.read("load_log")) + len(plain.scheduled()) and len(rows[0]) == 15
 
 
 @of_job("files_to_region_report")
@@ -191,12 +201,36 @@ def test_the_report_after_a_run_counts_the_loaded_rows(rows, plain, duck):
     for feed in plain.scheduled():
         plain.load(feed, RUN_AT)
     for name in ("region", "nation", "customer", "orders", "lineitem"):
-        schema = duck.table(f"raw_{name}").limit(0).to_arrow_table().schema
-        loaded = pa.Table.from_pylist(plain.tables[f"RAW.{name.upper()}"], schema)
-        duck.from_arrow(loaded).create_view(f"raw_{name}")
+        replace_rows(duck, name, plain.tables[f"RAW.{name.upper()}"])
     assert bag(rows) == bag(duck.sql(expected_sql(REPORT)).fetchall())
 
 
+@of_job("refresh_models_after_load")
+def test_a_refresh_by_changes_finds_what_one_from_all_rows_would(rows, plain, duck):
+    def models() -> dict[tuple, dict]:
+        found = {}
+        for model, keys in UPSERT_KEYS.items():
+            for row in duck.sql(expected_sql(model)).to_arrow_table().to_pylist():
+                if None not in (key := [row[name] for name in keys]):
+                    found[(model, *key, None)[:3]] = row
+        return found
+
+    before, lists = models(), ("RAW.REGION", "RAW.NATION", "RAW.PART")
+    for feed in plain.scheduled():
+        keeps_history = (feed["destination_path"] or "").upper() in lists and plain.mode(feed) != "APPEND"
+        plain.load(feed, RUN_AT, "SCD2" if keeps_history else None)
+    for name in ("region", "nation", "part", "orders", "customer", "supplier", "partsupp"):
+        loaded = plain.tables[f"RAW.{name.upper()}"]
+        replace_rows(duck, name, loaded if name in ("customer", "supplier", "partsupp") else latest(loaded))
+
+    expected = []
+    for key, row in models().items():
+        altered = [name for name in row if key in before and row[name] != before[key][name]]
+        if altered or key not in before:
+            expected.append((*key, "updated" if altered else "inserted", altered))
+    assert bag(rows) == bag(expected)
+
+
 @of_job("refresh_all_models")
 def test_a_refresh_stores_every_model(rows, duck):
     layers = {**dict.fromkeys(BASE_MODELS, "base"), REPORT: "reporting"}
@@ -280,5 +314,6 @@ def test_every_later_load_gets_a_prediction(rows, duck):
 
 
 @of_job("load_volume_anomalies")
-def test_anomalies_lie_on_the_side_they_are_named_for(rows):
+def test_anomalies_lie_on_the_side_they_are_named_for(rows, plain):
+    assert rows or not plain.read("load_log")
     assert all((row.anomaly == "small") == (row.source_count < row.usual_count) for row in rows)

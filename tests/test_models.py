@@ -4,10 +4,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from feedhouse.models import customer_totals, dimensions, facts, raw_tables, region
-from feedhouse.operators.tracking import LoadPeriod
-from feedhouse.storage.warehouse import RAW, STAGING
+from feedhouse.functions.clock import moment
+from feedhouse.models import changes, customer_totals, dimensions, facts, raw_tables, region
+from feedhouse.models.refresh import refresh_models
+from feedhouse.operators.tracking import LoadPeriod, with_tracking
+from feedhouse.storage.warehouse import BASE, RAW, STAGING
 from tests.feeds import T0, T1
 from tests.support import bag, raw_rows
 
@@ -73,3 +76,28 @@ def test_an_updated_regional_base_equals_a_rebuilt_one(warehouse, store):
     changes = region.update_region_base(warehouse, T1).select("o_orderkey", "customer_name", "change")
     assert bag(changes) == bag([(1, None, "updated"), (1, "C", "inserted"), (2, "C", "inserted")])
     assert bag(base.read()) == bag(region.region_base(region.SalesTables.of(warehouse)))
+
+
+def test_rows_overwritten_in_place_and_new_versions_of_a_nation_reach_the_models(spark, warehouse, store):
+    store(raw_tables.NATION, {"n_nationkey": 2, "n_name": "old", "n_regionkey": 1})
+    store(raw_tables.CUSTOMER, CUSTOMER, {**CUSTOMER, "c_custkey": 2, "c_nationkey": 2})
+    store(raw_tables.ORDERS, {**ORDER, "o_custkey": 2})
+    store(raw_tables.LINEITEM, {**LINE, "l_shipdate": date(1995, 1, 1)})
+    for table in (raw_tables.SUPPLIER, raw_tables.PART, raw_tables.PARTSUPP):
+        store(table)
+    refresh_models(warehouse, models=[*changes.UPSERT_KEYS, "fact_lineitem"])
+
+    store(raw_tables.NATION, {"n_nationkey": 2, "n_name": "new", "n_regionkey": 1, "start_date": T1})
+    is_first = F.col("c_custkey") == 1
+    overwritten = {"c_name": F.when(is_first, "renamed").otherwise("C"), "end_date": F.when(is_first, moment(T1))}
+    warehouse.table(RAW, "customer").replace(with_tracking(warehouse.raw("customer")).withColumns(overwritten))
+    found = changes.upsert_changes(warehouse, T1)
+    assert bag((model, row.changed_columns) for model in found for row in found[model].collect()) == bag(
+        [("dim_customer", ["c_name"]), *((model, ["n_name"]) for model in found if "n_name" in found[model].columns)]
+    )
+    stored = warehouse.table(BASE, "dim_customer").read()
+    assert bag(stored.select("c_name", "n_name")) == bag([("renamed", "N"), ("C", "new")])
+
+    store(raw_tables.LINEITEM, {**LINE, "l_shipdate": date(1995, 2, 2), "start_date": T1})
+    changes.replace_changed_lines(warehouse, T1)
+    assert warehouse.table(BASE, "fact_lineitem").read().count() == 2

@@ -57,7 +57,14 @@ def test_planted_anomalies_are_found_against_the_baseline_of_their_day(spark):
     loads = [(1, BEFORE, 0, 1), (1, BEFORE, 100, 1), (1, saturday, 1000, 1), (1, BEFORE, 9000, 1)]
     for at in (BEFORE + timedelta(hours=hours) for hours in range(336)):
         loads.append((1, at, round((100 if at.weekday() >= 5 else 1000) * chance.uniform(0.7, 1.4)), 1))
-    loads += [(2, BEFORE, 50, 1)] * 20 + [(2, BEFORE, 52, 1), (3, BEFORE, 1, 1), (3, BEFORE, 10**9, 1)]
+    loads += [(2, BEFORE, 50, 1)] * 20 + [(2, BEFORE, 52, 1), (3, BEFORE, 7, 1)]
 
     found = volume_anomalies(log_of(spark, loads)).select("data_ingestion_log_id", "anomaly")
     assert dict(found.collect()) == {0: "small", 1: "small", 2: "large", 3: "large"}
+
+
+def test_feeds_with_few_loads_are_judged_too(spark):
+    sizes = {1: [50_000, 900, 1000, 1100, 1200], 2: [1, 10**9], 3: [40, 50, 60]}
+    log = log_of(spark, [(feed, BEFORE, size, 1) for feed in sizes for size in sizes[feed]])
+    found = volume_anomalies(log).select("source_count", "anomaly", "baseline_loads")
+    assert sorted(found.collect()) == [(1, "small", 2), (50_000, "large", 5), (10**9, "large", 2)]

@@ -15,10 +15,10 @@ SCHEMA = "k int, time timestamp_ntz, id int, v string"
 ORDER = ["time", "id"]
 
 
-@pytest.fixture(params=["by hour", "by sort"], autouse=True)
+@pytest.fixture(params=["whole keys", "by sort"], autouse=True)
 def slicing(request, spark, monkeypatch):
     if request.param == "by sort":
-        monkeypatch.setattr(ordered, "MAX_SLICE_ROWS", 50)
+        monkeypatch.setattr(ordered, "MAX_WINDOW_ROWS", 50)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
