@@ -1,33 +1,25 @@
 """Running vectorised Python in Spark tasks, a few megabytes at a time."""
 
-import io
-import weakref
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, pairwise
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-import feedhouse
 from feedhouse.llm.columns import unused_name
-from feedhouse.scratch import scratch_folder
-from feedhouse.storage.filesystem import FileSystem
+from feedhouse.workers import ship_library
 
 # Working arrays are up to twenty times the size of the text that they describe.
 SLICE_BYTES = 5 << 20
 
 Kernel = Callable[[pa.Array], Sequence]
 
-_contexts_with_library = weakref.WeakSet()
-
 
 def with_computed(rows: DataFrame, source: Column, results: str, start: Callable[[], Kernel]) -> DataFrame:
     """Add the columns declared in `results`, computed from `source` in one pass.
@@ -113,22 +105,6 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets)
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable in Python workers, whether or not it is installed on executors."""
-    context, package = spark.sparkContext, Path(feedhouse.__file__).parent
-    if context in _contexts_with_library or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{scratch_folder(spark, 'library')}.zip"
-    files = FileSystem(spark, path)
-    files.create_bytes(path, content.getvalue())
-    context.addPyFile(files.qualified(path))
-    _contexts_with_library.add(context)
-
-
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in filter(len, batches):
         values = np.column_stack([batch[key].to_numpy() for key in keys])
