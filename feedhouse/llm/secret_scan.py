@@ -51,6 +51,9 @@ _CANDIDATE = r"[A-Za-z0-9+/_-]{16,}={0,2}"
 _REACH = 48
 _SURROUNDINGS = 512
 
+# Without something to compress, zstandard stores a very short input as it is, and all of it looks new.
+_PADDING = bytes(128)
+
 
 def find_secrets(
     docs: DataFrame, identifiers: Sequence[str] = (), *, text_column: str = "text", min_novelty: float = 0.7
@@ -133,7 +136,7 @@ class _Scanner:
         """Marginal bytes per character. The candidate's own copies are left out, or they would excuse it."""
         candidate = text[start:end]
         around = text[max(0, start - _SURROUNDINGS) : start] + text[end : end + _SURROUNDINGS]
-        primed = self._candidate.sub(lambda other: "" if other[0] in candidate else other[0], around).encode()
+        primed = _PADDING + self._candidate.sub(lambda other: "" if other[0] in candidate else other[0], around).encode()
         compress = self._compressor.compress
         return max(0, len(compress(primed + candidate.encode())) - len(compress(primed))) / len(candidate)
 
