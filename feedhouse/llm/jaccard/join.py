@@ -7,6 +7,8 @@
 4. `tiles` runs DivideSkip for every record, and `components` closes the links transitively.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
@@ -14,7 +16,7 @@ from pyspark.sql.types import IntegralType
 from feedhouse.llm.columns import column, unused_name
 from feedhouse.llm.jaccard.components import connected_components
 from feedhouse.llm.jaccard.shingles import shingle_sets
-from feedhouse.llm.jaccard.sieve import with_hope
+from feedhouse.llm.jaccard.sieve import head_size, with_hope
 from feedhouse.llm.jaccard.similarity import Similarity
 from feedhouse.llm.jaccard.tiles import search_links
 from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join
@@ -45,13 +47,13 @@ def jaccard_components(
         raise ValueError("width and block_entries must be positive.")
     similarity = Similarity.of(threshold)
     texts = docs.select(column(id_column).alias("doc_id"), column(text_column).alias("text"))
-    members = materialize(shingle_sets(texts, width, lambda size: 0).drop("shingles"), "members")
+    members = materialize(shingle_sets(texts, width, partial(head_size, similarity=similarity)), "members")
     distinct = (
         members.where("size > 0")
         .groupBy("fingerprint", "size")
         .agg(F.min("doc_id").alias("first_id"), F.count("*").alias("documents"))
     )
-    numbered = with_hope(distinct, texts, width, similarity).withColumn("set_id", F.monotonically_increasing_id())
+    numbered = with_hope(distinct, members, similarity).withColumn("set_id", F.monotonically_increasing_id())
     sets = materialize(numbered, "sets")
 
     inverted = materialize(_with_lists(sets.where("hopeful"), texts, width, similarity), "lists")

@@ -8,26 +8,23 @@ has no partner. Only heads are shuffled: under 30% of the shingles at a threshol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedhouse.llm.jaccard.shingles import shingle_sets
 from feedhouse.llm.jaccard.similarity import Similarity, divided_up
 
 # k is the least overlap divided by this. A larger k shuffles more, and sees through more boilerplate.
 _MARGIN_DIVISOR = 10
 
 
-def with_hope(sets: DataFrame, texts: DataFrame, width: int, similarity: Similarity) -> DataFrame:
-    """Add `hopeful` to the distinct `sets` of `texts`. A set without it has no partner."""
+def head_size(size: int | Column, similarity: Similarity) -> int | Column:
+    """Return the number of shingles in the head of a set of this size."""
+    return size - similarity.smallest_partner(size) + _margin(size, similarity)
 
-    def margin(size: int | Column):
-        return divided_up(similarity.smallest_partner(size), _MARGIN_DIVISOR)
-
-    def head_size(size: int | Column):
-        return size - similarity.smallest_partner(size) + margin(size)
 
+def with_hope(sets: DataFrame, heads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add `hopeful` to the distinct `sets`, given the `heads` of all documents. A set without it has no partner."""
     owner = F.xxhash64("fingerprint")
-    postings = shingle_sets(texts, width, head_size).withColumn("owner", owner)
     holders = (
-        postings.select("doc_id", "owner", F.explode("shingles").alias("shingle"))
+        heads.select("doc_id", owner.alias("owner"), "shingles")
+        .select("doc_id", "owner", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
     )
@@ -35,5 +32,10 @@ def with_hope(sets: DataFrame, texts: DataFrame, width: int, similarity: Similar
 
     counted = sets.join(private, (owner == F.col("owner")) & F.expr("first_id <=> doc_id"), "left")
     size = F.col("size")
-    shared = head_size(size) - F.coalesce("count", F.lit(0))
-    return counted.select(*sets.columns, (shared >= margin(similarity.smallest_partner(size))).alias("hopeful"))
+    shared = head_size(size, similarity) - F.coalesce("count", F.lit(0))
+    needed = _margin(similarity.smallest_partner(size), similarity)
+    return counted.select(*sets.columns, (shared >= needed).alias("hopeful"))
+
+
+def _margin(size: int | Column, similarity: Similarity) -> int | Column:
+    return divided_up(similarity.smallest_partner(size), _MARGIN_DIVISOR)
