@@ -64,7 +64,8 @@ def parse_turns(formatted: Column) -> Column:
 
     def turn(parts: Column) -> Column:
         known = [F.when(parts["opening"] == opening, role) for role, (opening, _) in MARKERS.items()]
-        return F.struct(F.coalesce(*known, unescape(parts["name"])).alias("role"), unescape(parts["body"]).alias("text"))
+        role = F.coalesce(*known, unescape(parts["name"]))
+        return F.struct(role.alias("role"), unescape(parts["body"]).alias("text"))
 
     return F.transform(found, turn)
 

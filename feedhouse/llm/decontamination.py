@@ -142,4 +142,4 @@ def _located(ranges: list[list[int]], text: bytes, in_word: np.ndarray) -> list[
     edges = np.flatnonzero(in_word[1:] != in_word[:-1])
     continuations = np.flatnonzero(np.frombuffer(text, np.uint8) >> 6 == 0b10)
     starts, ends = (edges - continuations.searchsorted(edges)).reshape(-1, 2).T
-    return [{"first_word": first, "end_word": end, "start": starts[first], "end": ends[end - 1]} for first, end in ranges]
+    return [dict(first_word=first, end_word=end, start=starts[first], end=ends[end - 1]) for first, end in ranges]

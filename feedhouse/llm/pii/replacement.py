@@ -38,7 +38,8 @@ def replace_personal_data(
     if not key:
         raise ValueError("The key must not be empty.")
     text = text_of("text")
-    found = wrapped(docs, text_column).where(has_entities(text, names)).withColumn("pattern", mention_pattern(text, names))
+    found = wrapped(docs, text_column).where(has_entities(text, names))
+    found = found.withColumn("pattern", mention_pattern(text, names))
     mentions = F.regexp_extract_all(text, F.col("pattern"), 0)
     marked = materialize(found.select("row", "pattern", mentions.alias("mentions")), "mentions")
     # Texts with the same mentions, such as copies, share one list of replacements.

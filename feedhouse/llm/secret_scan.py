@@ -127,8 +127,9 @@ class _Scanner:
     def _novel(self, text: str, known: set[tuple[int, int]]) -> Iterator[tuple]:
         for match in self._candidate.finditer(text):
             start, end = match.span()
-            announced = self._sensitive.search(text, max(0, start - _REACH), start) or self._sensitive.match(text, start)
-            if announced and (start, end) not in known and not _is_plain_word(match[0]):
+            announced = self._sensitive.search(text, max(0, start - _REACH), start)
+            sensitive = announced or self._sensitive.match(text, start)
+            if sensitive and (start, end) not in known and not _is_plain_word(match[0]):
                 if (novelty := self._novelty(text, start, end)) >= self._min_novelty:
                     yield NOVEL, start, end, novelty
 
@@ -136,8 +137,8 @@ class _Scanner:
         """Marginal bytes per character. The candidate's own copies are left out, or they would excuse it."""
         candidate = text[start:end]
         around = text[max(0, start - _SURROUNDINGS) : start] + text[end : end + _SURROUNDINGS]
-        primed = _PADDING + self._candidate.sub(lambda other: "" if other[0] in candidate else other[0], around).encode()
-        compress = self._compressor.compress
+        context = self._candidate.sub(lambda other: "" if other[0] in candidate else other[0], around)
+        primed, compress = _PADDING + context.encode(), self._compressor.compress
         return max(0, len(compress(primed + candidate.encode())) - len(compress(primed))) / len(candidate)
 
 

@@ -74,7 +74,8 @@ def train_toxicity(
 
     margins = np.zeros(len(rows))
     for held_out in (folds == fold for fold in range(_FOLDS)):
-        margins[held_out] = BoostedTrees.fit(values[~held_out], toxic[~held_out], trees, depth).margins(values[held_out])
+        without = BoostedTrees.fit(values[~held_out], toxic[~held_out], trees, depth)
+        margins[held_out] = without.margins(values[held_out])
     calibration = IsotonicCurve.fit(margins, toxic) if rows else IsotonicCurve(np.zeros(1), np.zeros(1))
     return ToxicityModel(lexicon, BoostedTrees.fit(values, toxic, trees, depth), calibration)
 
@@ -87,7 +88,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str =
     return with_computed(docs, text_of(text_column), "score double", lambda: lambda texts: [model.scores(texts)])
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = 0.5) -> DataFrame:
+def drop_toxic(
+    docs: DataFrame, model: ToxicityModel, *, text_column: str = "text", threshold: float = 0.5
+) -> DataFrame:
     """Keep, unchanged, the documents whose score is below `threshold`."""
     return score_toxicity(wrapped(docs, text_column), model).where(F.col("score") < threshold).select("row.*")
 

@@ -99,7 +99,8 @@ def text_features(texts: pa.Array, lexicon: Lexicon) -> np.ndarray:
     owners, pronouns = text_at[offensive], np.flatnonzero(pronoun[codes])
 
     def near_offensive(places: np.ndarray, before: int, after: int) -> np.ndarray:
-        first, end = np.maximum(offensive - before, offsets[owners]), np.minimum(offensive + after + 1, offsets[owners + 1])
+        first = np.maximum(offensive - before, offsets[owners])
+        end = np.minimum(offensive + after + 1, offsets[owners + 1])
         return places.searchsorted(end) - places.searchsorted(first)
 
     n_offensive = np.bincount(owners, minlength=len(texts))

@@ -42,9 +42,9 @@ def learn_lexicons(sample: DataFrame, folds: int, size: int) -> list[Lexicon]:
         return F.when(count > 0, count * F.log(count / (n_toxic + n_clean) / share)).otherwise(0)
 
     weight = F.log((n_toxic / rate + _SMOOTHING) / (n_clean / (1 - rate) + _SMOOTHING))
-    telling = views.where((n_toxic > 1) & (weight >= math.log(_LEAST_ODDS_RATIO))).select(
-        "view", "word", weight.alias("weight"), (surprise(n_toxic, rate) + surprise(n_clean, 1 - rate)).alias("evidence")
-    )
+    evidence = surprise(n_toxic, rate) + surprise(n_clean, 1 - rate)
+    rated = views.where(n_toxic > 1).withColumns({"weight": weight, "evidence": evidence})
+    telling = rated.where(F.col("weight") >= math.log(_LEAST_ODDS_RATIO))
     place = F.row_number().over(Window.partitionBy("view").orderBy(F.desc("evidence"), "word"))
     entries: list[list[tuple]] = [[] for _ in tallies]
     for row in telling.withColumn("place", place).where(F.col("place") <= size).collect():

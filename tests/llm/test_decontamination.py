@@ -64,7 +64,8 @@ def test_hits_equal_those_of_a_plain_search(spark, automaton_bytes):
 
 
 def test_questions_and_answers_are_located_in_the_original_text(spark):
-    benchmark = local_frame(spark, [("q1", "What is two plus two?", "It is four.")], "item_id string, q string, a string")
+    items = [("q1", "What is two plus two?", "It is four.")]
+    benchmark = local_frame(spark, items, "item_id string, q string, a string")
     text = "\U0001f4e6 Größe:  WHAT is two... plus two -- well, it\nis four!"
     (row,) = find_benchmark_passages(numbered(spark, [text]), benchmark, item_texts=["q", "a"]).collect()
     assert [text[span.start : span.end] for span in row.spans] == ["WHAT is two... plus two", "it\nis four"]

@@ -51,7 +51,8 @@ def test_odd_rows(spark):
     rows = [*usable, (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     table = with_clutter(local_frame(spark, rows, VECTORS), "score", "rank", "block", "id")
     assert found(nearest_neighbours(table, table, 20, block_values=2)) == full_ranking(usable, usable, 20)
-    assert found(nearest_neighbours(table, table.limit(0), 3)) == found(nearest_neighbours(table.limit(0), table, 3)) == []
+    assert found(nearest_neighbours(table, table.limit(0), 3)) == []
+    assert found(nearest_neighbours(table.limit(0), table, 3)) == []
 
 
 def test_the_job_has_full_recall(spark, tables):
