@@ -142,8 +142,12 @@ def prepare_merge(warehouse: Warehouse, table: Table, staged: dict[Load, RecordC
     ]
     written = Observation()
     totals = map(F.expr, ["count(*) AS total", "count_if(current_flag) AS current", *inserted])
-    result = cast_to(merged.observe(written, *totals), target.schema)
-    drafts = (touched.spared, touched.replacement(result)) if touched else (table.draft(result),)
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.observe(written, *totals).drop(INSERTED_BY)
+
+    result = cast_to(merged, target.schema, keep=[INSERTED_BY])
+    drafts = (touched.spared, touched.replacement(result, counted)) if touched else (table.draft(counted(result)),)
 
     seen = written.get
     rows, current = _spared_counts(table, touched) if touched and touched.spared.folders else (0, 0)

@@ -52,7 +52,7 @@ class FolderStage(Stage):
         ignored: str = NOT_DELIVERIES,
     ):
         self.spark = spark
-        self._folders = {name: FileSystem(spark, folder).qualified(folder) for name, folder in folders.items()}
+        self._folders = dict(folders)
         self._multiline, self._block_bytes, self._ignored = multiline, block_bytes, ignored
 
     def files(self, feed: Feed | None = None) -> DataFrame:
@@ -141,7 +141,7 @@ class FolderStage(Stage):
     def _folder(self, stage_name: str) -> str:
         if stage_name not in self._folders:
             raise UnknownStage(f"No folder is configured for the stage {stage_name}.")
-        return self._folders[stage_name]
+        return FileSystem(self.spark, self._folders[stage_name]).qualified(self._folders[stage_name])
 
 
 def _data_records(placed: DataFrame, feed: Feed) -> DataFrame:

@@ -10,7 +10,7 @@ import io
 import logging
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
@@ -132,6 +132,7 @@ def _lines(source: BinaryIO, end: int | None = None) -> Iterator[str]:
         yield chunk.decode(encoding, errors="replace")
 
 
-def _rows(block: pa.RecordBatch, places, texts: list[str | None]) -> pa.RecordBatch:
+def _rows(block: pa.RecordBatch, places: Sequence[int | None], texts: Sequence[str | None]) -> pa.RecordBatch:
     origin = {name: pa.repeat(block[name][0], len(texts)) for name in ("file_path", "modified_at", "block")}
-    return pa.record_batch(origin | {"place": pa.array(places, pa.int64()), "record_text": pa.array(texts, pa.string())})
+    records = {"place": pa.array(places, pa.int64()), "record_text": pa.array(texts, pa.string())}
+    return pa.record_batch(origin | records)

@@ -17,9 +17,8 @@ from feedhouse.sources.routing import IS_DATA, Router
 from feedhouse.sources.stages import RECORD_SCHEMA, Arrival, Stage, file_stream, in_files_of, without_empty_records
 from feedhouse.storage.filesystem import FileSystem, escape_glob
 
-# Parts are sized to keep every task busy, but are neither tiny nor above some hundred megabytes.
-_MIN_PART_RECORDS, _MAX_PART_RECORDS = 4_000, 1_000_000
-_PARTS_PER_TASK = 4
+# Parts grow along a file, so a small file still gives several tasks work and a huge one has no tiny parts.
+_PART = "floor(sqrt(greatest(record_no - 1, 0) / 2400))"
 
 # Paths that, once escaped, are a valid folder name on every file system and not hidden from Spark.
 _PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*[A-Za-z0-9]\\z'
@@ -37,7 +36,7 @@ _MAX_PUSHED_FEEDS = 32
 class RestoredStage(Stage):
     """A stage under `folder` whose CSV files are written from the records of an archive.
 
-    Each file is restored in its feed's format, gzipped where that says so, as parts of bounded
+    Each file is restored in its feed's format, gzipped where that says so, as parts of moderate
     size that each begin with a header if the format has one. So no file is too large to write and
     read in parallel. Folder names hold the original path and arrival time, which object stores do
     not keep otherwise.
@@ -94,8 +93,6 @@ class RestoredStage(Stage):
         if len(feeds) <= _MAX_PUSHED_FEEDS:
             archive = archive.where(reduce(or_, map(in_files_of, feeds)))
         tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        even_share = archive.count() // (_PARTS_PER_TASK * tasks)
-        part_records = min(max(even_share, _MIN_PART_RECORDS), _MAX_PART_RECORDS)
 
         router = Router(feeds)
         blank_line = f"record_no <> 1 AND {is_empty('record_text')}"
@@ -103,7 +100,7 @@ class RestoredStage(Stage):
         records = router.route(archive).withColumns(
             {
                 "in_file": F.expr(f"{_PORTABLE_PATH} AND ({blank_line} OR {self_contained})"),
-                "part": F.floor((F.col("record_no") - 1) / part_records),
+                "part": F.expr(_PART),
             }
         )
 

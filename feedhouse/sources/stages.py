@@ -46,9 +46,9 @@ class Stage(Protocol):
     def arrivals(self, feed: Feed | None = None) -> DataFrame:
         """Stream the new files of one feed, or of all, as `ARRIVAL_SCHEMA`."""
 
-    def unannounced(self, feed: Feed | None = None) -> list[Arrival]:
-        """List the files that Spark's file streams pass over: empty ones, and those with hidden names."""
-        return []
+    def unannounced(self, feed: Feed | None = None) -> list[Arrival] | None:
+        """List the empty files and those with hidden names, which `arrivals` passes over, if the stage can have any."""
+        return None
 
 
 def without_empty_records(records: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Keeping a large table in folders by key range, so that a batch meets only the folders of its keys."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +19,8 @@ _MOST_CUTS_PER_WRITE = 64
 
 _LOWEST, _BEYOND_HIGHEST = -(2**63), 2**63
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 class TouchedRanges:
     """The part of `table` that can hold the values of `key` in `batch`, found without reading the table.
@@ -41,26 +43,29 @@ class TouchedRanges:
         self.stored = table.read(Draft(table.schema, self._taken))
         self.spared = Draft(table.schema, spared)
 
-    def replacement(self, rows: DataFrame) -> Draft:
-        """Write the rows that take the place of `stored`, cutting up ranges that have grown too large."""
+    def replacement(self, rows: DataFrame, last_step: Step = lambda rows: rows) -> Draft:
+        """Write the rows that take the place of `stored`, cutting up ranges that have grown too large.
+
+        `last_step` runs in the writing tasks, where observed counts stay exact even if a stage is repeated.
+        """
         size = sum(FileSystem(self._table.spark, folder).size(folder) for folder in self._taken)
         wanted = -(-size // RANGE_BYTES) - max(1, len(set(self._taken.values()) - {None}))
         count = min(wanted, _MOST_CUTS_PER_WRITE, _MOST_RANGES + 1 - len(self._edges))
         shares = [cut / (count + 1) for cut in range(1, count + 1)]
         cuts = shares and self.stored.agg(F.percentile_approx(self._place, shares)).first()[0]
-        return self._written(rows, sorted({*self._edges, *(cuts or ())}))
+        return self._written(rows, sorted({*self._edges, *(cuts or ())}), last_step)
 
     def addition(self, draft: Draft) -> Draft:
         """Arrange a draft's rows in the table's ranges, to be added beside `stored`."""
         return draft if len(self._edges) == 2 else self._written(self._table.read(draft), self._edges)
 
-    def _written(self, rows: DataFrame, edges: Sequence[int]) -> Draft:
+    def _written(self, rows: DataFrame, edges: Sequence[int], last_step: Step = lambda rows: rows) -> Draft:
         if len(edges) == 2:
-            return self._table.draft(rows)
-        gathered = rows.withColumn("_range", self._number(edges)).hint("rebalance", "_range")
+            return self._table.draft(last_step(rows))
+        gathered = last_step(rows.withColumn("_range", self._number(edges)).hint("rebalance", "_range"))
         spans = [KeyRange(self._key, low, end) for low, end in pairwise(edges)]
         folders = {folder: spans[int(number)] for number, folder in self._table.parts(gathered, "_range").items()}
-        return Draft(rows.schema.toNullable(), folders)
+        return Draft(gathered.drop("_range").schema.toNullable(), folders)
 
     def _number(self, edges: Sequence[int], first: int = 0) -> Column:
         """The number of a row's range, by binary search."""

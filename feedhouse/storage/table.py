@@ -201,5 +201,9 @@ class Table:
 
 def _parse_pointer(version: int, content: str) -> _Pointer:
     stored = json.loads(content)
-    folders = {folder: span and KeyRange(*span) for folder, span in stored["ranges"].items()}
-    return _Pointer(version, Draft(StructType.fromJson(stored["schema"]), folders), stored["marks"], stored["totals"])
+    if any(stored.get("folders", {}).values()):
+        raise ValueError("This table leaves single files out of its folders. Compact it with feedhouse 0.1 first.")
+    spans = stored["ranges" if "ranges" in stored else "folders"]
+    folders = {folder: KeyRange(*span) if span else None for folder, span in spans.items()}
+    rows = Draft(StructType.fromJson(stored["schema"]), folders)
+    return _Pointer(version, rows, stored["marks"], stored.get("totals", {}))

@@ -27,7 +27,7 @@ from feedhouse.sources.feeds import Feed
 from feedhouse.sources.routing import with_feeds
 from feedhouse.sources.stages import ARRIVAL_SCHEMA, Arrival, Stage
 from feedhouse.storage.table import Draft
-from feedhouse.storage.updates import write_beside
+from feedhouse.storage.updates import accumulate, write_beside
 from feedhouse.storage.warehouse import STAGING, Warehouse
 from feedhouse.streaming.runner import MicroBatch, start, with_ticks
 
@@ -96,7 +96,7 @@ class _Follower:
     """The files that one stream has announced, and the loads that they call for.
 
     A load's position is its time. That of a late file's load has the time closed so far and the batch
-    before it, which sorts it after all finished loads. That of a retry has `<attempt>>` before it.
+    before it, which sorts it after all finished loads.
     """
 
     def __init__(self, warehouse: Warehouse, stage: Stage, feed: Feed | None, loads_per_write: int):
@@ -115,7 +115,7 @@ class _Follower:
             feeds = self._feeds()
             files = self._files_of(feeds, self._log.positions(batch.stream_id))
             closed = F.col("load_at") <= self._announced.marks["closed"]
-            for run in _runs(files.where(closed).where("position > noted")):
+            for run in _runs(files.where(closed)):
                 for outcome in self._load(batch.stream_id, feeds, run):
                     on_load(outcome)
 
@@ -124,15 +124,14 @@ class _Follower:
         return start(arrivals, load, self._warehouse.checkpoint(self._name), every)
 
     def retry(self) -> list[Outcome]:
-        if not (damaged := self._damaged()):
-            return []
-        writer, feeds = f"{self._stream_id}/retries", self._feeds()
-        logged = self._log.positions(writer)
-        attempts = {feed: f"{int(logged.get(feed, '1').partition('>')[0]) + 1:06}>" for feed in feeds}
-        wanted = local_frame(self._warehouse.spark, damaged, "feed bigint, position string")
-        files = self._files_of(feeds, attempts).join(wanted, ["feed", "position"], "left_semi")
-        runs = _runs(files.withColumn("position", F.concat("noted", "position")))
-        return [outcome for run in runs for outcome in self._load(writer, feeds, run)]
+        """Each number of attempts has a writer of its own, for which positions rise as they do for the stream."""
+        damaged, feeds, outcomes = self._damaged(), self._feeds(), []
+        for failures in sorted(set(damaged.values()), reverse=True):
+            loads = [load for load in damaged if damaged[load] == failures]
+            wanted = local_frame(self._warehouse.spark, loads, "feed bigint, position string")
+            for run in _runs(self._files_of(feeds, {}).join(wanted, ["feed", "position"], "left_semi")):
+                outcomes += self._load(f"{self._stream_id}/retry-{failures}", feeds, run)
+        return outcomes
 
     @property
     def _stream_id(self) -> str | None:
@@ -144,7 +143,7 @@ class _Follower:
         closed = max(before, str(now - (now - datetime.min) % LOAD_INTERVAL))
 
         files = batch.rows.where("uri IS NOT NULL")
-        if unannounced := self._stage.unannounced(self._feed):
+        if (unannounced := self._stage.unannounced(self._feed)) is not None:
             known = self._announced.read().where(F.col("stream_id") == batch.stream_id)
             listed = local_frame(files.sparkSession, unannounced, ARRIVAL_SCHEMA)
             files = files.union(listed).join(known, ["stage_name", "file_path"], "left_anti")
@@ -158,9 +157,11 @@ class _Follower:
         )
 
         new = write_beside(self._announced, entries)
-        if new.size or closed > before:
-            marks = {**batch.marks, "stream_id": batch.stream_id, "closed": closed}
-            self._announced.publish(new.draft if new.size else Draft(new.draft.schema), append=True, marks=marks)
+        marks = {**batch.marks, "stream_id": batch.stream_id, "closed": closed}
+        if new.size:
+            accumulate(self._announced, new, "modified_at", marks=marks)
+        elif closed > before:
+            self._announced.publish(Draft(new.draft.schema), append=True, marks=marks)
         else:
             self._announced.discard(new.draft)
 
@@ -168,15 +169,17 @@ class _Follower:
         feeds = [self._feed] if self._feed else FeedRegistry(self._warehouse).scheduled_feeds()
         return {feed.id: feed for feed in feeds}
 
-    def _files_of(self, feeds: dict[int, Feed], notes: dict[int, str]) -> DataFrame:
-        """Pair each announced file with every `feed` that reads it, and with what is `noted` for that feed."""
-        rows = [(f.id, f.stage_name, f.source_path, notes.get(f.id, "")) for f in feeds.values()]
-        schema = "feed bigint, stage_name string, source_path string, noted string"
+    def _files_of(self, feeds: dict[int, Feed], logged: dict[int, str]) -> DataFrame:
+        """Pair each announced file with every `feed` that reads it and has not `logged` its position yet."""
+        rows = [(f.id, f.stage_name, f.source_path, logged.get(f.id, "")) for f in feeds.values()]
+        schema = "feed bigint, stage_name string, source_path string, logged string"
         own = self._announced.read().where(F.col("stream_id") == self._stream_id)
-        return with_feeds(own, F.broadcast(local_frame(own.sparkSession, rows, schema)))
+        return with_feeds(own, F.broadcast(local_frame(own.sparkSession, rows, schema))).where("position > logged")
 
-    def _damaged(self) -> set[tuple[int, str]]:
-        return set(map(tuple, self._log.marks.get(f"{self._stream_id}/damaged", [])))
+    def _damaged(self) -> dict[tuple[int, str], int]:
+        """Return how often each load that awaits a retry has failed, by its feed and position."""
+        stored = self._log.marks.get(f"{self._stream_id}/damaged", [])
+        return {(feed, position): failures for feed, position, failures in stored}
 
     def _load(self, writer: str, feeds: dict[int, Feed], run: Sequence[Row]) -> list[Outcome]:
         files: dict[Load, list[Arrival]] = defaultdict(list)
@@ -191,9 +194,11 @@ class _Follower:
         outcomes = Loader(self._warehouse, writer, loads_per_write=self._loads_per_write).apply(files, deliveries)
         damaged = self._damaged()
         for outcome in outcomes:
-            note = damaged.add if outcome.damaged_file else damaged.discard
-            note((outcome.load.feed.id, outcome.load.position.rpartition(">")[2]))
-        self._log.append(writer, outcomes, {f"{self._stream_id}/damaged": sorted(damaged)})
+            failures = damaged.pop(key := (outcome.load.feed.id, outcome.load.position), 0)
+            if outcome.damaged_file is not None:
+                damaged[key] = failures + 1
+        marks = {f"{self._stream_id}/damaged": [(*key, failures) for key, failures in damaged.items()]}
+        self._log.append(writer, outcomes, marks)
         return outcomes
 
 
