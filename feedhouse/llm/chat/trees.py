@@ -39,21 +39,24 @@ def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
     """
     if keep is not None and keep < 1:
         raise ValueError("At least one branch must be kept.")
-    content = F.struct(F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score"), "parent_id", "role", "text")
-    distinct = messages.groupBy("tree_id", "message_id").agg(F.max(content).alias("content"))
-    nodes = materialize(
-        distinct.select("tree_id", "message_id", "content.*", F.monotonically_increasing_id().alias("node")), "messages"
-    )
-    steps = materialize(_paths(nodes), "paths")
+    score = F.nanvl(F.col("score").cast("double"), F.lit(None)).alias("score")
+
+    def greatest(*more: str) -> DataFrame:
+        grouped = messages.groupBy(F.struct("tree_id", "message_id").alias("key"))
+        return grouped.agg(F.max(F.struct(score, "parent_id", *more)).alias("content")).select("key", "content.*")
+
+    nodes = materialize(greatest().select("*", "key.*", F.monotonically_increasing_id().alias("node")), "messages")
+    steps = materialize(balanced_join(_paths(nodes), nodes.select("node", "key", "score"), ["node"]), "paths")
 
-    scored = balanced_join(steps, nodes.select("node", "score"), ["node"])
-    paths = scored.groupBy("leaf").agg(F.avg("score").alias("branch_score"), F.count("*").alias("length"))
+    paths = steps.groupBy("leaf").agg(F.avg("score").alias("branch_score"), F.count("*").alias("length"))
     leaves = nodes.select("tree_id", F.col("node").alias("leaf"), F.col("message_id").alias("leaf_id"))
     ranking = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "leaf_id")
     ranked = paths.join(leaves, "leaf").withColumn("branch", F.row_number().over(ranking))
     chosen = ranked if keep is None else ranked.where(F.col("branch") <= keep)
 
-    turns = balanced_join(balanced_join(steps, chosen, ["leaf"]), nodes.select("node", "role", "text"), ["node"])
+    placed, texts = balanced_join(steps, chosen, ["leaf"]), greatest("role", "text").select("key", "role", "text")
+    # A message is in at most `keep` branches. Then none is hot, and its text need not be shuffled again.
+    turns = balanced_join(placed, texts, ["key"]) if keep is None else placed.join(texts, "key")
     turn = (F.col("length") - 1 - F.col("height")).alias("turn")
     return turns.select("tree_id", "branch", "leaf_id", "branch_score", turn, "role", "text")
 
