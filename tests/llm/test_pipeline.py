@@ -27,7 +27,7 @@ def test_each_stage_acts_on_its_own_cases_and_passes_odd_rows_on(spark, tables):
         8: long,
         None: "a text without an id",
     }
-    rows = [(doc_id, text, None, None, text and len(text)) for doc_id, text in texts.items()]
+    rows = [(doc_id, text, None, None, len(text or "")) for doc_id, text in texts.items()]
     docs = with_clutter(local_frame(spark, [rows[0], *rows], DOCUMENTS), "score", "entities", "decoded", "contaminated")
     left = [1, *texts]
     dropped = {"toxicity": [2], "near_duplicates": [1, 3], "decontamination": [4], "pii": [], "bpe": []}
