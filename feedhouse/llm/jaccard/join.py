@@ -126,7 +126,9 @@ def _with_lists(sets: DataFrame, texts: DataFrame, width: int, similarity: Simil
         .where("length > 1")
     )
     entry = ["length", "list_id", "leader"]
-    entries = balanced_join(postings, lists, ["shingle"]).groupBy("set_id", *entry).agg(F.count("*").alias("weight"))
+    # The complement lets Spark split a hot shingle, as in `balanced_join`, but stays one key and so sorts by radix.
+    matched = postings.join(lists.withColumnRenamed("shingle", "listed"), F.expr("~shingle = ~listed"))
+    entries = matched.groupBy("set_id", *entry).agg(F.count("*").alias("weight"))
     shared = entries.groupBy("set_id").agg(
         F.sum("weight").alias("shared"),
         F.sort_array(F.collect_list(F.struct(*entry, "weight"))).alias("lists"),

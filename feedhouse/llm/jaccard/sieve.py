@@ -5,14 +5,26 @@ remaining heads still share k. So a set whose head shares too little with all ot
 has no partner. Only heads are shuffled: under 30% of the shingles at a threshold of 0.8.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.llm.batches import map_sorted_groups, slices
 from feedhouse.llm.jaccard.similarity import Similarity, divided_up
 
 # k is the least overlap divided by this. A larger k shuffles more, and sees through more boilerplate.
 _MARGIN_DIVISOR = 10
 
+# Shingles are dealt by hash into as many buckets as keep each below this size.
+_BUCKET_SHINGLES = 1_500_000
+
+# Stands for the owner of a shingle that several sets have.
+_SEVERAL = 0
+
 
 def head_size(size: int | Column, similarity: Similarity) -> int | Column:
     """Return the number of shingles in the head of a set of this size."""
@@ -21,21 +33,54 @@ def head_size(size: int | Column, similarity: Similarity) -> int | Column:
 
 def with_hope(sets: DataFrame, heads: DataFrame, similarity: Similarity) -> DataFrame:
     """Add `hopeful` to the distinct `sets`, given the `heads` of all documents. A set without it has no partner."""
-    owner = F.xxhash64("fingerprint")
-    holders = (
-        heads.select("doc_id", owner.alias("owner"), "shingles")
-        .select("doc_id", "owner", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("doc_id").alias("doc_id"), F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-    )
-    private = holders.where("owner = last_owner").groupBy("doc_id", "owner").count()
-
-    counted = sets.join(private, (owner == F.col("owner")) & F.expr("first_id <=> doc_id"), "left")
-    size = F.col("size")
-    shared = head_size(size, similarity) - F.coalesce("count", F.lit(0))
-    needed = _margin(similarity.smallest_partner(size), similarity)
-    return counted.select(*sets.columns, (shared >= needed).alias("hopeful"))
+    size, owner = F.col("size"), F.xxhash64("fingerprint").alias("owner")
+    total = heads.agg(F.sum(head_size(size, similarity))).first()[0] or 0
+    deal = partial(_deal, buckets=1 + total // _BUCKET_SHINGLES)
+    dealt = heads.select(owner, "shingles").mapInArrow(deal, "bucket bigint, shingles binary, owners binary")
+    counts = map_sorted_groups(dealt, ["bucket"], _count_private, "owner bigint, private bigint")
+    private = counts.groupBy("owner").agg(F.sum("private").alias("private"))
+
+    shared = head_size(size, similarity) - F.coalesce("private", F.lit(0))
+    # Should two sets have the same 64-bit owner, their counts are mixed and prove nothing.
+    is_mixed = F.count("*").over(Window.partitionBy("owner")) > 1
+    hopeful = (shared >= _margin(similarity.smallest_partner(size), similarity)) | is_mixed
+    return sets.select("*", owner).join(private, "owner", "left").select(*sets.columns, hopeful.alias("hopeful"))
 
 
 def _margin(size: int | Column, similarity: Similarity) -> int | Column:
     return divided_up(similarity.smallest_partner(size), _MARGIN_DIVISOR)
+
+
+def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack the shingles of many heads by bucket. Each goes only once, so a frequent one loads no bucket."""
+    for heads in (part for batch in batches for part in slices(batch)):
+        shingles = heads["shingles"].flatten().to_numpy()
+        owners = np.repeat(heads["owner"].to_numpy(), heads["shingles"].value_lengths().to_numpy())
+        places, sole = _sole_owners(shingles, owners)
+        owners[places] = sole
+        # Within a bucket, one owner's shingles stay together, which compresses well.
+        bucket, places = np.divmod(np.sort(shingles[places] % buckets * len(shingles) + places), len(shingles))
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        offsets = pa.py_buffer(np.append(starts, len(places)).astype(np.int32) * shingles.itemsize)
+        packed = [
+            pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[places])])
+            for values in (shingles, owners)
+        ]
+        yield pa.record_batch([pa.array(bucket[starts]), *packed], ["bucket", "shingles", "owners"])
+
+
+def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """Count, for each set, the shingles of one bucket that no other set has."""
+    bucket = pa.Table.from_batches(batches)
+    shingles, owners = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in ("shingles", "owners"))
+    _, sole = _sole_owners(shingles, owners)
+    yield np.unique(sole[sole != _SEVERAL], return_counts=True)
+
+
+def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return one place of each distinct shingle, and its owner or `_SEVERAL`."""
+    order = np.argsort(shingles)
+    shingles, owners = shingles[order], owners[order]
+    starts = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
+    least, greatest = np.minimum.reduceat(owners, starts), np.maximum.reduceat(owners, starts)
+    return order[starts], np.where(least == greatest, least, _SEVERAL)

@@ -129,6 +129,9 @@ def _search_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> I
         smaller = range(first, bisect_left(order, order[query], 0, indexed))
         if not smaller:
             continue
+        led_elsewhere = lists[own][: led_here[own].argmax()]
+        if len(led_elsewhere) and index.holds(led_elsewhere, np.arange(first, smaller.stop)).any(axis=0).all():
+            continue
         needed = similarity.least_overlap(size, sizes[first])
         found, overlaps = index.search(lists[own], weights[own], needed, smaller)
         found = found[similarity.reached(overlaps, size, tile["size"].to_numpy()[found])]
