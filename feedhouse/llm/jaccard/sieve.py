@@ -25,6 +25,8 @@ _BUCKET_SHINGLES = 1_500_000
 # Stands for the owner of a shingle that several sets have.
 _SEVERAL = 0
 
+_PACKED = "bucket bigint, keys binary, values binary"
+
 
 def head_size(size: int | Column, similarity: Similarity) -> int | Column:
     """Return the number of shingles in the head of a set of this size."""
@@ -35,10 +37,10 @@ def with_hope(sets: DataFrame, heads: DataFrame, similarity: Similarity) -> Data
     """Add `hopeful` to the distinct `sets`, given the `heads` of all documents. A set without it has no partner."""
     size, owner = F.col("size"), F.xxhash64("fingerprint").alias("owner")
     total = heads.agg(F.sum(head_size(size, similarity))).first()[0] or 0
-    deal = partial(_deal, buckets=1 + total // _BUCKET_SHINGLES)
-    dealt = heads.select(owner, "shingles").mapInArrow(deal, "bucket bigint, shingles binary, owners binary")
-    counts = map_sorted_groups(dealt, ["bucket"], _count_private, "owner bigint, private bigint")
-    private = counts.groupBy("owner").agg(F.sum("private").alias("private"))
+    buckets = 1 + total // _BUCKET_SHINGLES
+    dealt = heads.select(owner, "shingles").mapInArrow(partial(_deal, buckets=buckets), _PACKED)
+    counts = map_sorted_groups(dealt, ["bucket"], partial(_count_private, buckets=buckets), _PACKED)
+    private = map_sorted_groups(counts, ["bucket"], _sum_counts, "owner bigint, private bigint")
 
     shared = head_size(size, similarity) - F.coalesce("private", F.lit(0))
     # Should two sets have the same 64-bit owner, their counts are mixed and prove nothing.
@@ -58,23 +60,35 @@ def _deal(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.Record
         owners = np.repeat(heads["owner"].to_numpy(), heads["shingles"].value_lengths().to_numpy())
         places, sole = _sole_owners(shingles, owners)
         owners[places] = sole
-        # Within a bucket, one owner's shingles stay together, which compresses well.
-        bucket, places = np.divmod(np.sort(shingles[places] % buckets * len(shingles) + places), len(shingles))
-        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        offsets = pa.py_buffer(np.append(starts, len(places)).astype(np.int32) * shingles.itemsize)
-        packed = [
-            pa.Array.from_buffers(pa.binary(), len(starts), [None, offsets, pa.py_buffer(values[places])])
-            for values in (shingles, owners)
-        ]
-        yield pa.record_batch([pa.array(bucket[starts]), *packed], ["bucket", "shingles", "owners"])
-
-
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """Count, for each set, the shingles of one bucket that no other set has."""
+        # In their first order, one owner's shingles stay together, which compresses well.
+        places.sort()
+        yield pa.record_batch(_packed(shingles[places], owners[places], buckets), ["bucket", "keys", "values"])
+
+
+def _count_private(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[list]:
+    """Count, for each owner, the shingles of one bucket that no other has. There are no more counts than shingles."""
+    _, sole = _sole_owners(*_unpacked(batches))
+    yield _packed(*np.unique(sole[sole != _SEVERAL], return_counts=True), buckets)
+
+
+def _sum_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    owners, counts = _unpacked(batches)
+    distinct, places = np.unique(owners, return_inverse=True)
+    yield distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _packed(keys: np.ndarray, values: np.ndarray, buckets: int) -> list[pa.Array]:
+    """Deal pairs of 64-bit integers by their key into one row of `_PACKED` per bucket."""
+    order = np.argsort(bucket := keys % buckets, kind="stable")
+    starts = np.flatnonzero(np.diff(bucket[order], prepend=-1))
+    offsets = pa.py_buffer(np.append(starts, len(keys)).astype(np.int32) * keys.itemsize)
+    columns = ([None, offsets, pa.py_buffer(numbers[order])] for numbers in (keys, values))
+    return [pa.array(bucket[order[starts]]), *(pa.Array.from_buffers(pa.binary(), len(starts), c) for c in columns)]
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> list[np.ndarray]:
     bucket = pa.Table.from_batches(batches)
-    shingles, owners = (np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in ("shingles", "owners"))
-    _, sole = _sole_owners(shingles, owners)
-    yield np.unique(sole[sole != _SEVERAL], return_counts=True)
+    return [np.frombuffer(b"".join(bucket[name].to_pylist()), np.int64) for name in ("keys", "values")]
 
 
 def _sole_owners(shingles: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 
 from feedhouse.frames import local_frame
 from feedhouse.llm import jobs
+from feedhouse.llm.jaccard import sieve
 from feedhouse.llm.jaccard.components import connected_components
 from feedhouse.llm.jaccard.divide_skip import InvertedIndex, merge_skip
 from feedhouse.llm.jaccard.join import drop_near_duplicates, jaccard_components
@@ -73,7 +74,8 @@ def test_merging_and_probing_find_what_counting_finds(lists, needed, first):
 @pytest.mark.parametrize(
     ("width", "threshold", "block_entries"), [(5, "0.8", 30_000), (5, "0.8", 300), (2, "0.35", 1000), (3, "1", 500)]
 )
-def test_links_and_components_equal_those_of_all_pairs(spark, width, threshold, block_entries):
+def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, block_entries):
+    monkeypatch.setattr(sieve, "_BUCKET_SHINGLES", block_entries)
     rows = families(block_entries)
     options = {"width": width, "threshold": float(threshold), "block_entries": block_entries}
     assert bag(jaccard_components(corpus(spark, rows), **options)) == bag(all_pairs(rows, width, threshold))
