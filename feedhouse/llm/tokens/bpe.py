@@ -38,7 +38,7 @@ def encode_texts(
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def start() -> Kernel:
-        encoder = TextEncoder(load_tokenizer(shared.value), trie_encoder(shared.value).encode_words)
+        encoder = _worker_encoder(shared.value)
 
         def encode(texts: pa.Array) -> list:
             ids, offsets = encoder.encode(texts)
@@ -66,6 +66,12 @@ def decode_ids(rows: DataFrame, tokenizer: str | Path | None = None, *, ids_colu
     return with_computed(rows, ids, "decoded string", lambda: lambda lists: [_decoded(lists, shared.value)])
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> TextEncoder:
+    """The encoder that a worker's tasks use one after the other, so that they share its words."""
+    return TextEncoder(load_tokenizer(definition), trie_encoder(definition).encode_words)
+
+
 def _decoded(lists: pa.ListArray, definition: str) -> pa.Array:
     vocabulary = _vocabulary(definition)
     ids = lists.flatten().fill_null(-1).to_numpy()

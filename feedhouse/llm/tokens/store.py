@@ -19,25 +19,25 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
 from itertools import accumulate, chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 import zstandard
 from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedhouse.frames import local_frame
-from feedhouse.llm.batches import offsets_of, ship_library, slices
+from feedhouse.llm.batches import offsets_of, slices
 from feedhouse.llm.columns import column, text_of
 from feedhouse.llm.tokens.text_encoder import ID_TYPE, TextEncoder, load_tokenizer, read_tokenizer, spelled
 from feedhouse.operators.sequence import sorted_evenly
 from feedhouse.storage.filesystem import FileSystem
+from feedhouse.workers import arrow_location, ship_library
 
 _INDEX = "doc_id bigint, file string, offset bigint, length bigint, start_in_file bigint, n_tokens bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, token_ids array<int>"
@@ -150,6 +150,12 @@ def _trained_dictionary(samples: list[bytes], size: int) -> bytes:
         return bytes(8) + b"".join(samples)[:size]
 
 
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> TextEncoder:
+    """The encoder that a worker's tasks use one after the other, so that they share its words."""
+    return _library_encoder(definition)
+
+
 def _library_encoder(definition: str) -> TextEncoder:
     bpe = load_tokenizer(definition)
     tokenize = bpe.tokenizer.model.tokenize
@@ -174,11 +180,11 @@ def _write_frames(
     parts = chain.from_iterable(map(slices, batches))
     if (first := next(parts, None)) is None:
         return
-    encoder = _library_encoder(definition.value)
+    encoder = _worker_encoder(definition.value)
     compressor = zstandard.ZstdCompressor(
         _COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
     )
-    files, path = _frames_folder(folder)
+    files, path = arrow_location(f"{folder}/frames")
     files.create_dir(path)
     name = f"part-{TaskContext.get().partitionId():08}-{uuid.uuid4().hex}.bin"
     with files.open_output_stream(f"{path}/{name}") as output:
@@ -207,7 +213,7 @@ def _read_frames(
 ) -> Iterator[pa.RecordBatch]:
     decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
     header = hashlib.sha256(dictionary).digest()
-    files, path = _frames_folder(folder)
+    files, path = arrow_location(f"{folder}/frames")
     entries = chain.from_iterable(batch.to_pylist() for batch in batches)
     for name, of_file in groupby(entries, itemgetter("file")):
         with files.open_input_file(f"{path}/{name}") as source:
@@ -243,11 +249,3 @@ def _documents(entries: list[dict], documents: list[np.ndarray]) -> pa.RecordBat
             "token_ids": pa.ListArray.from_arrays(offsets.astype(np.int32), np.concatenate(documents).view(np.int32)),
         }
     )
-
-
-def _frames_folder(folder: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """Reach a store's frames from Python, given the store's full Hadoop path."""
-    scheme, _, rest = folder.partition(":")
-    if scheme == "file":
-        return pyarrow.fs.LocalFileSystem(), f"{rest}/frames"
-    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}/frames")

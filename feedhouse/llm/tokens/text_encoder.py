@@ -1,12 +1,11 @@
-"""Cutting texts into a tokenizer's words, so that each distinct word is encoded once per task."""
+"""Cutting texts into a tokenizer's words, so that each distinct word is encoded once."""
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import filterfalse, islice
 from pathlib import Path
 
 import numpy as np
@@ -43,9 +42,11 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x10
 _MARKS = '.,;:!?")#$%&*'
 _PLAIN_CHUNK = f"^[{_LETTERS}]*[{_MARKS}]*$"
 
-# A task forgets the later half of its words beyond this many, or all beyond this many bytes.
-_CACHED_WORDS = 600_000
-_CACHED_BYTES = 16 << 20
+# What an encoder remembers of words and their ids.
+_REMEMBERED_BYTES = 40 << 20
+
+# Tells a special token from a word, as no UTF-8 text holds this byte.
+_SPECIAL = b"\xff"
 
 WordEncoder = Callable[[list[bytes]], Iterable[bytes]]
 
@@ -108,63 +109,56 @@ class TextEncoder:
         self._normalizer, self._pre_tokenizer = bpe.tokenizer.normalizer, bpe.tokenizer.pre_tokenizer
         longest_first = sorted(bpe.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._known: dict[bytes | str, bytes] = {}
-        self._known_bytes = 0
-        self._forget(keep=0)
+        self._words = pa.array([*(_SPECIAL + token.encode() for token in bpe.special_ids), b""])
+        self._ids = pa.array([*(np.array(i, ID_TYPE).tobytes() for i in bpe.special_ids.values()), b""])
+        self._fixed = len(self._words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets of each text's ids."""
         if self._bpe.is_wordwise:
             chunks, codes, offsets = split_words(texts)
-            packed = self._encode_chunks(chunks).take(codes)
+            packed = self._encode_chunks(chunks, pc.match_substring_regex(chunks, _PLAIN_CHUNK)).take(codes)
         else:
-            packed, offsets = self._encode_any(texts), np.arange(len(texts) + 1)
+            packed, offsets = self._encode_chunks(texts, pa.repeat(False, len(texts))), np.arange(len(texts) + 1)
         ends = value_offsets(packed)[offsets] // ID_TYPE.itemsize
         return np.frombuffer(packed.buffers()[2], ID_TYPE, ends[-1]), ends
 
-    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        """Encode runs of text without white space. Plain ones, which most are, are cut in bulk."""
-        is_plain = pc.match_substring_regex(chunks, _PLAIN_CHUNK)
-        is_other = pc.invert(is_plain)
-        plain = pc.if_else(is_plain, chunks, "")
-        parts = pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), pc.utf8_ltrim(plain, _LETTERS)
-        packed = pc.binary_join_element_wise(*map(self._encode_array, parts), b"")
-        return pc.replace_with_mask(packed, is_other, self._encode_any(chunks.filter(is_other)))
-
-    def _encode_array(self, words: pa.Array) -> pa.Array:
-        distinct = words.cast(pa.binary()).dictionary_encode()
-        packed = self._look_up(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
-        return pa.array(packed, pa.binary()).take(distinct.indices)
-
-    def _encode_any(self, texts: pa.Array) -> pa.Array:
-        cut = [self._words(text) for text in texts.to_pylist()]
-        packed = iter(self._look_up([word for words in cut for word in words]))
-        return pa.array([b"".join(islice(packed, len(words))) for words in cut], pa.binary())
-
-    def _words(self, text: str) -> list[bytes | str]:
-        """Cut any text into words, as bytes, and special tokens, as strings."""
-        words: list[bytes | str] = []
+    def _encode_chunks(self, chunks: pa.Array, is_plain: pa.Array) -> pa.Array:
+        """Encode pieces of text that hold whole words. Plain ones, which most are, are cut in bulk."""
+        plain, is_other = pc.if_else(is_plain, chunks, ""), pc.invert(is_plain)
+        others = pa.array(map(self._cut, chunks.filter(is_other).to_pylist()), pa.list_(pa.binary()))
+        words = pc.utf8_lower(pc.ascii_rtrim(plain, _MARKS)), pc.utf8_ltrim(plain, _LETTERS), others.values
+        ids, count = self._look_up(pa.concat_arrays([part.cast(pa.binary()) for part in words])), len(chunks)
+        of_plain = pc.binary_join_element_wise(ids[:count], ids[count : 2 * count], b"")
+        of_others = pc.binary_join(pa.ListArray.from_arrays(others.offsets, ids[2 * count :]), b"")
+        return pc.replace_with_mask(of_plain, is_other, of_others)
+
+    def _cut(self, text: str) -> list[bytes]:
+        """Cut any text into words and special tokens."""
+        words = []
         for place, part in enumerate(self._special.split(text)):
             if place % 2:
-                words.append(part)
+                words.append(_SPECIAL + part.encode())
             elif part:
                 normal = self._normalizer.normalize_str(part) if self._normalizer is not None else part
                 words += [unspelled(word) for word, _ in self._pre_tokenizer.pre_tokenize_str(normal)]
         return words
 
-    def _look_up(self, words: Sequence[bytes | str]) -> list[bytes]:
-        if self._known_bytes > _CACHED_BYTES:
-            self._forget(keep=0)
-        elif len(self._known) > _CACHED_WORDS:
-            self._forget(keep=_CACHED_WORDS // 2)
-        new = list(dict.fromkeys(filterfalse(self._known.__contains__, words)))
-        self._known.update(zip(new, self._encode_words(new), strict=True))
-        self._known_bytes += sum(map(len, new))
-        return list(map(self._known.__getitem__, words))
-
-    def _forget(self, keep: int) -> None:
-        """Keep only the words that were seen first, since frequent words tend to come early."""
-        self._known = dict(islice(self._known.items(), keep)) | {b"": b""}
-        for token, token_id in self._bpe.special_ids.items():
-            self._known[token] = token_id.to_bytes(ID_TYPE.itemsize, "little")
-        self._known_bytes = sum(map(len, self._known))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """Return the packed ids of each word, encoding only those that are not remembered."""
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES and len(self._words) > self._fixed:
+            # The words that came first stay, since frequent words tend to come early.
+            kept = max(self._fixed, len(self._words) * 3 // 4)
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+
+        distinct = words.dictionary_encode()
+        # The long list is looked up in the short one, which needs only a small hash table.
+        hits = pc.index_in(self._words, distinct.dictionary)
+        places = np.full(len(distinct.dictionary), -1)
+        places[hits.drop_null().to_numpy()] = pc.indices_nonzero(hits.is_valid()).to_numpy()
+
+        new = distinct.dictionary.filter(places < 0)
+        new_ids = pa.array(self._encode_words(new.to_numpy(zero_copy_only=False).tolist()), pa.binary())
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, new_ids])
+        return self._ids.take(places).take(distinct.indices)

@@ -23,7 +23,7 @@ from feedhouse.llm.tokens.bpe import decode_ids, encode_texts
 from feedhouse.llm.tokens.store import read_tokens, write_tokens
 from feedhouse.llm.tokens.text_encoder import TextEncoder, load_tokenizer, read_tokenizer, spelled, unspelled
 from feedhouse.llm.tokens.trie import trie_encoder
-from tests.llm.support import by_id, corpus, numbered, with_clutter
+from tests.llm.support import corpus, numbered, with_clutter
 from tests.support import bag, settings
 
 AWKWARD = [
@@ -78,7 +78,7 @@ def test_the_trie_merges_as_the_library_does(tokenizer_file):
 
 
 def test_any_text_is_cut_as_the_library_does_even_with_a_tiny_cache(tokenizer_file, monkeypatch):
-    monkeypatch.setattr(text_encoder, "_CACHED_WORDS", 10)
+    monkeypatch.setattr(text_encoder, "_REMEMBERED_BYTES", 300)
     bpe = load_tokenizer(definition := read_tokenizer(tokenizer_file))
     encoder = TextEncoder(bpe, trie_encoder(definition).encode_words)
     assert_encodes_like_library(encoder, bpe.tokenizer, [f"{c} A{c} {c}. b,{c}" for c in map(chr, range(0x400))])
