@@ -1,10 +1,12 @@
 """Finding benchmark passages in a corpus, with one Aho-Corasick automaton and one scan of each text.
 
 Texts are normalised to their words: runs of digits, letters and non-ASCII characters, with A-Z
-lower-cased. The automaton holds every window of consecutive words of the benchmark's items.
+lower-cased. Each item is cut into *anchors* of half a window, so that every window holds a whole
+one, and the automaton holds each word of the benchmark only once. Where it finds an anchor, the few
+windows around it are looked up exactly. An item shorter than a window is its own anchor.
 """
 
-from collections import defaultdict
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
@@ -37,7 +39,7 @@ def find_benchmark_passages(
     item_texts: Sequence[str] = ("text",),
     window: int = 13,
     contaminated_percent: int = 5,
-    automaton_bytes: int = 400_000,
+    automaton_bytes: int = 2_400_000,
 ) -> DataFrame:
     """Mark the words of each document that lie in `window` consecutive words of a benchmark item.
 
@@ -46,7 +48,7 @@ def find_benchmark_passages(
     `spans` (the marked passages, in words and in code points of the original text, ends excluded) and
     `contaminated` (some words are marked, and at least `contaminated_percent` of them).
 
-    An automaton takes about 600 bytes of worker memory per byte of benchmark. A benchmark above
+    An automaton takes about 100 bytes of worker memory per byte of benchmark. A benchmark above
     `automaton_bytes` is broadcast and searched in parts of that size, with the same result.
 
     Null and empty texts have no words, on either side, and long ones are scanned whole. An item
@@ -85,45 +87,69 @@ def _parts(benchmark: DataFrame, item_column: str, item_texts: Sequence[str], li
     yield part
 
 
-def _automaton(items: Iterable[Item], window: int) -> ahocorasick.Automaton:
-    """Map each window, with a space on both sides, to its number of words and the items that have it."""
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = text.translate(_FOLDING).split()
-        for first in range(max(bool(words), len(words) - window + 1)):
-            owners[b" ".join(words[first : first + window])].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for words, item_ids in owners.items():
-        automaton.add_word(f" {words.decode('latin-1')} ", (words.count(b" ") + 1, frozenset(item_ids - {None})))
-    automaton.make_automaton()
-    return automaton
+class _Benchmark:
+    """The automaton of a benchmark's anchors, and the items that have each window."""
+
+    def __init__(self, items: Iterable[Item], window: int):
+        self._window, self._anchor = window, (window + 1) // 2
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
+        self._owners: dict[bytes, list[str | None]] = {}
+        for item_id, text in items:
+            if not (words := text.translate(_FOLDING).split()):
+                continue
+            for first in range(max(1, len(words) - window + 1)):
+                owners = self._owners.setdefault(b" ".join(words[first : first + window]), [item_id])
+                if owners[-1] != item_id:
+                    owners.append(item_id)
+            length = len(words) if len(words) < window else self._anchor
+            for first in range(0, len(words) - length + 1, length):
+                self._automaton.add_word(f" {b' '.join(words[first : first + length]).decode('latin-1')} ", length)
+        self._automaton.make_automaton()
+
+    def search(self, normal: bytes) -> tuple[list[tuple[int, int]], set[str]]:
+        """Take words with one space around each, and return the word ranges that are windows, and their items."""
+        hits = list(self._automaton.iter(normal.decode("latin-1"))) if self._owners else []
+        if not hits:
+            return [], set()
+        spaces = np.flatnonzero(np.frombuffer(normal, np.uint8) == _SPACE).tolist()
+        candidates = set()
+        for place, length in hits:
+            # A hit ends on a space, and the spaces before that one count the words up to it.
+            end = bisect_left(spaces, place)
+            candidates.add((end - length, end))
+            if length == self._anchor:
+                ends = range(max(end, self._window), min(end - length + self._window + 1, len(spaces)))
+                candidates.update((later - self._window, later) for later in ends)
+
+        ranges, windows = [], set()
+        for first, end in candidates:
+            if (words := normal[spaces[first] + 1 : spaces[end]]) in self._owners:
+                ranges.append((first, end))
+                windows.add(words)
+        return ranges, set().union(*map(self._owners.get, windows)) - {None}
 
 
 def _scanner(items: Broadcast, window: int) -> Kernel:
-    automaton = _automaton(items.value, window)
+    benchmark = _Benchmark(items.value, window)
 
     def scan(rows: pa.StructArray) -> Iterable[Sequence]:
         texts = rows.field("text").cast(pa.binary()).to_pylist()
         earlier = rows.field("item_ids").to_pylist(), rows.field("spans").to_pylist()
-        return zip(*map(partial(_scan, automaton), texts, *earlier))
+        return zip(*map(partial(_scan, benchmark), texts, *earlier))
 
     return scan
 
 
-def _scan(automaton: ahocorasick.Automaton, text: bytes, item_ids: list[str], spans: list[dict]) -> tuple:
+def _scan(benchmark: _Benchmark, text: bytes, item_ids: list[str], spans: list[dict]) -> tuple:
     """Scan one text, and add its hits to those of earlier parts of the benchmark."""
     folded = np.frombuffer(b" %b " % text.translate(_FOLDING), np.uint8)
     in_word = folded != _SPACE
     n_words = np.count_nonzero(in_word[1:] > in_word[:-1])
-    normal = folded[np.concatenate([[True], in_word[1:] | in_word[:-1]])]
-    hits = list(automaton.iter(normal.tobytes().decode("latin-1"))) if len(automaton) else []
-    if hits:
-        # A hit ends on a space, and the spaces before that one count the words up to it.
-        ends = np.flatnonzero(normal == _SPACE).searchsorted([end for end, _ in hits]).tolist()
-        ranges = [(end - length, end) for end, (_, (length, _)) in zip(ends, hits)]
+    ranges, owners = benchmark.search(folded[np.concatenate([[True], in_word[1:] | in_word[:-1]])].tobytes())
+    if ranges:
         ranges += [(span["first_word"], span["end_word"]) for span in spans]
         spans = _located(_merged(ranges), text, in_word)
-        item_ids = sorted(set(item_ids).union(*{owners for _, (_, owners) in hits}))
+        item_ids = sorted(owners.union(item_ids))
     return n_words, sum(span["end_word"] - span["first_word"] for span in spans), item_ids, spans
 
 

@@ -63,6 +63,17 @@ def test_hits_equal_those_of_a_plain_search(spark, automaton_bytes):
             assert words_of(original[span.start : span.end]) == words_of(original)[span.first_word : span.end_word]
 
 
+@pytest.mark.parametrize("window", [1, 2, 6, 13])
+def test_every_stretch_of_an_item_is_judged_alike_wherever_it_starts(spark, window):
+    words = made_up_words(random.Random(3), 33)
+    items = [(1, " ".join(words)), (2, " ".join(words[3:20])), (3, " ".join(words[7:14]))]
+    stretches = [" ".join(words[first:end]) for end in range(len(words) + 1) for first in range(end)]
+    texts = stretches + [f"before {stretch} after" for stretch in stretches]
+    found = find_benchmark_passages(numbered(spark, texts), local_frame(spark, items, ITEMS), window=window).collect()
+    search = plain_search(items, window)
+    assert len(found) == len(texts) and all(summary(row) == search(row.text) for row in found)
+
+
 def test_questions_and_answers_are_located_in_the_original_text(spark):
     items = [("q1", "What is two plus two?", "It is four.")]
     benchmark = local_frame(spark, items, "item_id string, q string, a string")
