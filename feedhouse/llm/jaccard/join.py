@@ -18,7 +18,7 @@ from feedhouse.llm.jaccard.components import connected_components
 from feedhouse.llm.jaccard.shingles import shingle_sets
 from feedhouse.llm.jaccard.sieve import head_size, with_hope
 from feedhouse.llm.jaccard.similarity import Similarity
-from feedhouse.llm.jaccard.tiles import search_links
+from feedhouse.llm.jaccard.tiles import search_links, search_spanning_links
 from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join
 from feedhouse.scratch import materialize
 
@@ -30,18 +30,22 @@ def jaccard_components(
     text_column: str = "text",
     width: int = 5,
     threshold: float = 0.8,
+    count_links: bool = True,
     block_entries: int = 30_000,
 ) -> DataFrame:
     """Link documents whose sets of `width`-word shingles have a Jaccard similarity of `threshold` or more.
 
     Returns one row per input row: its id, `n_shingles`, `component_id` (the lowest id that links
     lead to, its own included) and `n_links` (the other rows that it is linked with directly).
+    Without `count_links`, the flag `is_linked` takes the place of that number, and the members of a
+    large group are no longer compared once they are known to be connected.
     `block_entries` bounds the list entries on each side of one search task, and changes no result.
     Shingles are compared by 64-bit hashes.
 
     A null or wordless text has no shingles and no links, and a text of fewer than `width` words is
     one shingle. Texts of any length count whole. Repeated rows are linked with each other. A row
-    without id is linked like any other but names no component. Other columns are ignored.
+    without id is linked like any other but names no component. An empty table gives no rows. Other
+    columns are ignored, whatever their names.
     """
     if width < 1 or block_entries < 1:
         raise ValueError("width and block_entries must be positive.")
@@ -67,7 +71,8 @@ def jaccard_components(
         ),
         "records",
     )
-    links = materialize(search_links(records, similarity, block_entries), "links")
+    search = search_links if count_links else search_spanning_links
+    links = materialize(search(records, similarity, block_entries), "links")
     searched = balanced_join(inverted.select("set_id", "record_key"), _outcomes(records, links), ["record_key"])
 
     per_set = sets.join(searched, "set_id", "left").select(
@@ -79,7 +84,7 @@ def jaccard_components(
         F.col("doc_id").alias(id_column),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links") if count_links else F.isnotnull("n_links").alias("is_linked"),
     )
 
 
@@ -90,7 +95,7 @@ def drop_near_duplicates(docs: DataFrame, *, id_column: str = "doc_id", **option
     stay, and of several rows with an id that occurs in a group, one stays at most.
     """
     identified = docs.where(column(id_column).isNotNull())
-    grouped = jaccard_components(identified, id_column=id_column, **options).where("n_links > 0")
+    grouped = jaccard_components(identified, id_column=id_column, count_links=False, **options).where("is_linked")
     key = unused_name(docs, "id")
     verdicts = grouped.groupBy(column(id_column).alias(key)).agg(
         F.count_if(column(id_column) == F.col("component_id")).alias("first_rows")

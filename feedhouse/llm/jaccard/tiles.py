@@ -16,11 +16,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedhouse.llm.batches import map_sorted_groups
+from feedhouse.llm.jaccard.components import connected_components
 from feedhouse.llm.jaccard.divide_skip import InvertedIndex
 from feedhouse.llm.jaccard.similarity import Similarity, divided_up
 from feedhouse.operators.joins import balanced_join
+from feedhouse.scratch import materialize
 
-_GROUP = ["leader", "size_class"]
+_GROUP = ["leader", "size_class", "lane"]
+
+# Up to this many index blocks, searching all tiles of a group is cheaper than finding out which can be spared.
+_FEW_BLOCKS = 4
 
 
 def search_links(records: DataFrame, similarity: Similarity, block_entries: int) -> DataFrame:
@@ -29,27 +34,69 @@ def search_links(records: DataFrame, similarity: Similarity, block_entries: int)
     Each tile returns one row per linked record: its `node`, the lowest node that the tile connects
     it with (`root`), and the number of documents that it is `linked` with there.
     """
-    seats = _seats(records, similarity)
+    return _search_groups(_seats(records, similarity), records, similarity, block_entries)
+
+
+def search_spanning_links(records: DataFrame, similarity: Similarity, block_entries: int) -> DataFrame:
+    """Like `search_links`, but find only enough links to give the same components. `linked` is then no count.
+
+    All records of a large group first search one block of its index, which in linear time connects
+    most of a group of near copies. Pairs inside the largest component so found cannot change the
+    result, and only the other pairs are searched.
+    """
+    seats, is_query = _seats(records, similarity), F.col("is_query")
+    large = materialize(_groups(seats, block_entries).where(F.col("index_blocks") > _FEW_BLOCKS), "large-groups")
+    if large.isEmpty():
+        return _search_groups(seats, records, similarity, block_entries)
+
+    scouting = balanced_join(seats, large, _GROUP).where(is_query | (_own_block("index_blocks") == 0))
+    scouted = _search_tiles(scouting.withColumn("index_blocks", F.lit(1)), records, similarity, each_link_once=False)
+    scouted = materialize(scouted, "links")
+
+    rooted = seats.join(connected_components(scouted.select("node", "root")), "node", "left")
+    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
+    components = balanced_join(rooted, large, _GROUP, "left_semi").groupBy(*_GROUP, "root").count()
+    largest = components.groupBy(*_GROUP).agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+
+    # Lane 0 has the index outside that component and all queries; lane 1 its own index and the queries outside.
+    is_inside = F.col("root") == F.col("largest")
+    lanes = F.when(is_query & ~is_inside, F.lit([0, 1])).when(~is_query & is_inside, F.lit([1])).otherwise(F.lit([0]))
+    undecided = balanced_join(rooted, largest, _GROUP, "left").withColumn("lane", F.explode(lanes))
+    return scouted.union(_search_groups(undecided.select(*seats.columns), records, similarity, block_entries))
+
+
+def _search_groups(seats: DataFrame, records: DataFrame, similarity: Similarity, block_entries: int) -> DataFrame:
+    sized = balanced_join(seats, _groups(seats, block_entries), _GROUP)
+    return _search_tiles(sized, records, similarity, each_link_once=True)
+
+
+def _groups(seats: DataFrame, block_entries: int) -> DataFrame:
+    """Return the groups in which two records meet, with their numbers of `index_blocks` and `query_blocks`."""
 
     def blocks(role: Column) -> Column:
         return divided_up(F.sum(F.when(role, F.col("entries"))), block_entries)
 
-    groups = (
-        seats.groupBy(*_GROUP)
-        .agg(
-            blocks(~F.col("is_query")).alias("index_blocks"),
-            blocks(F.col("is_query")).alias("query_blocks"),
-            (F.min("node") < F.max("node")).alias("several"),
-        )
-        .where("several AND index_blocks > 0")
+    groups = seats.groupBy(*_GROUP).agg(
+        blocks(~F.col("is_query")).alias("index_blocks"),
+        blocks(F.col("is_query")).alias("query_blocks"),
+        (F.min("node") < F.max("node")).alias("several"),
     )
+    return groups.where("several AND index_blocks > 0 AND query_blocks > 0").drop("several")
+
+
+def _own_block(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
+
+
+def _search_tiles(seats: DataFrame, records: DataFrame, similarity: Similarity, each_link_once: bool) -> DataFrame:
+    """Send the record of each seat, which knows its group's block counts, to its tiles, and search those."""
 
     def blocks_to_visit(count: str, own_side: Column) -> Column:
-        own = F.array(F.pmod(F.xxhash64("node"), F.col(count)))
-        return F.explode(F.when(own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+        every_block = F.sequence(F.lit(0), F.col(count) - 1)
+        return F.explode(F.when(own_side, F.array(_own_block(count))).otherwise(every_block))
 
     tiled = (
-        balanced_join(balanced_join(seats, groups, _GROUP), records, ["node"])
+        balanced_join(seats, records, ["node"])
         .withColumn("index_block", blocks_to_visit("index_blocks", ~F.col("is_query")))
         .withColumn("query_block", blocks_to_visit("query_blocks", F.col("is_query")))
     )
@@ -64,7 +111,7 @@ def search_links(records: DataFrame, similarity: Similarity, block_entries: int)
             *(F.col("lists")[field].alias(f"{field}s") for field in ("list_id", "leader", "weight")),
         ),
         tile,
-        partial(_search_tile, similarity=similarity),
+        partial(_search_tile, similarity=similarity, each_link_once=each_link_once),
         "node bigint, root bigint, linked bigint",
         order_by=["is_query", "size", "node"],
     )
@@ -82,6 +129,7 @@ def _seats(records: DataFrame, similarity: Similarity) -> DataFrame:
             records.select("node", "size", F.size("lists").alias("entries"), _front_leaders(suffices).alias("leaders"))
             .withColumn("leader", F.explode("leaders"))
             .withColumn("size_class", F.explode(F.sequence(size_class(least_size), size_class(size))))
+            .withColumn("lane", F.lit(0))
             .select(*_GROUP, "node", "entries", F.lit(is_query).alias("is_query"))
         )
 
@@ -105,8 +153,11 @@ def _front_leaders(suffices: Callable[[Column], Column]) -> Column:
     return F.array_distinct(F.slice("lists.leader", 1, front["count"]))
 
 
-def _search_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[tuple]:
-    """Search one tile, whose indexed records come first. Both sides are ordered by size and node."""
+def _search_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity, each_link_once: bool) -> Iterator[tuple]:
+    """Search one tile, whose indexed records come first. Both sides are ordered by size and node.
+
+    With `each_link_once`, links that the partner or another group will find are left to them.
+    """
     tile = pa.concat_batches(list(batches))
     indexed = tile["is_query"].false_count
     if indexed in (0, len(tile)):
@@ -126,19 +177,21 @@ def _search_tile(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> I
     for query in range(indexed, len(tile)):
         size, own = sizes[query], slice(offsets[query], offsets[query + 1])
         first = bisect_left(sizes, similarity.smallest_partner(size), 0, indexed)
-        smaller = range(first, bisect_left(order, order[query], 0, indexed))
-        if not smaller:
+        among = range(first, bisect_left(order, order[query], 0, indexed) if each_link_once else indexed)
+        if not among:
             continue
-        led_elsewhere = lists[own][: led_here[own].argmax()]
-        if len(led_elsewhere) and index.holds(led_elsewhere, np.arange(first, smaller.stop)).any(axis=0).all():
+        led_elsewhere = lists[own][: led_here[own].argmax()] if each_link_once else ()
+        if len(led_elsewhere) and index.holds(led_elsewhere, np.arange(first, among.stop)).any(axis=0).all():
             continue
         needed = similarity.least_overlap(size, sizes[first])
-        found, overlaps = index.search(lists[own], weights[own], needed, smaller)
-        found = found[similarity.reached(overlaps, size, tile["size"].to_numpy()[found])]
+        found, overlaps = index.search(lists[own], weights[own], needed, among)
+        is_similar = similarity.reached(overlaps, size, tile["size"].to_numpy()[found])
+        found = found[is_similar & (places[found] != places[query])]
         if not len(found):
             continue
-        front = np.count_nonzero(np.cumsum(weights[own][::-1]) >= needed)
-        found = found[led_here[own][index.holds(lists[own][:front], found).argmax(axis=0)]]
+        if each_link_once:
+            front = np.count_nonzero(np.cumsum(weights[own][::-1]) >= needed)
+            found = found[led_here[own][index.holds(lists[own][:front], found).argmax(axis=0)]]
 
         linked[places[query]] += documents[found].sum()
         linked[places[found]] += documents[query]

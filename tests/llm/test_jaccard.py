@@ -17,6 +17,9 @@ from feedhouse.llm.jaccard import sieve
 from feedhouse.llm.jaccard.components import connected_components
 from feedhouse.llm.jaccard.divide_skip import InvertedIndex, merge_skip
 from feedhouse.llm.jaccard.join import drop_near_duplicates, jaccard_components
+from feedhouse.llm.jaccard.similarity import Similarity
+from feedhouse.llm.jaccard.tiles import search_spanning_links
+from feedhouse.scratch import materialize
 from feedhouse.storage.snapshot import read_table
 from tests.llm.support import corpus, made_up_words, numbered, with_clutter
 from tests.support import bag
@@ -81,6 +84,28 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width
     assert bag(jaccard_components(corpus(spark, rows), **options)) == bag(all_pairs(rows, width, threshold))
 
 
+@pytest.mark.parametrize(("width", "threshold", "block_entries"), [(5, "0.8", 200), (2, "0.6", 500)])
+def test_components_are_the_same_without_counting_links(spark, width, threshold, block_entries):
+    rows = families(block_entries)
+    options = {"width": width, "threshold": float(threshold), "block_entries": block_entries}
+    expected = [(*row[:3], row[3] > 0) for row in all_pairs(rows, width, threshold)]
+    assert bag(jaccard_components(corpus(spark, rows), count_links=False, **options)) == bag(expected)
+
+
+def test_a_large_group_of_near_copies_is_connected_by_few_of_its_links(spark):
+    count, passages = 600, 30
+
+    def lists(node: int) -> list[tuple]:
+        return [(passage, int(passage == 0), 10) for passage in range(passages) if passage != node % passages]
+
+    entry = "struct<list_id: bigint, leader: bigint, weight: bigint>"
+    schema = f"node bigint, size bigint, documents bigint, lists array<{entry}>"
+    records = local_frame(spark, [(node, 10 * passages, 1, lists(node)) for node in range(count)], schema)
+    links = materialize(search_spanning_links(records, Similarity.of(0.8), 200), "links")
+    assert dict(connected_components(links.select("node", "root")).collect()) == dict.fromkeys(range(1, count), 0)
+    assert sum(row.linked for row in links.collect()) < count * (count - 1) / 5
+
+
 def test_odd_rows(spark):
     long = made_up_words(random.Random(1), 200_000)
     rows = [
