@@ -6,12 +6,15 @@ Inside texts and role names, the first character of a control string is written
 and an ampersand that would look like such an escape as `&amp;`. Everything else stays as it is.
 """
 
+import codecs
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedhouse.llm.columns import text_of
+
 BEGIN = "<s>"
 
 # What opens and closes a turn of each role.
@@ -32,7 +35,7 @@ def format_conversations(turns: DataFrame, keys: Sequence[str] = ("tree_id", "br
     A null role or text counts as empty, long texts are kept whole, and an empty table gives no rows.
     Rows with the same turn all stay, ordered by role and text. Other columns are ignored.
     """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+    role, text = text_of("role"), text_of("text")
     opening = _by_role(role, 0, F.concat(F.lit(OTHER_ROLE[0]), escape(role), F.lit(OTHER_ROLE[1])))
     parts = turns.select(
         F.struct(*keys).alias("keys"),
@@ -72,8 +75,16 @@ def parse_turns(formatted: Column) -> Column:
 
 def loss_text(formatted: Column, loss_spans: Column) -> Column:
     """Return all text under the loss mask, unescaped, with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))
-    return F.array_join(texts, "")
+
+    # Cutting UTF-8 walks the text from its start for each span. In UTF-32, every span is reached at once.
+    def cut(wide: Column, span: Column) -> Column:
+        piece = F.substr(wide, 4 * span.start + 1, 4 * (span.end - span.start))
+        # The decoder drops one leading byte order mark, which must not be the text's own.
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), piece), "UTF-32"))
+
+    encoded_once = F.array(F.encode(formatted, "UTF-32"))
+    texts = F.transform(encoded_once, lambda wide: F.transform(loss_spans, lambda span: cut(wide, span)))
+    return F.array_join(texts[0], "")
 
 
 def summarise(conversations: DataFrame, key: str = "tree_id") -> DataFrame:

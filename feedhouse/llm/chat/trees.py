@@ -2,7 +2,9 @@
 
 A table of messages has `tree_id`, `message_id`, `parent_id`, `role`, `text` and `score`. Each
 self-join doubles the distance that a link spans, so the number of joins is the logarithm of the
-deepest thread. Only ids go through those joins, keyed by message, so no tree has to fit a task.
+deepest thread. Only ids and score sums go through those joins, keyed by message, so no tree has to
+fit a task. A path is one row until it is chosen, so a long thread with a side reply at every step
+does not cost its length squared.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,6 +14,13 @@ from feedhouse.operators.joins import balanced_join
 from feedhouse.operators.sequence import with_sequence
 from feedhouse.scratch import materialize
 
+# For each distance, the links from a `node` to the ancestor that far `above` it. A link carries the
+# `total` score of the ancestors that it spans, and how many of them are `scored`.
+Levels = dict[int, DataFrame]
+
+_OWN_SUMS = ["coalesce(score, 0D) AS total", "bigint(score IS NOT NULL) AS scored"]
+_BRANCH = ["tree_id", "branch", "leaf_id", "branch_score"]
+
 
 def thread_turns(turns: DataFrame) -> DataFrame:
     """Make messages of a table (`conv_id`, `turn`, `role`, `text`), each replying to the row before it.
@@ -35,7 +44,8 @@ def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
     A message whose parent is null or not in its tree is a root. Null and NaN scores do not count, and
     paths without any come last. A null `tree_id` is a tree like any other. Of rows that repeat a
     message's id, null included, the greatest by score, parent, role and text counts. Messages in or
-    below a cycle reach no root and give no path. Other columns are ignored.
+    below a cycle reach no root and give no path. Texts of any length pass unchanged, an empty table
+    gives no rows, and other columns are ignored.
     """
     if keep is not None and keep < 1:
         raise ValueError("At least one branch must be kept.")
@@ -46,42 +56,65 @@ def best_branches(messages: DataFrame, keep: int | None = 1) -> DataFrame:
         return grouped.agg(F.max(F.struct(score, "parent_id", *more)).alias("content")).select("key", "content.*")
 
     nodes = materialize(greatest().select("*", "key.*", F.monotonically_increasing_id().alias("node")), "messages")
-    steps = materialize(balanced_join(_paths(nodes), nodes.select("node", "key", "score"), ["node"]), "paths")
+    levels, leaves = _levels_and_leaves(nodes)
 
-    paths = steps.groupBy("leaf").agg(F.avg("score").alias("branch_score"), F.count("*").alias("length"))
-    leaves = nodes.select("tree_id", F.col("node").alias("leaf"), F.col("message_id").alias("leaf_id"))
     ranking = Window.partitionBy("tree_id").orderBy(F.desc_nulls_last("branch_score"), F.desc("length"), "leaf_id")
-    ranked = paths.join(leaves, "leaf").withColumn("branch", F.row_number().over(ranking))
-    chosen = ranked if keep is None else ranked.where(F.col("branch") <= keep)
+    ranked = _paths(leaves, levels).withColumn("branch", F.row_number().over(ranking))
+    chosen = materialize(ranked if keep is None else ranked.where(F.col("branch") <= keep), "branches")
 
-    placed, texts = balanced_join(steps, chosen, ["leaf"]), greatest("role", "text").select("key", "role", "text")
+    placed = balanced_join(_steps(chosen, levels), nodes.select("node", "key"), ["node"])
+    texts = greatest("role", "text").select("key", "role", "text")
     # A message is in at most `keep` branches. Then none is hot, and its text need not be shuffled again.
     turns = balanced_join(placed, texts, ["key"]) if keep is None else placed.join(texts, "key")
-    turn = (F.col("length") - 1 - F.col("height")).alias("turn")
-    return turns.select("tree_id", "branch", "leaf_id", "branch_score", turn, "role", "text")
+    return turns.select(*_BRANCH, "turn", "role", "text")
 
 
-def _paths(nodes: DataFrame) -> DataFrame:
-    """Return each `node` on the way from each `leaf` to its root, with its `height` above the leaf."""
-    parents = nodes.select("tree_id", F.col("message_id").alias("parent_id"), F.col("node").alias("above"))
+def _levels_and_leaves(nodes: DataFrame) -> tuple[Levels, DataFrame]:
+    """Return the levels, longest distance first, and the leaves that reach a root."""
+    parents = nodes.selectExpr("tree_id", "message_id AS parent_id", "node AS above", *_OWN_SUMS)
     replies = nodes.where("parent_id IS NOT NULL").select("tree_id", "parent_id", "node")
-    links = balanced_join(replies, parents, ["tree_id", "parent_id"], nulls_match=True).select("node", "above")
+    links = balanced_join(replies, parents, ["tree_id", "parent_id"], nulls_match=True).drop("tree_id", "parent_id")
 
-    # Level k links nodes that are 2^k apart. Levels shrink until only nodes that lead into a cycle are left.
-    levels, sizes = [], []
+    # Levels shrink until only nodes that lead into a cycle are left.
+    levels, sizes = {}, []
     while True:
         links = materialize(links, "links")
         if (size := links.count()) in (0, *sizes):
             break
-        levels.append(links)
+        levels = {2 ** len(levels): links, **levels}
         sizes.append(size)
-        onward = links.select(F.col("node").alias("middle"), "above")
-        links = balanced_join(links.withColumnRenamed("above", "middle"), onward, ["middle"]).drop("middle")
-
-    answered = (levels[0] if levels else links).select(F.col("above").alias("node"))
-    leaves = nodes.select("node").join(answered.union(links.select("node")).distinct(), "node", "left_anti")
-    steps = leaves.selectExpr("node AS leaf", "node", "0L AS height")
-    for power, level in reversed(list(enumerate(levels))):
-        both = f"stack(2, node, height, above, height + {2**power}) AS (node, height)"
-        steps = steps.join(level, "node", "left").selectExpr("leaf", both).where("node IS NOT NULL")
+        links = _climbed(links, links, "inner").drop("moved")
+
+    answered = levels.get(1, links).select(F.col("above").alias("node"))
+    return levels, nodes.join(answered.union(links.select("node")).distinct(), "node", "left_anti")
+
+
+def _climbed(rows: DataFrame, level: DataFrame, how: str) -> DataFrame:
+    """Move each row's `above` up by one link of `level`, adding that link's sums, and tell if it `moved`."""
+    onward = level.selectExpr("node AS above", "above AS higher", "total AS more_total", "scored AS more_scored")
+    changed = {
+        "moved": F.isnotnull("higher"),
+        "above": F.coalesce("higher", "above"),
+        "total": F.col("total") + F.zeroifnull("more_total"),
+        "scored": F.col("scored") + F.zeroifnull("more_scored"),
+    }
+    return balanced_join(rows, onward, ["above"], how).withColumns(changed).select(*rows.columns, "moved")
+
+
+def _paths(leaves: DataFrame, levels: Levels) -> DataFrame:
+    """Follow each leaf to its root, as one row, and return the path's `length` and `branch_score`."""
+    paths = leaves.selectExpr("tree_id", "message_id AS leaf_id", "node", "node AS above", "1L AS length", *_OWN_SUMS)
+    for distance, level in levels.items():
+        paths = _climbed(paths, level, "left")
+        paths = paths.withColumn("length", F.expr(f"length + if(moved, {distance}, 0)")).drop("moved")
+    return paths.select("tree_id", "leaf_id", "node", "length", F.try_divide("total", "scored").alias("branch_score"))
+
+
+def _steps(branches: DataFrame, levels: Levels) -> DataFrame:
+    """Spell out each branch as one row per `node` on it, with its `turn`."""
+    steps = branches.selectExpr(*_BRANCH, "node", "length - 1 AS turn")
+    for distance, level in levels.items():
+        both = f"stack(2, node, turn, above, turn - {distance}) AS (node, turn)"
+        joined = balanced_join(steps, level.select("node", "above"), ["node"], "left")
+        steps = joined.selectExpr(*_BRANCH, both).where("node IS NOT NULL")
     return steps

@@ -56,6 +56,13 @@ def test_the_best_branches_equal_those_of_a_walk(spark):
     assert bag(best_branches(local_frame(spark, messages, MESSAGES), 3)) == bag(walked_branches(messages, 3))
 
 
+def test_a_long_thread_with_a_side_reply_at_every_step(spark):
+    rng, depth = random.Random(3), 100
+    thread = [(0, node, node - 1 if node else None, "user", "on", rng.randrange(8) / 2) for node in range(depth)]
+    messages = thread + [(0, depth + node, node, "assistant", "aside", rng.randrange(8) / 2) for node in range(depth)]
+    assert bag(best_branches(local_frame(spark, messages, MESSAGES), 40)) == bag(walked_branches(messages, 40))
+
+
 def test_odd_trees(spark):
     cycles = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, 4)]
     messages = [
@@ -82,6 +89,7 @@ def test_the_template_marks_turns_and_masks_replies(spark):
 
 def test_any_turns_are_read_back_exactly(spark):
     rng, pieces = random.Random(2), [*CONTROL_STRINGS, *"&<[]>/s\n\r\\$\U0001f4e6", "amp;", "lt;", "#91;", "INST]"]
+    pieces.append("\ufeff")
 
     def text() -> str:
         return "".join(rng.choices(pieces, k=rng.randrange(6)))
