@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedhouse.llm.columns import column, text_of, unused_name
+from feedhouse.operators.joins import MAX_BROADCAST_KEYS
 from feedhouse.operators.sequence import sorted_evenly
 from feedhouse.scratch import materialize
 from feedhouse.storage.filesystem import FileSystem, escape_glob
@@ -106,7 +107,8 @@ def assign_shards(docs: DataFrame, layout: SlotMap) -> DataFrame:
     """Add each record's `size` in bytes, `virtual_slot` and `shard`, without a shuffle.
 
     A null text counts as empty, a null id is hashed like any other, and texts of any length count
-    whole. Repeated rows all stay, in one slot. Other columns are kept.
+    whole. Repeated rows all stay, in one slot, and an empty table gives no rows. Columns with those
+    three names are replaced, and all others are kept.
     """
     text, slots = text_of(layout.text_column), F.lit(len(layout.owners))
     digest = F.col(name := unused_name(docs, "digest"))
@@ -136,6 +138,8 @@ def write_shards(docs: DataFrame, layout: SlotMap, folder: str) -> DataFrame:
     before = F.sum("records").over(Window.partitionBy("shard").orderBy(part)) - F.col("records")
     shift = unused_name(stored, "shift")
     shifts = materialize(runs.select("shard", part, (before - F.col("first")).alias(shift)), "shard-runs")
+    if shifts.count() <= MAX_BROADCAST_KEYS:
+        shifts = F.broadcast(shifts)
     numbered = stored.join(shifts, ["shard", part]).withColumn("position", F.col(place) + F.col(shift))
     return numbered.drop(part, place, shift)
 
