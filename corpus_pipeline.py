@@ -3,6 +3,7 @@
     python corpus_pipeline.py TABLES OUTPUT
 
 `TABLES` is a folder with `documents`, `labels` and `benchmark`, as `feedhouse.llm.jobs` describes them.
+Every stage reads texts whole, however long, and gives no rows for an empty table.
 """
 
 import argparse

@@ -53,7 +53,8 @@ def find_benchmark_passages(
 
     Null and empty texts have no words, on either side, and long ones are scanned whole. An item
     without id marks words but is not listed, and a repeated item is listed once. Each document row
-    is judged on its own, and other columns are kept. An empty benchmark marks nothing.
+    is judged on its own, so an empty table gives no rows, and an empty benchmark marks nothing.
+    Columns named like the added ones are replaced, and all others are kept.
     """
     if window < 1:
         raise ValueError("A window must have at least one word.")

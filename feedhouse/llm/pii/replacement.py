@@ -33,7 +33,8 @@ def replace_personal_data(
     they pass through scratch space unchanged, so guard it, and query plans, as you guard `docs` and `key`.
 
     Null, empty and clean texts stay as they are, with no entities, and long texts are rewritten whole.
-    Repeated rows all stay and get equal texts. Other columns are kept, and ids play no part.
+    Repeated rows all stay and get equal texts, ids play no part, and an empty table gives no rows. A
+    column named like `entities_column` is replaced, and all others are kept.
     """
     if not key:
         raise ValueError("The key must not be empty.")

@@ -66,7 +66,8 @@ def find_secrets(
     and `identifiers`. Finds are ordered by start, then kind.
 
     A null or empty text has no finds, and long ones are scanned whole. Each row is judged on its
-    own, repeated or not, and other columns are kept.
+    own, repeated or not, and an empty table gives no rows. A column `secrets` is replaced, and all
+    others are kept.
     """
     dictionary = _dictionary(identifiers)
 

@@ -31,7 +31,8 @@ def encode_texts(
     tokens, truncation or padding. A `decoded_column` gets the text of `decode_ids` in the same pass.
 
     A null text counts as empty and has no ids. Texts and words of any length are encoded whole.
-    Each row is encoded on its own, repeated or not, and other columns are kept.
+    Each row is encoded on its own, repeated or not, and an empty table gives no rows. Columns named
+    like the added ones are replaced, and all others are kept.
     """
     definition = read_tokenizer(tokenizer)
     load_tokenizer(definition)

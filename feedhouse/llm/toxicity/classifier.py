@@ -83,7 +83,8 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_column: str = "text") -> DataFrame:
     """Add `score`, from 0 to 1, which depends on the whole text and on nothing else. Nothing is shuffled.
 
-    A null text is scored as the empty one, repeated rows get equal scores, and other columns are kept.
+    A null text is scored as the empty one, repeated rows get equal scores, and an empty table gives
+    no rows. A column `score` is replaced, and all others are kept.
     """
     return with_computed(docs, text_of(text_column), "score double", lambda: lambda texts: [model.scores(texts)])
 
