@@ -62,8 +62,10 @@ class GivenNames:
 
 
 def has_entities(text: Column, names: GivenNames) -> Column:
-    """Test whether a text mentions anything."""
-    return text.rlike(f"{_START}(?:{_any_format()}|{_person(names)}){_END}")
+    """Test whether a text mentions anything. Each pattern is tried only where a character that it needs occurs."""
+    has_email = text.contains("@") & text.rlike(f"{_START}{FORMATS['email']}{_END}")
+    has_number = text.rlike("[0-9:]") & text.rlike(f"{_START}{_any_number()}{_END}")
+    return has_email | has_number | text.rlike(rf"(?=\p{{Lu}}){_START}{_person(names)}{_END}")
 
 
 def mention_pattern(text: Column, names: GivenNames) -> Column:
@@ -72,7 +74,7 @@ def mention_pattern(text: Column, names: GivenNames) -> Column:
     words = F.array_except(F.split(F.array_join(people, " "), r"[. ]+"), F.lit([*TITLES, ""]))
     spellings = F.array_join(F.concat(F.lit(["(?!)"]), words, F.transform(words, lambda word: F.upper(word))), "|")
     name = F.concat(F.lit(r"(?=\p{Lu})(?:"), spellings, F.lit(r")(?!-\p{Lu})"))
-    return F.concat(F.lit(f"{_START}(?:{_any_format()}|"), name, F.lit(f"){_END}"))
+    return F.concat(F.lit(f"{_START}(?:{FORMATS['email']}|{_any_number()}|"), name, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:
@@ -93,10 +95,10 @@ def identity_of(mention: Column, kind: Column) -> Column:
     )
 
 
-def _any_format() -> str:
-    """All formats. Each but an address has a digit or colon early on, which spares most words their tests."""
+def _any_number() -> str:
+    """All formats but e-mail. Each has a digit or colon early on, which spares most words their tests."""
     numeric = "|".join(form for kind, form in FORMATS.items() if kind != "email")
-    return rf"{FORMATS['email']}|(?=[(+A-Za-f]{{0,4}}+[\d:])(?:{numeric})"
+    return rf"(?=[(+A-Za-f]{{0,4}}+[\d:])(?:{numeric})"
 
 
 def _person(names: GivenNames) -> str:

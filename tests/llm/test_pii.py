@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from feedhouse.frames import local_frame
 from feedhouse.llm import jobs
 from feedhouse.llm.pii.alphabets import CYRILLIC, GREEK, LATIN
+from feedhouse.llm.pii.detection import GivenNames, has_entities
 from feedhouse.llm.pii.replacement import assign_surrogates, replace_personal_data
 from feedhouse.llm.pii.surrogates import keyed_hash
-from tests.llm.support import by_id, corpus, with_clutter
+from tests.llm.support import by_id, corpus, numbered, with_clutter
 
 KEY = b"made-up key"
 ENTITIES = "kind string, identity string"
@@ -68,6 +69,13 @@ def test_formats_and_scripts_are_kept(replaced, name):
     assert len(made_up(replaced[name])) == 3 and not any(new in TEXTS[name] for new in made_up(replaced[name]))
 
 
+def test_a_single_mention_of_any_kind_marks_a_text(spark):
+    numbers = ["192.0.2.1", "fdab::abcd", "DE89370400440532013000", "4111111111111111", "078-05-1120", "202.555.0143"]
+    marked = [f"see {mention}, please" for mention in ("kim@example.com", "Dr. Lee", "Анна Петрова", *numbers)]
+    texts = numbered(spark, [*marked, TEXTS["clean"], "xMaria Schmidt", ""])
+    assert {row.text for row in texts.where(has_entities(F.col("text"), GivenNames())).collect()} == set(marked)
+
+
 def test_spellings_of_one_entity_stay_one_entity(replaced):
     emails, phones, cards, accounts, addresses = (made_up(replaced[name]) for name in list(TEXTS)[:5])
     assert emails[0].lower() == emails[1] == made_up(replaced["elsewhere"])[2]
