@@ -1,6 +1,6 @@
 """Finding mentions of personal data, and telling which entity each one stands for.
 
-A person is recognised by a title or a known given name before a capitalised word. Once a text has
+A person is recognised by titles or a known given name before a capitalised word. Once a text has
 introduced a name that way, each of its words is a mention wherever it stands in that text.
 """
 
@@ -72,8 +72,9 @@ def mention_pattern(text: Column, names: GivenNames) -> Column:
     """Return the pattern that matches each mention in this text, with the names that the text introduces."""
     people = F.regexp_extract_all(text, F.lit(f"{_START}{_person(names)}{_END}"), 0)
     words = F.array_except(F.split(F.array_join(people, " "), r"[. ]+"), F.lit([*TITLES, ""]))
-    spellings = F.array_join(F.concat(F.lit(["(?!)"]), words, F.transform(words, lambda word: F.upper(word))), "|")
-    name = F.concat(F.lit(r"(?=\p{Lu})(?:"), spellings, F.lit(r")(?!-\p{Lu})"))
+    spellings = F.concat(F.lit(["(?!)"]), words, F.transform(words, lambda word: F.upper(word)))
+    # In descending order, a double name is tried before its first half.
+    name = F.concat(F.lit(r"(?=\p{Lu})(?:"), F.array_join(F.sort_array(spellings, asc=False), "|"), F.lit(")"))
     return F.concat(F.lit(f"{_START}(?:{FORMATS['email']}|{_any_number()}|"), name, F.lit(f"){_END}"))
 
 
@@ -102,8 +103,9 @@ def _any_number() -> str:
 
 
 def _person(names: GivenNames) -> str:
-    given = _any_word([*names.female, *names.male])
-    return rf"(?=\p{{Lu}})(?:{_any_word(TITLES)}\.?|{given})(?: {given}){{0,2}} {_CAPITALISED}"
+    title, given = rf"{_any_word(TITLES)}\.?", _any_word([*names.female, *names.male])
+    opening = f"(?:{title}(?: {title}){{0,3}}|{given})(?: {given}){{0,2}}"
+    return rf"(?=\p{{Lu}}){opening} (?!{_any_word(TITLES)}{_END}){_CAPITALISED}"
 
 
 def _any_word(words: Iterable[str]) -> str:

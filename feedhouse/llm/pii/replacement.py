@@ -59,16 +59,18 @@ def replace_personal_data(
     )
 
     gaps = F.split(F.make_valid_utf8(F.col("row")[text_column]), F.col("pattern"))
-    pieces = F.zip_with(gaps, "entities.surrogate", lambda gap, new: F.concat_ws("", gap, new))
+    nothing = F.array().cast(_REPLACED)
+    entities = F.coalesce("entities", nothing)
+    pieces = F.zip_with(gaps, entities["surrogate"], lambda gap, new: F.concat_ws("", gap, new))
     new = unused_name(docs, "new")
     rewritten = (
-        balanced_join(marked, replacements, ["list"])
-        .select("row.*", F.struct(F.array_join(pieces, "").alias("text"), "entities").alias(new))
+        balanced_join(marked, replacements, ["list"], "left")
+        .select("row.*", F.struct(F.array_join(pieces, "").alias("text"), entities.alias("entities")).alias(new))
         .withColumns({text_column: F.col(new)["text"], entities_column: F.col(new)["entities"]})
         .drop(new)
     )
     clean = docs.where(~has_entities(text_of(text_column), names))
-    return clean.withColumn(entities_column, F.array().cast(_REPLACED)).union(rewritten)
+    return clean.withColumn(entities_column, nothing).union(rewritten)
 
 
 def assign_surrogates(entities: DataFrame, key: bytes, names: GivenNames = GivenNames()) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hmac
 import ipaddress
+import random
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from feedhouse.frames import local_frame
 from feedhouse.llm import jobs
 from feedhouse.llm.pii.alphabets import CYRILLIC, GREEK, LATIN
-from feedhouse.llm.pii.detection import GivenNames, has_entities
+from feedhouse.llm.pii.detection import GivenNames, has_entities, mention_pattern
 from feedhouse.llm.pii.replacement import assign_surrogates, replace_personal_data
 from feedhouse.llm.pii.surrogates import keyed_hash
 from tests.llm.support import by_id, corpus, numbered, with_clutter
@@ -26,6 +27,10 @@ TEXTS = {
     "people": "Maria Schmidt met Dr. Peter O'Neill. Later Mrs Schmidt, or SCHMIDT, thanked Peter.",
     "scripts": "Анна Петрова, Иван Петров, Νίκος Παππάς.",
     "elsewhere": "Maria Schmidt has kim.lee7@mail.example.com",
+    "titles": "Frau Prof. Dr. Müller spoke.",
+    "titles alone": "Tick one: Mr Mrs Ms Dr",
+    "hyphen": "Ask Dr. Lee-X.",
+    "double name": "Mr Lee and Mrs Lee-Park",
     "clean": "Version 1.2.3.4.5 of 2020-01-02 at 12:30:45, pi 3.14159265358979, General Public License, a@b, +5 10",
     "empty": "",
     "null": None,
@@ -104,8 +109,24 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert re.fullmatch(r"([А-Я][а-я]+,? ){4}[Α-Ω][α-ω]+ [Α-Ω][α-ω]+\.", replaced["scripts"].text)
 
 
+def test_names_are_found_after_several_titles_and_before_hyphens(replaced):
+    assert replaced["titles"].text == "Frau Prof. Dr. {} spoke.".format(*made_up(replaced["titles"]))
+    single, double = made_up(replaced["double name"])
+    assert replaced["double name"].text == f"Mr {single} and Mrs {double}" and single != double
+    assert replaced["hyphen"].text == f"Ask Dr. {single}-X."
+
+
+def test_exactly_the_marked_texts_have_mentions(spark):
+    rng, text = random.Random(4), F.col("text")
+    words = ["Dr", "Dr.", "Prof.", "Mrs", "Maria", "Lee", "Lee-X", "Aa-Bb-Cc-Dd", "O'Neill", "and", "7", "a@b.org"]
+    texts = numbered(spark, [" ".join(rng.choices(words, k=rng.randrange(5))) for _ in range(2000)])
+    mentions = F.regexp_count(text, mention_pattern(text, GivenNames()))
+    assert texts.where(has_entities(text, GivenNames()) != (mentions > 0)).collect() == []
+
+
 def test_odd_rows(docs, rows, replaced):
-    for name in ("clean", "empty", "null"):
+    assert replaced.keys() == TEXTS.keys()
+    for name in ("clean", "titles alone", "empty", "null"):
         assert (replaced[name].text, replaced[name].entities) == (TEXTS[name], [])
     assert replaced["long"].text == TEXTS["long"].replace("192.0.2.17", made_up(replaced["address"])[0])
     assert [row.text for row in rows if row.doc_id is None] == [replaced["phone"].text] * 2
