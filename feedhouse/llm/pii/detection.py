@@ -1,7 +1,8 @@
 """Finding mentions of personal data, and telling which entity each one stands for.
 
 A person is recognised by titles or a known given name before a capitalised word. Once a text has
-introduced a name that way, each of its words is a mention wherever it stands in that text.
+introduced a name that way, each of its words is a mention wherever it stands in that text. Titles,
+initials and particles stay as they are.
 """
 
 from collections.abc import Iterable
@@ -30,6 +31,9 @@ NAME = "name"
 
 TITLES = "Mr Mrs Ms Mx Dr Prof Herr Frau Monsieur Madame Mme Mlle Señor Señora Sr Sra Srta".split()
 
+# Small words that may stand before a surname.
+PARTICLES = "da de del den der di du la le van von".split()
+
 # Common given names that are no everyday words.
 FEMALE_NAMES = """
     Alice Amanda Angela Anna Barbara Camille Carmen Catherine Charlotte Claire Claudia Elena Elizabeth
@@ -71,7 +75,8 @@ def has_entities(text: Column, names: GivenNames) -> Column:
 def mention_pattern(text: Column, names: GivenNames) -> Column:
     """Return the pattern that matches each mention in this text, with the names that the text introduces."""
     people = F.regexp_extract_all(text, F.lit(f"{_START}{_person(names)}{_END}"), 0)
-    words = F.array_except(F.split(F.array_join(people, " "), r"[. ]+"), F.lit([*TITLES, ""]))
+    capitalised = F.regexp_extract_all(F.array_join(people, " "), F.lit(r"\p{Lu}[^. ]+"), 0)
+    words = F.array_except(capitalised, F.lit(TITLES))
     spellings = F.concat(F.lit(["(?!)"]), words, F.transform(words, lambda word: F.upper(word)))
     # In descending order, a double name is tried before its first half.
     name = F.concat(F.lit(r"(?=\p{Lu})(?:"), F.array_join(F.sort_array(spellings, asc=False), "|"), F.lit(")"))
@@ -103,9 +108,11 @@ def _any_number() -> str:
 
 
 def _person(names: GivenNames) -> str:
+    """After a title, a given name need not be a known one."""
     title, given = rf"{_any_word(TITLES)}\.?", _any_word([*names.female, *names.male])
-    opening = f"(?:{title}(?: {title}){{0,3}}|{given})(?: {given}){{0,2}}"
-    return rf"(?=\p{{Lu}}){opening} (?!{_any_word(TITLES)}{_END}){_CAPITALISED}"
+    word = f"(?!{_any_word(TITLES)}{_END}){_CAPITALISED}"
+    opening = f"(?:{title}(?: {title}){{0,3}}(?: {word})?|{given})(?: {given}){{0,2}}"
+    return rf"(?=\p{{Lu}}){opening}(?: ?\p{{Lu}}\.){{0,3}}(?: {_any_word(PARTICLES)}){{0,2}} {word}"
 
 
 def _any_word(words: Iterable[str]) -> str:

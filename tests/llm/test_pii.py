@@ -31,6 +31,7 @@ TEXTS = {
     "titles alone": "Tick one: Mr Mrs Ms Dr",
     "hyphen": "Ask Dr. Lee-X.",
     "double name": "Mr Lee and Mrs Lee-Park",
+    "full names": "Dr. Kim Lee, John F. Kestrel, Prof. J.R. Wren and Maria van der Meer",
     "clean": "Version 1.2.3.4.5 of 2020-01-02 at 12:30:45, pi 3.14159265358979, General Public License, a@b, +5 10",
     "empty": "",
     "null": None,
@@ -116,9 +117,15 @@ def test_names_are_found_after_several_titles_and_before_hyphens(replaced):
     assert replaced["hyphen"].text == f"Ask Dr. {single}-X."
 
 
+def test_surnames_are_found_after_unknown_given_names_initials_and_particles(replaced):
+    names = made_up(replaced["full names"])
+    assert replaced["full names"].text == "Dr. {} {}, {} F. {}, Prof. J.R. {} and {} van der {}".format(*names)
+    assert not set(names) & set(re.findall(r"\w+", TEXTS["full names"]))
+
+
 def test_exactly_the_marked_texts_have_mentions(spark):
     rng, text = random.Random(4), F.col("text")
-    words = ["Dr", "Dr.", "Prof.", "Mrs", "Maria", "Lee", "Lee-X", "Aa-Bb-Cc-Dd", "O'Neill", "and", "7", "a@b.org"]
+    words = ["Dr", "Dr.", "Prof.", "Mrs", "Maria", "Lee", "Lee-X", "Aa-Bb-Cc-Dd", "O'Neill", "F.", "van", "a@b.org"]
     texts = numbered(spark, [" ".join(rng.choices(words, k=rng.randrange(5))) for _ in range(2000)])
     mentions = F.regexp_count(text, mention_pattern(text, GivenNames()))
     assert texts.where(has_entities(text, GivenNames()) != (mentions > 0)).collect() == []
