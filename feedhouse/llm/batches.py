@@ -1,6 +1,9 @@
 """Running vectorised Python in Spark tasks, a few megabytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 from itertools import groupby, pairwise
 from operator import itemgetter
 
@@ -31,6 +34,7 @@ def with_computed(rows: DataFrame, source: Column, results: str, start: Callable
     schema = StructType.fromDDL(results)
     fields = list(to_arrow_type(schema))
 
+    @_giving_memory_back
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = None
         for batch in batches:
@@ -38,7 +42,6 @@ def with_computed(rows: DataFrame, source: Column, results: str, start: Callable
             for part in slices(batch):
                 arrays = [_typed(values, field.type) for values, field in zip(kernel(part), fields, strict=True)]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
-        pa.default_memory_pool().release_unused()
 
     # Kernels are deterministic. Saying otherwise stops Spark from running them again for a filter.
     computed = F.arrow_udf(compute, schema).asNondeterministic()(source)
@@ -63,6 +66,7 @@ def map_sorted_groups(
     schema = StructType.fromDDL(results)
     fields = pa.schema(to_arrow_type(schema))
 
+    @_giving_memory_back
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, runs in groupby(_runs(batches, keys), itemgetter(0)):
             for found in work(map(itemgetter(1), runs)):
@@ -105,6 +109,19 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words.dictionary, np.delete(codes, blanks), offsets - np.searchsorted(blanks, offsets)
 
 
+def _giving_memory_back(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Return a task's freed memory to the system, since its worker may then stand idle beside busy ones."""
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[tuple, pa.RecordBatch]]:
     for batch in filter(len, batches):
         values = np.column_stack([batch[key].to_numpy() for key in keys])

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedhouse.frames import union_all
-from feedhouse.llm.columns import text_of, unused_name, wrapped
+from feedhouse.llm.columns import column, text_of, unused_name, wrapped
 from feedhouse.llm.pii.detection import GivenNames, has_entities, identity_of, kind_of, mention_pattern
 from feedhouse.llm.pii.surrogates import keyed_hash, spelled_like, surrogate
-from feedhouse.operators.joins import BatchKeys, balanced_join
+from feedhouse.operators.joins import MAX_BROADCAST_KEYS, BatchKeys, balanced_join
 from feedhouse.scratch import materialize
 
 _ENTITY = ["kind", "identity"]
@@ -69,7 +69,7 @@ def replace_personal_data(
         .withColumns({text_column: F.col(new)["text"], entities_column: F.col(new)["entities"]})
         .drop(new)
     )
-    clean = docs.where(~has_entities(text_of(text_column), names))
+    clean = _without_mentions(docs, marked, text_column, names)
     return clean.withColumn(entities_column, nothing).union(rewritten)
 
 
@@ -99,3 +99,17 @@ def assign_surrogates(entities: DataFrame, key: bytes, names: GivenNames = Given
         settled.append(judged.where("won").drop("won"))
         taken.append(settled[-1].drop("identity"))
         waiting = judged.where("NOT won").select(*_ENTITY)
+
+
+def _without_mentions(docs: DataFrame, marked: DataFrame, text_column: str, names: GivenNames) -> DataFrame:
+    """Keep the rows that are not among the `marked`, without a shuffle.
+
+    Only a text with the digest of a marked one is searched again, unless the digests are too many to broadcast.
+    """
+    is_clean = ~has_entities(text_of(text_column), names)
+    if marked.count() > MAX_BROADCAST_KEYS:
+        return docs.where(is_clean)
+    digest = unused_name(docs, "digest")
+    digests = marked.select(F.xxhash64(F.col("row")[text_column]).alias(digest)).distinct()
+    compared = docs.join(F.broadcast(digests), F.xxhash64(column(text_column)) == F.col(digest), "left")
+    return compared.where(F.isnull(digest) | is_clean).drop(digest)

@@ -12,11 +12,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from feedhouse.functions.sqltext import quote
-from feedhouse.llm.batches import Kernel, offsets_of, with_computed
+from feedhouse.llm.batches import offsets_of, with_computed
 from feedhouse.llm.columns import column, text_of
 from feedhouse.llm.tokens.text_encoder import TextEncoder, load_tokenizer, read_tokenizer, unspelled
 from feedhouse.llm.tokens.trie import trie_encoder
 
+# The trie encodes a rare word sooner than it is found among very many remembered ones.
+_FREQUENT_WORD_BYTES = 8 << 20
+
 
 def encode_texts(
     docs: DataFrame,
@@ -34,26 +37,22 @@ def encode_texts(
     Each row is encoded on its own, repeated or not, and an empty table gives no rows. Columns named
     like the added ones are replaced, and all others are kept.
     """
-    definition = read_tokenizer(tokenizer)
-    load_tokenizer(definition)
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
-
-    def start() -> Kernel:
-        encoder = _worker_encoder(shared.value)
-
-        def encode(texts: pa.Array) -> list:
-            ids, offsets = encoder.encode(texts)
-            lists = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
-            digests = [hashlib.sha256(ids[first:end]).hexdigest() for first, end in pairwise(offsets)]
-            results = [lists, np.diff(offsets), digests]
-            return [*results, _decoded(lists, shared.value)] if decoded_column else results
-
-        return encode
+    definition, context = read_tokenizer(tokenizer), docs.sparkSession.sparkContext
+    # A worker's tasks share its copy, and so its words. The worker lets go of both when it turns to other work.
+    encoder = context.broadcast(_text_encoder(definition))
+    vocabulary = context.broadcast(_vocabulary(definition)) if decoded_column else None
+
+    def encode(texts: pa.Array) -> list:
+        ids, offsets = encoder.value.encode(texts)
+        lists = pa.ListArray.from_arrays(offsets, ids.view(np.int32))
+        digests = [hashlib.sha256(ids[first:end]).hexdigest() for first, end in pairwise(offsets)]
+        results = [lists, np.diff(offsets), digests]
+        return [*results, _decoded(lists, vocabulary.value)] if decoded_column else results
 
     results = "token_ids array<int>, n_tokens bigint, ids_sha256 string"
     if decoded_column:
         results += f", {quote(decoded_column)} string"
-    return with_computed(docs, text_of(text_column), results, start)
+    return with_computed(docs, text_of(text_column), results, lambda: encode)
 
 
 def decode_ids(rows: DataFrame, tokenizer: str | Path | None = None, *, ids_column: str = "token_ids") -> DataFrame:
@@ -62,19 +61,17 @@ def decode_ids(rows: DataFrame, tokenizer: str | Path | None = None, *, ids_colu
     A tokenizer with a byte-level decoder gives back the text; one without a decoder gives its tokens
     separated by spaces. Null lists, null ids and unknown ids give no text.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer))
+    vocabulary = rows.sparkSession.sparkContext.broadcast(_vocabulary(read_tokenizer(tokenizer)))
     ids = column(ids_column).cast("array<bigint>")
-    return with_computed(rows, ids, "decoded string", lambda: lambda lists: [_decoded(lists, shared.value)])
+    return with_computed(rows, ids, "decoded string", lambda: lambda lists: [_decoded(lists, vocabulary.value)])
 
 
-@lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> TextEncoder:
-    """The encoder that a worker's tasks use one after the other, so that they share its words."""
-    return TextEncoder(load_tokenizer(definition), trie_encoder(definition).encode_words)
+def _text_encoder(definition: str) -> TextEncoder:
+    """Build the encoder as a few compact arrays, so that no worker has to load the tokenizer file."""
+    return TextEncoder(load_tokenizer(definition), trie_encoder(definition).encode_words, _FREQUENT_WORD_BYTES)
 
 
-def _decoded(lists: pa.ListArray, definition: str) -> pa.Array:
-    vocabulary = _vocabulary(definition)
+def _decoded(lists: pa.ListArray, vocabulary: pa.Array) -> pa.Array:
     ids = lists.flatten().fill_null(-1).to_numpy()
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
     tokens = vocabulary.take(pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary))))

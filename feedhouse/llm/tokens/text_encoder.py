@@ -42,7 +42,7 @@ _LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x10
 _MARKS = '.,;:!?")#$%&*'
 _PLAIN_CHUNK = f"^[{_LETTERS}]*[{_MARKS}]*$"
 
-# What an encoder remembers of words and their ids.
+# What an encoder remembers of words and their ids, unless it is told otherwise.
 _REMEMBERED_BYTES = 40 << 20
 
 # Tells a special token from a word, as no UTF-8 text holds this byte.
@@ -102,10 +102,12 @@ class TextEncoder:
     """Encodes texts by the tokenizer's own normalisation and word splitting, and `encode_words`.
 
     `encode_words` takes distinct non-empty words as bytes, and returns the packed ids of each.
+    The encoder does not hold on to the tokenizer's model.
     """
 
-    def __init__(self, bpe: ByteLevelBpe, encode_words: WordEncoder):
-        self._bpe, self._encode_words = bpe, encode_words
+    def __init__(self, bpe: ByteLevelBpe, encode_words: WordEncoder, remembered_bytes: int | None = None):
+        self._is_wordwise, self._encode_words = bpe.is_wordwise, encode_words
+        self._remembered_bytes = _REMEMBERED_BYTES if remembered_bytes is None else remembered_bytes
         self._normalizer, self._pre_tokenizer = bpe.tokenizer.normalizer, bpe.tokenizer.pre_tokenizer
         longest_first = sorted(bpe.special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -115,7 +117,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts end to end, and the offsets of each text's ids."""
-        if self._bpe.is_wordwise:
+        if self._is_wordwise:
             chunks, codes, offsets = split_words(texts)
             packed = self._encode_chunks(chunks, pc.match_substring_regex(chunks, _PLAIN_CHUNK)).take(codes)
         else:
@@ -146,7 +148,7 @@ class TextEncoder:
 
     def _look_up(self, words: pa.Array) -> pa.Array:
         """Return the packed ids of each word, encoding only those that are not remembered."""
-        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES and len(self._words) > self._fixed:
+        while self._words.nbytes + self._ids.nbytes > self._remembered_bytes and len(self._words) > self._fixed:
             # The words that came first stay, since frequent words tend to come early.
             kept = max(self._fixed, len(self._words) * 3 // 4)
             self._words, self._ids = self._words[:kept], self._ids[:kept]

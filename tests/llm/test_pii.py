@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from feedhouse.frames import local_frame
 from feedhouse.llm import jobs
+from feedhouse.llm.pii import replacement
 from feedhouse.llm.pii.alphabets import CYRILLIC, GREEK, LATIN
 from feedhouse.llm.pii.detection import GivenNames, has_entities, mention_pattern
 from feedhouse.llm.pii.replacement import assign_surrogates, replace_personal_data
 from feedhouse.llm.pii.surrogates import keyed_hash
 from tests.llm.support import by_id, corpus, numbered, with_clutter
+from tests.support import bag
 
 KEY = b"made-up key"
 ENTITIES = "kind string, identity string"
@@ -166,3 +168,9 @@ def test_the_job_replaces_the_personal_data_of_the_sample_and_nothing_else(spark
         pairs |= set(zip(personal.findall(text.lower()), personal.findall(found[doc_id].text.lower()), strict=True))
     originals, surrogates = map(set, zip(*pairs))
     assert len(originals) == len(surrogates) == len(pairs) and not originals & surrogates
+
+
+def test_rows_are_the_same_when_the_marked_texts_are_too_many_to_broadcast(docs, monkeypatch):
+    by_digests = bag(replace_personal_data(docs, KEY))
+    monkeypatch.setattr(replacement, "MAX_BROADCAST_KEYS", 0)
+    assert bag(replace_personal_data(docs, KEY)) == by_digests and by_digests.total() == docs.count()

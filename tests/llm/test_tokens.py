@@ -1,8 +1,10 @@
 """The trie encoder and the token store against the tokenizers library."""
 
+import cProfile
 import hashlib
 import json
 import os
+import pickle
 import random
 import struct
 import zlib
@@ -62,6 +64,11 @@ def packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
+def packed_by_library(tokenizer_file: Path, words: list[bytes]) -> list[bytes]:
+    model = load_tokenizer(read_tokenizer(tokenizer_file)).tokenizer.model
+    return [packed([token.id for token in model.tokenize(spelled(word))]) for word in words]
+
+
 def assert_encodes_like_library(encoder: TextEncoder, tokenizer: Tokenizer, texts: list[str]) -> None:
     ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     assert [ids[a:b].tolist() for a, b in zip(offsets, offsets[1:])] == [ids_of(tokenizer, t) for t in texts]
@@ -77,6 +84,24 @@ def test_the_trie_merges_as_the_library_does(tokenizer_file):
     assert trie_encoder(definition).encode_words(words) == expected
 
 
+def test_new_words_take_few_python_calls_and_leave_nothing_behind(tokenizer_file):
+    encoder, rng = trie_encoder(read_tokenizer(tokenizer_file)), random.Random(2)
+    words = list({bytes(rng.choices(b"abcdefghijklmnopqrstuvwxyz", k=10)) for _ in range(70_000)})
+    size = len(pickle.dumps(encoder))
+    with cProfile.Profile() as profile:
+        found = encoder.encode_words(words)
+    assert sum(entry.callcount for entry in profile.getstats()) < 5 * len(words)
+    assert len(pickle.dumps(encoder)) == size
+    assert found == packed_by_library(tokenizer_file, words)
+
+
+@pytest.mark.parametrize("count", [0, 1, 30, 600])
+def test_long_words_merge_as_in_the_library_whether_few_or_many(tokenizer_file, count):
+    rng, pieces = random.Random(count), [b"a", b"aaaaaaa", b"the", b"ing", b"=====", b".", b"\x00", "語".encode()]
+    words = list({b"".join(rng.choices(pieces, k=rng.randrange(1, 120))) for _ in range(count)})
+    assert trie_encoder(read_tokenizer(tokenizer_file)).encode_words(words) == packed_by_library(tokenizer_file, words)
+
+
 def test_any_text_is_cut_as_the_library_does_even_with_a_tiny_cache(tokenizer_file, monkeypatch):
     monkeypatch.setattr(text_encoder, "_REMEMBERED_BYTES", 300)
     bpe = load_tokenizer(definition := read_tokenizer(tokenizer_file))
