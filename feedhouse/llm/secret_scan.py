@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedhouse.llm.batches import Kernel, with_computed
 from feedhouse.llm.columns import text_of
 
-# The fixed patterns. The span is a pattern's last group, and counts if it has the given length.
+# The fixed patterns. A find spans the whole match, and counts if its value, the group, has the given length.
 PATTERNS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]{16,})", 20),
@@ -60,6 +60,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: each find's `kind`, `start` and `end` in code points (end excluded), and `novelty`.
 
+    An `assign` find begins with the credential's name. The secret itself, whose novelty is given,
+    begins at a find's `value_start`; for all other kinds that equals `start`.
+
     The kinds of `PATTERNS` are matched leftmost and without overlap, each on its own. A find of kind
     `novel` is a further string of 16 or more key characters in a sensitive context that costs at
     least `min_novelty` compressed bytes per character, given its surroundings, `IDENTIFIER_WORDS`
@@ -75,7 +78,7 @@ def find_secrets(
         scanner = _Scanner(dictionary, min_novelty)
         return lambda texts: [scanner.scan(texts)]
 
-    results = "secrets array<struct<kind: string, start: int, end: int, novelty: double>>"
+    results = "secrets array<struct<kind: string, start: int, end: int, novelty: double, value_start: int>>"
     return with_computed(docs, text_of(text_column), results, start)
 
 
@@ -115,7 +118,7 @@ class _Scanner:
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, self._anything)).to_pylist():
             text = texts[row].as_py()
             matched = list(self._matched(text))
-            novel = self._novel(text, {(start, end) for _, start, end, _ in matched})
+            novel = self._novel(text, {(value_start, end) for _, _, end, _, value_start in matched})
             finds[row] = sorted([*matched, *novel], key=lambda find: find[1])
         return finds
 
@@ -123,7 +126,7 @@ class _Scanner:
         for kind, (pattern, least) in self._patterns.items():
             for match in pattern.finditer(text):
                 if len(match[1]) >= least:
-                    yield kind, *match.span(1), self._novelty(text, *match.span(1))
+                    yield kind, *match.span(), self._novelty(text, *match.span(1)), match.start(1)
 
     def _novel(self, text: str, known: set[tuple[int, int]]) -> Iterator[tuple]:
         for match in self._candidate.finditer(text):
@@ -132,7 +135,7 @@ class _Scanner:
             sensitive = announced or self._sensitive.match(text, start)
             if sensitive and (start, end) not in known and not _is_plain_word(match[0]):
                 if (novelty := self._novelty(text, start, end)) >= self._min_novelty:
-                    yield NOVEL, start, end, novelty
+                    yield NOVEL, start, end, novelty, start
 
     def _novelty(self, text: str, start: int, end: int) -> float:
         """Marginal bytes per character. The candidate's own copies are left out, or they would excuse it."""

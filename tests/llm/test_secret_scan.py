@@ -18,7 +18,7 @@ RULES = [
 
 def plain_scan(text: str | None) -> list[tuple]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, least in RULES
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[group]) >= least
@@ -46,6 +46,17 @@ def test_patterns_match_as_plain_expressions_do(spark):
         assert [find[:3] for find in found[i].secrets if find.kind != NOVEL] == plain_scan(text)
 
 
+def test_an_assignment_spans_its_name_and_tells_where_its_value_starts(spark, tmp_path):
+    docs = numbered(spark, ["\U0001f511 Token = '" + "0123456789ab" * 2 + "' password=short"])
+    finds = [(find.kind, find.start, find.value_start, find.end) for find in find_secrets(docs).first().secrets]
+    assert finds == [("assign", 2, 11, 35), ("hex", 11, 11, 35)]
+
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    listed = "assign:2:35,hex:11:35"
+    digest = hashlib.sha256(listed.encode()).hexdigest()
+    assert jobs.secret_report(spark, str(tmp_path)).first()[:6] == (0, 1, 0, 1, digest, listed)
+
+
 def test_generated_keys_in_sensitive_places_are_found(spark):
     rng = random.Random(2)
     places = ["Authorization: Bearer {}", "connect('db://app:{}@host/db')", "the signing key is {} (do not share)"]
