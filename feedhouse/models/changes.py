@@ -5,6 +5,7 @@ A load stamps the rows that it inserts with `start_date`, and those that it over
 that refers to one: a renamed nation reaches its customers, and their orders.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -19,7 +20,8 @@ from feedhouse.models.raw_tables import CUSTOMER, LINEITEM, NATION, ORDERS, PART
 from feedhouse.operators.compare import row_changes
 from feedhouse.operators.joins import balanced_join, has_key
 from feedhouse.parallel import in_parallel
-from feedhouse.storage.updates import replace_groups, stored_rows_of, upsert, write_beside
+from feedhouse.storage.ranges import TouchedRanges
+from feedhouse.storage.updates import replace_groups, upsert, write_beside
 from feedhouse.storage.warehouse import BASE, STAGING, Warehouse
 
 # The column by which a table takes values from another one into the models.
@@ -42,6 +44,9 @@ UPSERT_KEYS = {
 def upsert_changes(warehouse: Warehouse, since: datetime, *, keyless: bool = True) -> dict[str, DataFrame]:
     """Update the stored models of `UPSERT_KEYS`, and return what `row_changes` finds for each.
 
+    One renamed region can change most of a model. So the new rows are written only once, into the
+    model, and staging merely lists the keys that changed, and how.
+
     Rows with a null in their key can only be inserted, so without them (`keyless=False`) a second
     call changes nothing.
     """
@@ -63,10 +68,13 @@ def upsert_changes(warehouse: Warehouse, since: datetime, *, keyless: bool = Tru
         table, keys = warehouse.table(BASE, model), UPSERT_KEYS[model]
         is_typed = model == "fact_orders_enriched"
         fresh = facts.fitting_orders(warehouse, sources[model]) if is_typed else write_beside(table, sources[model])
-        found = row_changes(stored_rows_of(table, fresh.batch_keys(keys)), fresh.rows, keys)
-        changes = warehouse.table(STAGING, f"{model}_changes").replace(found).read()
-        upsert(table, changes, keys)
-        return changes
+        batch, stored = fresh.batch_keys(keys), TouchedRanges(table, fresh.rows, keys[0]).stored
+        # Picking out the rows of a large batch would shuffle them once more than comparing them does.
+        found = row_changes(batch.concerned(stored) if batch.is_small else stored, fresh.rows, keys)
+        listed = found.select(*keys, "change", "changed_columns")
+        changes = warehouse.table(STAGING, f"{model}_changes").replace(listed).read()
+        upsert(table, fresh, keys)
+        return _listed_rows(fresh.rows, changes, keys)
 
     return dict(zip(sources, in_parallel(warehouse.spark, update, sources)))
 
@@ -79,6 +87,12 @@ def replace_changed_lines(warehouse: Warehouse, since: datetime) -> None:
     replace_groups(warehouse.table(BASE, "fact_lineitem"), theirs, order, facts.SHIP_DAYS.holds("l_shipdate"))
 
 
+def _listed_rows(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Return the rows whose keys `changes` lists, with their change. Rows without a key are all inserted."""
+    inserted = {"change": F.lit("inserted"), "changed_columns": F.array().cast("array<string>")}
+    return balanced_join(rows, changes, keys).unionByName(rows.where(~has_key(keys)).withColumns(inserted))
+
+
 def _stamped(rows: DataFrame, since: datetime) -> DataFrame:
     stamps = [F.col(name) >= moment(since) for name in ("start_date", "end_date") if name in rows.columns]
     return rows.where(reduce(or_, stamps, F.lit(False)))

@@ -64,13 +64,12 @@ def row_changes(stored: DataFrame, source: DataFrame, keys: Sequence[str]) -> Da
     Adds `change` ("inserted" or "updated") and the names of an updated row's `changed_columns`.
     """
     old = stored.select(*quote_all(keys), F.struct(*quote_all(source.columns)).alias("_old"))
-    names = ", ".join(
-        f"if(_old IS NULL OR {quote(name)} <=> _old.{quote(name)}, NULL, {text_literal(name.lower())})"
-        for name in source.columns
-    )
-    compared = balanced_join(source, old, keys, "left").selectExpr(
+    same = {name.lower(): f"{quote(name)} <=> _old.{quote(name)}" for name in source.columns}
+    names = ", ".join(f"if({is_same}, '', {text_literal(name)})" for name, is_same in same.items())
+    changed = balanced_join(source, old, keys, "left").where(f"_old IS NULL OR NOT ({' AND '.join(same.values())})")
+    return changed.selectExpr(
         *quote_all(source.columns),
         "if(_old IS NULL, 'inserted', 'updated') AS change",
-        f"array_compact(array({names})) AS changed_columns",
+        # Spark compiles array_remove, whereas it would interpret array_compact for every row.
+        f"if(_old IS NULL, array(), array_remove(array({names}), '')) AS changed_columns",
     )
-    return compared.where("change = 'inserted' OR size(changed_columns) > 0")

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -22,10 +23,10 @@ _PART = "floor(sqrt(greatest(record_no - 1, 0) / 2400))"
 
 # Paths that, once escaped, are a valid folder name on every file system and not hidden from Spark.
 _PORTABLE_PATH = r"""file_path RLIKE '\\A[A-Za-z0-9][ -~]*[A-Za-z0-9]\\z'
-    AND length(regexp_replace(file_path, '[^A-Za-z0-9_.-]', '%00')) <= 240"""
+    AND (octet_length(file_path) * 3 <= 240 OR length(regexp_replace(file_path, '[^A-Za-z0-9_.-]', '%00')) <= 240)"""
 _LINE = r"""CASE WHEN NOT in_file THEN to_json(struct(file_path AS path, record_text))
     WHEN skip_header AND opens_part AND record_no <> 1
-    THEN concat(array_join(column_names, delimiter), '\n', record_text)
+    THEN concat(header, '\n', record_text)
     ELSE record_text END"""
 _FOLDER_COLUMNS = "part bigint, modified_at timestamp_ntz, file_path string"
 
@@ -108,9 +109,13 @@ class RestoredStage(Stage):
         part = ["data_ingestion_id", "file_path", "modified_at", "part", "in_file"]
         spread = records.repartition(tasks, *part)
         opens_part = F.row_number().over(Window.partitionBy(*part).orderBy("record_no")) == 1
+        # Headers are looked up after the shuffle, or every record would carry its feed's column names through it.
+        headers = {feed.id: feed.format.delimiter.join(feed.column_names) for feed in feeds}
+        header = F.create_map(*map(F.lit, chain.from_iterable(headers.items())))[F.col("data_ingestion_id")]
         lines = (
             spread.withColumn("opens_part", opens_part)
             .where(f"in_file OR {IS_DATA}")
+            .withColumn("header", header)
             .selectExpr(
                 "data_ingestion_id AS feed",
                 "if(in_file, 'csv', 'aside') AS kind",

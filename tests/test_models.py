@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from feedhouse.functions.clock import moment
 from feedhouse.models import changes, customer_totals, dimensions, facts, raw_tables, region
 from feedhouse.models.refresh import refresh_models
+from feedhouse.operators import joins
 from feedhouse.operators.tracking import LoadPeriod, with_tracking
 from feedhouse.storage.warehouse import BASE, RAW, STAGING
 from tests.feeds import T0, T1
@@ -101,3 +102,24 @@ def test_rows_overwritten_in_place_and_new_versions_of_a_nation_reach_the_models
     store(raw_tables.LINEITEM, {**LINE, "l_shipdate": date(1995, 2, 2), "start_date": T1})
     changes.replace_changed_lines(warehouse, T1)
     assert warehouse.table(BASE, "fact_lineitem").read().count() == 2
+
+
+@pytest.mark.parametrize("broadcast_keys", [joins.MAX_BROADCAST_KEYS, 0])
+def test_changed_rows_are_written_into_their_model_and_only_listed_in_staging(
+    warehouse, store, monkeypatch, broadcast_keys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", broadcast_keys)
+    store(raw_tables.CUSTOMER, *({**CUSTOMER, "c_custkey": key} for key in (1, 2, 3)))
+    store(raw_tables.ORDERS, ORDER)
+    for table in (raw_tables.SUPPLIER, raw_tables.PART, raw_tables.PARTSUPP):
+        store(table)
+    refresh_models(warehouse, models=changes.UPSERT_KEYS)
+    loaded = [(1, None), (2, "C"), (4, "new"), (None, "keyless"), (None, "keyless")]
+    store(raw_tables.CUSTOMER, *({**CUSTOMER, "c_custkey": k, "c_name": name, "start_date": T1} for k, name in loaded))
+
+    found = changes.upsert_changes(warehouse, T1)["dim_customer"]
+    assert bag(found.select("c_custkey", "c_name", "change", "changed_columns")) == bag(
+        [(1, None, "updated", ["c_name"]), *((*row, "inserted", []) for row in loaded[2:])]
+    )
+    assert bag(warehouse.table(BASE, "dim_customer").read().select("c_custkey", "c_name")) == bag([*loaded, (3, "C")])
+    assert warehouse.table(STAGING, "dim_customer_changes").schema.names == ["c_custkey", "change", "changed_columns"]
